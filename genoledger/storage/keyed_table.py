@@ -1,0 +1,60 @@
+"""A table with one row per key, for streaming jobs to upsert into.
+
+A batch writes only its own changes, so its cost does not grow with the table; a read keeps the newest change
+of each key. Every so often the changes are folded into one snapshot, which bounds the cost of reading.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from genoledger.operators.latest import latest
+from genoledger.storage.parts import Part, PartedTable
+
+
+class KeyedTable:
+    """Rows of ``schema`` at ``path``, unique in ``keys``. Null is a key value like any other."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 32):
+        fields = StructType.fromDDL(schema)
+        self.columns = fields.fieldNames()
+        self.keys = list(keys)
+        self._fold_after = fold_after
+        self._changes = PartedTable(spark, path, fields.add("_batch", "long").add("_present", "boolean"))
+
+    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Remove the keys of ``removed``, then insert or update ``rows``. A repeated batch replaces its first try."""
+        if len(self._changes.live_parts()) >= self._fold_after and not self.has_batch(batch_id):
+            self._changes.replace(self._stamped(self.read(), batch_id - 1), "snapshot")
+        changes = self._stamped(rows, batch_id)
+        if removed is not None:
+            gone = removed.select(*self.keys).selectExpr("*", f"{batch_id}L AS _batch", "false AS _present")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._changes.append(changes, f"batch{batch_id}")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch was stored. The latest batch, the only one that a stream repeats, is never folded away."""
+        return bool(self._parts_of(batch_id))
+
+    def touched_by(self, batch_id: int) -> DataFrame:
+        """The keys that the latest batch inserted, updated or removed."""
+        return self._changes.read(self._parts_of(batch_id)).select(*self.keys)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching``, which has some of the keys."""
+        changes = self._changes.read()
+        if matching is not None:
+            same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
+            changes = changes.alias("stored").join(matching.alias("wanted"), F.expr(same), "left_semi")
+        values = [column for column in self.columns if column not in self.keys]
+        return latest(changes, self.keys, ["_batch", "_present"], values).where("_present").select(*self.columns)
+
+    def _parts_of(self, batch_id: int) -> list[Part]:
+        return [part for part in self._changes.live_parts() if part.label == f"batch{batch_id}"]
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.select(*self.columns).selectExpr("*", f"{batch_id}L AS _batch", "true AS _present")
