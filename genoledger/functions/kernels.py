@@ -86,19 +86,21 @@ def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, preci
 def unmix(candidates: list[dict], min_own_markers: int) -> list[dict]:
     """The few candidate lineages that explain a sample's markers, with least-squares shares that add up to 1.
 
-    Lineages are taken one by one, by the markers they newly explain less those of theirs that the sample lacks.
+    The first candidate is taken as given. Others join one by one, by the markers that they newly explain less those
+    of theirs that the sample lacks.
     """
-    branches = {branch["branch"]: branch for candidate in candidates for branch in candidate["branches"]}
-    seen, share = (np.array([branch[field] for branch in branches.values()]) for field in ("seen", "share"))
-    carries = np.array([np.isin(list(branches), [own["branch"] for own in each["branches"]]) for each in candidates])
-    lacking = np.array([candidate["markers"] for candidate in candidates]) - carries @ seen
-    chosen = [int(np.argmax(carries @ (seen * share) - lacking * share.max()))]
-    while True:
-        news = carries @ (seen * ~carries[chosen].any(axis=0))
-        best = int(np.argmax(news - lacking))
-        if news[best] - lacking[best] < min_own_markers:
-            break
+    carried = [{branch["branch"]: branch for branch in candidate["branches"]} for candidate in candidates]
+    chosen, explained = [0], dict(carried[0])
+
+    def gain(place: int) -> int:
+        news = sum(branch["seen"] for key, branch in carried[place].items() if key not in explained)
+        return news - (candidates[place]["markers"] - candidates[place]["seen"])
+
+    while gain(best := max(range(len(candidates)), key=gain)) >= min_own_markers:
         chosen.append(best)
-    weight = np.sqrt(seen)
-    fitted = np.linalg.lstsq((carries[chosen] * weight).T, share * weight, rcond=None)[0].clip(min=0)
+        explained.update(carried[best])
+    weights = np.sqrt([branch["seen"] for branch in explained.values()])
+    design = np.array([[key in carried[place] for key in explained] for place in chosen]) * weights
+    shares = np.array([branch["share"] for branch in explained.values()]) * weights
+    fitted = np.linalg.lstsq(design.T, shares, rcond=None)[0].clip(min=0)
     return [{"place": place, "proportion": part / fitted.sum()} for place, part in zip(chosen, fitted) if part > 0]

@@ -24,13 +24,14 @@ from genoledger.schema import (
     attributes_of,
     names_of,
 )
+from genoledger.storage.workspace import checkpoint
 
 CALL_ATTRIBUTES = {"raw_id": "SAMPLE_ID", **VARIANTS.columns}
 
 
 def record_cells(records: DataFrame, file_id: int, first_row_id: int = 1) -> DataFrame:
     """Analysis records as cells. Records are numbered by result and then by content, so alike on every attempt."""
-    content = sorted(set(records.columns) - set(RESULT))
+    content = sorted(set(records.columns) - set(RESULT), key=lambda name: (name == "fasta_path", name))
     order = [F.asc_nulls_last(name) for name in (*GROUP, "raw_id", "folder", *content)]
     numbered = with_position(records, order, "row_id", first_row_id)
     return melt(_in_load(numbered, file_id), RECORD, attributes_of(name for name in content if name != OPEN_CELLS))
@@ -69,15 +70,13 @@ def call_cells(calls: DataFrame, file_id: int, first_row_id: int = 1) -> DataFra
     record = [*GROUP, "raw_id"]
     block = ["folder", "file_path" if "file_path" in calls.columns else "file_name", "line_block"]
     calls = calls.withColumn("line_block", id_block("line_no"))
-    blocks = block_offsets(calls, record, block)
-    groups_and_records = calls.groupingSets([GROUP, record], *record).count()
+    blocks = checkpoint(block_offsets(calls, record, block))
+    groups_and_records = blocks.groupingSets([GROUP, record], *record).count()
     row_ids = with_position(groups_and_records.select(*record), record, "row_id", first_row_id)
-    in_block = F.row_number().over(Window.partitionBy(*record, *block).orderBy("line_no"))
-    numbered = (
-        calls.withColumn("rec_no", in_block)
-        .join(blocks.join(row_ids, record), [*record, *block])
-        .withColumn("rec_no", F.expr("int(rec_no + _offset)"))
-    )
+    # The window keeps the join's partitioning, and leads with the row id because integers sort fastest.
+    in_block = F.row_number().over(Window.partitionBy("row_id", *record, *block).orderBy("line_no"))
+    placed = calls.join(blocks.join(row_ids, record).hint("shuffle_hash"), [*record, *block])
+    numbered = placed.withColumn("rec_no", (in_block + F.col("_offset")).cast("int"))
     return melt(_in_load(numbered, file_id), [*RECORD, "rec_no"], CALL_ATTRIBUTES)
 
 

@@ -16,7 +16,7 @@ from genoledger.samples import calls_of
 from genoledger.schema import ASSIGNED, CLADE, LINEAGE, METADATA, METRIC_KINDS, SHEET_KINDS, STUDY, TOOL_KINDS, VARIANTS
 from genoledger.sources.delimited import files_to_load, fixed_columns, open_columns, read_lines, unusable_files
 from genoledger.sources.folders import read_run_folders
-from genoledger.sources.manifest import classify, folder_layout
+from genoledger.sources.manifest import classify, folder_layout, run_roots
 from genoledger.sources.tables import LabTables
 from genoledger.storage.workspace import scratch_table
 
@@ -130,10 +130,7 @@ class FileDelivery(Delivery):
         return {**super().findings(), "unusable_files": unusable_files(self._lines.where("line_no = 0"))}
 
     def sheet_roots(self) -> DataFrame | None:
-        if self.study:
-            return None
-        in_runs = self.manifest.where("below_root RLIKE '^[^/]+/analyzed_data/'")
-        return in_runs.selectExpr("split_part(below_root, '/', 1) AS cgs_number", "root").distinct()
+        return None if self.study else run_roots(self.manifest).withColumnRenamed("run_id", "cgs_number")
 
     def metrics(self) -> DataFrame:
         return open_metrics(self._lines)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.models.holdout import is_held_out
+from genoledger.operators.spreading import dealt_out
 from genoledger.storage.workspace import checkpoint
 from genoledger.variants.mutations import carrier_counts
 
@@ -53,24 +54,31 @@ class LineageSignatures:
     def mixtures(self, calls: DataFrame, min_own_markers: int = 3, min_minor_share: float = 0.1) -> DataFrame:
         """Per run and sample, the lineages that its variant frequencies show, with their ``proportion``.
 
-        A lineage needs at least half of its markers called, and a further one also ``min_own_markers`` that the
-        others do not explain. Uncalled markers do not lower a proportion, as they may only lack coverage. A sample is a
-        possible ``coinfection`` if two lineages each reach ``min_minor_share``.
+        The main lineage needs half of its markers called. A further one must explain ``min_own_markers`` more of the
+        remaining calls than it has uncalled markers. Uncalled markers do not lower a proportion, as they may only lack
+        coverage. A sample is a possible ``coinfection`` if two lineages each reach ``min_minor_share``.
         """
         observed = (
-            calls.where(F.col("snp").rlike(r"\A[A-Z]>[A-Z]\z") & F.expr("contains(raw_id, '_') AND percent > 0"))
+            calls.where("snp LIKE '_>_' AND contains(raw_id, '_') AND percent > 0")
             .groupBy(*_RUN_SAMPLE, F.expr("replace(snp, '>', base_pos) AS mutation"))
             .agg(F.expr("avg(least(percent, 100)) / 100 AS share"))
         )
-        # Candidates are ordered so that of two that explain the same, the one with more known genomes is taken.
-        candidate = F.struct("samples", "lineage", "markers", "seen", "branches")
+        candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
+        # Most candidates are relatives of the main lineage that add nothing, and are dropped before the Python step.
+        adds_markers = f"""aggregate(array_except(other.branches, candidates[0].branches), 0L, (sum, new) -> sum + new.seen)
+            - (other.markers - other.seen) >= {min_own_markers}"""
         candidates = (
             self._evidence(observed, _RUN_SAMPLE, F.avg("share").alias("share"))
             .groupBy(*_RUN_SAMPLE, "lineage", "samples", "markers")
-            .agg(F.sum("seen").alias("seen"), F.collect_list(F.struct("branch", "seen", "share")).alias("branches"))
+            .agg(
+                F.sum("seen").alias("seen"),
+                F.expr("2 * sum(seen * share) - markers AS fit"),
+                F.collect_list(F.struct("branch", "seen", "share")).alias("branches"),
+            )
             .where("2 * seen >= markers")
             .groupBy(*_RUN_SAMPLE)
             .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
+            .withColumn("candidates", F.expr(f"filter(candidates, (other, place) -> place = 0 OR {adds_markers})"))
         )
 
         @F.arrow_udf("array<struct<place: int, proportion: double>>")
@@ -93,13 +101,12 @@ class LineageSignatures:
 
     def _evidence(self, observed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
         """Per key, branch and lineage that has the branch, how many of its markers were ``seen``."""
-        return (
+        per_branch = (
             observed.join(self._branches.selectExpr("branch", "explode(mutations) AS mutation"), "mutation")
             .groupBy(*keys, "branch")
             .agg(F.count("*").alias("seen"), *aggregates)
-            .repartition(*keys)
-            .join(self._branches.selectExpr("branch", "inline(lineages)"), "branch")
         )
+        return dealt_out(per_branch, *keys).join(self._branches.selectExpr("branch", "inline(lineages)"), "branch")
 
 
 def classify_genomes(genomes: DataFrame, lineages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.operators.pairs import dealt_out
+from genoledger.operators.spreading import dealt_out
 
 _SHELVES = 8
 

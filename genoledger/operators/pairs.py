@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 256
-
+from genoledger.operators.spreading import dealt_out
 
-def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply over all shuffle partitions, however few bytes they are now."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+TILE_ROWS = 256
 
 
 def member_pairs(

@@ -8,31 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id, variant_file_id
-from genoledger.functions.literals import literal, literals
+from genoledger.functions.literals import literals
+from genoledger.operators.spreading import with_costly_column
 from genoledger.schema import CALLER_KINDS, FOLDER, METRIC_KINDS, TOOL_KINDS, FileKind, names_of
 
-_TOOL_FOLDER = "[^/]+/analyzed_data/[^/]+/[^/]+/"
+_TOOL_FOLDER = "*/analyzed_data/*/*"
 
-# The path of each kind of file below its root. The first match wins.
+# The path of each kind of file below its root, where * stays within a segment. The first match wins.
 _FOLDER_FILES = {
-    "cleaning": _TOOL_FOLDER + r"_metrics/01_Cleaning\.met",
-    "aligned": _TOOL_FOLDER + r"_metrics/02_Aligned\.met",
-    "snp": _TOOL_FOLDER + r"_metrics/03_SNP_Table\.met",
-    "summary": _TOOL_FOLDER + r"_snps/[^/]*snpSummary\.snp",
-    "variants": _TOOL_FOLDER + r"_snps/[^/]*\.snp",
-    "lineage": _TOOL_FOLDER + "results[^/]*",
-    "clade": _TOOL_FOLDER + "nextclade[^/]*",
-    "genbank": _TOOL_FOLDER + r"[^/]*\.gb",
-    "fasta": r"[^/]+/Analyzed_data/[^/]+/[^/]+/_genomes/S[^/]*\.fasta",
+    "cleaning": f"{_TOOL_FOLDER}/_metrics/01_Cleaning.met",
+    "aligned": f"{_TOOL_FOLDER}/_metrics/02_Aligned.met",
+    "snp": f"{_TOOL_FOLDER}/_metrics/03_SNP_Table.met",
+    "summary": f"{_TOOL_FOLDER}/_snps/*snpSummary.snp",
+    "variants": f"{_TOOL_FOLDER}/_snps/*.snp",
+    "lineage": f"{_TOOL_FOLDER}/results*",
+    "clade": f"{_TOOL_FOLDER}/nextclade*",
+    "genbank": f"{_TOOL_FOLDER}/*.gb",
+    "fasta": "*/Analyzed_data/*/*/_genomes/S*.fasta",
 }
-_SHEET_FILES = {
-    "metadata": r"_Metadata/Metadata\.csv",
-    "assigned": r"_Assigned/Assigned_samples\.csv",
-    "study": r"[^/]+/override\.txt",
+PATHS = {
+    **_FOLDER_FILES,
+    "metadata": "_Metadata/Metadata.csv",
+    "assigned": "_Assigned/Assigned_samples.csv",
+    "study": "*/override.txt",
 }
 
-# Which segment below the root names the run, the group and the folder.
-_SEGMENTS = {"run_id": 1, "grp": 3, "folder": 4}
+# Which of the ``segments`` below the root name the run, the group and the folder.
+_PLACES = {"run_id": 0, "grp": 2, "folder": 3}
+
+
+def _begins_like(pattern: str) -> str:
+    """SQL for whether the first ``segments`` match those of a path pattern."""
+    tests = []
+    for place, wanted in enumerate(pattern.split("/")):
+        segment = f"get(segments, {place})"
+        start, star, end = wanted.partition("*")
+        if not star:
+            tests.append(f"{segment} = '{wanted}'")
+        elif not start and not end:
+            tests.append(f"{segment} != ''")
+        else:
+            tests.append(f"{segment} LIKE '{start}%{end}'")
+    return " AND ".join(reversed(tests))
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -41,26 +58,32 @@ def classify(files: DataFrame) -> DataFrame:
     The root is the first segment of ``file_path`` unless the listing has a ``root`` column of its own.
     """
     if "root" not in files.columns:
-        files = files.selectExpr("*", "nullif(regexp_extract(file_path, '^(/[^/]+)/'), '') AS root")
-    patterns = {kind: literal(rf"\A{pattern}\z") for kind, pattern in (_FOLDER_FILES | _SHEET_FILES).items()}
-    cases = " ".join(f"WHEN below_root RLIKE {pattern} THEN '{kind}'" for kind, pattern in patterns.items())
-
-    def segment(name: str, kinds: Sequence[str]) -> str:
-        return f"CASE WHEN kind IN ({literals(kinds)}) THEN split_part(below_root, '/', {_SEGMENTS[name]}) END AS {name}"
-
-    return (
-        files.selectExpr("*", "substring(file_path, length(root) + 2) AS below_root")
-        .selectExpr("*", f"CASE {cases} ELSE 'other' END AS kind")
-        .selectExpr(
-            "*",
-            segment("run_id", [*_FOLDER_FILES, "study"]),
-            segment("grp", list(_FOLDER_FILES)),
-            segment("folder", list(_FOLDER_FILES)),
-            "substring_index(file_path, '/', -1) AS file_name",
-        )
+        rooted = "startswith(file_path, '/') AND NOT startswith(file_path, '//')"
+        files = files.selectExpr("*", f"CASE WHEN {rooted} THEN substring_index(file_path, '/', 2) END AS root")
+    files = files.selectExpr("*", "split(substring(file_path, length(root) + 2), '/') AS segments")
+    cases = (
+        f"WHEN size(segments) = {pattern.count('/') + 1} AND {_begins_like(pattern)} THEN '{kind}'"
+        for kind, pattern in PATHS.items()
+    )
+
+    def place(name: str, *kinds: str) -> str:
+        return f"CASE WHEN kind IN ({literals(kinds)}) THEN get(segments, {_PLACES[name]}) END AS {name}"
+
+    return with_costly_column(files, "kind", f"CASE {' '.join(cases)} ELSE 'other' END").selectExpr(
+        "*",
+        place("run_id", *_FOLDER_FILES, "study"),
+        place("grp", *_FOLDER_FILES),
+        place("folder", *_FOLDER_FILES),
+        "substring_index(file_path, '/', -1) AS file_name",
     )
 
 
+def _of_kind(manifest: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind. Testing the end of the path first spares all others from being classified."""
+    ending = PATHS[kind].rpartition("*")[2]
+    return manifest.where(f"endswith(file_path, '{ending}') AND kind = '{kind}'")
+
+
 def of_kinds(manifest: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     """The rows that belong to the given kinds of file."""
     return manifest.where(f"kind IN ({literals(names_of(kinds))})")
@@ -87,13 +110,20 @@ def describe_files(manifest: DataFrame) -> DataFrame:
 
 def folder_contents(manifest: DataFrame) -> DataFrame:
     """Every file at any depth in a folder of tool output, strays included, with that folder's keys."""
-    keys = {name: F.expr(f"split_part(below_root, '/', {place})") for name, place in _SEGMENTS.items()}
-    return manifest.where(f"below_root RLIKE {literal('^' + _TOOL_FOLDER)}").withColumns(keys)
+    keys = {name: F.get("segments", place) for name, place in _PLACES.items()}
+    marked = with_costly_column(manifest, "in_folder", f"size(segments) > 4 AND {_begins_like(_TOOL_FOLDER)}")
+    return marked.where("in_folder").withColumns(keys)
+
+
+def run_roots(manifest: DataFrame) -> DataFrame:
+    """Each ``run_id`` with every ``root`` that holds any of its tool output."""
+    run = f"CASE WHEN size(segments) > 2 AND {_begins_like('*/analyzed_data')} THEN segments[0] END"
+    return with_costly_column(manifest.drop("run_id"), "run_id", run).select("run_id", "root").dropna().distinct()
 
 
 def folder_layout(manifest: DataFrame, required: Sequence[FileKind] = TOOL_KINDS) -> DataFrame:
     """Per folder, the required kinds of file that it lacks. Runs with a study sheet need only the metric files."""
-    studies = manifest.where("kind = 'study'").selectExpr("run_id", "true AS is_study").distinct()
+    studies = _of_kind(manifest, "study").selectExpr("run_id", "true AS is_study").distinct()
     folders = folder_contents(manifest).groupBy(*FOLDER).agg(
         *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in names_of(TOOL_KINDS)),
         F.expr("count_if(kind = 'variants') AS variant_files"),
@@ -121,7 +151,7 @@ def run_layout(manifest: DataFrame) -> DataFrame:
 
 def fasta_files(manifest: DataFrame) -> DataFrame:
     """Genome files with their sample. Those of the run's first group that has any are ``used`` by report loads."""
-    genomes = manifest.where("kind = 'fasta'")
+    genomes = _of_kind(manifest, "fasta")
     first_groups = genomes.groupBy("run_id").agg(F.min("grp").alias("first_grp"))
     return genomes.join(first_groups, "run_id").select(
         F.col("file_path").alias("fasta_path"),
@@ -134,4 +164,4 @@ def fasta_files(manifest: DataFrame) -> DataFrame:
 def genbank_names(manifest: DataFrame) -> DataFrame:
     """Per folder, the names of the GenBank files that it was aligned to, sorted and run together."""
     names = F.expr("array_join(sort_array(collect_list(file_name)), '') AS genbank_reference_file")
-    return manifest.where("kind = 'genbank'").groupBy(*FOLDER).agg(names)
+    return _of_kind(manifest, "genbank").groupBy(*FOLDER).agg(names)
