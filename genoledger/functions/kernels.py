@@ -83,18 +83,21 @@ def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, preci
     return line
 
 
-def unmix(candidates: list[dict], min_own_markers: int) -> list[dict]:
+def unmix(candidates: list[dict], min_own_markers: int, min_dilution: float) -> list[dict]:
     """The few candidate lineages that explain a sample's markers, with least-squares shares that add up to 1.
 
     The first candidate is taken as given. Others join one by one, by the markers that they newly explain less those
-    of theirs that the sample lacks.
+    of theirs that the sample lacks. A lineage explains a marker by having it, or by lacking one that is diluted.
     """
     carried = [{branch["branch"]: branch for branch in candidate["branches"]} for candidate in candidates]
     chosen, explained = [0], dict(carried[0])
+    undiluted = max(branch["share"] for branch in explained.values()) - min_dilution
 
     def gain(place: int) -> int:
-        news = sum(branch["seen"] for key, branch in carried[place].items() if key not in explained)
-        return news - (candidates[place]["markers"] - candidates[place]["seen"])
+        news = [branch for key, branch in carried[place].items() if key not in explained]
+        in_all = set.intersection(*(set(carried[taken]) for taken in chosen))
+        news += [explained[key] for key in in_all - carried[place].keys() if explained[key]["share"] < undiluted]
+        return sum(branch["seen"] for branch in news) - (candidates[place]["markers"] - candidates[place]["seen"])
 
     while gain(best := max(range(len(candidates)), key=gain)) >= min_own_markers:
         chosen.append(best)

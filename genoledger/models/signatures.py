@@ -64,9 +64,6 @@ class LineageSignatures:
             .agg(F.expr("avg(least(percent, 100)) / 100 AS share"))
         )
         candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
-        # Most candidates are relatives of the main lineage that add nothing, and are dropped before the Python step.
-        adds_markers = f"""aggregate(array_except(other.branches, candidates[0].branches), 0L, (sum, new) -> sum + new.seen)
-            - (other.markers - other.seen) >= {min_own_markers}"""
         candidates = (
             self._evidence(observed, _RUN_SAMPLE, F.avg("share").alias("share"))
             .groupBy(*_RUN_SAMPLE, "lineage", "samples", "markers")
@@ -78,13 +75,14 @@ class LineageSignatures:
             .where("2 * seen >= markers")
             .groupBy(*_RUN_SAMPLE)
             .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
-            .withColumn("candidates", F.expr(f"filter(candidates, (other, place) -> place = 0 OR {adds_markers})"))
+            .withColumn("candidates", _telling_candidates(min_own_markers, min_minor_share))
         )
 
         @F.arrow_udf("array<struct<place: int, proportion: double>>")
         def unmix(samples: pa.Array) -> pa.Array:
             part = pa.struct({"place": pa.int32(), "proportion": pa.float64()})
-            return pa.array([kernels.unmix(sample.as_py(), min_own_markers) for sample in samples], pa.list_(part))
+            parts = [kernels.unmix(sample.as_py(), min_own_markers, min_minor_share) for sample in samples]
+            return pa.array(parts, pa.list_(part))
 
         return (
             candidates.withColumn("parts", unmix("candidates"))
@@ -109,6 +107,15 @@ class LineageSignatures:
         return dealt_out(per_branch, *keys).join(self._branches.selectExpr("branch", "inline(lineages)"), "branch")
 
 
+def _telling_candidates(min_own_markers: int, min_dilution: float) -> Column:
+    """The main candidate and those that could join it. Most are relatives that add nothing and need no Python."""
+    main = "candidates[0].branches"
+    diluted = f"filter({main}, own -> own.share < array_max({main}.share) - {min_dilution})"
+    explained = f"concat(array_except(other.branches, {main}), array_except({diluted}, other.branches))"
+    gain = f"aggregate({explained}, other.seen - other.markers, (total, branch) -> total + branch.seen)"
+    return F.expr(f"filter(candidates, (other, place) -> place = 0 OR {gain} >= {min_own_markers})")
+
+
 def classify_genomes(genomes: DataFrame, lineages: DataFrame) -> DataFrame:
     """Every genome with its assigned lineage, if any, and the one predicted from genomes that are not held out."""
     labelled = checkpoint(genomes.join(lineages, "sample_id", "left").withColumn("held_out", is_held_out()))

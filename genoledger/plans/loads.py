@@ -53,7 +53,7 @@ def load_runs(
 ) -> None:
     """Store some runs as one load.
 
-    Folder gaps, quarantined lines and unusable files are kept under ``<store>/findings`` before any cell is
+    Folder gaps, quarantined lines and unusable files are kept as the store's findings before any cell is
     written; whatever is usable is still loaded. Each table takes its cells all at once or not at all.
 
     To recover from a failure, call again with the same id and time: the new cells take the place of those that the
@@ -67,8 +67,8 @@ def load_runs(
     store.create()
 
     builds = [partial(_table_cells, table, runs, file_id, loaded_at, mode) for table in tables]
-    checks = partial(_keep_findings, runs, store, file_id)
-    *cells, _ = side_by_side(store.spark, *builds, checks)
+    checks = [partial(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()]
+    cells = side_by_side(store.spark, *builds, *checks)[: len(tables)]
 
     def write(table: str, rows: DataFrame) -> None:
         if table == "metadata" and mode.replaces_metadata:
@@ -118,8 +118,3 @@ def _table_cells(table: str, runs: Delivery, file_id: int, loaded_at: dt.datetim
     if mode.cleans_ids:
         records = records.withColumn("sample_id", sheet_id())
     return record_cells(records, file_id)
-
-
-def _keep_findings(runs: Delivery, store: CellStore, file_id: int) -> None:
-    for name, findings in runs.findings().items():
-        record_findings(findings, f"{store.path}/findings/{name}", f"load{file_id}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from genoledger.schema import STORE_TABLES
 from genoledger.storage.filesystem import FileSystem
+from genoledger.storage.findings import record_findings
 from genoledger.storage.parts import PartedTable
 from genoledger.storage.workspace import side_by_side
 
@@ -99,6 +100,15 @@ class CellStore:
         ]
         return bool(imported) and reduce(DataFrame.union, imported).where(F.col("file_id") == file_id).count() > 0
 
+    def keep_findings(self, name: str, findings: DataFrame, file_id: int) -> None:
+        """Keep a list of what was wrong with a load's input."""
+        of_load = findings.withColumn("file_id", F.lit(file_id).cast("bigint"))
+        record_findings(of_load, f"{self.path}/findings/{name}", _label(file_id, 1))
+
+    def findings(self, name: str) -> DataFrame:
+        """The ``folder_gaps``, ``quarantine`` or ``unusable_files`` of all loads."""
+        return PartedTable(self.spark, f"{self.path}/findings/{name}").read()
+
     def mark_finished(self, file_id: int, loaded_at: dt.datetime) -> None:
         """Note that a load has written all three tables."""
         self._files.touch(self._marker(file_id, loaded_at))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +45,23 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
+    def session_folder(self, parent: str, prefix: str) -> str:
         """Create a folder under a new name, which is removed when the application ends."""
         folder = f"{parent}/{unique_name(prefix)}"
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder under a new name, hidden from Spark's readers, and remove it after use."""
+        folder = f"{parent}/{unique_name('_staging')}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
 
 def unique_name(prefix: str) -> str:
     """A folder name that no other job will choose."""

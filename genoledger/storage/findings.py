@@ -11,11 +11,9 @@ from genoledger.storage.parts import PartedTable
 log = logging.getLogger(__name__)
 
 
-def record_findings(findings: DataFrame, path: str, label: str = "latest") -> DataFrame:
-    """Add ``findings`` to the table at ``path``, warn if there are any, and return them as written."""
+def record_findings(findings: DataFrame, path: str, label: str = "latest") -> None:
+    """Add ``findings`` to the table at ``path``, and warn if there are any."""
     table = PartedTable(findings.sparkSession, path, findings.schema)
     part = table.append(findings, label)
-    written = table.read([part])
-    if not written.isEmpty():
+    if not table.read([part]).isEmpty():
         log.warning("input needs attention, see %s", part.path)
-    return written

@@ -28,9 +28,9 @@ class Part(NamedTuple):
 
 
 class PartedTable:
-    """A table at ``path`` with a fixed schema."""
+    """A table at ``path`` with a fixed schema, or else that of its files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -51,7 +51,8 @@ class PartedTable:
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The table's rows, or those of some of its parts."""
         parts = self.live_parts() if parts is None else parts
-        return self.spark.read.schema(self.schema).parquet(*(escape_glob(part.path) for part in parts))
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*(escape_glob(part.path) for part in parts))
 
     def live_parts(self) -> list[Part]:
         """The finished writes that no later one has superseded, oldest first."""

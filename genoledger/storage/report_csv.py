@@ -34,12 +34,12 @@ def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date)
 def write_run_reports(reports: DataFrame, folder: str, report_date: dt.date) -> None:
     """Write the report of every run in ``reports`` into ``folder``, in one pass over the rows."""
     files = FileSystem(reports.sparkSession, folder)
-    staged = files.temporary_folder(folder.rstrip("/"), "_staging") + "/reports"
     named = _with_upper_case_header(reports.withColumn("report_file", report_file(report_date)))
-    # Rebalancing gathers a small run into one file and splits a large one over several tasks.
-    named.hint("rebalance", "REPORT_FILE").write.partitionBy("REPORT_FILE").csv(staged, **CSV_OPTIONS)
-    for written in files.glob(f"{escape_glob(staged)}/REPORT_FILE=*"):
-        files.move(written, _path(folder, unquote(written.rsplit("=", 1)[1])))
+    with files.staging_folder(folder.rstrip("/")) as staging:
+        # Rebalancing gathers a small run into one file and splits a large one over several tasks.
+        named.hint("rebalance", "REPORT_FILE").write.partitionBy("REPORT_FILE").csv(f"{staging}/runs", **CSV_OPTIONS)
+        for written in files.glob(f"{escape_glob(staging)}/runs/REPORT_FILE=*"):
+            files.move(written, _path(folder, unquote(written.rsplit("=", 1)[1])))
 
 
 def _with_upper_case_header(report: DataFrame) -> DataFrame:

@@ -18,15 +18,12 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
-    if folder is None:
-        if not context.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if named is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="genoledger-")
-    if checkpoints is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="genoledger-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
@@ -46,7 +43,7 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for readers that each need only some columns or partitions."""
     spark = rows.sparkSession
     shared = shared_folder(spark)
-    path = FileSystem(spark, shared).temporary_folder(shared, "scratch") + "/rows"
+    path = FileSystem(spark, shared).session_folder(shared, "scratch") + "/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.functions.cells import MISSING_TOKENS
 from genoledger.schema import CLADE, FOLDER, LINEAGE, TABLE_KINDS, VARIANTS
-from tests.support import record, run_sql
+from tests.support import as_number, record, run_sql
 
 KINDS = {kind.name: kind for kind in TABLE_KINDS}
 STAMP = "20220601, 09:05:03"
@@ -230,8 +230,7 @@ def _keyed(file: File):
 
 def _averaged(file: File):
     rows = [row for _, row in file.numbered_rows()]
-    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?")
-    columns = [n for n in file.header if n != "SAMPLE" and all(number.fullmatch(row[n] or "0") for row in rows)]
+    columns = [n for n in file.header if n != "SAMPLE" and None not in (as_number(row[n] or "0") for row in rows)]
 
     def mean(raw_id, name):
         values = [Decimal(row[name]) for row in rows if row["SAMPLE"] == raw_id and row[name]]

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import importlib
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import genoledger
+from genoledger.crosscheck import crosscheck_sql
 from genoledger.sources.tables import SCHEMAS
 
 NOON = dt.datetime(2021, 11, 1, 12)
@@ -35,16 +38,25 @@ def all_queries() -> dict[str, Callable]:
     }
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return pa.schema((name, _ARROW_TYPES[type_]) for name, type_ in map(str.split, ddl.split(",")))
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, built without starting Python workers."""
+    schema = _arrow_schema(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def write_tables(folder: Path, **rows_by_table: Iterable[dict]) -> str:
     """Write all twelve tables, the unnamed ones empty. Place columns and line numbers have defaults."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, ddl in SCHEMAS.items():
-        schema = pa.schema((name, _ARROW_TYPES[type_]) for name, type_ in map(str.split, ddl.split(",")))
         rows = [
             {**_PLACE, "line_no": number, "cell_id": number, **row}
             for number, row in enumerate(rows_by_table.pop(table, ()), 1)
         ]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(ddl)), folder / f"{table}.parquet")
     assert not rows_by_table, f"unknown tables {sorted(rows_by_table)}"
     return str(folder)
 
@@ -66,6 +78,31 @@ def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plain_rows(statement: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(crosscheck_sql(statement), data_dir).to_pylist()
+
+
+def genome_sets(data_dir: str) -> dict[str, frozenset[str]]:
+    """Each sample's substitutions."""
+    lists = run_sql(f"SELECT sample_id, list(item) FROM ({crosscheck_sql('genome_items')}) GROUP BY ALL", data_dir)
+    return dict(zip(lists[0].to_pylist(), map(frozenset, lists[1].to_pylist())))
+
+
+def as_number(cell: str | None) -> float | None:
+    return float(cell) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?", cell or "") else None
+
+
+def read_report(path: Path) -> tuple[list[str], list[list[str]]]:
+    """The header that all part files of a report share, and their sorted rows."""
+    parts = []
+    for part in path.glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as text:
+            parts.append(list(csv.reader(text)))
+    (header,) = {tuple(lines[0]) for lines in parts}
+    return list(header), sorted(row for lines in parts for row in lines[1:])
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     """Any kind of result as dictionaries."""
     if isinstance(result, DataFrame):
