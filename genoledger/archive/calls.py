@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from genoledger.functions.literals import literals
 from genoledger.ingest.cells import CALL_ATTRIBUTES
-from genoledger.operators.ordering import id_block, with_running_total
+from genoledger.operators.ordering import block_offsets, id_block
 from genoledger.operators.reshape import pivot
 from genoledger.schema import RECORD
 
@@ -18,15 +19,29 @@ def restore_calls(cells: DataFrame) -> DataFrame:
     attribute in a record belongs to its n-th call.
     """
     cells = cells.where(f"store_name = 'variants' AND attr_id IN ({literals(CALL_ATTRIBUTES.values())})")
-    columns = [*RECORD, "int(rec_no) AS rec_no", "attr_id", "attr_val"]
-
-    def in_order_of_insertion(unnumbered: DataFrame) -> DataFrame:
-        blocked = unnumbered.withColumn("block", id_block("cell_id"))
-        return with_running_total(blocked, [*RECORD, "attr_id"], ["block"], ["cell_id"], "rec_no").selectExpr(*columns)
-
+    columns = [*RECORD, "rec_no", "attr_id", "attr_val"]
     if "rec_no" in cells.columns:
-        loaded = cells.where("rec_no IS NOT NULL").selectExpr(*columns)
-        numbered = loaded.union(in_order_of_insertion(cells.where("rec_no IS NULL")))
+        imported = _numbered_by_insertion(cells.where("rec_no IS NULL"))
+        numbered = cells.where("rec_no IS NOT NULL").select(*columns).union(imported.select(*columns))
     else:
-        numbered = in_order_of_insertion(cells)
+        numbered = _numbered_by_insertion(cells)
     return pivot(numbered, [*RECORD, "rec_no"], CALL_ATTRIBUTES)
+
+
+def _numbered_by_insertion(cells: DataFrame) -> DataFrame:
+    """Cells are shuffled by record and block, which splits a huge record but keeps nearly every call in one task."""
+    piece = [*RECORD, "block"]
+    cells = cells.withColumn("block", id_block("cell_id"))
+    offsets = (
+        block_offsets(cells, [*RECORD, "attr_id"], ["block"])
+        .where("_offset > 0")
+        .groupBy(*piece)
+        .agg(F.expr("map_from_entries(collect_list(struct(attr_id, _offset))) AS offsets"))
+    )
+    in_piece = F.row_number().over(Window.partitionBy(*piece, "attr_id").orderBy("cell_id"))
+    return (
+        cells.repartition(*piece)
+        .join(offsets, piece, "left")
+        .withColumn("earlier", F.expr("int(coalesce(offsets[attr_id], 0))"))
+        .withColumn("rec_no", in_piece + F.col("earlier"))
+    )

@@ -15,13 +15,12 @@ _HASH_SEEDS = (1, 2)
 def distinct_records(cells: DataFrame) -> DataFrame:
     """The first record of each set of copies, with its ``cells`` and the number of ``copies`` it stands for.
 
-    Copies hold the same cells equally often, in any order. They are recognised by a 128-bit sum of cell hashes,
+    Copies hold the same cells equally often, in any order. They are recognised by the sum of 128-bit cell hashes,
     which adds up before the shuffle, so no record is ever assembled, however large it is.
     """
-    digest = {
-        f"digest_{seed}": f"sum(CAST(xxhash64({seed}, attr_id, attr_val IS NULL, attr_val) AS DECIMAL(28, 0)))"
-        for seed in _HASH_SEEDS
-    }
+    hashes = [f"xxhash64({seed}, attr_id, attr_val IS NULL, attr_val)" for seed in _HASH_SEEDS]
+    halves = [half for bits in hashes for half in (f"shiftright({bits}, 32)", f"shiftright(shiftleft({bits}, 32), 32)")]
+    digest = {f"digest_{place}": f"sum({half})" for place, half in enumerate(halves)}
     return (
         cells.groupBy("store_name", *RECORD)
         .agg(F.count("*").alias("cells"), *(F.expr(total).alias(name) for name, total in digest.items()))

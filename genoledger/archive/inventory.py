@@ -98,13 +98,15 @@ def describe_attributes(cells: DataFrame) -> DataFrame:
     """Per table and attribute, how widely it occurs, how well it is filled and what type its values have.
 
     Counts roll up from records to loads to attributes, which gives the distinct counts without copying any cell.
+    Records are ticked off as bits, 64 row ids to a word, so that they too shrink before the first shuffle.
     """
     attribute = ["store_name", "attr_id"]
-    counts = ["cells", "filled_cells", "number_cells", "date_cells"]
+    counts = ["records", "cells", "filled_cells", "number_cells", "date_cells"]
     rolled_up = [*(F.sum(name).alias(name) for name in counts), F.max("longest").alias("longest")]
     return (
-        cells.groupBy(*attribute, *RECORD)
+        cells.groupBy(*attribute, "file_id", F.shiftright("row_id", 6))
         .agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, int(row_id & 63)))) AS records"),
             F.count("*").alias("cells"),
             F.count("attr_val").alias("filled_cells"),
             F.count_if(is_number("attr_val")).alias("number_cells"),
@@ -112,9 +114,9 @@ def describe_attributes(cells: DataFrame) -> DataFrame:
             F.max(F.length("attr_val")).alias("longest"),
         )
         .groupBy(*attribute, "file_id")
-        .agg(F.count("*").alias("records"), *rolled_up)
+        .agg(*rolled_up)
         .groupBy(*attribute)
-        .agg(F.count("*").alias("loads"), F.sum("records").alias("records"), *rolled_up)
+        .agg(F.count("*").alias("loads"), *rolled_up)
         .selectExpr(
             "*",
             """CASE filled_cells

@@ -25,17 +25,18 @@ def sheet_records(cells: DataFrame) -> DataFrame:
 
     Records that lack one of the three, or that two loads with the same id merged, cannot be placed and are left out.
     """
-    stamps = (f"max(attr_val) FILTER (WHERE attr_id = '{name}') AS `{column}`" for column, name in _STAMPS.items())
-    content = f"collect_list(struct(attr_id, attr_val)) FILTER (WHERE attr_id NOT IN ({literals(_STAMPS.values())}))"
+    stamps = (f"get(filter(cells, cell -> cell.attr_id = '{name}'), 0).attr_val" for name in _STAMPS.values())
     return (
         cells.where("store_name = 'metadata'")
-        .groupBy(*RECORD, "attr_id")
-        .agg(F.count("*").alias("times"), F.max("attr_val").alias("attr_val"))
         .groupBy(*RECORD)
-        .agg(F.max("times").alias("times"), *map(F.expr, stamps), F.expr(content).alias("content"))
-        .where("times = 1")
+        .agg(F.count("*").alias("size"), F.collect_set(F.struct("attr_id", "attr_val")).alias("cells"))
+        .where("size = size(array_distinct(cells.attr_id))")
+        .selectExpr(
+            *RECORD,
+            *(f"{stamp} AS `{column}`" for column, stamp in zip(_STAMPS, stamps)),
+            f"filter(cells, cell -> cell.attr_id NOT IN ({literals(_STAMPS.values())})) AS content",
+        )
         .dropna(subset=list(_STAMPS))
-        .drop("times")
     )
 
 

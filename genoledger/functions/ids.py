@@ -7,15 +7,15 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genoledger.functions.literals import literal, literals
+from genoledger.functions.literals import literals
 from genoledger.schema import REFERENCE_GENOME_IDS
 
-_POSITION_AND_LANE = literal(r"\A[^_]*+_|_[^_]*+\z")
-
 
 def core_id(raw_id: str = "raw_id") -> Column:
     """A tool's id without plate position and lane: ``S2_CD_34_L001`` gives ``CD_34``. Null without a ``_``."""
-    return F.expr(f"CASE WHEN contains({raw_id}, '_') THEN regexp_replace({raw_id}, {_POSITION_AND_LANE}, '') END")
+    first, last = f"instr({raw_id}, '_')", f"length({raw_id}) - length(substring_index({raw_id}, '_', -1))"
+    kept = f"IF({last} > {first}, {last} - {first} - 1, length({raw_id}))"
+    return F.expr(f"CASE WHEN contains({raw_id}, '_') THEN substring({raw_id}, {first} + 1, {kept}) END")
 
 
 def sheet_id(given_id: str = "sample_id") -> Column:

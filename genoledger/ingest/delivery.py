@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoledger.ingest.cells import sheet_lines
-from genoledger.ingest.metrics import combine_metrics, means_as_text, paired_means, with_provenance
+from genoledger.ingest.metrics import combine_metrics, join_for_lines, means_as_text, paired_means, with_provenance
 from genoledger.ingest.open_metrics import open_metrics
-from genoledger.ingest.records import as_open_lines, build_records, first_file_lines, merge_calls, quarantine
+from genoledger.ingest.records import (
+    as_open_lines,
+    attach_fasta,
+    build_records,
+    first_file_lines,
+    merge_calls,
+    quarantine,
+)
+from genoledger.operators.crowded_joins import Join
 from genoledger.samples import calls_of
 from genoledger.schema import ASSIGNED, CLADE, LINEAGE, METADATA, METRIC_KINDS, SHEET_KINDS, STUDY, TOOL_KINDS, VARIANTS
 from genoledger.sources.delimited import files_to_load, fixed_columns, open_columns, read_lines, unusable_files
@@ -31,8 +40,12 @@ class Delivery(ABC):
 
     def records(self) -> DataFrame:
         """The analysis records."""
-        calls = None if self.study else merge_calls(*self.caller_lines())
-        return build_records(with_provenance(self.metrics(), self.manifest), calls)
+        calls = None if self.study else merge_calls(*self.caller_lines(), self._join)
+        return build_records(with_provenance(self.metrics(), self.manifest), calls, self._join)
+
+    def records_with_fasta(self, every_group: bool = False) -> DataFrame:
+        """The analysis records that have a genome file; see :func:`attach_fasta`."""
+        return attach_fasta(self.records(), self.manifest, self._join, every_group)
 
     def findings(self) -> dict[str, DataFrame]:
         """What is wrong with the delivery, by the name under which a load keeps it."""
@@ -45,6 +58,11 @@ class Delivery(ABC):
         """``cgs_number`` and ``root`` where sheets hold only for the runs beside them; none where they hold for all."""
         return None
 
+    @property
+    @abstractmethod
+    def _join(self) -> Join:
+        """The way of joining that suits these lines."""
+
     @abstractmethod
     def metrics(self) -> DataFrame:
         """The combined metric rows, with means as text."""
@@ -74,18 +92,19 @@ class TableDelivery(Delivery):
         self._runs = runs
         self._studies = tables.study_sheet.select("run_id").distinct() if study else None
         super().__init__(self._of_runs(classify(tables.run_files)), study)
+        self._all_lines = {kind.name: self._of_runs(tables.lines_of(kind)) for kind in self.tool_kinds}
         self._lines = {
-            "cleaning": self._of_runs(tables.cleaning_metrics),
-            "aligned": self._of_runs(tables.aligned_metrics),
-            "snp": self._of_runs(tables.snp_metrics),
+            name: first_file_lines(lines) if "file_name" in lines.columns else lines
+            for name, lines in self._all_lines.items()
         }
-        if not study:
-            self._lines["lineage"] = first_file_lines(self._of_runs(tables.lineage_calls))
-            self._lines["clade"] = first_file_lines(self._of_runs(tables.clade_calls))
+
+    @cached_property
+    def _join(self) -> Join:
+        return join_for_lines(*self._all_lines.values())
 
     def metrics(self) -> DataFrame:
-        lines = self._lines
-        return combine_metrics(lines["cleaning"], means_as_text(paired_means(lines["aligned"])), lines["snp"])
+        means = means_as_text(paired_means(self._lines["aligned"]))
+        return combine_metrics(self._lines["cleaning"], means, self._lines["snp"], self._join)
 
     def caller_lines(self) -> tuple[DataFrame, DataFrame]:
         return self._lines["lineage"], self._lines["clade"]
@@ -116,8 +135,9 @@ class FileDelivery(Delivery):
             files = files.withColumn("size_bytes", F.length("file_bytes"))
         super().__init__(classify(files), study)
         self._sheet_kinds = (STUDY,) if study else SHEET_KINDS
-        opened = files_to_load(self.manifest, [*self.tool_kinds, VARIANTS, *self._sheet_kinds])
-        self._lines = scratch_table(read_lines(opened), "kind")
+        tool_output = read_lines(files_to_load(self.manifest, [*self.tool_kinds, VARIANTS]))
+        sheets = read_lines(files_to_load(self.manifest, self._sheet_kinds), spread=True)
+        self._lines = scratch_table(tool_output.union(sheets), "kind")
 
     @classmethod
     def from_folders(
@@ -132,8 +152,12 @@ class FileDelivery(Delivery):
     def sheet_roots(self) -> DataFrame | None:
         return None if self.study else run_roots(self.manifest).withColumnRenamed("run_id", "cgs_number")
 
+    @cached_property
+    def _join(self) -> Join:
+        return join_for_lines(self.tool_lines())
+
     def metrics(self) -> DataFrame:
-        return open_metrics(self._lines)
+        return open_metrics(self._lines, self._join)
 
     def caller_lines(self) -> tuple[DataFrame, DataFrame]:
         return fixed_columns(self._lines, LINEAGE), fixed_columns(self._lines, CLADE)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.aggregates import exact_mean, mean_text
 from genoledger.functions.cells import is_number, number_text
+from genoledger.functions.ids import names_a_sample
 from genoledger.functions.literals import literals
-from genoledger.schema import FOLDER, RESULT, TITLE_IDS
+from genoledger.operators.crowded_joins import Join, join_suited_to
+from genoledger.operators.reshape import union_all
+from genoledger.schema import FOLDER, GROUP, RESULT, TITLE_IDS
 from genoledger.sources.manifest import genbank_names
 
 MEASURES = ("coverage", "average_depth")
@@ -19,6 +22,11 @@ MEASURES = ("coverage", "average_depth")
 IS_TITLE_LINE = f"raw_id IN ({literals(TITLE_IDS)})"
 
 
+def join_for_lines(*tool_lines: DataFrame) -> Join:
+    """How to match up these lines: tile by tile if a raw id crowds a group, as a control in all its folders would."""
+    return join_suited_to(union_all(lines.select(*GROUP, "raw_id") for lines in tool_lines).where(names_a_sample()))
+
+
 def result_means(aligned: DataFrame) -> DataFrame:
     """Per result, its ``read_lines`` and the exact mean of each measure over the cells that are numbers."""
     numbers = aligned.where("raw_id IS NOT NULL").withColumns({name: number_text(name) for name in MEASURES})
@@ -49,14 +57,14 @@ def means_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: mean_text(name) for name in MEASURES})
 
 
-def combine_metrics(cleaning: DataFrame, means: DataFrame, snp: DataFrame) -> DataFrame:
+def combine_metrics(cleaning: DataFrame, means: DataFrame, snp: DataFrame, join: Join) -> DataFrame:
     """Match cleaning lines, alignment means and mutation counts per result, keeping whatever has no partner.
 
     Repeated ids multiply. ``cleaning_line`` and ``snp_line`` tell the combinations apart, with 0 for no line.
     """
     cleaning = cleaning.where(f"NOT {IS_TITLE_LINE}").withColumnRenamed("line_no", "cleaning_line")
     snp = snp.where("raw_id IS NOT NULL").withColumnRenamed("line_no", "snp_line")
-    return cleaning.join(means, RESULT, "full").join(snp, RESULT, "full").fillna(0, ["cleaning_line", "snp_line"])
+    return join(join(cleaning, means, RESULT, "full"), snp, RESULT, "full").fillna(0, ["cleaning_line", "snp_line"])
 
 
 def with_provenance(metrics: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.defaults import AS_OF, FIRST_LOAD_ID
 from genoledger.ingest.cells import call_cells, record_cells, sheet_cells, sheet_lines
 from genoledger.ingest.delivery import TableDelivery
-from genoledger.ingest.metrics import combine_metrics, means_as_numbers, paired_means, with_provenance
+from genoledger.ingest.metrics import combine_metrics, join_for_lines, means_as_numbers, paired_means, with_provenance
 from genoledger.ingest.open_metrics import open_metrics
-from genoledger.ingest.records import METRIC_COLUMNS, attach_fasta, first_file_lines, merge_calls, quarantine
+from genoledger.ingest.records import METRIC_COLUMNS, first_file_lines, merge_calls, quarantine
 from genoledger.operators.reshape import OPEN_CELLS
 from genoledger.samples import calls_of
 from genoledger.schema import ASSIGNED, METADATA, METRIC_KINDS, RESULT
-from genoledger.sources.delimited import files_to_load, read_lines
+from genoledger.sources.delimited import files_to_load, open_columns, read_lines
 from genoledger.sources.manifest import classify
 from genoledger.sources.tables import LabTables
 from genoledger.storage.findings import record_findings
-from genoledger.storage.workspace import checkpoint, output_folder
+from genoledger.storage.workspace import checkpoint, output_folder, side_by_side
 
 _METRIC_ROW = [*RESULT, "cleaning_line", "snp_line"]
 
@@ -31,27 +33,32 @@ def sample_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's cleaning, alignment and mutation metrics side by side, with the run and its GenBank files."""
     tables = LabTables(spark, data_dir)
     means = means_as_numbers(paired_means(tables.aligned_metrics))
-    metrics = combine_metrics(tables.cleaning_metrics, means, tables.snp_metrics)
+    join = join_for_lines(tables.cleaning_metrics, tables.snp_metrics)
+    metrics = combine_metrics(tables.cleaning_metrics, means, tables.snp_metrics, join)
     return with_provenance(metrics, classify(tables.run_files)).select(*_METRIC_ROW, *METRIC_COLUMNS)
 
 
 def open_schema_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined metrics of the delivered folders, one row per cell, whatever columns their files have."""
     files = files_to_load(classify(LabTables(spark, data_dir).inbox_files), METRIC_KINDS)
-    return open_metrics(checkpoint(read_lines(files))).selectExpr(*_METRIC_ROW, f"inline({OPEN_CELLS})")
+    lines = checkpoint(read_lines(files))
+    join = join_for_lines(open_columns(lines, METRIC_KINDS, "raw_id"))
+    return open_metrics(lines, join).selectExpr(*_METRIC_ROW, f"inline({OPEN_CELLS})")
 
 
 def lineage_clade_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage and clade calls of each raw id in a group, side by side."""
     tables = LabTables(spark, data_dir)
-    return merge_calls(first_file_lines(tables.lineage_calls), first_file_lines(tables.clade_calls))
+    calls = tables.lineage_calls, tables.clade_calls
+    return merge_calls(*map(first_file_lines, calls), join_for_lines(*calls))
 
 
 def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full record of every result. Lines that name no sample are written to quarantine."""
     delivery = TableDelivery(LabTables(spark, data_dir))
-    record_findings(quarantine(delivery.tool_lines()), output_folder(spark, "quarantine"))
-    return delivery.records()
+    set_aside = partial(record_findings, quarantine(delivery.tool_lines()), output_folder(spark, "quarantine"))
+    records, _ = side_by_side(spark, delivery.records, set_aside)
+    return records
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +68,7 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_with_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a report load keeps, each with the path of its genome file."""
-    delivery = TableDelivery(LabTables(spark, data_dir))
-    return attach_fasta(delivery.records(), delivery.manifest)
+    return TableDelivery(LabTables(spark, data_dir)).records_with_fasta()
 
 
 def analysis_cells(spark: SparkSession, data_dir: str) -> DataFrame:

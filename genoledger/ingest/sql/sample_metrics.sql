@@ -5,9 +5,6 @@ WITH joined AS (
     FROM (SELECT * FROM @lines(cleaning_metrics) WHERE raw_id NOT IN ('Sample', 'Sequence')) AS cleaning
     FULL JOIN paired_read_means USING (run_id, grp, folder, raw_id)
     FULL JOIN (SELECT * FROM @lines(snp_metrics) WHERE raw_id IS NOT NULL) AS counts USING (run_id, grp, folder, raw_id)
-), genbank AS (
-    SELECT run_id, grp, folder, string_agg(file_name, '' ORDER BY file_name) AS file_names
-    FROM listed_files WHERE kind = 'genbank' GROUP BY ALL
 )
-SELECT joined.*, run_id AS cgs_number, coalesce(file_names, '') AS genbank_reference_file
-FROM joined LEFT JOIN genbank USING (run_id, grp, folder)
+SELECT joined.*, run_id AS cgs_number, coalesce(genbank_reference_file, '') AS genbank_reference_file
+FROM joined LEFT JOIN folder_genbank_files USING (run_id, grp, folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from genoledger.storage.workspace import checkpoint, side_by_side
 
 
-def profile_groups(genomes: DataFrame, groups: int = 8, min_share: float = 0.01, starts: int = 4) -> DataFrame:
+def profile_groups(genomes: DataFrame, groups: int = 8, min_share: float = 0.01, starts: int = 3) -> DataFrame:
     """Every genome with its ``profile_group``, by the best of several k-means runs.
 
     Substitutions that less than ``min_share`` of the genomes have hardly move a group's mean, and would let one

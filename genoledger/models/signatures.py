@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.models.holdout import is_held_out
-from genoledger.operators.spreading import dealt_out
+from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 from genoledger.variants.mutations import carrier_counts
 
@@ -28,7 +28,7 @@ class LineageSignatures:
     def __init__(self, labelled: DataFrame):
         common = carrier_counts(labelled).where("2 * carriers > samples")
         self._lineages = common.groupBy("lineage", "samples").agg(F.count("mutation").alias("markers"))
-        self._branches = checkpoint(
+        branches = checkpoint(
             common.where("mutation IS NOT NULL")
             .join(self._lineages, ["lineage", "samples"])
             .groupBy("mutation")
@@ -37,12 +37,15 @@ class LineageSignatures:
             .agg(F.collect_list("mutation").alias("mutations"))
             .withColumn("branch", F.monotonically_increasing_id())
         )
+        markers, owners = branches.selectExpr("sum(size(mutations))", "sum(size(lineages))").first()
+        self._markers = as_lookup(branches.selectExpr("branch", "explode(mutations) AS mutation"), markers or 0)
+        self._owners = as_lookup(branches.selectExpr("branch", "inline(lineages)"), owners or 0)
 
     def predict(self, genomes: DataFrame) -> DataFrame:
         """Add ``predicted``: the lineage whose markers differ least from the genome, else the most common lineage."""
         observed = genomes.selectExpr("sample_id", "explode(items) AS mutation")
         nearest = (
-            self._evidence(observed, ["sample_id"])
+            self._evidence(observed, ["sample_id"], F.count("*").alias("seen"))
             .groupBy("sample_id", "lineage", "samples", "markers")
             .agg(F.expr("2 * sum(seen) - markers AS closeness"))
             .groupBy("sample_id")
@@ -58,14 +61,13 @@ class LineageSignatures:
         remaining calls than it has uncalled markers. Uncalled markers do not lower a proportion, as they may only lack
         coverage. A sample is a possible ``coinfection`` if two lineages each reach ``min_minor_share``.
         """
-        observed = (
-            calls.where("snp LIKE '_>_' AND contains(raw_id, '_') AND percent > 0")
-            .groupBy(*_RUN_SAMPLE, F.expr("replace(snp, '>', base_pos) AS mutation"))
-            .agg(F.expr("avg(least(percent, 100)) / 100 AS share"))
+        observed = calls.where("snp LIKE '_>_' AND contains(file_name, '_') AND percent > 0").selectExpr(
+            *_RUN_SAMPLE, "replace(snp, '>', base_pos) AS mutation", "least(percent, 100) / 100 AS share"
         )
+        seen, share = F.size(F.collect_set("mutation")).alias("seen"), F.avg("share").alias("share")
         candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
         candidates = (
-            self._evidence(observed, _RUN_SAMPLE, F.avg("share").alias("share"))
+            self._evidence(observed, _RUN_SAMPLE, seen, share)
             .groupBy(*_RUN_SAMPLE, "lineage", "samples", "markers")
             .agg(
                 F.sum("seen").alias("seen"),
@@ -86,7 +88,7 @@ class LineageSignatures:
 
         return (
             candidates.withColumn("parts", unmix("candidates"))
-            .selectExpr("*", "inline(parts)")
+            .selectExpr("*", "inline_outer(parts)")
             .selectExpr(
                 *_RUN_SAMPLE,
                 "candidates[place].lineage AS lineage",
@@ -98,13 +100,9 @@ class LineageSignatures:
         )
 
     def _evidence(self, observed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Per key, branch and lineage that has the branch, how many of its markers were ``seen``."""
-        per_branch = (
-            observed.join(self._branches.selectExpr("branch", "explode(mutations) AS mutation"), "mutation")
-            .groupBy(*keys, "branch")
-            .agg(F.count("*").alias("seen"), *aggregates)
-        )
-        return dealt_out(per_branch, *keys).join(self._branches.selectExpr("branch", "inline(lineages)"), "branch")
+        """Per key, branch and lineage that has the branch, some aggregates over the observed markers."""
+        per_branch = observed.join(self._markers, "mutation").groupBy(*keys, "branch").agg(*aggregates)
+        return dealt_out(per_branch, *keys).join(self._owners, "branch")
 
 
 def _telling_candidates(min_own_markers: int, min_dilution: float) -> Column:

@@ -10,32 +10,38 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from genoledger.operators.spreading import dealt_out
+from genoledger.storage.workspace import checkpoint
 
 _SHELVES = 8
 
 
-def with_fingerprint(sets: DataFrame) -> DataFrame:
-    """Add the two halves, ``high`` and ``low``, of the fingerprint of the distinct ``items``."""
-    return sets.selectExpr(
-        "*",
-        "aggregate(items, 0L, (bits, item) -> bits ^ xxhash64(1, item)) AS high",
-        "aggregate(items, 0L, (bits, item) -> bits ^ xxhash64(2, item)) AS low",
-    )
-
-
 def close_cliques(sets: DataFrame) -> DataFrame:
-    """The links between distinct, fingerprinted ``sets`` as rows of ``clique``, ``node`` and ``extra``.
+    """The links between distinct ``sets`` of ``node`` and ``items``, as rows of ``clique``, ``node`` and ``extra``.
 
     Two close sets share exactly one clique, all sets of a clique are close, and their distance is the sum of their
     ``extra`` items beyond its core.
     """
-    sets = dealt_out(sets.select("node", "items", "high", "low"), "node")
+    sets = checkpoint(_fingerprinted(dealt_out(sets.select("node", "items"), "node")))
     return _one_extra_each(sets).unionByName(_two_extra_in_one(sets))
 
 
+def _shelf(item: str) -> str:
+    return f"pmod(hash({item}), {_SHELVES})"
+
+
+def _fingerprinted(sets: DataFrame) -> DataFrame:
+    """Add the halves ``high`` and ``low`` of the fingerprint, and each shelf's share of the first."""
+
+    def xor(items: str, seed: int) -> str:
+        return f"aggregate({items}, 0L, (bits, item) -> bits ^ xxhash64({seed}, item))"
+
+    on_shelf = f"filter(items, item -> {_shelf('item')} = shelf)"
+    shelves = f"transform(sequence(0, {_SHELVES - 1}), shelf -> {xor(on_shelf, 1)})"
+    return sets.selectExpr("*", f"{xor('items', 1)} AS high", f"{xor('items', 2)} AS low", f"{shelves} AS shelves")
+
+
 def _without(*items: str) -> list[str]:
     """The fingerprint of a set less some of its items. A null item drops nothing."""
     return [
@@ -49,7 +55,8 @@ def _one_extra_each(sets: DataFrame) -> DataFrame:
     dropping = sets.selectExpr("node", "high", "low", "explode(array_append(items, string(NULL))) AS item")
     cores = dropping.selectExpr("node", "int(item IS NOT NULL) AS extra", *_without("item"))
     shared = cores.groupBy("high", "low").count().where("count > 1")
-    return cores.join(shared, ["high", "low"]).selectExpr("concat_ws('/', high, low) AS clique", "node", "extra")
+    members = cores.join(shared, ["high", "low"], "left_semi")
+    return members.selectExpr("concat_ws('/', high, low) AS clique", "node", "extra")
 
 
 def _two_extra_in_one(sets: DataFrame) -> DataFrame:
@@ -58,24 +65,18 @@ def _two_extra_in_one(sets: DataFrame) -> DataFrame:
     Dropping every two items of every set would be quadratic in its length. So the items are put on a few shelves by
     their hash, and two shelves are searched only if some set that is two items smaller agrees on all the others.
     """
-
-    def shelf(item: str) -> str:
-        return f"pmod(hash({item}), {_SHELVES})"
-
-    shelf_bits = f"""transform(sequence(0, {_SHELVES - 1}), wanted ->
-        aggregate(items, 0L, (bits, item) -> IF({shelf("item")} = wanted, bits ^ xxhash64(1, item), bits)))"""
     shelf_pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(range(_SHELVES), 2))
     rests = (
-        sets.selectExpr("node", "high", "size(items) AS size", f"{shelf_bits} AS shelves")
+        sets.selectExpr("node", "high", "size(items) AS size", "shelves")
         .selectExpr("*", f"inline(array({shelf_pairs}))")
         .selectExpr("node", "size", "a", "b", "high ^ shelves[a] ^ IF(a = b, 0, shelves[b]) AS rest")
     )
     smaller = rests.selectExpr("size + 2 AS size", "a", "b", "rest")
     searched = rests.join(smaller.hint("merge"), ["rest", "size", "a", "b"], "left_semi").select("node", "a", "b")
     cores = (
-        searched.join(sets, "node")
-        .selectExpr("*", f"explode(filter(items, item -> {shelf('item')} = a)) AS one")
-        .selectExpr("*", f"explode(filter(items, item -> {shelf('item')} = b AND (a < b OR one < item))) AS other")
+        searched.join(sets.hint("shuffle_hash"), "node")
+        .selectExpr("*", f"explode(filter(items, item -> {_shelf('item')} = a)) AS one")
+        .selectExpr("*", f"explode(filter(items, item -> {_shelf('item')} = b AND (a < b OR one < item))) AS other")
         .selectExpr("node AS larger", *_without("one", "other"))
     )
     return cores.join(sets.hint("merge"), ["high", "low"]).selectExpr(

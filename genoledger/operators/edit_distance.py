@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoledger.operators.spreading import dealt_out
+
 
 def within_one_edit(left: DataFrame, right: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
     """Pairs of distinct rows with equal ``keys`` whose ``text`` has an edit ``distance`` of 0 or 1.
@@ -18,7 +20,8 @@ def within_one_edit(left: DataFrame, right: DataFrame, text: str, keys: Sequence
     def indexed(rows: DataFrame, name: str) -> DataFrame:
         pattern = f"xxhash64(left({name}, _before), substring({name}, _before + _gap + 1))"
         return (
-            rows.withColumnRenamed(text, name)
+            dealt_out(rows, text)
+            .withColumnRenamed(text, name)
             .selectExpr("*", f"explode(sequence(0, length({name}))) AS _before")
             .selectExpr("*", f"explode(sequence(0, least(length({name}) - _before, 1))) AS _gap")
             .withColumn("_pattern", F.expr(pattern))

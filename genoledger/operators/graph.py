@@ -48,7 +48,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's children to its lowest parent."""
     grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return edges.join(grandparents, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+    return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

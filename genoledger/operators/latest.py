@@ -16,6 +16,6 @@ def latest(
     This is an aggregate and not a window, so each task reduces its share of a hot key to one row before the
     shuffle. It works on streams too.
     """
-    fields = list(dict.fromkeys([*order, *columns]))
+    fields = [field for field in dict.fromkeys([*order, *columns]) if field not in keys]
     greatest = F.expr(f"max(struct({', '.join(f'`{field}`' for field in fields)})) AS _latest")
     return rows.groupBy(*keys).agg(greatest, *aggregates).select("*", "_latest.*").drop("_latest")

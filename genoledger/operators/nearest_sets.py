@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoledger.operators.spreading import dealt_out
 from genoledger.storage.workspace import checkpoint
 
 # The sets of one size that have the same two items, the second at the same place. They all promise the same.
@@ -51,9 +52,9 @@ def nearest_sets(sets: DataFrame, floor: float, margin: float) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    held = sets.selectExpr("node", "explode(items) AS item")
+    held = dealt_out(sets.select("node", "items"), "node").selectExpr("node", "explode(items) AS item")
     ordered = F.expr("sort_array(collect_list(struct(count, item))).item AS items")
-    return held.join(held.groupBy("item").count(), "item").groupBy("node").agg(ordered)
+    return held.join(held.groupBy("item").count(), "item", "left").groupBy("node").agg(ordered)
 
 
 def _postings(ranked: DataFrame, floor: float) -> DataFrame:

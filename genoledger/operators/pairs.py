@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.operators.spreading import dealt_out
-
-TILE_ROWS = 256
+from genoledger.operators.spreading import TILE_ROWS, dealt_out, with_tile
 
 
 def member_pairs(
@@ -22,12 +20,8 @@ def member_pairs(
     Without ``links``, members pair up within their ``group``. Otherwise they pair up between the groups ``one`` and
     ``other`` of each link, which may be the same group, and the link's other columns are kept.
     """
-    large = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles")).where("_tiles > 1")
-    tiles = (
-        members.join(large, group, "left")
-        .groupBy(group, F.expr(f"pmod(xxhash64({member}), coalesce(_tiles, 1))"))
-        .agg(F.collect_list(F.struct(*(column for column in members.columns if column != group))))
-    )
+    row = F.struct(*(column for column in members.columns if column != group))
+    tiles = with_tile(members, group, member, tile_rows).groupBy(group, "_tile").agg(F.collect_list(row))
     ones, others = tiles.toDF("one", "_one_tile", "_ones"), tiles.toDF("other", "_other_tile", "_others")
     if links is None:
         kept, tile_pairs = [], ones.join(others, F.expr("one = other"))

@@ -1,13 +1,39 @@
-"""Two nudges for the optimizer, where its estimates cannot see what a row costs."""
+"""Nudges for the optimizer, where its estimates cannot see what a row costs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 200_000
+
+# Rows that multiply are cut into tiles of this many, so that two tiles give some 65,000.
+TILE_ROWS = 256
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or one per core where nobody has chosen it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions, however few bytes they are now."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def as_lookup(rows: DataFrame, size: int) -> DataFrame:
+    """The narrow side of a join, counted to have at most ``size`` rows: broadcast if few, else shuffled.
+
+    Left alone, Spark may broadcast the other side, as it takes an exploded table for no larger than its source.
+    """
+    return rows.hint("broadcast" if size <= BROADCAST_ROWS else "merge")
+
+
+def with_tile(rows: DataFrame, group: str, member: str, tile_rows: int) -> DataFrame:
+    """Add ``_tile``, which cuts each group into pieces of about ``tile_rows`` rows by a hash of ``member``."""
+    large = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles")).where("_tiles > 1")
+    tile = F.expr(f"pmod(xxhash64({member}), coalesce(_tiles, 1))")
+    return rows.join(large, group, "left").select(*rows.columns, tile.alias("_tile"))
 
 
 def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.operators.close_sets import close_cliques, with_fingerprint
+from genoledger.operators.close_sets import close_cliques
 from genoledger.operators.graph import breadth_first, connected_components
 from genoledger.operators.nearest_sets import nearest_sets
 from genoledger.operators.pairs import member_pairs
@@ -28,7 +28,7 @@ class GenomeGraph:
             F.min("sample_id").alias("first_sample"),
             F.max("sample_id").alias("last_sample"),
         )
-        self._nodes = checkpoint(with_fingerprint(distinct).withColumn("node", F.monotonically_increasing_id()))
+        self._nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     def close_pairs(self, places: DataFrame) -> DataFrame:
         """Every two linked samples, with their distance in substitutions, in days and in place.

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from genoledger.functions.ids import sheet_id
 from genoledger.ingest.cells import call_cells, record_cells, sheet_cells
 from genoledger.ingest.delivery import Delivery
-from genoledger.ingest.records import attach_fasta
 from genoledger.reports.assembly import issue_run_reports
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.schema import STORE_TABLES
 from genoledger.storage.cell_store import CellStore
-from genoledger.storage.findings import record_findings
 from genoledger.storage.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -65,18 +63,17 @@ def load_runs(
     if store.has_imported(file_id):
         raise ValueError(f"load id {file_id} belongs to an imported load")
     store.create()
+    findings = runs.findings().items()
+    side_by_side(store.spark, *(partial(store.keep_findings, name, rows, file_id) for name, rows in findings))
 
-    builds = [partial(_table_cells, table, runs, file_id, loaded_at, mode) for table in tables]
-    checks = [partial(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()]
-    cells = side_by_side(store.spark, *builds, *checks)[: len(tables)]
-
-    def write(table: str, rows: DataFrame) -> None:
+    def write(table: str) -> None:
+        rows = _table_cells(table, runs, file_id, loaded_at, mode)
         if table == "metadata" and mode.replaces_metadata:
             store.replace(table, rows, file_id)
         else:
             store.append(table, rows, file_id)
 
-    side_by_side(store.spark, *(partial(write, table, rows) for table, rows in zip(tables, cells)))
+    side_by_side(store.spark, *(partial(write, table) for table in tables))
     if set(tables) == set(STORE_TABLES):
         store.mark_finished(file_id, loaded_at)
 
@@ -112,9 +109,7 @@ def _table_cells(table: str, runs: Delivery, file_id: int, loaded_at: dt.datetim
         # The present sheets of several roots replace the table together, so each row must say whose it is.
         tagged = mode.replaces_metadata and runs.sheet_roots() is not None
         return sheet_cells(runs.sheet_lines(), file_id, loaded_at, extra=["root"] if tagged else [])
-    records = runs.records()
-    if mode.needs_fasta:
-        records = attach_fasta(records, runs.manifest, mode.fasta_of_every_group)
+    records = runs.records_with_fasta(mode.fasta_of_every_group) if mode.needs_fasta else runs.records()
     if mode.cleans_ids:
         records = records.withColumn("sample_id", sheet_id())
     return record_cells(records, file_id)

@@ -52,7 +52,7 @@ def best_results(aligned: DataFrame) -> DataFrame:
     """Each sample's result with the highest coverage, then depth, with how many results and runs it has."""
     results = result_means(aligned.where("contains(raw_id, '_')")).withColumn("sample_id", core_id())
     count = F.count("*")
-    in_run = latest(results, ["sample_id", "run_id"], [*MEASURES, *RESULT[1:]], [], count.alias("results"))
+    in_run = latest(results, ["sample_id", "run_id"], [*MEASURES, *RESULT], [], count.alias("results"))
     totals = F.sum("results").alias("results"), count.alias("runs")
     best = latest(in_run, ["sample_id"], [*MEASURES, *RESULT], [], *totals)
     return means_as_numbers(best).select("sample_id", *RESULT, *MEASURES, "results", "runs")

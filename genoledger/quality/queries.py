@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.defaults import AS_OF
-from genoledger.quality import coverage, ids, sheets
+from genoledger.quality import controls, coverage, ids, sheets
 from genoledger.quality.turnaround import monthly_turnaround
 from genoledger.samples import calls_of
 from genoledger.sources.manifest import classify
@@ -82,6 +82,17 @@ def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_turnaround(tables.metadata_sheet, tables.assigned_sheet)
 
 
+def blank_control_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's blank controls stayed blank, to hold back the report of a run where they did not."""
+    tables = LabTables(spark, data_dir)
+    return controls.blank_controls(tables.aligned_metrics, calls_of(tables.variant_calls))
+
+
+def repeat_genome_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the genomes of samples that were sequenced in several runs agree, to find swapped tubes."""
+    return controls.repeat_concordance(LabTables(spark, data_dir).clade_calls)
+
+
 def _sample_sheets(tables: LabTables) -> dict[str, DataFrame]:
     return {"metadata_sheet": tables.metadata_sheet, "assigned_sheet": tables.assigned_sheet}
 

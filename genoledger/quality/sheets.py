@@ -11,7 +11,7 @@ from genoledger.functions.cells import date, number
 from genoledger.functions.ids import sheet_id
 from genoledger.operators.reshape import gather, record_values, union_all
 from genoledger.reports.assembly import REPORT_ROW
-from genoledger.reports.records import shown_cells, table_cells, wide_records
+from genoledger.reports.records import is_shown, table_cells, wide_records
 from genoledger.schema import RECORD
 
 OLDEST_AGE = 120
@@ -78,7 +78,7 @@ def conflicting_values(cells: DataFrame) -> DataFrame:
     """
     columns = [*REPORT_ROW, "lineage", "clade"]
     samples = (
-        wide_records(shown_cells(cells, "analysis", columns), columns)
+        wide_records(cells.where(is_shown("analysis", columns)), columns)
         .dropna(subset=REPORT_ROW)
         .groupBy(*REPORT_ROW)
         .agg(F.collect_set("lineage").alias("lineages"), F.collect_set("clade").alias("clades"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.literals import literals
@@ -24,10 +24,10 @@ def table_cells(cells: DataFrame, table: str) -> DataFrame:
     return cells.where(f"store_name = '{table}'")
 
 
-def shown_cells(cells: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """The cells of a table that some report columns show. The filter reaches the Parquet scan."""
+def is_shown(table: str, columns: Sequence[str]) -> Column:
+    """Whether a cell is one of ``table`` that some report columns show. As a filter, this reaches the Parquet scan."""
     names = [*attributes_of(columns).values(), *([_OLD_FASTA_ATTRIBUTE] if "fasta_path" in columns else [])]
-    return table_cells(cells, table).where(f"attr_id IN ({literals(names)}) AND attr_val IS NOT NULL")
+    return F.expr(f"store_name = '{table}' AND attr_id IN ({literals(names)}) AND attr_val IS NOT NULL")
 
 
 def under_present_names(cells: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def reported_records(
     A condition on a pivoted column cannot reach the scan. So the records are first picked by their single run or
     id cell, and only the cells of those records are pivoted.
     """
-    analysis = shown_cells(cells, "analysis", analysis_columns)
-    metadata = shown_cells(cells, "metadata", metadata_columns)
+    analysis = cells.where(is_shown("analysis", analysis_columns))
+    metadata = cells.where(is_shown("metadata", metadata_columns))
     in_run = F.col("cgs_number").isNotNull()
     if run is not None:
         in_run = F.col("cgs_number") == run

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.cells import date, has_items, is_assigned, list_items, number
@@ -18,6 +18,14 @@ CALL_ORDER = ["modified_at", *FOLDER, "file_name", "line_no"]
 HAS_VARIANT = "base_pos IS NOT NULL AND snp IS NOT NULL"
 
 
+def variants_among(condition: str) -> Column:
+    """An aggregate: the distinct variants of a group's calls that meet ``condition``, each as one opaque text.
+
+    Tasks drop repeats before the shuffle, and the genome bounds how many variants there are.
+    """
+    return F.expr(f"collect_set(concat(length(base_pos), ':', base_pos, snp)) FILTER (WHERE {condition})")
+
+
 def calls_of(variant_lines: DataFrame) -> DataFrame:
     """The lines of per-sample variant files, so not of summaries, with the file's ``raw_id`` and ``sample_id``.
 

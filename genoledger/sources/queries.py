@@ -10,7 +10,7 @@ from genoledger.operators.reshape import OPEN_CELLS, melt
 from genoledger.schema import CLADE, FOLDER, LINEAGE, METRIC_KINDS, RESULT, SHEET_KINDS, VARIANTS, FileKind
 from genoledger.sources import delimited
 from genoledger.sources.file_checks import check_files, header_layouts
-from genoledger.sources.manifest import classify, describe_files, fasta_files, run_layout
+from genoledger.sources.manifest import classify, describe_files, fasta_files, genbank_names, run_layout
 from genoledger.sources.tables import LabTables
 from genoledger.storage.findings import record_findings
 from genoledger.storage.workspace import output_folder
@@ -31,6 +31,11 @@ def fasta_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fasta_files(classify(LabTables(spark, data_dir).run_files))
 
 
+def folder_genbank_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GenBank files that each folder was aligned to, as its records will name them."""
+    return genbank_names(classify(LabTables(spark, data_dir).run_files))
+
+
 def read_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the delivered metric files, under the header that its own file gives it."""
     lines = delimited.open_columns(_inbox_lines(spark, data_dir, METRIC_KINDS), METRIC_KINDS, "raw_id")
@@ -75,4 +80,4 @@ def _inbox_lines(spark: SparkSession, data_dir: str, kinds: Sequence[FileKind])
     """The lines of the delivered files of some kinds. Files that cannot be used are listed first."""
     files = delimited.files_to_load(classify(LabTables(spark, data_dir).inbox_files), kinds)
     record_findings(delimited.unusable_files(delimited.with_header(files)), output_folder(spark, "unusable_files"))
-    return delimited.read_lines(files)
+    return delimited.read_lines(files, spread=kinds is SHEET_KINDS)

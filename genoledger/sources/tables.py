@@ -47,7 +47,8 @@ def prepared(rows: DataFrame, table: str) -> DataFrame:
     if table not in _LINE_TABLES:
         return rows
     cells = _LINE_TABLES[table][1].headers
-    return rows.selectExpr(*(f"{unless_missing_sql(name)} AS {name}" if name in cells else name for name in rows.columns))
+    columns = (f"{unless_missing_sql(name)} AS {name}" if name in cells else name for name in rows.columns)
+    return rows.selectExpr(*columns)
 
 
 def _table(name: str) -> cached_property:
@@ -65,6 +66,10 @@ class LabTables:
         """A table with its cells as they were written."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
 
+    def lines_of(self, kind: schema.FileKind) -> DataFrame:
+        """The line table that holds one kind of file."""
+        return next(getattr(self, name) for name, (_, held) in _LINE_TABLES.items() if held is kind)
+
     run_files = _table("run_files")
     inbox_files = _table("inbox_files")
     archive_cells = _table("archive_cells")

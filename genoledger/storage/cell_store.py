@@ -95,10 +95,8 @@ class CellStore:
 
     def has_imported(self, file_id: int) -> bool:
         """Whether an imported load has this id. A new load under it would merge into that load's records."""
-        imported = [
-            table.read([part]) for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED
-        ]
-        return bool(imported) and reduce(DataFrame.union, imported).where(F.col("file_id") == file_id).count() > 0
+        parts = [part for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED]
+        return bool(parts) and self.tables["analysis"].read(parts).where(F.col("file_id") == file_id).count() > 0
 
     def keep_findings(self, name: str, findings: DataFrame, file_id: int) -> None:
         """Keep a list of what was wrong with a load's input."""

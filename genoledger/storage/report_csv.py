@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import report_name_template
+from genoledger.operators.spreading import dealt_out, with_tile
 from genoledger.storage.filesystem import FileSystem, escape_glob
 
 # Standard CSV: quotes are doubled, and outer spaces are content.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+PART_ROWS = 250_000
+
 
 def report_file(report_date: dt.date) -> Column:
     """The name of the report that a row belongs in."""
@@ -27,17 +30,17 @@ def report_file(report_date: dt.date) -> Column:
 def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date) -> str:
     """Write one run's report into ``folder`` and return its path. Without rows it still has the header."""
     path = _path(folder, report_name_template(report_date) % run)
-    _with_upper_case_header(report).write.csv(path, **CSV_OPTIONS)
+    _with_upper_case_header(report.sortWithinPartitions("sample_id")).write.csv(path, **CSV_OPTIONS)
     return path
 
 
-def write_run_reports(reports: DataFrame, folder: str, report_date: dt.date) -> None:
-    """Write the report of every run in ``reports`` into ``folder``, in one pass over the rows."""
+def write_run_reports(reports: DataFrame, folder: str, report_date: dt.date, part_rows: int = PART_ROWS) -> None:
+    """Write the report of every run in ``reports`` into ``folder``. A run of up to ``part_rows`` rows is one file."""
     files = FileSystem(reports.sparkSession, folder)
-    named = _with_upper_case_header(reports.withColumn("report_file", report_file(report_date)))
+    tiled = with_tile(reports.withColumn("report_file", report_file(report_date)), "cgs_number", "sample_id", part_rows)
+    parts = dealt_out(tiled, "cgs_number", "_tile").drop("_tile").sortWithinPartitions("report_file", "sample_id")
     with files.staging_folder(folder.rstrip("/")) as staging:
-        # Rebalancing gathers a small run into one file and splits a large one over several tasks.
-        named.hint("rebalance", "REPORT_FILE").write.partitionBy("REPORT_FILE").csv(f"{staging}/runs", **CSV_OPTIONS)
+        _with_upper_case_header(parts).write.partitionBy("REPORT_FILE").csv(f"{staging}/runs", **CSV_OPTIONS)
         for written in files.glob(f"{escape_glob(staging)}/runs/REPORT_FILE=*"):
             files.move(written, _path(folder, unquote(written.rsplit("=", 1)[1])))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.cells import is_number, number
 from genoledger.operators.latest import latest
-from genoledger.samples import HAS_VARIANT
-from genoledger.schema import RESULT, VARIANT
+from genoledger.samples import HAS_VARIANT, variants_among
+from genoledger.schema import CONSENSUS_FREQ, RESULT, VARIANT
 
 REGION_LENGTH = 500
 
@@ -24,12 +24,8 @@ _RECOUNTS = {
 def reconcile_counts(snp_metrics: DataFrame, calls: DataFrame) -> DataFrame:
     """Per result, the aligner's mutation counts beside a recount of its distinct variants, and whether they agree."""
     recounts = dict(_RECOUNTS.values())
-    counted = (
-        calls.groupBy(*RESULT, *VARIANT)
-        .agg(*(F.expr(f"bool_or({test} AND {HAS_VARIANT}) AS {name}") for name, test in recounts.items()))
-        .groupBy(*RESULT)
-        .agg(F.lit(True).alias("called"), *(F.count_if(name).alias(name) for name in recounts))
-    )
+    sizes = (F.size(variants_among(test)).cast("bigint").alias(name) for name, test in recounts.items())
+    counted = calls.groupBy(*RESULT).agg(F.lit(True).alias("called"), *sizes)
     reported = latest(snp_metrics.where("raw_id IS NOT NULL"), RESULT, ["line_no"], list(_RECOUNTS))
     status = (
         F.when(F.isnull("line_no"), "no_metrics")
@@ -42,17 +38,21 @@ def reconcile_counts(snp_metrics: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def catalogue_variants(calls: DataFrame) -> DataFrame:
-    """Per variant, the runs and samples that have it, and the mean of each sample's highest frequency."""
+    """Per variant, the runs and samples that have it, and the mean of each sample's highest frequency.
+
+    One scan reduces the calls to a row per variant and sample, per variant and run, and per variant and gene.
+    """
+    facets = ["sample_id", "run_id", "feature"]
     return (
-        calls.where(f"{HAS_VARIANT} AND contains(raw_id, '_') AND percent IS NOT NULL")
-        .groupingSets([[*VARIANT, "sample_id"], [*VARIANT, "run_id"]], *VARIANT, "sample_id", "run_id")
-        .agg(F.min("feature").alias("feature"), F.max("percent").alias("top"), F.bool_or("consensus").alias("fixed"))
+        calls.where(f"{HAS_VARIANT} AND contains(file_name, '_') AND percent IS NOT NULL")
+        .groupingSets([[*VARIANT, facet] for facet in facets], *VARIANT, *facets)
+        .agg(F.max("percent").alias("top"))
         .groupBy(*VARIANT)
         .agg(
             F.min("feature").alias("feature"),
             F.count("run_id").alias("runs"),
-            F.expr("count(sample_id) FILTER (WHERE fixed) AS consensus_samples"),
-            F.expr("count(sample_id) FILTER (WHERE NOT fixed) AS minor_samples"),
+            F.expr(f"count(sample_id) FILTER (WHERE top >= {CONSENSUS_FREQ}) AS consensus_samples"),
+            F.expr(f"count(sample_id) FILTER (WHERE top < {CONSENSUS_FREQ}) AS minor_samples"),
             F.expr("avg(top) FILTER (WHERE sample_id IS NOT NULL) AS mean_freq"),
         )
     )
@@ -63,7 +63,7 @@ def fixed_changes(calls: DataFrame) -> DataFrame:
     gene = ["run_id", "sample_id", "feature"]
     in_order = "sort_array(collect_list(struct(double(base_pos) AS position, base_pos || ':' || snp AS change)))"
     return (
-        calls.where(f"consensus AND {HAS_VARIANT} AND contains(raw_id, '_')")
+        calls.where(f"consensus AND {HAS_VARIANT} AND contains(file_name, '_')")
         .where(is_number("base_pos"))
         .groupBy(*gene, *VARIANT)
         .agg(F.expr("bool_or(call_type = 'SYN') AS silent"), F.expr("bool_or(call_type = 'NSYN') AS changing"))

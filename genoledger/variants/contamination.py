@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id
-from genoledger.samples import HAS_VARIANT
-from genoledger.schema import BLANK_CONTROL, FOLDER, RESULT, VARIANT
+from genoledger.samples import variants_among
+from genoledger.schema import BLANK_CONTROL, FOLDER, RESULT
 from genoledger.storage.workspace import checkpoint
 
 
@@ -18,14 +18,9 @@ def leaks(calls: DataFrame, min_leaked: int = 3, min_share: float = 0.25) -> Dat
     a variant that leaked from one to the other, so the folder's pairs are never listed.
     """
     samples = checkpoint(
-        calls.where(f"{HAS_VARIANT} AND consensus IS NOT NULL")
-        .groupBy(*RESULT, F.struct(*VARIANT).alias("variant"))
-        .agg(F.bool_or("consensus").alias("consensus"))
-        .groupBy(*RESULT)
-        .agg(
-            F.expr("collect_list(variant) FILTER (WHERE consensus) AS fixed"),
-            F.expr("collect_list(variant) FILTER (WHERE NOT consensus) AS minor"),
-        )
+        calls.groupBy(*RESULT)
+        .agg(variants_among("consensus").alias("fixed"), variants_among("NOT consensus").alias("minor"))
+        .withColumn("minor", F.array_except("minor", "fixed"))
     )
     donors = samples.where(f"size(fixed) >= {min_leaked}").withColumnRenamed("raw_id", "donor")
     recipients = samples.where(f"size(minor) >= {min_leaked}").withColumnRenamed("raw_id", "recipient")

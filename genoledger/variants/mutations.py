@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genoledger.operators.spreading import as_lookup
 from genoledger.storage.workspace import checkpoint
 
 CHARACTERISTIC_PREVALENCE = 0.75
@@ -53,12 +54,12 @@ def frequent_pairs(changes: DataFrame, min_percent: int = 1) -> DataFrame:
     """
     distinct_lists = changes.groupBy("items").agg(F.count("*").alias("samples"))
     lists = checkpoint(distinct_lists.withColumn("list_id", F.monotonically_increasing_id()))
-    total = lists.agg(F.sum("samples")).first()[0] or 0
+    total, carriers = (count or 0 for count in lists.selectExpr("sum(samples)", "sum(samples * size(items))").first())
     needed = max(2, (total * min_percent + 99) // 100)
     carried = lists.selectExpr("list_id", "samples", "explode(items) AS mutation")
     frequent = carried.groupBy("mutation").agg(F.sum("samples").alias("carriers")).where(f"carriers >= {needed}")
     return (
-        carried.join(frequent, "mutation")
+        carried.join(as_lookup(frequent, carriers // needed), "mutation")
         .groupBy("list_id", "samples")
         .agg(F.expr("sort_array(collect_list(struct(mutation, carriers))) AS kept"))
         .groupBy("kept")

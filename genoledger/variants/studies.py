@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.operators.pairs import member_pairs
-from genoledger.samples import HAS_VARIANT, current_sheet_rows
-from genoledger.schema import VARIANT
+from genoledger.samples import current_sheet_rows, variants_among
 
 _RUN_SAMPLE = ["run_id", "sample_id"]
 
 
 def treatment_groups(study_sheet: DataFrame, calls: DataFrame) -> DataFrame:
     """Per run, group and treatment, its samples and animals and their mean numbers of fixed and minor variants."""
-    burdens = (
-        _study_calls(study_sheet, calls)
-        .groupBy(*_RUN_SAMPLE, *VARIANT)
-        .agg(F.expr("bool_or(consensus) AS fixed"), F.expr("bool_or(NOT consensus) AS minor"))
-        .groupBy(*_RUN_SAMPLE)
-        .agg(*(F.expr(f"count_if({name} AND {HAS_VARIANT}) AS {name}") for name in ("fixed", "minor")))
-    )
+    burdens = _variant_sets(study_sheet, calls).withColumns({kind: F.array_size(kind) for kind in ("fixed", "minor")})
     return (
         _study_samples(study_sheet, "study_group", "rx_status", "animal_id")
         .join(burdens, _RUN_SAMPLE, "left")
@@ -37,12 +30,7 @@ def treatment_groups(study_sheet: DataFrame, calls: DataFrame) -> DataFrame:
 
 def replicate_agreement(study_sheet: DataFrame, calls: DataFrame) -> DataFrame:
     """Per two samples of one animal in a run, the share of their minor variants that both have."""
-    minor = (
-        _study_calls(study_sheet, calls)
-        .where(f"NOT consensus AND {HAS_VARIANT}")
-        .groupBy(*_RUN_SAMPLE)
-        .agg(F.collect_set(F.struct(*VARIANT)).alias("minor"))
-    )
+    minor = _variant_sets(study_sheet, calls).drop("fixed")
     replicates = (
         _study_samples(study_sheet, "animal_id")
         .where("animal_id IS NOT NULL")
@@ -67,6 +55,10 @@ def _study_samples(study_sheet: DataFrame, *columns: str) -> DataFrame:
     return current_sheet_rows(study_sheet, *columns, within=["run_id"]).where("sample_id != ''")
 
 
-def _study_calls(study_sheet: DataFrame, calls: DataFrame) -> DataFrame:
-    """Few runs are studies, so the calls of all others are dropped before anything is grouped."""
-    return calls.join(study_sheet.select("run_id").distinct(), "run_id", "left_semi")
+def _variant_sets(study_sheet: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each sample's fixed and minor variants in a run. Few runs are studies, so all others are dropped first."""
+    return (
+        calls.join(study_sheet.select("run_id").distinct(), "run_id", "left_semi")
+        .groupBy(*_RUN_SAMPLE)
+        .agg(variants_among("consensus").alias("fixed"), variants_among("NOT consensus").alias("minor"))
+    )

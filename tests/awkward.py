@@ -135,8 +135,9 @@ def _archive(draw: random.Random) -> list[dict]:
         table = draw.choice(["analysis", "metadata"] * 2 + list(attributes))
         names = [name for name in attributes[table] for _ in range(draw.choice([0, 2] + [1] * 14))]
         cells = [(name, draw.choice(pools.get(name, TEXTS[:7] + ["1", "2021-03-01"]))) for name in names]
+        loads = [-1, 3, 5, 8, 9 if table in schema.STORE_TABLES else 99]
         for _ in range(draw.choice([1, 1, 2])):
-            records[table, draw.choice([-1, 3, 5, 8, 9 if table in schema.STORE_TABLES else 99]), draw.randrange(40)] = cells
+            records[table, draw.choice(loads), draw.randrange(40)] = cells
     records["metadata", 20, 0] = [("unknown", None)]
     return [cell for key, cells in records.items() for cell in record(*key, *cells)]
 
@@ -174,5 +175,6 @@ def _file_bytes(draw: random.Random, kind: schema.FileKind) -> bytes:
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     ending = draw.choice(["\n", "\r\n"])
     csv.writer(text, delimiter=kind.separator, quoting=quoting, lineterminator=ending).writerows(lines)
-    body = draw.choice([text.getvalue()] * 12 + [text.getvalue().removesuffix(ending), ending + text.getvalue(), ending, ""])
+    whole = text.getvalue()
+    body = draw.choice([whole] * 12 + [whole.removesuffix(ending), ending + whole, ending, ""])
     return body.encode("latin-1", "ignore") if kind.latin1 else body.encode(draw.choice(["utf-8", "utf-8-sig"]))

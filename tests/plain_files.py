@@ -209,7 +209,8 @@ class PlainInbox:
 def _parse(listed: dict) -> File:
     kind = KINDS[listed["kind"]]
     text = listed["file_bytes"].decode("latin-1" if kind.latin1 else "utf-8-sig")
-    header, *lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=kind.separator) if line] or [[]]
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=kind.separator)
+    header, *lines = [line for line in reader if line] or [[]]
     return File(listed, header, lines)
 
 

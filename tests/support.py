@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import datetime as dt
 import importlib
 import inspect
+import io
 import math
 import re
 from collections.abc import Callable, Iterable
@@ -103,6 +105,13 @@ def read_report(path: Path) -> tuple[list[str], list[list[str]]]:
     return list(header), sorted(row for lines in parts for row in lines[1:])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of its scans."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     """Any kind of result as dictionaries."""
     if isinstance(result, DataFrame):
@@ -122,7 +131,8 @@ def difference(actual, expected) -> str | None:
     if actual and expected and actual[0].keys() != expected[0].keys():
         return f"columns differ in {sorted(actual[0].keys() ^ expected[0].keys())}"
     columns = list((actual or expected or [{}])[0])
-    got, wanted = (sorted(([row[name] for name in columns] for row in rows), key=_nulls_last) for rows in (actual, expected))
+    got = sorted(([row[name] for name in columns] for row in actual), key=_nulls_last)
+    wanted = sorted(([row[name] for name in columns] for row in expected), key=_nulls_last)
     for one, other in zip(got, wanted):
         if one != other and not all(map(_alike, one, other)):
             changed = {name: (a, b) for name, a, b in zip(columns, one, other) if not _alike(a, b)}

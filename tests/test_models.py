@@ -23,7 +23,8 @@ def test_classifier_names_most_held_out_genomes_without_seeing_their_labels(spar
     assert {row[3] for row in rows} <= {lineage for _, lineage, held, _ in rows if lineage and not held}
 
     tables = LabTables(spark, medium)
-    spoiled = lineages(tables.lineage_calls).withColumn("lineage", F.when(is_held_out(), "X").otherwise(F.col("lineage")))
+    wrong_if_held_out = F.when(is_held_out(), "X").otherwise(F.col("lineage"))
+    spoiled = lineages(tables.lineage_calls).withColumn("lineage", wrong_if_held_out)
     again = classify_genomes(genomes(tables.clade_calls), spoiled)
     assert tuples(again, "sample_id", "predicted") == [(row[0], row[3]) for row in rows]
 
@@ -49,6 +50,7 @@ def test_mixtures_recover_planted_proportions(spark, tmp_path):
         "three": {"A": 0.6, "B": 0.25, "C": 0.15},
         "trace": {"C": 0.95, "B": 0.05},
     }
+    lists = {lineage: ",".join(f"C{at}T" for at in own) for lineage, own in markers.items()}
     known = [(f"S_{lineage}{copy}", lineage) for lineage in markers for copy in range(3)]
     calls = [{"file_name": "S_pure.snp", "base_pos": "30", "snp": "C>T", "freq": freq} for freq in ("20", "ERR", None)]
     for sample, mix in planted.items():
@@ -61,7 +63,7 @@ def test_mixtures_recover_planted_proportions(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         lineage_calls=[{"raw_id": raw_id, "lineage": lineage} for raw_id, lineage in known],
-        clade_calls=[{"raw_id": raw, "substitutions": ",".join(f"C{at}T" for at in markers[own])} for raw, own in known],
+        clade_calls=[{"raw_id": raw_id, "substitutions": lists[lineage]} for raw_id, lineage in known],
         variant_calls=calls,
     )
     rows = rows_of(queries.lineage_mixtures(spark, data_dir))
@@ -84,15 +86,17 @@ def test_failure_risk_ranks_held_out_failures_above_successes(spark, medium):
     rows = tuples(queries.sequencing_failure_model(spark, medium))
     assert [row[0] for row in rows] == sorted(row["sample_id"] for row in plain_rows("current_assignments", medium))
     assert all(0 <= risk <= 1 for *_, risk in rows)
-    failures, successes = ([risk for _, failed, held, risk in rows if held and failed is side] for side in (True, False))
+    failures = [risk for _, failed, held, risk in rows if held and failed]
+    successes = [risk for _, failed, held, risk in rows if held and failed is False]
     assert (np.sign(np.subtract.outer(failures, successes)).mean() + 1) / 2 >= 0.75
 
 
 @pytest.mark.parametrize("coverages", [[], ["89.9", "12"], ["89.9", "90"]])
 def test_failure_risk_is_given_with_little_to_learn_from(spark, tmp_path, coverages):
+    cts = {"b": "35", "c": "20", "d": "21,5", "e": None, "f": "9e99"}
     data_dir = write_tables(
         tmp_path,
-        assigned_sheet=[{"sample_id": id_, "ct_value": ct} for id_, ct in zip("bcdef", ["35", "20", "21,5", None, "9e99"])],
+        assigned_sheet=[{"sample_id": id_, "ct_value": ct} for id_, ct in cts.items()],
         aligned_metrics=[{"raw_id": f"S_{sample}", "coverage": cell} for sample, cell in zip("bc", coverages)],
     )
     rows = tuples(queries.sequencing_failure_model(spark, data_dir))

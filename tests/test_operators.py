@@ -6,7 +6,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from genoledger.operators.close_sets import close_cliques, with_fingerprint
+from genoledger.operators.close_sets import close_cliques
+from genoledger.operators.crowded_joins import tiled_join
 from genoledger.operators.edit_distance import within_one_edit
 from genoledger.operators.graph import breadth_first, connected_components
 from genoledger.operators.nearest_sets import nearest_sets
@@ -57,6 +58,16 @@ def test_tiles_give_every_pair_once(scattered):
     assert tuples(linked) == [(a, b) for a, b in combinations(groups, 2) if a < 25 and groups[b] in ("hot", "g1")]
 
 
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_a_tiled_join_gives_the_rows_of_a_plain_one(scattered, how):
+    sizes = {"both": (9, 7), "left": (8, 0), "right": (0, 8), "lopsided": (1, 9), "few": (1, 2), None: (5, 5)}
+    left, right = (
+        frame(scattered, f"key string, {name} bigint", [(k, n // 2) for k in sizes for n in range(sizes[k][side])])
+        for side, name in enumerate("xy")
+    )
+    assert_same_rows(tiled_join(left, right, ["key"], how, tile_rows=2), left.join(right, "key", how))
+
+
 def test_edit_join_finds_exactly_the_texts_one_edit_apart(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("ab", repeat=length)]
 
@@ -91,7 +102,7 @@ def as_table(spark, sets):
 @pytest.mark.parametrize("size", [4, 300])
 def test_close_sets_share_exactly_one_clique(scattered, size):
     sets = related_sets(3, 150, size)
-    members = tuples(close_cliques(with_fingerprint(as_table(scattered, sets))), "clique", "node", "extra")
+    members = tuples(close_cliques(as_table(scattered, sets)), "clique", "node", "extra")
     found = [(a[1], b[1], a[2] + b[2]) for a, b in combinations(members, 2) if a[0] == b[0]]
     distances = ((a, b, len(sets[a] ^ sets[b])) for a, b in combinations(range(len(sets)), 2))
     assert sorted(found) == [pair for pair in distances if pair[2] <= 2]

@@ -37,7 +37,7 @@ TOOL_FILES = {
         S2_CD_34_L001|R1|90|50
         S2_CD_34_L001|R2|NA|70""",
     f"{FIRST}/_metrics/03_SNP_Table.met": "SAMPLE|MUTATIONS\nS1_AB12_L001|30\nS3_EF-56_L001|5",
-    f"{FIRST}/results.csv": "﻿Sequence name,Lineage\nS1_AB12_L001,B.1\nS5_IJ90_L001,AY.4\nNC_045512.2,B\n,B",
+    f"{FIRST}/results.csv": "\ufeffSequence name,Lineage\nS1_AB12_L001,B.1\nS5_IJ90_L001,AY.4\nNC_045512.2,B\n,B",
     f"{FIRST}/results_rerun.csv": "Sequence name,Lineage\nS1_AB12_L001,ignored",
     f"{FIRST}/nextclade.tsv": """seqName|clade|aaSubstitutions
         S1_AB12_L001|21A|S:L452R,S:D614G
@@ -113,7 +113,11 @@ def test_archive_load_keeps_everything_and_lists_what_is_wrong(spark, delivery,
     load_runs(delivery, store, 7, LOADED_AT)
 
     sizes = tuples(load_sizes(store.cells()), "store_name", "records", "cells", "first_row_id", "last_row_id")
-    assert sizes == [("analysis", 6, 5 * 24 + 19, 1, 6), ("metadata", 7, 4 * 5 + 3 * 4, 0, 6), ("variants", 3, 48, 2, 5)]
+    assert sizes == [
+        ("analysis", 6, 5 * 24 + 19, 1, 6),
+        ("metadata", 7, 4 * 5 + 3 * 4, 0, 6),
+        ("variants", 3, 4 * 12, 2, 5),
+    ]
     calls = tuples(restore_calls(store.cells()), "row_id", "rec_no", "base_pos", "snp")
     assert calls == [(2, 1, "241", "C>T"), (2, 2, "3037", "C>T"), (3, 1, "007", "A>G"), (5, 1, "241", "C>T")]
     genbank = store.cells().where("attr_id = 'GENBANK_REFERENCE_FILE'")
@@ -141,7 +145,8 @@ def test_command_line_loads_compacts_and_reports_a_study(spark, lab, tmp_path):
     loads = {name: tuples(CellStore(spark, f"{tmp_path}/{name}").cells(), "file_id") for name in ("store", "compact")}
     assert (set(loads["store"]), set(loads["compact"])) == ({(1,), (2,)}, {(1,)})
     header, rows = read_report(tmp_path / "out" / f"PRELIMINARY_REPORT_20211119_{RUN}.csv")
-    assert {row[0]: row[header.index("GROUP")] for row in rows} == {"AB12": "", "CD_34": "", "EF-56": "", "GH78": "control"}
+    groups = {row[0]: row[header.index("GROUP")] for row in rows}
+    assert groups == {"AB12": "", "CD_34": "", "EF-56": "", "GH78": "control"}
     assert {row[header.index("LINEAGE")] for row in rows} == {""}
 
 

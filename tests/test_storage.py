@@ -80,7 +80,8 @@ def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two
     load_runs(TableDelivery(two_runs, runs=["R2"]), store, store.next_load_id(), NOON)
     first = [("analysis", 41, 2, 2), ("metadata", 40, 1, 0), ("metadata", 41, 1, 0), ("variants", 41, 1, 2)]
     assert stored_records(store) == first
-    assert tuples(store.findings("folder_gaps"), "file_id", "run_id", "lacking") == [(41, "R2", "cleaning,aligned,snp,clade")]
+    gaps = tuples(store.findings("folder_gaps"), "file_id", "run_id", "lacking")
+    assert gaps == [(41, "R2", "cleaning,aligned,snp,clade")]
     assert tuples(store.findings("quarantine"), "run_id", "raw_id") == [("R2", "x")]
 
     load_runs(TableDelivery(two_runs), store, 42, NOON, FOR_REPORT)
@@ -127,16 +128,16 @@ def test_merging_the_same_sheets_again_changes_nothing(spark, awkward, tmp_path)
 
 
 def test_csv_keeps_text_intact_and_run_names_inside_the_folder(spark, tmp_path):
-    # Made-up notes with everything that CSV has to protect.
-    notes = [" outer ", "a,b", 'say "hi"', '"', "two\nlines", "carriage\rreturn", "both\r\nof them", "back\\", "#é😀"]
+    # Made-up texts with everything that CSV has to protect.
+    texts = [" outer ", "a,b", 'say "hi"', '"', "two\nlines", "carriage\rreturn", "both\r\nof them", "back\\", "#é😀"]
     runs = ["R 1+é", "../up", "a=b%41"]
-    reports = frame(spark, "notes string, cgs_number string", [(note, run) for note in notes for run in runs])
-    write_run_reports(reports, f"{tmp_path}/", DAY)
+    reports = frame(spark, "sample_id string, cgs_number string", [(text, run) for text in texts for run in runs])
+    write_run_reports(reports, f"{tmp_path}/", DAY, part_rows=3)
 
     names = [f"PRELIMINARY_REPORT_20220601_{name}.csv" for name in ("R 1+é", "..%2Fup", "a=b%2541")]
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
     for run, name in zip(runs, names):
-        assert read_report(tmp_path / name) == (["NOTES", "CGS_NUMBER"], sorted([note, run] for note in notes))
+        assert read_report(tmp_path / name) == (["SAMPLE_ID", "CGS_NUMBER"], sorted([text, run] for text in texts))
     with pytest.raises(FileExistsError):
         write_run_reports(reports, str(tmp_path), DAY)
 
