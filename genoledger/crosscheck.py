@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, for checking them on tables that fit one machine.
 
 Each ``sql/<name>.sql`` file lies beside the code that it checks. A file may select from any other by that one's
-name, and may write ``@rule(column)`` for one of the cell rules below.
+name, may write ``@rule(column)`` for one of the cell rules below, and may let one statement stand in for another
+with a line ``-- replaced := replacement``.
 """
 
 from __future__ import annotations
@@ -35,16 +36,10 @@ _RULES = {
         scorpio_call, scorpio_support, subclonal, substitutions, total_aa_substitutions, total_substitutions""",
 }
 
-# Jobs that report on their own load: the report's statement, and the one that stands in for the stored cells.
-_REPORTS_OF_LOADS = {
-    "load_and_report": ("surveillance_rows", "report_load_cells"),
-    "study_load_and_report": ("study_rows", "study_load"),
-}
-
 
 def has_crosscheck(name: str) -> bool:
     """Whether SQL can state the query ``name``. Models, estimates and file readers are checked in other ways."""
-    return name in _FILES or name in _REPORTS_OF_LOADS
+    return name in _FILES
 
 
 def crosscheck_sql(name: str) -> str:
@@ -53,14 +48,13 @@ def crosscheck_sql(name: str) -> str:
 
     def include(step: str) -> None:
         text = _FILES[step].read_text(encoding="utf-8")
+        for replaced, source in re.findall(r"^-- (\w+) := (\w+)$", text, re.MULTILINE):
+            include(source)
+            steps[replaced] = f"SELECT * FROM {source}"
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if source in _FILES and source not in steps:
                 include(source)
         steps[step] = re.sub(r"@(\w+)\(([^()]*)\)", lambda use: _RULES[use[1]].replace("§", use[2]), text)
 
-    if name in _REPORTS_OF_LOADS:
-        name, load = _REPORTS_OF_LOADS[name]
-        include(load)
-        steps["stored_cells"] = f"SELECT * FROM {load}"
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

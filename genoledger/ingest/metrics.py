@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.aggregates import exact_mean, mean_text
 from genoledger.functions.cells import is_number, number_text
-from genoledger.functions.ids import names_a_sample
+from genoledger.functions.ids import core_id, names_a_sample
 from genoledger.functions.literals import literals
 from genoledger.operators.crowded_joins import Join, join_suited_to
 from genoledger.operators.reshape import union_all
-from genoledger.schema import FOLDER, GROUP, RESULT, TITLE_IDS
+from genoledger.schema import FOLDER, RESULT, TITLE_IDS
 from genoledger.sources.manifest import genbank_names
 
 MEASURES = ("coverage", "average_depth")
@@ -23,8 +23,9 @@ IS_TITLE_LINE = f"raw_id IN ({literals(TITLE_IDS)})"
 
 
 def join_for_lines(*tool_lines: DataFrame) -> Join:
-    """How to match up these lines: tile by tile if a raw id crowds a group, as a control in all its folders would."""
-    return join_suited_to(union_all(lines.select(*GROUP, "raw_id") for lines in tool_lines).where(names_a_sample()))
+    """How to match up these lines: tile by tile if a sample crowds a run, as a control in all its folders would."""
+    lines = union_all(lines.select("run_id", "raw_id") for lines in tool_lines).where(names_a_sample())
+    return join_suited_to(lines.select("run_id", F.coalesce(core_id(), "raw_id").alias("sample")))
 
 
 def result_means(aligned: DataFrame) -> DataFrame:

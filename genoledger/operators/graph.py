@@ -19,7 +19,7 @@ from genoledger.storage.workspace import checkpoint
 
 # The most rows that a task holds in memory at once.
 TASK_EDGES = 1_000_000
-TASK_MEMBERSHIPS = 100_000
+TASK_MEMBERSHIPS = 400_000
 
 
 def connected_components(cliques: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

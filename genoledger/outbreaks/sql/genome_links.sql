@@ -1,4 +1,4 @@
--- Every two genomes at most two substitutions apart, both ways round, and each genome with itself.
+-- Every two genomes at most two substitutions apart, in both orders, and each genome with itself.
 WITH sized AS (
     SELECT *, count(*) OVER (PARTITION BY sample_id) AS size FROM genome_items
 )

@@ -53,6 +53,10 @@ class KeyedTable:
         values = [column for column in self.columns if column not in self.keys]
         return latest(changes, self.keys, ["_batch", "_present"], values).where("_present").select(*self.columns)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were folded into a snapshot, for a retention job to clear away."""
+        return self._changes.unused_folders()
+
     def _parts_of(self, batch_id: int) -> list[Part]:
         return [part for part in self._changes.live_parts() if part.label == f"batch{batch_id}"]
 

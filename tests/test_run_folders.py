@@ -54,6 +54,7 @@ TOOL_FILES = {
     f"{SECOND}/_metrics/03_SNP_Table.met": "SAMPLE|MUTATIONS\nS1_AB12_L001|31",
     f"{SECOND}/nextclade.tsv": "seqName|clade|aaSubstitutions\nS1_AB12_L001|21A|S:D614G",
     f"{SECOND}/_snps/S1_AB12_L001.snp": "BASE|SNP\n241|C>T",
+    "500k_20211102/misfiled/01_Cleaning.met": "SAMPLE\nS9_AT_THE_WRONG_DEPTH",
 }
 GENOMES = [(FIRST, raw_id) for raw_id in ("S1_AB12_L001", "S2_CD_34_L001", "S3_EF-56_L001", "S5_IJ90_L001")]
 GENOMES += [(SECOND, "S1_AB12_L001"), (SECOND, "S4_GH78_L001")]
@@ -123,7 +124,7 @@ def test_archive_load_keeps_everything_and_lists_what_is_wrong(spark, delivery,
     genbank = store.cells().where("attr_id = 'GENBANK_REFERENCE_FILE'")
     assert [name for _, name in tuples(genbank, "row_id", "attr_val")] == ["a.gbb.gb"] * 4 + [None, ""]
 
-    assert tuples(store.findings("folder_gaps"), "folder", "lacking") == []
+    assert tuples(store.findings("folder_gaps"), "folder", "lacking") == [("misfiled", "cleaning,aligned,snp")]
     assert tuples(store.findings("unusable_files"), "kind", "reason") == [("variants", "empty")]
     quarantined = tuples(store.findings("quarantine"), "kind", "raw_id", "reason")
     assert quarantined == [("cleaning", "Undetermined", "no_core_id"), ("lineage", None, "no_raw_id")]

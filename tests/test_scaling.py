@@ -46,7 +46,7 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, crowded, name
     assert_same_rows(QUERIES[name](spark, crowded), run_sql(crosscheck_sql(name), crowded))
 
 
-def test_joins_are_tiled_only_where_a_raw_id_crowds_a_group(spark, crowded):
+def test_joins_are_tiled_only_where_a_sample_crowds_a_run(spark, crowded):
     tables = LabTables(spark, crowded)
     assert join_for_lines(tables.cleaning_metrics) is tiled_join
     assert join_for_lines(tables.lineage_calls, tables.clade_calls) is plain_join
