@@ -1,11 +1,13 @@
 """Read text cells as missing values, numbers, dates and lists.
 
-Each function takes a column name. A cell that is not of the wanted form gives null, never an error.
+Cells are given by their column's name. A cell that is not of the wanted form gives null, never an error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.literals import literal, literals
@@ -41,6 +43,12 @@ def unless_missing_sql(cell: str) -> str:
     return f"CASE WHEN {cell} NOT IN ({literals(MISSING_TOKENS)}) THEN {cell} END"
 
 
+def missing_as_null(rows: DataFrame, cells: Collection[str]) -> DataFrame:
+    """``rows`` with null for every missing token in the columns ``cells``."""
+    columns = (f"{unless_missing_sql(name)} AS {name}" if name in cells else name for name in rows.columns)
+    return rows.selectExpr(*columns)
+
+
 def is_number(cell: str) -> Column:
     """Whether the whole cell is a number. A plain cast would also take ``12F``, ``NaN`` and outer spaces."""
     return F.expr(f"{cell} RLIKE {_NUMBER}")

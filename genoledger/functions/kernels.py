@@ -83,7 +83,7 @@ def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, preci
     return line
 
 
-def unmix(candidates: list[dict], min_own_markers: int, min_dilution: float) -> list[dict]:
+def unmix(candidates: list[dict], min_markers: int, min_dilution: float) -> list[dict]:
     """The few candidate lineages that explain a sample's markers, with least-squares shares that add up to 1.
 
     The first candidate is taken as given. Others join one by one, by the markers that they newly explain less those
@@ -99,7 +99,7 @@ def unmix(candidates: list[dict], min_own_markers: int, min_dilution: float) ->
         news += [explained[key] for key in in_all - carried[place].keys() if explained[key]["share"] < undiluted]
         return sum(branch["seen"] for branch in news) - (candidates[place]["markers"] - candidates[place]["seen"])
 
-    while gain(best := max(range(len(candidates)), key=gain)) >= min_own_markers:
+    while gain(best := max(range(len(candidates)), key=gain)) >= min_markers:
         chosen.append(best)
         explained.update(carried[best])
     weights = np.sqrt([branch["seen"] for branch in explained.values()])

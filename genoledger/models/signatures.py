@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.models.holdout import is_held_out
+from genoledger.operators.latest import latest
+from genoledger.operators.reshape import union_all
 from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 from genoledger.variants.mutations import carrier_counts
@@ -43,75 +45,82 @@ class LineageSignatures:
 
     def predict(self, genomes: DataFrame) -> DataFrame:
         """Add ``predicted``: the lineage whose markers differ least from the genome, else the most common lineage."""
-        observed = genomes.selectExpr("sample_id", "explode(items) AS mutation")
-        nearest = (
-            self._evidence(observed, ["sample_id"], F.count("*").alias("seen"))
-            .groupBy("sample_id", "lineage", "samples", "markers")
-            .agg(F.expr("2 * sum(seen) - markers AS closeness"))
-            .groupBy("sample_id")
-            .agg(F.expr("max(struct(closeness, samples, lineage)).lineage AS predicted"))
-        )
+        observed = genomes.selectExpr("sample_id", "explode(items) AS mutation").join(self._markers, "mutation")
+        evidence = observed.groupBy("sample_id", "branch").agg(F.count("*").alias("seen"))
+        nearest = self._nearest(evidence, ["sample_id"]).selectExpr("sample_id", "lineage AS predicted")
         most_common = self._lineages.agg(F.expr("max(struct(samples, lineage)).lineage")).scalar()
         return genomes.join(nearest, "sample_id", "left").withColumn("predicted", F.coalesce("predicted", most_common))
 
-    def mixtures(self, calls: DataFrame, min_own_markers: int = 3, min_minor_share: float = 0.1) -> DataFrame:
-        """Per run and sample, the lineages that its variant frequencies show, with their ``proportion``.
+    def mixtures(self, calls: DataFrame, min_markers: int = 3, min_minor_share: float = 0.1) -> DataFrame:
+        """Per run and sample with any marker, the lineages that its variant frequencies show, with their proportions.
 
-        The main lineage needs half of its markers called. A further one must explain ``min_own_markers`` more of the
-        remaining calls than it has uncalled markers. Uncalled markers do not lower a proportion, as they may only lack
-        coverage. A sample is a possible ``coinfection`` if two lineages each reach ``min_minor_share``.
+        A sample is taken apart only if ``min_markers`` of its markers are missing from ``min_minor_share`` of the
+        reads; otherwise it is all its nearest lineage. Uncalled markers do not lower a proportion, as they may only
+        lack coverage. A sample is a possible ``coinfection`` if two lineages each reach ``min_minor_share``.
         """
-        observed = calls.where("snp LIKE '_>_' AND contains(file_name, '_') AND percent > 0").selectExpr(
-            *_RUN_SAMPLE, "replace(snp, '>', base_pos) AS mutation", "least(percent, 100) / 100 AS share"
+        diluted = F.sum(F.expr(f"IF(share < 1 - {min_minor_share}, seen, 0)")).over(Window.partitionBy(*_RUN_SAMPLE))
+        evidence = checkpoint(
+            calls.where("snp LIKE '_>_' AND contains(file_name, '_') AND percent > 0")
+            .withColumn("mutation", F.expr("replace(snp, '>', base_pos)"))
+            .join(self._markers, "mutation")
+            .groupBy(*_RUN_SAMPLE, "branch")
+            .agg(F.size(F.collect_set("mutation")).alias("seen"), F.expr("avg(least(percent, 100)) / 100 AS share"))
+            .withColumn("may_be_mixed", diluted >= min_markers)
         )
-        seen, share = F.size(F.collect_set("mutation")).alias("seen"), F.avg("share").alias("share")
-        candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
-        candidates = (
-            self._evidence(observed, _RUN_SAMPLE, seen, share)
-            .groupBy(*_RUN_SAMPLE, "lineage", "samples", "markers")
-            .agg(
-                F.sum("seen").alias("seen"),
-                F.expr("2 * sum(seen * share) - markers AS fit"),
-                F.collect_list(F.struct("branch", "seen", "share")).alias("branches"),
-            )
-            .where("2 * seen >= markers")
-            .groupBy(*_RUN_SAMPLE)
-            .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
-            .withColumn("candidates", _telling_candidates(min_own_markers, min_minor_share))
+        pure = self._nearest(evidence.where("NOT may_be_mixed"), _RUN_SAMPLE)
+        mixed = self._taken_apart(evidence.where("may_be_mixed"), min_markers, min_minor_share)
+        return union_all([pure.selectExpr("*", "1D AS proportion", "false AS coinfection"), mixed]).selectExpr(
+            *_RUN_SAMPLE, "lineage", "proportion", "seen AS markers_seen", "markers", "coinfection"
+        )
+
+    def _by_lineage(self, evidence: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Per key and lineage, how many of the lineage's markers were ``seen``."""
+        return (
+            dealt_out(evidence, *keys)
+            .join(self._owners, "branch")
+            .groupBy(*keys, "lineage", "samples", "markers")
+            .agg(F.sum("seen").alias("seen"), *aggregates)
         )
 
+    def _nearest(self, evidence: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key, the lineage with the most markers seen less those not seen. The more common one wins a tie."""
+        scored = self._by_lineage(evidence, keys).withColumn("fit", F.expr("2 * seen - markers"))
+        return latest(scored, keys, ["fit", "samples", "lineage"], ["seen", "markers"])
+
+    def _taken_apart(self, evidence: DataFrame, min_markers: int, min_minor_share: float) -> DataFrame:
+        """One row per sample and lineage in it, fitted from the best few candidates."""
+
         @F.arrow_udf("array<struct<place: int, proportion: double>>")
         def unmix(samples: pa.Array) -> pa.Array:
-            part = pa.struct({"place": pa.int32(), "proportion": pa.float64()})
-            parts = [kernels.unmix(sample.as_py(), min_own_markers, min_minor_share) for sample in samples]
-            return pa.array(parts, pa.list_(part))
+            parts = [kernels.unmix(sample.as_py(), min_markers, min_minor_share) for sample in samples]
+            return pa.array(parts, pa.list_(pa.struct({"place": pa.int32(), "proportion": pa.float64()})))
 
+        fit = F.expr("sum(seen * share) - (markers - sum(seen)) AS fit")
+        branches = F.collect_list(F.struct("branch", "seen", "share")).alias("branches")
+        candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
         return (
-            candidates.withColumn("parts", unmix("candidates"))
+            self._by_lineage(evidence, _RUN_SAMPLE, fit, branches)
+            .groupBy(*_RUN_SAMPLE)
+            .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
+            .withColumn("candidates", _telling_candidates(min_markers, min_minor_share))
+            .withColumn("parts", unmix("candidates"))
             .selectExpr("*", "inline_outer(parts)")
             .selectExpr(
                 *_RUN_SAMPLE,
-                "candidates[place].lineage AS lineage",
+                *(f"candidates[place].{field} AS {field}" for field in ("lineage", "seen", "markers")),
                 "proportion",
-                "candidates[place].seen AS markers_seen",
-                "candidates[place].markers AS markers",
                 f"size(filter(parts, part -> part.proportion >= {min_minor_share})) > 1 AS coinfection",
             )
         )
 
-    def _evidence(self, observed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Per key, branch and lineage that has the branch, some aggregates over the observed markers."""
-        per_branch = observed.join(self._markers, "mutation").groupBy(*keys, "branch").agg(*aggregates)
-        return dealt_out(per_branch, *keys).join(self._owners, "branch")
-
 
-def _telling_candidates(min_own_markers: int, min_dilution: float) -> Column:
+def _telling_candidates(min_markers: int, min_dilution: float) -> Column:
     """The main candidate and those that could join it. Most are relatives that add nothing and need no Python."""
     main = "candidates[0].branches"
     diluted = f"filter({main}, own -> own.share < array_max({main}.share) - {min_dilution})"
     explained = f"concat(array_except(other.branches, {main}), array_except({diluted}, other.branches))"
     gain = f"aggregate({explained}, other.seen - other.markers, (total, branch) -> total + branch.seen)"
-    return F.expr(f"filter(candidates, (other, place) -> place = 0 OR {gain} >= {min_own_markers})")
+    return F.expr(f"filter(candidates, (other, place) -> place = 0 OR {gain} >= {min_markers})")
 
 
 def classify_genomes(genomes: DataFrame, lineages: DataFrame) -> DataFrame:

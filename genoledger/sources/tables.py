@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from genoledger import schema
-from genoledger.functions.cells import unless_missing_sql
+from genoledger.functions.cells import missing_as_null
 from genoledger.functions.literals import literals
 from genoledger.storage.filesystem import escape_glob
 
@@ -44,11 +44,7 @@ def prepared(rows: DataFrame, table: str) -> DataFrame:
     """Rows of a table, batch or stream, as every job sees them: missing cells null, unknown stores left out."""
     if table == "archive_cells":
         return rows.where(f"store_name IN ({literals(schema.STORE_TABLES)})")
-    if table not in _LINE_TABLES:
-        return rows
-    cells = _LINE_TABLES[table][1].headers
-    columns = (f"{unless_missing_sql(name)} AS {name}" if name in cells else name for name in rows.columns)
-    return rows.selectExpr(*columns)
+    return missing_as_null(rows, _LINE_TABLES[table][1].headers) if table in _LINE_TABLES else rows
 
 
 def _table(name: str) -> cached_property:
