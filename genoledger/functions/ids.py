@@ -11,11 +11,14 @@ from genoledger.functions.literals import literals
 from genoledger.schema import REFERENCE_GENOME_IDS
 
 
-def core_id(raw_id: str = "raw_id") -> Column:
-    """A tool's id without plate position and lane: ``S2_CD_34_L001`` gives ``CD_34``. Null without a ``_``."""
+def core_id(raw_id: str = "raw_id", extension: str = "") -> Column:
+    """A tool's id without plate position and lane: ``S2_CD_34_L001`` gives ``CD_34``. Null without a ``_``.
+
+    With ``extension``, the column holds the id followed by that ending.
+    """
     first, last = f"instr({raw_id}, '_')", f"length({raw_id}) - length(substring_index({raw_id}, '_', -1))"
-    kept = f"IF({last} > {first}, {last} - {first} - 1, length({raw_id}))"
-    return F.expr(f"CASE WHEN contains({raw_id}, '_') THEN substring({raw_id}, {first} + 1, {kept}) END")
+    end = f"IF({last} > {first}, {last} - 1, length({raw_id}) - {len(extension)})"
+    return F.expr(f"CASE WHEN contains({raw_id}, '_') THEN substring({raw_id}, {first} + 1, {end} - {first}) END")
 
 
 def sheet_id(given_id: str = "sample_id") -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.defaults import AS_OF, FIRST_LOAD_ID
@@ -19,7 +17,7 @@ from genoledger.sources.delimited import files_to_load, open_columns, read_lines
 from genoledger.sources.manifest import classify
 from genoledger.sources.tables import LabTables
 from genoledger.storage.findings import record_findings
-from genoledger.storage.workspace import checkpoint, output_folder, side_by_side
+from genoledger.storage.workspace import background, checkpoint, output_folder
 
 _METRIC_ROW = [*RESULT, "cleaning_line", "snp_line"]
 
@@ -56,9 +54,9 @@ def lineage_clade_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full record of every result. Lines that name no sample are written to quarantine."""
     delivery = TableDelivery(LabTables(spark, data_dir))
-    set_aside = partial(record_findings, quarantine(delivery.tool_lines()), output_folder(spark, "quarantine"))
-    records, _ = side_by_side(spark, delivery.records, set_aside)
-    return records
+    with background(spark) as start:
+        start(record_findings, quarantine(delivery.tool_lines()), output_folder(spark, "quarantine"))
+        return delivery.records()
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

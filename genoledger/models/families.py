@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.storage.workspace import checkpoint, side_by_side
+from genoledger.storage.workspace import background, checkpoint
 
 
 def profile_groups(genomes: DataFrame, groups: int = 8, min_share: float = 0.01, starts: int = 3) -> DataFrame:
@@ -28,6 +26,7 @@ def profile_groups(genomes: DataFrame, groups: int = 8, min_share: float = 0.01,
     vectors = vectorizer.transform(genomes)
     weighted = checkpoint(vectors.groupBy("features").count())
     attempts = (KMeans(k=groups, seed=seed, weightCol="count", predictionCol="profile_group") for seed in range(starts))
-    models = side_by_side(genomes.sparkSession, *(partial(attempt.fit, weighted) for attempt in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    with background(genomes.sparkSession) as start:
+        fits = [start(attempt.fit, weighted) for attempt in attempts]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select(*shown, "profile_group")

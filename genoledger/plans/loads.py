@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from genoledger.reports.assembly import issue_run_reports
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.schema import STORE_TABLES
 from genoledger.storage.cell_store import CellStore
-from genoledger.storage.workspace import side_by_side
+from genoledger.storage.workspace import background
 
 log = logging.getLogger(__name__)
 
@@ -60,20 +60,23 @@ def load_runs(
     if store.is_finished(file_id, loaded_at):
         log.info("load %s of %s is already in %s", file_id, loaded_at, store.path)
         return
-    if store.has_imported(file_id):
-        raise ValueError(f"load id {file_id} belongs to an imported load")
+    if store.is_taken(file_id):
+        raise ValueError(f"load id {file_id} belongs to another load")
     store.create()
-    findings = runs.findings().items()
-    side_by_side(store.spark, *(partial(store.keep_findings, name, rows, file_id) for name, rows in findings))
 
-    def write(table: str) -> None:
-        rows = _table_cells(table, runs, file_id, loaded_at, mode)
+    def write(table: str, checks: list[Future]) -> None:
+        cells = _table_cells(table, runs, file_id, loaded_at, mode)
+        for check in checks:
+            check.result()
         if table == "metadata" and mode.replaces_metadata:
-            store.replace(table, rows, file_id)
+            store.replace(table, cells, file_id)
         else:
-            store.append(table, rows, file_id)
+            store.append(table, cells, file_id)
 
-    side_by_side(store.spark, *(partial(write, table) for table in tables))
+    with background(store.spark) as start:
+        checks = [start(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()]
+        for table in tables:
+            start(write, table, checks)
     if set(tables) == set(STORE_TABLES):
         store.mark_finished(file_id, loaded_at)
 

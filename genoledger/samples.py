@@ -32,9 +32,8 @@ def calls_of(variant_lines: DataFrame) -> DataFrame:
     ``consensus`` is true where most reads carry the variant, false for a minor call and null without a frequency.
     """
     calls = variant_lines.where("endswith(file_name, '.snp') AND NOT endswith(file_name, 'snpSummary.snp')")
-    return calls.withColumns({"raw_id": variant_file_id(), "percent": number("freq")}).withColumns(
-        {"sample_id": core_id(), "consensus": F.expr(f"percent >= {CONSENSUS_FREQ}")}
-    )
+    derived = {"raw_id": variant_file_id(), "sample_id": core_id("file_name", ".snp"), "percent": number("freq")}
+    return calls.withColumns(derived).withColumn("consensus", F.expr(f"percent >= {CONSENSUS_FREQ}"))
 
 
 def sample_calls(caller_lines: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ One row per cell keeps the schema open, so a tool can add a column without a mig
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoledger.operators.reshape import union_all
 from genoledger.schema import STORE_TABLES
-from genoledger.storage.filesystem import FileSystem
+from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
 from genoledger.storage.parts import PartedTable
-from genoledger.storage.workspace import side_by_side
+from genoledger.storage.workspace import background
 
 # A load is a file_id and a record a row_id in it. The cells of one variant call share a rec_no;
 # imported cells have none, and keep the cell_id that gives their order of insertion instead.
@@ -58,7 +58,7 @@ class CellStore:
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"no store at {self.path}")
         named = (table.read().selectExpr(f"'{name}' AS store_name", "*") for name, table in self.tables.items())
-        return reduce(DataFrame.union, named)
+        return union_all(named)
 
     def register_views(self) -> None:
         """Offer the tables, as they are now, to ``spark.sql``."""
@@ -69,11 +69,9 @@ class CellStore:
         """Start an empty store from cells of earlier loads, which name their table in ``store_name``."""
         if any(table.live_parts() for table in self.tables.values()):
             raise FileExistsError(f"the store at {self.path} already holds cells")
-        writes = (
-            partial(table.append, _conformed(cells.where(f"store_name = '{name}'")), _IMPORTED)
-            for name, table in self.tables.items()
-        )
-        side_by_side(self.spark, *writes)
+        with background(self.spark) as start:
+            for name, table in self.tables.items():
+                start(table.append, _conformed(cells.where(f"store_name = '{name}'")), _IMPORTED)
 
     def append(self, table: str, cells: DataFrame, file_id: int, instalment: int = 1) -> None:
         """Add a load's cells to a table, in place of those of an earlier attempt at the same instalment."""
@@ -93,8 +91,10 @@ class CellStore:
         others = stored.read(part for part in stored.live_parts() if part.label != _label(file_id, instalment))
         return others.where(F.col("file_id") == file_id).selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
 
-    def has_imported(self, file_id: int) -> bool:
-        """Whether an imported load has this id. A new load under it would merge into that load's records."""
+    def is_taken(self, file_id: int) -> bool:
+        """Whether a finished or an imported load has this id."""
+        if self._files.matches_any(f"{escape_glob(self.path)}/finished/{file_id}.*"):
+            return True
         parts = [part for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED]
         return bool(parts) and self.tables["analysis"].read(parts).where(F.col("file_id") == file_id).count() > 0
 

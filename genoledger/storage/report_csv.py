@@ -1,7 +1,7 @@
 """Write reports as CSV.
 
-A report is a folder of part files under the report's name, each with the header, so that a large run is
-written by many tasks. An existing report is never overwritten.
+A report is a folder of part files under the report's name, each with the header. A usual run has one part,
+and a very large one is written by many tasks. An existing report is never overwritten.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def report_file(report_date: dt.date) -> Column:
 def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date) -> str:
     """Write one run's report into ``folder`` and return its path. Without rows it still has the header."""
     path = _path(folder, report_name_template(report_date) % run)
-    _with_upper_case_header(report.sortWithinPartitions("sample_id")).write.csv(path, **CSV_OPTIONS)
+    parts = report.coalesce(report.count() // PART_ROWS + 1).sortWithinPartitions("sample_id")
+    _with_upper_case_header(parts).write.csv(path, **CSV_OPTIONS)
     return path
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from genoledger.storage.filesystem import FileSystem, escape_glob, unique_name
 
 log = logging.getLogger(__name__)
 
+_CONCURRENT_ACTIONS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -48,8 +51,19 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Submit independent Spark actions at once, so that one fills the slots that another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a Spark action without waiting, so that it fills slots that others leave idle.
+
+    Leaving the block waits for all actions and raises the first failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()

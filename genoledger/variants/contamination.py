@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id
+from genoledger.operators.spreading import dealt_out
 from genoledger.samples import variants_among
 from genoledger.schema import BLANK_CONTROL, FOLDER, RESULT
 from genoledger.storage.workspace import checkpoint
@@ -24,10 +25,11 @@ def leaks(calls: DataFrame, min_leaked: int = 3, min_share: float = 0.25) -> Dat
     )
     donors = samples.where(f"size(fixed) >= {min_leaked}").withColumnRenamed("raw_id", "donor")
     recipients = samples.where(f"size(minor) >= {min_leaked}").withColumnRenamed("raw_id", "recipient")
-    traces = recipients.selectExpr(*FOLDER, "recipient", "explode(minor) AS variant")
+    meeting = ["variant", *FOLDER]
+    sources = dealt_out(donors.selectExpr(*FOLDER, "donor", "explode(fixed) AS variant"), *meeting)
+    traces = dealt_out(recipients.selectExpr(*FOLDER, "recipient", "explode(minor) AS variant"), *meeting)
     suspects = (
-        donors.selectExpr(*FOLDER, "donor", "explode(fixed) AS variant")
-        .join(traces.hint("merge"), [*FOLDER, "variant"])
+        sources.join(traces.hint("merge"), meeting)
         .groupBy(*FOLDER, "donor", "recipient")
         .agg(F.count("*").alias("leaked"))
         .where(f"leaked >= {min_leaked}")

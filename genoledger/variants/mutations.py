@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoledger.operators.spreading import as_lookup
+from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 
 CHARACTERISTIC_PREVALENCE = 0.75
@@ -58,12 +58,15 @@ def frequent_pairs(changes: DataFrame, min_percent: int = 1) -> DataFrame:
     needed = max(2, (total * min_percent + 99) // 100)
     carried = lists.selectExpr("list_id", "samples", "explode(items) AS mutation")
     frequent = carried.groupBy("mutation").agg(F.sum("samples").alias("carriers")).where(f"carriers >= {needed}")
-    return (
+    cut_lists = (
         carried.join(as_lookup(frequent, carriers // needed), "mutation")
         .groupBy("list_id", "samples")
         .agg(F.expr("sort_array(collect_list(struct(mutation, carriers))) AS kept"))
         .groupBy("kept")
         .agg(F.sum("samples").alias("samples"))
+    )
+    return (
+        dealt_out(cut_lists, "kept")
         .selectExpr("samples", "kept", "posexplode(kept) AS (place, a)")
         .selectExpr("samples", "a", "inline(slice(kept, place + 2, size(kept))) AS (mutation_b, carriers_b)")
         .groupBy(F.expr("a.mutation AS mutation_a"), "mutation_b", F.expr("a.carriers AS carriers_a"), "carriers_b")

@@ -72,7 +72,7 @@ def test_keyed_table_upserts_removes_and_folds(spark, tmp_path):
 def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two_runs, tmp_path):
     store = CellStore(spark, str(tmp_path))
     store.import_cells(two_runs.archive_cells)
-    with pytest.raises(ValueError, match="imported"):
+    with pytest.raises(ValueError, match="another load"):
         load_runs(TableDelivery(two_runs), store, 40, NOON)
     with pytest.raises(FileExistsError):
         store.import_cells(two_runs.archive_cells)
@@ -99,6 +99,8 @@ def test_a_stopped_load_is_redone_and_a_finished_one_is_left_alone(spark, two_ru
     assert stored_records(store) == [("analysis", 1, 2, 2), ("metadata", 1, 1, 0), ("variants", 1, 1, 2)]
     files = sorted(tmp_path.rglob("*"))
     load_runs(TableDelivery(two_runs, runs=["R1"]), store, 1, NOON)
+    with pytest.raises(ValueError, match="another load"):
+        load_runs(TableDelivery(two_runs), store, 1, NOON + dt.timedelta(days=1))
     assert sorted(tmp_path.rglob("*")) == files
 
     later = TableDelivery(two_runs, runs=["R2"])
@@ -142,6 +144,27 @@ def test_csv_keeps_text_intact_and_run_names_inside_the_folder(spark, tmp_path):
         write_run_reports(reports, str(tmp_path), DAY)
 
 
+def test_a_run_sees_the_sheets_of_all_its_roots_and_no_others(spark, tmp_path):
+    roots = [("R1", "/a"), ("R2", "/a"), ("R2", "/b"), ("R3", "/b"), ("R4", "/a")]
+    sheet_rows = [("/a", "F", "1"), ("/b", "F", "1"), ("/b", "M", "2"), ("/c", "M", "3"), (None, "M", "4")]
+    cells = [
+        *(record("analysis", 1, n, ("SAMPLE_ID", "A"), ("CGS_Number", f"R{n}")) for n in range(1, 6)),
+        *(
+            record("metadata", 1, n, ("SAMPLE_ID", "A"), *zip(("DELIVERY_ROOT", "Sex", "Age"), row))
+            for n, row in enumerate(sheet_rows)
+        ),
+    ]
+    stored = LabTables(spark, write_tables(tmp_path, archive_cells=sum(cells, []))).archive_cells
+    report = report_rows(stored, SURVEILLANCE, sheet_roots=frame(spark, "cgs_number string, root string", roots))
+    assert tuples(report, "cgs_number", "sex", "age") == [
+        ("R1", "F", "1"),
+        ("R2", "F,M", "1,2"),
+        ("R3", "F,M", "1,2"),
+        ("R4", "F", "1"),
+        ("R5", None, None),
+    ]
+
+
 def test_an_unknown_run_gives_a_header_and_no_rows(spark, awkward, tmp_path):
     issue_report(LabTables(spark, awkward).archive_cells, STUDY, "it's unknown", DAY, str(tmp_path))
     written = read_report(tmp_path / "PRELIMINARY_REPORT_20220601_it's unknown.csv")
