@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -42,23 +43,30 @@ def _to_lowest(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "parent": nodes[lowest][moved]})
 
 
-def walk_outwards(memberships: list[dict]) -> list[dict]:
-    """Breadth-first search through one component's cliques: each node's ``depth`` and lowest label one step back."""
-    cliques_of, nodes_in, labels = defaultdict(list), defaultdict(list), {}
-    for row in memberships:
-        cliques_of[row["node"]].append(row["clique"])
-        nodes_in[row["clique"]].append(row["node"])
-        labels[row["node"]] = row["label"]
-    frontier = {row["node"] for row in memberships if row["is_source"]}
+def walk_components(components: pa.ListArray) -> pa.ListArray:
+    """For each list of ``(clique, node, label, is_source)``, its nodes' ``depth`` and lowest label one step back."""
+    rows = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in components.flatten().flatten()))
+    walks = [_walk_outwards(islice(rows, size)) for size in components.value_lengths().to_pylist()]
+    return pa.array(walks, pa.list_(pa.struct({"node": pa.int64(), "depth": pa.int32(), "via": pa.string()})))
+
+
+def _walk_outwards(memberships: Iterable[tuple]) -> list[tuple]:
+    cliques_of, nodes_in, labels, frontier = defaultdict(list), defaultdict(list), {}, set()
+    for clique, node, label, is_source in memberships:
+        cliques_of[node].append(clique)
+        nodes_in[clique].append(node)
+        labels[node] = label
+        if is_source:
+            frontier.add(node)
     reached = {node: (0, None) for node in frontier}
     while frontier:
-        nearer, frontier = sorted(frontier, key=labels.get), []
+        nearer, frontier = sorted(frontier, key=labels.get), set()
         for node in nearer:
             for neighbour in (member for clique in cliques_of[node] for member in nodes_in.pop(clique, ())):
                 if neighbour not in reached:
                     reached[neighbour] = (reached[node][0] + 1, labels[node])
-                    frontier.append(neighbour)
-    return [{"node": node, "depth": depth, "via": via} for node, (depth, via) in reached.items()]
+                    frontier.add(neighbour)
+    return [(node, depth, via) for node, (depth, via) in reached.items()]
 
 
 def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, precision: float) -> np.ndarray:

@@ -70,8 +70,7 @@ def breadth_first(cliques: DataFrame, nodes: DataFrame, task_memberships: int =
 
     @F.arrow_udf("array<struct<node: bigint, depth: int, via: string>>")
     def walk(components: pa.Array) -> pa.Array:
-        step = pa.struct({"node": pa.int64(), "depth": pa.int32(), "via": pa.string()})
-        return pa.array([kernels.walk_outwards(component.as_py()) for component in components], pa.list_(step))
+        return kernels.walk_components(components)
 
     small = (
         memberships.where("is_small")

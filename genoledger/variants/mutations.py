@@ -66,7 +66,7 @@ def frequent_pairs(changes: DataFrame, min_percent: int = 1) -> DataFrame:
         .agg(F.sum("samples").alias("samples"))
     )
     return (
-        dealt_out(cut_lists, "kept")
+        dealt_out(cut_lists, "samples", "kept")
         .selectExpr("samples", "kept", "posexplode(kept) AS (place, a)")
         .selectExpr("samples", "a", "inline(slice(kept, place + 2, size(kept))) AS (mutation_b, carriers_b)")
         .groupBy(F.expr("a.mutation AS mutation_a"), "mutation_b", F.expr("a.carriers AS carriers_a"), "carriers_b")
