@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genoledger.archive import inventory
 from genoledger.archive.calls import restore_calls
 from genoledger.archive.compaction import compact
+from genoledger.archive.reloads import changes_between_loads
 from genoledger.archive.snapshots import LatestMetadata, change_history
 from genoledger.defaults import AS_OF
 from genoledger.sources.tables import LabTables
@@ -39,6 +40,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.audit_loads(LabTables(spark, data_dir).archive_cells)
 
 
+def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample by sample, whether the loads of a run that was loaded twice agree, and if not in what."""
+    return changes_between_loads(LabTables(spark, data_dir).archive_cells)
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records left when copies are dropped. Their cells are written as a new store with the same reports."""
     return compact(LabTables(spark, data_dir).archive_cells, CellStore(spark, output_folder(spark, "store")))

@@ -1,4 +1,4 @@
-"""The command line: load run folders, write reports, compact a store."""
+"""The command line: load run folders, write reports, compact a store, run a ready-made query."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from genoledger.archive.compaction import compact
+from genoledger.archive.inventory import load_sizes
+from genoledger.catalog import all_queries
 from genoledger.ingest.delivery import FileDelivery
 from genoledger.plans.loads import ARCHIVE, FOR_REPORT, load_runs
 from genoledger.reports.assembly import issue_report, issue_run_reports
@@ -26,27 +28,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("genoledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    options.command(CellStore(spark, options.store), options)
+    options.command(spark, options)
 
 
-def _load(store: CellStore, options: argparse.Namespace) -> None:
-    runs = FileDelivery.from_folders(store.spark, options.run_folders, options.fasta_root, options.study)
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs = FileDelivery.from_folders(spark, options.run_folders, options.fasta_root, options.study)
+    store = CellStore(spark, options.store)
     store.create()
     file_id = store.next_load_id() if options.load_id is None else options.load_id
     log.info("if this load fails, repeat it with --load-id %s --loaded-at %s", file_id, options.loaded_at.isoformat())
     load_runs(runs, store, file_id, options.loaded_at, FOR_REPORT if options.fasta_root else ARCHIVE)
+    for table in load_sizes(store.cells().where(f"file_id = {file_id}")).collect():
+        log.info("%s: %d records in %d cells", table.store_name, table.records, table.cells)
 
 
-def _report(store: CellStore, options: argparse.Namespace) -> None:
-    spec = STUDY if options.study else SURVEILLANCE
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, spec = CellStore(spark, options.store), STUDY if options.study else SURVEILLANCE
     if options.run is None:
         issue_run_reports(store, spec, options.date, options.folder)
     else:
         issue_report(store, spec, options.run, options.date, options.folder)
 
 
-def _compact(store: CellStore, options: argparse.Namespace) -> None:
-    compact(store.cells(), CellStore(store.spark, options.new_store))
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    options.query(spark, options.data_dir).write.parquet(options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -76,4 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     compaction.set_defaults(command=_compact)
     compaction.add_argument("store")
     compaction.add_argument("new_store")
+
+    queries = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="name")
+    for name, function in all_queries().items():
+        query = queries.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query.set_defaults(command=_query, query=function)
+        query.add_argument("data_dir", help="the folder of tables")
+        query.add_argument("output", help="a new folder for the result, as Parquet")
     return parser

@@ -74,7 +74,7 @@ def _two_extra_in_one(sets: DataFrame) -> DataFrame:
     smaller = rests.selectExpr("size + 2 AS size", "a", "b", "rest")
     searched = rests.join(smaller.hint("merge"), ["rest", "size", "a", "b"], "left_semi").select("node", "a", "b")
     cores = (
-        searched.join(sets.hint("shuffle_hash"), "node")
+        searched.join(sets.hint("merge"), "node")
         .selectExpr("*", f"explode(filter(items, item -> {_shelf('item')} = a)) AS one")
         .selectExpr("*", f"explode(filter(items, item -> {_shelf('item')} = b AND (a < b OR one < item))) AS other")
         .selectExpr("node AS larger", *_without("one", "other"))

@@ -4,26 +4,32 @@ import re
 
 import pytest
 
+from genoledger.catalog import all_queries
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.ingest.metrics import join_for_lines
 from genoledger.operators.crowded_joins import plain_join, tiled_join
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.specs import SURVEILLANCE
 from genoledger.sources.tables import LabTables
-from tests.support import all_queries, assert_same_rows, plan_of, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, plan_of, record, run_sql, tuples, write_tables
 
 QUERIES = all_queries()
+RUN = "CGS_000302"
 
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
-    """One raw id in 300 folders of a group, and 300 samples with the same genome and the same animal."""
+    """One sample in 300 folders and 300 sheet rows, and 300 samples with the same genome and the same animal."""
     folders = [{"folder": f"f{number}", "raw_id": "S1_NTC_L1"} for number in range(300)]
     copies = [{"raw_id": f"S_{number}", "substitutions": "A1C,A2C"} for number in range(300)]
     others = [{"raw_id": "S_near", "substitutions": "A1C"}, {"raw_id": "S_far", "substitutions": "G9T"}]
+    stored = [record("metadata", 1, row, ("SAMPLE_ID", "NTC"), ("Sex", str(row))) for row in range(300)]
+    for row, sample in enumerate(["NTC", "NTC", "A", None]):
+        stored.append(record("analysis", 1, row, ("SAMPLE_ID", sample), ("CGS_Number", RUN), ("clade", str(row))))
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         run_files=[{"file_path": f"/g/R1/Analyzed_data/1/{name}/_genomes/S1_NTC_L1.fasta"} for name in "ab"],
+        archive_cells=sum(stored, []),
         cleaning_metrics=folders,
         snp_metrics=folders[:1] * 3,
         lineage_calls=[{**folder, "lineage": folder["folder"]} for folder in folders[:5]],
@@ -36,6 +42,8 @@ def crowded(tmp_path_factory):
     "name",
     [
         "analysis_with_fasta",
+        "report_detail_rows",
+        "surveillance_report",
         "close_genome_pairs",
         "genome_clusters",
         "cluster_generations",
@@ -53,10 +61,10 @@ def test_joins_are_tiled_only_where_a_sample_crowds_a_run(spark, crowded):
 
 
 def test_a_report_pushes_its_run_and_attributes_into_the_scans(spark, small):
-    plan = plan_of(report_rows(LabTables(spark, small).archive_cells, SURVEILLANCE, "CGS_000302"))
+    plan = plan_of(report_rows(LabTables(spark, small).archive_cells, SURVEILLANCE, RUN))
     pushed = re.findall(r"PushedFilters: (.*)", plan)
     assert all("In(attr_id" in filters or "EqualTo(attr_id" in filters for filters in pushed)
-    assert any("EqualTo(attr_val,CGS_000302)" in filters for filters in pushed)
+    assert any(f"EqualTo(attr_val,{RUN})" in filters for filters in pushed)
     assert not re.search("Expand|Window|Python|SinglePartition", plan)
 
 
