@@ -25,10 +25,6 @@ _REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 128
 _CALLS_AT_ONCE = 256
 
-# Bytes with which no white space character starts in UTF-8, and the ASCII letters.
-_STARTS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
     """A vocabulary file on the submitting machine; by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -108,8 +104,12 @@ def byte_bpe_encoder(definition: bytes) -> FragmentEncoder:
 
 def _byte_bpe_cuts(data: np.ndarray) -> np.ndarray:
     """The split pattern always cuts before a word's leading space, and where ASCII letters meet other ASCII."""
-    letter = _IS_LETTER[data]
-    return ((data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]) | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    letter = (data | 0x20) - ord("a") < 26
+    cuts = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    # In UTF-8, white space starts with a byte up to 20, with C2, or with one from E1 to E3.
+    starts_no_space = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+    cuts[:-1] |= (data[1:-1] == 0x20) & starts_no_space[2:]
+    return cuts
 
 
 def piece_encoder(model: bytes) -> Callable[[pa.Array], pa.ListArray]:
