@@ -193,9 +193,7 @@ def redact(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -
     redacted = F.when(F.size(spans) > 0, replace_spans(document["text"], spans, placeholder))
     found = find_personal_data(documents, rounds, min_confidence).withColumn("redacted", redacted)
     changed = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
-    return found.select(
-        F.coalesce(changed[field.name].cast(field.dataType), document[field.name]).alias(field.name)
-        if field.name in changed
-        else document[field.name].alias(field.name)
-        for field in documents.schema
-    )
+    columns = {field.name: document[field.name] for field in documents.schema}
+    for name in changed.keys() & columns.keys():
+        columns[name] = F.coalesce(changed[name].cast(documents.schema[name].dataType), columns[name])
+    return found.select(*(column.alias(name) for name, column in columns.items()))
