@@ -5,6 +5,7 @@ The module travels with the tasks that use it, so executors need NumPy and Arrow
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+UNREACHED = 2**31 - 1
+
 
 def contract_edges(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of ``(node, parent)`` edges by edges to the lowest node that the chunk connects them to."""
@@ -45,11 +48,15 @@ def _to_lowest(edges: pa.Table) -> pa.RecordBatch:
 
 def walk_components(components: pa.ListArray) -> pa.ListArray:
     """For each list of ``(clique, node, label, is_source)``, its nodes' ``depth`` and lowest label one step back."""
-    rows = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in components.flatten().flatten()))
-    walks = [_walk_outwards(islice(rows, size)) for size in components.value_lengths().to_pylist()]
+    walks = list(map(_walk_outwards, _as_tuples(components)))
     return pa.array(walks, pa.list_(pa.struct({"node": pa.int64(), "depth": pa.int32(), "via": pa.string()})))
 
 
+def _as_tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    rows = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten()))
+    return (list(islice(rows, size)) for size in lists.value_lengths().to_pylist())
+
+
 def _walk_outwards(memberships: Iterable[tuple]) -> list[tuple]:
     cliques_of, nodes_in, labels, frontier = defaultdict(list), defaultdict(list), {}, set()
     for clique, node, label, is_source in memberships:
@@ -69,6 +76,33 @@ def _walk_outwards(memberships: Iterable[tuple]) -> list[tuple]:
     return [(node, depth, via) for node, (depth, via) in reached.items()]
 
 
+def shorten_in_blocks(blocks: pa.ListArray) -> pa.ListArray:
+    """For each list of ``(clique, node, depth, entered)``, the nodes that it brings nearer, with their new ``depth``.
+
+    ``entered`` is the lowest depth in the whole clique, also outside the list.
+    """
+    shorter = list(map(_shorter_depths, _as_tuples(blocks)))
+    return pa.array(shorter, pa.list_(pa.struct({"node": pa.int64(), "depth": pa.int32()})))
+
+
+def _shorter_depths(memberships: list[tuple]) -> list[tuple]:
+    cliques_of, nodes_in, depths, shorter = defaultdict(list), defaultdict(list), {}, []
+    for clique, node, depth, _ in memberships:
+        cliques_of[node].append(clique)
+        nodes_in[clique].append(node)
+        depths[node] = depth
+    waiting = sorted({(entered, clique) for clique, _, _, entered in memberships if entered < UNREACHED})
+    while waiting:
+        entered, clique = heapq.heappop(waiting)
+        for node in nodes_in.pop(clique, ()):
+            if entered + 1 < depths[node]:
+                depths[node] = entered + 1
+                shorter.append((node, entered + 1))
+                for onward in cliques_of[node]:
+                    heapq.heappush(waiting, (entered + 1, onward))
+    return shorter
+
+
 def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, precision: float) -> np.ndarray:
     """Intercept and slope that maximise the binomial likelihood under a normal prior, by damped Newton steps."""
     design = np.column_stack([np.ones_like(x), x])
@@ -92,7 +126,7 @@ def fit_logistic_line(x: np.ndarray, hits: np.ndarray, trials: np.ndarray, preci
 
 
 def unmix(candidates: list[dict], min_markers: int, min_dilution: float) -> list[dict]:
-    """The few candidate lineages that explain a sample's markers, with least-squares shares that add up to 1.
+    """The few candidate lineages that explain a sample's markers, with least-squares shares of at most 1 in all.
 
     The first candidate is taken as given. Others join one by one, by the markers that they newly explain less those
     of theirs that the sample lacks. A lineage explains a marker by having it, or by lacking one that is diluted.
@@ -114,4 +148,5 @@ def unmix(candidates: list[dict], min_markers: int, min_dilution: float) -> list
     design = np.array([[key in carried[place] for key in explained] for place in chosen]) * weights
     shares = np.array([branch["share"] for branch in explained.values()]) * weights
     fitted = np.linalg.lstsq(design.T, shares, rcond=None)[0].clip(min=0)
-    return [{"place": place, "proportion": part / fitted.sum()} for place, part in zip(chosen, fitted) if part > 0]
+    fitted /= max(fitted.sum(), 1)
+    return [{"place": place, "proportion": part} for place, part in zip(chosen, fitted) if part > 0]

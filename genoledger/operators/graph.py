@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.operators.reshape import union_all
+from genoledger.operators.spreading import with_tile
 from genoledger.storage.workspace import checkpoint
 
 # The most rows that a task holds in memory at once.
 TASK_EDGES = 1_000_000
 TASK_MEMBERSHIPS = 400_000
 
+# Most large components are wide and shallow, and end within this many plain steps.
+PLAIN_STEPS = 12
+
 
 def connected_components(cliques: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``node`` and ``component``, the lowest node that it is connected to, for every node but those lowest ones.
@@ -58,11 +62,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.distinct()
 
 
-def breadth_first(cliques: DataFrame, nodes: DataFrame, task_memberships: int = TASK_MEMBERSHIPS) -> DataFrame:
+def breadth_first(
+    cliques: DataFrame, nodes: DataFrame, task_memberships: int = TASK_MEMBERSHIPS, plain_steps: int = PLAIN_STEPS
+) -> DataFrame:
     """Per ``node`` in a clique, its ``depth`` from its component's source and the lowest label one step back, ``via``.
 
     ``nodes`` has ``node``, ``component``, ``label`` and ``is_source``. A component that is counted and found small
-    is walked inside a task, however deep it is. The others advance together, with one distributed step per depth.
+    is walked inside a task, however deep it is. The others advance together, with one distributed step per depth,
+    and those that outlast ``plain_steps`` are finished block by block, many depths at a time.
     """
     memberships = cliques.join(nodes, "node")
     sizes = memberships.groupBy("component").agg(F.expr(f"count(*) <= {task_memberships} AS is_small"))
@@ -78,19 +85,71 @@ def breadth_first(cliques: DataFrame, nodes: DataFrame, task_memberships: int =
         .agg(F.collect_list(F.struct("clique", "node", "label", "is_source")).alias("memberships"))
         .select(F.inline(walk("memberships")))
     )
-    return union_all([small, *_frontiers(memberships.where("NOT is_small"))])
+    large = memberships.where("NOT is_small")
+    frontiers = _frontiers(large, plain_steps)
+    if len(frontiers) > plain_steps:
+        going_on = large.join(frontiers[-1], "node", "left_semi").select("component").distinct()
+        deep = checkpoint(large.join(going_on, "component", "left_semi"))
+        depths = _depths_by_blocks(deep, union_all(frontiers).drop("via"), task_memberships)
+        frontiers.append(_with_via(deep, depths).where(F.col("depth") > plain_steps))
+    return union_all([small, *frontiers])
 
 
-def _frontiers(memberships: DataFrame) -> list[DataFrame]:
+def _frontiers(memberships: DataFrame, last_depth: int) -> list[DataFrame]:
     """The nodes at each depth. Links go both ways, so a step can only lead back into the last two depths."""
     frontier = memberships.where("is_source").selectExpr("node", "0 AS depth", "string(NULL) AS via").distinct()
     frontiers = []
-    for depth in count(1):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         frontiers.append(frontier)
+        if len(frontiers) > last_depth:
+            break
         entered = memberships.join(frontier, "node", "left_semi").groupBy("clique").agg(F.min("label").alias("via"))
         neighbours = memberships.join(entered, "clique").groupBy("node").agg(F.min("via").alias("via"))
         unseen = neighbours.join(union_all(frontiers[-2:]), "node", "left_anti")
-        frontier = checkpoint(unseen.withColumn("depth", F.lit(depth)))
+        frontier = checkpoint(unseen.withColumn("depth", F.lit(len(frontiers))))
     return frontiers
+
+
+def _depths_by_blocks(memberships: DataFrame, depths: DataFrame, task_memberships: int) -> DataFrame:
+    """Complete some known depths. A pass walks through whole blocks, which grow between passes until they fill a task.
+
+    The passes number about the logarithm of a block's size, plus the blocks that the longest path crosses.
+    """
+
+    @F.arrow_udf("array<struct<node: bigint, depth: int>>")
+    def shorten(blocks: pa.Array) -> pa.Array:
+        return kernels.shorten_in_blocks(blocks)
+
+    rows = memberships.select("clique", "node", F.xxhash64("clique", "node").alias("block"))
+    for toss in count():
+        rows = checkpoint(_merge_blocks(rows, toss, task_memberships))
+        known = rows.join(depths, "node", "left").fillna(kernels.UNREACHED, ["depth"])
+        blocks = (
+            known.join(known.groupBy("clique").agg(F.min("depth").alias("entered")), "clique")
+            .groupBy("block")
+            .agg(F.expr("collect_list(struct(clique, node, depth, entered)) AS rows"), F.expr("max(depth - entered)"))
+            .toDF("block", "rows", "detour")
+        )
+        shorter = checkpoint(blocks.where("detour > 1").select(F.inline(shorten("rows"))))
+        if shorter.isEmpty():
+            return depths
+        depths = checkpoint(depths.unionByName(shorter).groupBy("node").agg(F.min("depth").alias("depth")))
+
+
+def _merge_blocks(rows: DataFrame, toss: int, task_memberships: int) -> DataFrame:
+    """Every block under half a task's size tosses a coin, and the tails join a head that they touch."""
+    growing = rows.groupBy("block").count().where(2 * F.col("count") <= task_memberships)
+    ends = rows.join(growing, "block").selectExpr(
+        "block", f"xxhash64(block, {toss}) > 0 AS is_head", "explode(array(xxhash64(0, clique), xxhash64(node))) AS end"
+    )
+    heads = ends.where("is_head").groupBy("end").agg(F.min("block").alias("merged"))
+    moves = ends.where("NOT is_head").join(heads, "end").groupBy("block").agg(F.min("merged").alias("merged"))
+    merged = checkpoint(rows.join(moves, "block", "left").withColumn("merged", F.coalesce("merged", "block")))
+    tiled = with_tile(merged, "merged", "block", task_memberships)
+    return tiled.select("clique", "node", F.xxhash64("merged", "_tile").alias("block"))
+
+
+def _with_via(memberships: DataFrame, depths: DataFrame) -> DataFrame:
+    placed = memberships.join(depths, "node")
+    entries = placed.groupBy("clique").agg(F.min(F.struct("depth", "label")).alias("entry"))
+    return placed.join(entries, "clique").groupBy("node", "depth").agg(F.min("entry")["label"].alias("via"))

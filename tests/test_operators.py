@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from genoledger.operators import graph as graphs
 from genoledger.operators.close_sets import close_cliques
 from genoledger.operators.crowded_joins import tiled_join
 from genoledger.operators.edit_distance import within_one_edit
@@ -145,15 +146,29 @@ def test_components_converge_when_no_task_sees_the_whole_graph(scattered, graph)
     assert tuples(found) == sorted((node, source) for node, (source, _) in placed.items() if node != source)
 
 
-@pytest.mark.parametrize(("lowest_node", "task_memberships"), [(0, 1000), (300, 5)])
-def test_breadth_first_search_inside_tasks_and_across_them(spark, graph, lowest_node, task_memberships):
+@pytest.mark.parametrize(("lowest_node", "limits"), [(0, [1000]), (300, [5]), (300, [20, 1])])
+def test_breadth_first_search_inside_tasks_and_across_them(spark, graph, lowest_node, limits):
     memberships, neighbours, placed = graph
     placed = {node: place for node, place in placed.items() if node >= lowest_node}
     labels = {node: str(node)[::-1] for node in placed}
     nodes = frame(spark, "node bigint, component bigint, label string", [(n, placed[n][0], labels[n]) for n in placed])
     cliques = frame(spark, "clique bigint, node bigint", memberships)
-    found = breadth_first(cliques, nodes.selectExpr("*", "node = component AS is_source"), task_memberships)
+    found = breadth_first(cliques, nodes.selectExpr("*", "node = component AS is_source"), *limits)
     assert tuples(found, "node", "depth", "via") == [
         (node, depth, min((labels[other] for other in neighbours[node] if placed[other][1] < depth), default=None))
         for node, (_, depth) in sorted(placed.items())
     ]
+
+
+def test_a_deep_chain_takes_far_fewer_passes_than_it_has_depths(spark, monkeypatch):
+    def counted(*arguments, merge=graphs._merge_blocks):
+        passes.append(None)
+        return merge(*arguments)
+
+    chain, passes = random.Random(6).sample(range(2001), 2001), []
+    monkeypatch.setattr(graphs, "_merge_blocks", counted)
+    links = frame(spark, "clique bigint, node bigint", [(at, node) for at in range(2000) for node in chain[at : at + 2]])
+    nodes = spark.range(2001).selectExpr("id AS node", "0 AS component", "string(id) AS label")
+    found = breadth_first(links, nodes.withColumn("is_source", F.col("node") == chain[0]), 2000, plain_steps=2)
+    assert tuples(found, "depth", "node", "via") == list(zip(range(2001), chain, [None, *map(str, chain)]))
+    assert len(passes) < 30
