@@ -14,14 +14,16 @@ def distinct_values_sql(column: str) -> str:
 def exact_mean(numbers: str) -> Column:
     """The mean of a column of number texts, as a struct of ``value`` (double) and ``exact`` (decimal).
 
-    Decimal sums do not drift, so 89.9 and 90.1 average to exactly 90 in any order. ``exact`` is null where
-    a cell is too large or too small for a decimal; ``value`` is then the floating-point mean. The structs
-    sort by their mean, those without one first.
+    Decimal sums do not drift, so 89.9 and 90.1 average to exactly 90 in any order. They keep 18 decimals, and
+    ``value`` also has what lies beyond. Only sums from 1e20 on, which no decimal holds, leave ``exact`` null and
+    ``value`` the floating-point mean. The structs sort by their mean, those without one first.
     """
-    magnitude = f"abs(double({numbers}))"
-    exact = f"""CASE WHEN bool_and({magnitude} = 0 OR ({magnitude} >= 1e-9 AND {magnitude} <= 1e19))
-        THEN try_divide(try_sum(try_cast({numbers} AS DECIMAL(38, 18))), count({numbers})) END"""
-    return F.expr(f"struct(coalesce(double({exact}), avg(double({numbers}))) AS value, {exact} AS exact)")
+    decimal = f"try_cast({numbers} AS DECIMAL(38, 18))"
+    total = f"CASE WHEN count({decimal}) = count({numbers}) THEN try_sum({decimal}) END"
+    exact = f"try_divide({total}, count({numbers}))"
+    beyond = f"sum(double({numbers}) - double({decimal}))"
+    value = f"IF(abs({exact}) >= 0.01, double({exact}), try_divide(double({total}) + {beyond}, count({numbers})))"
+    return F.expr(f"struct(coalesce({value}, avg(double({numbers}))) AS value, {exact} AS exact)")
 
 
 def mean_reaches(mean: str, threshold: int) -> Column:

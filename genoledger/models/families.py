@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from genoledger.storage.workspace import background, checkpoint
 
+# The vectorizer asks for a limit. The length of the virus's genome bounds the substitutions far below this one.
+_EVERY_SUBSTITUTION = 2**31 - 1
 
-def profile_groups(genomes: DataFrame, groups: int = 8, min_share: float = 0.01, starts: int = 3) -> DataFrame:
-    """Every genome with its ``profile_group``, by the best of several k-means runs.
 
-    Substitutions that less than ``min_share`` of the genomes have hardly move a group's mean, and would let one
-    noisy genome claim a group. Without them the vectors are short and mostly repeat, so k-means runs on the distinct
-    ones, weighted by their number.
+def profile_groups(genomes: DataFrame, groups: int = 8, starts: int = 4) -> DataFrame:
+    """Every genome with its ``profile_group``, by the best of several k-means runs over all substitutions.
+
+    Rare ones count too, since a small new family has no others. Equal genomes are one point, weighted by their number.
     """
     genomes = checkpoint(genomes)
     shown = ["sample_id", F.size("items").alias("substitutions")]
-    vectorizer = CountVectorizer(inputCol="items", outputCol="features", minDF=min_share, binary=True).fit(genomes)
+    vectorizer = CountVectorizer(inputCol="items", outputCol="features", vocabSize=_EVERY_SUBSTITUTION).fit(genomes)
     if not vectorizer.vocabulary:
         return genomes.select(*shown, F.lit(0).alias("profile_group"))
 

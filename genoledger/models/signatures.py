@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.models.holdout import is_held_out
 from genoledger.operators.latest import latest
-from genoledger.operators.reshape import union_all
 from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 from genoledger.variants.mutations import carrier_counts
@@ -52,25 +51,35 @@ class LineageSignatures:
         return genomes.join(nearest, "sample_id", "left").withColumn("predicted", F.coalesce("predicted", most_common))
 
     def mixtures(self, calls: DataFrame, min_markers: int = 3, min_minor_share: float = 0.1) -> DataFrame:
-        """Per run and sample with any marker, the lineages that its variant frequencies show, with their proportions.
+        """Per run and called sample, the lineages that its variant frequencies show, with their shares of its reads.
 
-        A sample is taken apart only if ``min_markers`` of its markers are missing from ``min_minor_share`` of the
-        reads; otherwise it is all its nearest lineage. Uncalled markers do not lower a proportion, as they may only
-        lack coverage. A sample is a possible ``coinfection`` if two lineages each reach ``min_minor_share``.
+        The share that no lineage explains has a row with a null lineage, so a sample's proportions add up to 1. With
+        fewer than ``min_markers`` of a lineage's markers, unless those are all it has, that is the only row. Uncalled
+        markers do not lower a proportion, as they may only lack coverage. A sample is a possible ``coinfection`` if
+        two lineages each reach ``min_minor_share``.
         """
-        diluted = F.sum(F.expr(f"IF(share < 1 - {min_minor_share}, seen, 0)")).over(Window.partitionBy(*_RUN_SAMPLE))
-        evidence = checkpoint(
-            calls.where("snp LIKE '_>_' AND contains(file_name, '_') AND percent > 0")
+        calls = calls.where("contains(file_name, '_')")
+        evidence = (
+            calls.where("snp LIKE '_>_' AND percent > 0")
             .withColumn("mutation", F.expr("replace(snp, '>', base_pos)"))
             .join(self._markers, "mutation")
             .groupBy(*_RUN_SAMPLE, "branch")
             .agg(F.size(F.collect_set("mutation")).alias("seen"), F.expr("avg(least(percent, 100)) / 100 AS share"))
-            .withColumn("may_be_mixed", diluted >= min_markers)
         )
-        pure = self._nearest(evidence.where("NOT may_be_mixed"), _RUN_SAMPLE)
-        mixed = self._taken_apart(evidence.where("may_be_mixed"), min_markers, min_minor_share)
-        return union_all([pure.selectExpr("*", "1D AS proportion", "false AS coinfection"), mixed]).selectExpr(
-            *_RUN_SAMPLE, "lineage", "proportion", "seen AS markers_seen", "markers", "coinfection"
+        fitted = self._taken_apart(evidence, min_markers, min_minor_share)
+        unexplained = """named_struct(
+            'lineage', NULL, 'proportion', aggregate(parts, 1D, (rest, part) -> rest - part.proportion),
+            'markers_seen', NULL, 'markers', NULL)"""
+        return (
+            calls.select(*_RUN_SAMPLE)
+            .distinct()
+            .join(fitted, _RUN_SAMPLE, "left")
+            .withColumn("parts", F.coalesce("parts", F.array()))
+            .selectExpr(
+                *_RUN_SAMPLE,
+                f"inline(filter(concat(parts, array({unexplained})), part -> part.proportion > 1e-9))",
+                f"size(filter(parts, part -> part.proportion >= {min_minor_share})) > 1 AS coinfection",
+            )
         )
 
     def _by_lineage(self, evidence: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -88,7 +97,7 @@ class LineageSignatures:
         return latest(scored, keys, ["fit", "samples", "lineage"], ["seen", "markers"])
 
     def _taken_apart(self, evidence: DataFrame, min_markers: int, min_minor_share: float) -> DataFrame:
-        """One row per sample and lineage in it, fitted from the best few candidates."""
+        """Per sample with enough markers, the lineages in it as ``parts``, fitted from the best few candidates."""
 
         @F.arrow_udf("array<struct<place: int, proportion: double>>")
         def unmix(samples: pa.Array) -> pa.Array:
@@ -102,14 +111,15 @@ class LineageSignatures:
             self._by_lineage(evidence, _RUN_SAMPLE, fit, branches)
             .groupBy(*_RUN_SAMPLE)
             .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
+            .where(f"candidates[0].seen >= least({min_markers}, candidates[0].markers)")
             .withColumn("candidates", _telling_candidates(min_markers, min_minor_share))
             .withColumn("parts", unmix("candidates"))
-            .selectExpr("*", "inline_outer(parts)")
             .selectExpr(
                 *_RUN_SAMPLE,
-                *(f"candidates[place].{field} AS {field}" for field in ("lineage", "seen", "markers")),
-                "proportion",
-                f"size(filter(parts, part -> part.proportion >= {min_minor_share})) > 1 AS coinfection",
+                """transform(parts, part -> struct(
+                    candidates[part.place].lineage AS lineage, part.proportion AS proportion,
+                    candidates[part.place].seen AS markers_seen, candidates[part.place].markers AS markers
+                )) AS parts""",
             )
         )
 

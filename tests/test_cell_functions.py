@@ -32,6 +32,7 @@ def test_cell_rules(spark, function, expected):
 def test_means_are_exact_and_printed_plainly(spark):
     groups = {
         "90.0": ["89.9", "90.1", None],
+        "0.200001": ["0.1", "0.7", "0.000002", "1e-30"],
         "98.525": ["98.52", "98.53"],
         "0.333333": ["1", "0", "0"],
         "0.000001": ["0.0000005"],

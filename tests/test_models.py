@@ -49,12 +49,18 @@ def test_mixtures_recover_planted_proportions(spark, tmp_path):
         "reversed": {"A": 0.3, "A.1": 0.7},
         "three": {"A": 0.6, "B": 0.25, "C": 0.15},
         "trace": {"C": 0.95, "B": 0.05},
+        "leak": {"C": 0.12, None: 0.88},
+        "half known": {"B": 0.6, None: 0.4},
+        "lone": {None: 1.0},
+        "unmarked": {None: 1.0},
     }
     lists = {lineage: ",".join(f"C{at}T" for at in own) for lineage, own in markers.items()}
     known = [(f"S_{lineage}{copy}", lineage) for lineage in markers for copy in range(3)]
     calls = [{"file_name": "S_pure.snp", "base_pos": "30", "snp": "C>T", "freq": freq} for freq in ("20", "ERR", None)]
+    calls += [{"file_name": "S_lone.snp", "base_pos": "30", "snp": "C>T", "freq": "99"}]
+    calls += [{"file_name": "S_unmarked.snp"}]
     for sample, mix in planted.items():
-        shares = sum((Counter(dict.fromkeys(markers[lineage], share)) for lineage, share in mix.items()), Counter())
+        shares = sum((Counter(dict.fromkeys(markers.get(name, ()), share)) for name, share in mix.items()), Counter())
         calls += [
             {"file_name": f"S_{sample}.snp", "base_pos": str(position), "snp": "C>T", "freq": str(100 * share)}
             for position, share in shares.items()
@@ -132,13 +138,23 @@ def separated(tmp_path):
     )
 
 
-def test_profile_groups_explain_much_of_the_variation(spark, medium):
+@pytest.fixture
+def small_families(tmp_path):
+    """Seven families of nine among a thousand genomes, so that no substitution is in one percent of them."""
+    lists = [",".join(f"A{100 * (n // 9) + at}C" for at in range(60)) if n < 63 else f"G{n}T" for n in range(1000)]
+    clades = [{"raw_id": f"S_{number}", "substitutions": items} for number, items in enumerate(lists)]
+    return write_tables(tmp_path, clade_calls=clades)
+
+
+@pytest.mark.parametrize("tables", ["medium", "small_families"])
+def test_profile_groups_explain_much_of_the_variation(request, spark, tables):
     def scatter(members):
         carriers = Counter(item for items in members for item in items)
         return sum(count * (1 - count / len(members)) for count in carriers.values())
 
-    known, groups = genome_sets(medium), defaultdict(list)
-    for sample, size, group in tuples(queries.mutation_profile_groups(spark, medium)):
+    data_dir = request.getfixturevalue(tables)
+    known, groups = genome_sets(data_dir), defaultdict(list)
+    for sample, size, group in tuples(queries.mutation_profile_groups(spark, data_dir)):
         assert size == len(known[sample]) and 0 <= group <= 7
         groups[group].append(known[sample])
     assert sum(map(len, groups.values())) == len(known)
