@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.aggregates import distinct_values_sql
 from genoledger.operators.reshape import gather, record_values
+from genoledger.reports.records import is_shown, under_present_names
 from genoledger.schema import RECORD
 from genoledger.storage.workspace import checkpoint
 
@@ -18,10 +19,12 @@ def changes_between_loads(cells: DataFrame) -> DataFrame:
     """Per further load of a run and sample, the analysis attributes in which it departs from the lowest load.
 
     ``differing`` lists them, and is null where the two loads agree. An attribute differs if the sample's distinct
-    values do, so all do if one load lacks the sample. Only the records of such loads are pivoted.
+    values do, so all do if one load lacks the sample. As in the reports, an attribute's older name counts as its
+    present one. Only the records of such loads are pivoted.
     """
-    analysis = cells.where("store_name = 'analysis' AND attr_val IS NOT NULL")
-    loaded = analysis.where("attr_id = 'CGS_Number'").selectExpr("attr_val AS cgs_number", "file_id AS other_load")
+    analysis = under_present_names(cells.where("store_name = 'analysis' AND attr_val IS NOT NULL"))
+    run_cells = cells.where(is_shown("analysis", ["cgs_number"]))
+    loaded = run_cells.selectExpr("attr_val AS cgs_number", "file_id AS other_load")
     firsts = loaded.groupBy("cgs_number").agg(F.min("other_load").alias("base_load"))
     comparisons = checkpoint(
         loaded.distinct()

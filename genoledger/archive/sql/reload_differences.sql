@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT file_id, row_id, attr_id, string_agg(attr_val, ',' ORDER BY attr_val) AS entry
-    FROM stored_cells WHERE store_name = 'analysis' GROUP BY ALL
+    FROM (SELECT * REPLACE (IF(attr_id = 'PATH', 'FASTA_PATH', attr_id) AS attr_id) FROM stored_cells)
+    WHERE store_name = 'analysis' GROUP BY ALL
 ), per_load AS (
     SELECT cgs_number, file_id, sample_id, attr_id, string_agg(DISTINCT entry, ',' ORDER BY entry) AS shown
     FROM entries JOIN analysis_pivot USING (file_id, row_id) GROUP BY ALL

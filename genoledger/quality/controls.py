@@ -12,22 +12,26 @@ from genoledger.samples import CALL_ORDER, sample_calls, variants_among
 from genoledger.schema import BLANK_CONTROL
 
 
-def blank_controls(aligned: DataFrame, calls: DataFrame, max_coverage: float = 10.0) -> DataFrame:
-    """Per run, the highest coverage and the consensus variants of its blank controls.
+def blank_controls(aligned: DataFrame, calls: DataFrame, max_coverage: float = 10.0, max_traces: int = 2) -> DataFrame:
+    """Per run, the highest coverage of its blank controls, and their distinct consensus and minor variants.
 
-    ``status`` is ``contaminated`` above ``max_coverage`` percent or with any such variant, ``unchecked`` where no
-    control has a readable coverage, and otherwise ``clean``.
+    ``status`` is ``contaminated`` above ``max_coverage`` percent, with any consensus variant, or with more than
+    ``max_traces`` minor ones, which is how a leak from a neighbour shows. With fewer it is ``traces``. It is
+    ``unchecked`` where no control has a readable coverage, and otherwise ``clean``.
     """
     of_control = F.when(core_id() == BLANK_CONTROL, number("coverage"))
     covered = aligned.groupBy("run_id").agg(F.max(of_control).alias("control_coverage"))
-    fixed = F.size(variants_among("consensus")).cast("bigint").alias("control_variants")
-    called = calls.where(F.col("sample_id") == BLANK_CONTROL).groupBy("run_id").agg(fixed)
+    counted = {"control_variants": "consensus", "control_minor_variants": "NOT consensus"}
+    counts = (F.size(variants_among(condition)).cast("bigint").alias(name) for name, condition in counted.items())
+    called = calls.where(F.col("sample_id") == BLANK_CONTROL).groupBy("run_id").agg(*counts)
     status = f"""CASE
-        WHEN control_coverage > {max_coverage} OR control_variants > 0 THEN 'contaminated'
+        WHEN control_coverage > {max_coverage} OR control_variants > 0 OR control_minor_variants > {max_traces}
+            THEN 'contaminated'
+        WHEN control_minor_variants > 0 THEN 'traces'
         WHEN control_coverage IS NULL THEN 'unchecked'
         ELSE 'clean'
     END AS status"""
-    return covered.join(called, "run_id", "full").fillna(0, ["control_variants"]).selectExpr("*", status)
+    return covered.join(called, "run_id", "full").fillna(0, list(counted)).selectExpr("*", status)
 
 
 def repeat_concordance(clade_calls: DataFrame, max_conflicts: int = 5) -> DataFrame:
