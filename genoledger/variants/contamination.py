@@ -6,46 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id
-from genoledger.operators.spreading import dealt_out
+from genoledger.operators.crowded_joins import Join, join_suited_to
 from genoledger.samples import variants_among
 from genoledger.schema import BLANK_CONTROL, FOLDER, RESULT
 from genoledger.storage.workspace import checkpoint
 
+_MEETING = [*FOLDER, "variant"]
+
 
 def leaks(calls: DataFrame, min_leaked: int = 3, min_share: float = 0.25) -> DataFrame:
     """Donors and recipients in a folder, where enough of the donor's markers are minor calls of the recipient.
 
-    A marker is a consensus variant of the donor that is not consensus in the recipient. Two samples only meet through
-    a variant that leaked from one to the other, so the folder's pairs are never listed.
+    A marker is a consensus variant of the donor that is not consensus in the recipient. A folder's samples with
+    equal calls are one *profile*. Profiles meet only at a donor's rarest markers, one of which every leak must
+    include, and in a crowded folder they meet tile by tile.
     """
     samples = checkpoint(
         calls.groupBy(*RESULT)
-        .agg(variants_among("consensus").alias("fixed"), variants_among("NOT consensus").alias("minor"))
-        .withColumn("minor", F.array_except("minor", "fixed"))
-    )
-    donors = samples.where(f"size(fixed) >= {min_leaked}").withColumnRenamed("raw_id", "donor")
-    recipients = samples.where(f"size(minor) >= {min_leaked}").withColumnRenamed("raw_id", "recipient")
-    meeting = ["variant", *FOLDER]
-    sources = dealt_out(donors.selectExpr(*FOLDER, "donor", "explode(fixed) AS variant"), *meeting)
-    traces = dealt_out(recipients.selectExpr(*FOLDER, "recipient", "explode(minor) AS variant"), *meeting)
-    suspects = (
-        sources.join(traces.hint("merge"), meeting)
-        .groupBy(*FOLDER, "donor", "recipient")
-        .agg(F.count("*").alias("leaked"))
-        .where(f"leaked >= {min_leaked}")
+        .agg(F.sort_array(variants_among("consensus")).alias("fixed"), variants_among("NOT consensus").alias("minor"))
+        .withColumn("minor", F.sort_array(F.array_except("minor", "fixed")))
+        .withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*FOLDER, "fixed", "minor")), 256)))
     )
-    return (
-        suspects.join(donors.selectExpr(*FOLDER, "donor", "fixed AS offered"), [*FOLDER, "donor"])
-        .join(recipients.selectExpr(*FOLDER, "recipient", "fixed AS own"), [*FOLDER, "recipient"])
-        .withColumn("markers", F.expr("bigint(size(array_except(offered, own)))"))
-        .where(f"leaked >= {min_share} * markers")
-        .select(
+    join = join_suited_to(samples.select(*FOLDER))
+    profiles = samples.drop("raw_id").distinct()
+    donors = profiles.where(f"size(fixed) >= {min_leaked}").selectExpr(*FOLDER, "profile AS giver", "fixed AS offered")
+    recipients = profiles.where(f"size(minor) >= {min_leaked}").withColumnRenamed("profile", "taker")
+    traces = recipients.selectExpr(*FOLDER, "taker", "explode(minor) AS variant")
+    found = (
+        join(_rarest_markers(donors, recipients, min_leaked, min_share, join), traces, _MEETING, "inner")
+        .select("giver", "taker")
+        .distinct()
+        .join(donors, "giver")
+        .join(recipients.drop(*FOLDER), "taker")
+        .selectExpr(
             *FOLDER,
-            "donor",
-            "recipient",
-            "markers",
-            "leaked",
-            F.expr("leaked / markers AS leaked_share"),
-            core_id("recipient").eqNullSafe(BLANK_CONTROL).alias("into_control"),
+            "giver",
+            "taker",
+            "bigint(size(array_except(offered, fixed))) AS markers",
+            "bigint(size(array_intersect(offered, minor))) AS leaked",
         )
+        .where(f"leaked >= {min_leaked} AND leaked >= {min_share} * markers")
+    )
+    for profile, role in (("giver", "donor"), ("taker", "recipient")):
+        found = join(found, samples.select("profile", "raw_id").toDF(profile, role), [profile], "inner")
+    return found.select(
+        *FOLDER,
+        "donor",
+        "recipient",
+        "markers",
+        "leaked",
+        F.expr("leaked / markers AS leaked_share"),
+        core_id("recipient").eqNullSafe(BLANK_CONTROL).alias("into_control"),
+    )
+
+
+def _rarest_markers(
+    donors: DataFrame, recipients: DataFrame, min_leaked: int, min_share: float, join: Join
+) -> DataFrame:
+    """Per donor, the variants at which to look for its recipients.
+
+    A variant that no other recipient has as consensus is a marker for all of them, which gives the fewest that must
+    have leaked. If that is n, the n - 1 most common of the variants that anyone has as a minor call can be left out.
+    """
+    held = (
+        recipients.selectExpr(*FOLDER, "size(minor) AS minors", "posexplode(concat(minor, fixed)) AS (place, variant)")
+        .groupBy(*_MEETING)
+        .agg(F.expr("count_if(place < minors) AS as_minor"), F.expr("count_if(place >= minors) AS as_fixed"))
+    )
+    receiving = recipients.selectExpr("taker AS giver", "1 AS itself")
+    offers = donors.join(receiving, "giver", "left").withColumn("variant", F.explode("offered")).drop("offered")
+    fewest = f"greatest({min_leaked}, ceil({min_share} * count_if(coalesce(as_fixed, 0) <= coalesce(itself, 0))))"
+    by_rarity = "sort_array(collect_list(struct(as_minor, variant)) FILTER (WHERE as_minor > 0)).variant"
+    return (
+        join(offers, held, _MEETING, "left")
+        .groupBy(*FOLDER, "giver")
+        .agg(F.expr(f"int({fewest}) AS fewest"), F.expr(f"{by_rarity} AS traced"))
+        .selectExpr(*FOLDER, "giver", "explode(slice(traced, 1, greatest(size(traced) - fewest + 1, 0))) AS variant")
     )
