@@ -1,64 +1,107 @@
 """A table with one row per key, for streaming jobs to upsert into.
 
-A batch writes only its own changes, so its cost does not grow with the table; a read keeps the newest change
-of each key. Every so often the changes are folded into one snapshot, which bounds the cost of reading.
+A batch writes only its own changes, into folders by a hash of the key; a read keeps the newest change of each key.
+A lookup opens only the buckets that it asks for. A bucket that has gathered many changes is folded into one
+snapshot, which bounds the cost of reading it, and the others are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genoledger.operators.latest import latest
-from genoledger.storage.parts import Part, PartedTable
+from genoledger.storage.filesystem import FileSystem, escape_glob
+from genoledger.storage.parts import PartedTable
 
 
 class KeyedTable:
-    """Rows of ``schema`` at ``path``, unique in ``keys``. Null is a key value like any other."""
+    """Rows of ``schema`` at ``path``, unique in ``keys``. Null is a key value like any other.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 32):
+    Rows are spread over ``buckets`` by the keys ``looked_up_by``, or by all. Neither may change once rows are stored.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        looked_up_by: Sequence[str] | None = None,
+        buckets: int = 1,
+        fold_after: int = 32,
+    ):
         fields = StructType.fromDDL(schema)
         self.columns = fields.fieldNames()
         self.keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*(looked_up_by or keys)), F.lit(buckets))
+        self._bucket_name = f"bucket_of_{buckets}"
         self._fold_after = fold_after
+        self._files = FileSystem(spark, path)
         self._changes = PartedTable(spark, path, fields.add("_batch", "long").add("_present", "boolean"))
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or update ``rows``. A repeated batch replaces its first try."""
-        if len(self._changes.live_parts()) >= self._fold_after and not self.has_batch(batch_id):
-            self._changes.replace(self._stamped(self.read(), batch_id - 1), "snapshot")
+        long = [folders for folders in self._live_folders().values() if len(folders) >= self._fold_after]
+        if long and not self.has_batch(batch_id):
+            self._write(self._stamped(self._current(self._scan(chain(*long))), batch_id - 1), f"fold{batch_id}")
         changes = self._stamped(rows, batch_id)
         if removed is not None:
             gone = removed.select(*self.keys).selectExpr("*", f"{batch_id}L AS _batch", "false AS _present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._changes.append(changes, f"batch{batch_id}")
+        self._write(changes, f"batch{batch_id}")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch was stored. The latest batch, the only one that a stream repeats, is never folded away."""
-        return bool(self._parts_of(batch_id))
+        return any(part.label == f"batch{batch_id}" for part in self._changes.live_parts())
 
     def touched_by(self, batch_id: int) -> DataFrame:
-        """The keys that the latest batch inserted, updated or removed."""
-        return self._changes.read(self._parts_of(batch_id)).select(*self.keys)
+        """The keys that the latest batch changed, and whether each is ``present`` or was removed."""
+        changes = self._changes.read(part for part in self._changes.live_parts() if part.label == f"batch{batch_id}")
+        return changes.select(*self.keys, F.col("_present").alias("present"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has some of the keys."""
-        changes = self._changes.read()
-        if matching is not None:
-            same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
-            changes = changes.alias("stored").join(matching.alias("wanted"), F.expr(same), "left_semi")
-        values = [column for column in self.columns if column not in self.keys]
-        return latest(changes, self.keys, ["_batch", "_present"], values).where("_present").select(*self.columns)
+        """The current rows, or those that agree with a row of ``matching``, which has at least ``looked_up_by``."""
+        live = self._live_folders()
+        if matching is None or not live:
+            return self._current(self._scan(chain(*live.values())))
+        asked = matching.agg(F.collect_set(self._bucket)).first()[0]
+        same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
+        stored = self._scan(folder for bucket in asked for folder in live[bucket]).alias("stored")
+        return self._current(stored.join(matching.alias("wanted"), F.expr(same), "left_semi"))
 
     def unused_folders(self) -> list[str]:
-        """Folders that were folded into a snapshot, for a retention job to clear away."""
-        return self._changes.unused_folders()
+        """Folders that were folded into a snapshot or never finished, for a retention job to clear away."""
+        return sorted(set(self._folders()) - set(chain(*self._live_folders().values())))
+
+    def _folders(self) -> list[str]:
+        return sorted(self._files.glob(f"{escape_glob(self._changes.path)}/*/bucket_of_*"))
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """Per bucket, its latest snapshot and the changes since."""
+        labels, live = {part.path: part.label for part in self._changes.live_parts()}, defaultdict(list)
+        for folder in self._folders():
+            part, found, bucket = folder.rpartition(f"/{self._bucket_name}=")
+            if not found:
+                raise ValueError(f"{folder} was written with another number of buckets")
+            if part in labels:
+                live[int(bucket)] = [folder] if labels[part].startswith("fold") else [*live[int(bucket)], folder]
+        return live
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._changes.spark.read.schema(self._changes.schema).parquet(*map(escape_glob, folders))
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        values = [column for column in self.columns if column not in self.keys]
+        return latest(changes, self.keys, ["_batch", "_present"], values).where("_present").select(*self.columns)
 
-    def _parts_of(self, batch_id: int) -> list[Part]:
-        return [part for part in self._changes.live_parts() if part.label == f"batch{batch_id}"]
+    def _write(self, changes: DataFrame, label: str) -> None:
+        self._changes.append(changes.withColumn(self._bucket_name, self._bucket), label, self._bucket_name)
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self.columns).selectExpr("*", f"{batch_id}L AS _batch", "true AS _present")

@@ -40,9 +40,9 @@ class PartedTable:
         """Create the table if it is missing."""
         self._files.make_folder(self.path)
 
-    def append(self, rows: DataFrame, label: str) -> Part:
+    def append(self, rows: DataFrame, label: str, *partition_by: str) -> Part:
         """Add rows. They take the place of an earlier write with the same label, so a retry stores nothing twice."""
-        return self._write(rows, f"add.{label}")
+        return self._write(rows, f"add.{label}", *partition_by)
 
     def replace(self, rows: DataFrame, label: str) -> Part:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -71,8 +71,9 @@ class PartedTable:
         found = self._files.glob(f"{escape_glob(self.path)}/[0-9]*.{{add,all}}.*{holding}")
         return sorted(Part.at(path.removesuffix(holding)) for path in found)
 
-    def _write(self, rows: DataFrame, name: str) -> Part:
+    def _write(self, rows: DataFrame, name: str, *partition_by: str) -> Part:
         number = max((part.number for part in self._parts()), default=0) + 1
         path = f"{self.path}/{number:08d}.{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.partitionBy(*partition_by).parquet(path)
         return Part.at(path)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoledger.functions.cells import number
 from genoledger.functions.ids import names_a_sample
 from genoledger.ingest.cells import CALL_ATTRIBUTES
 from genoledger.operators.latest import latest
-from genoledger.operators.reshape import melt
+from genoledger.operators.reshape import melt, union_all
+from genoledger.operators.spreading import TILE_ROWS, as_lookup
 from genoledger.samples import CALL_ORDER, calls_of, sample_calls
 from genoledger.schema import GROUP, RESULT
+from genoledger.storage.filesystem import FileSystem
+from genoledger.storage.parts import PartedTable
 from genoledger.streaming.job import AggregatingJob, AppendingJob
 
 MATCH_DAYS = 7
 
+_MATCHED_ON = [*GROUP, "raw_id"]
+_CALLERS = ("lineage", "clade")
+_PERIOD_DAYS = 56
+
 
 class VariantCellLoad(AppendingJob):
     """Stores each variant call as cells. They are keyed by the call's own place, which no batch can change."""
@@ -60,22 +67,57 @@ class DailyCallQuality(AggregatingJob):
 
 
 class LineageCladeMatch(AppendingJob):
-    """Pairs the lineage and clade calls of a raw id in a group that were written within a week of each other."""
+    """Pairs the lineage and clade calls of a raw id in a group that were written within a week of each other.
+
+    Calls meet within periods of eight weeks, so a key's state is spread as it ages. The keys that
+    :meth:`expect` finds crowded are also cut into tiles, and each pair of tiles meets on its own.
+    """
 
     schema = """run_id string, grp string, raw_id string, lineage string, clade string, lineage_at timestamp_ntz,
         clade_at timestamp_ntz"""
 
-    def _rows(self, lineage_calls: DataFrame, clade_calls: DataFrame) -> DataFrame:
-        key = [*GROUP, "raw_id"]
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        columns = [*(f"{key} string" for key in _MATCHED_ON), *(f"{caller}_tiles bigint" for caller in _CALLERS)]
+        self._tiles = PartedTable(spark, f"{self.folder}/tiles", ", ".join(columns))
+
+    def expect(self, lineage_calls: DataFrame, clade_calls: DataFrame, tile_rows: int = TILE_ROWS) -> None:
+        """Size the tiles by stored calls. State cannot be dealt anew, so this counts only before the first start."""
+        if FileSystem(self.spark, self.folder).exists(f"{self.folder}/checkpoint"):
+            return
+        sides = zip((lineage_calls, clade_calls), _CALLERS)
+        calls = union_all(side.where(names_a_sample()).selectExpr(*_MATCHED_ON, f"1 AS {name}") for side, name in sides)
+        tiles = (F.expr(f"greatest(ceil(count({name}) / {tile_rows}), 1) AS {name}_tiles") for name in _CALLERS)
+        crowded = calls.groupBy(*_MATCHED_ON).agg(*tiles).where("lineage_tiles * clade_tiles > 1")
+        self._tiles.replace(crowded, "expected")
 
-        def side(calls: DataFrame, name: str) -> DataFrame:
-            return calls.where(names_a_sample()).selectExpr(*key, name, f"modified_at AS {name}_at")
+    def _rows(self, lineage_calls: DataFrame, clade_calls: DataFrame) -> DataFrame:
+        crowded = self._tiles.read().count()
+
+        def side(calls: DataFrame, own: str, other: str, reach_days: int) -> DataFrame:
+            """Each call in one tile of its own side, for every tile of the other and every period within reach."""
+            day = "unix_date(date(modified_at))"
+            periods = (f"floor(({day} + {days}) / {_PERIOD_DAYS})" for days in (-reach_days, reach_days))
+            return (
+                calls.where(names_a_sample())
+                .join(as_lookup(self._tiles.read(), crowded), _MATCHED_ON, "left")
+                .withColumn("period", F.expr(f"explode(sequence({', '.join(periods)}))"))
+                .selectExpr(
+                    *_MATCHED_ON,
+                    "period",
+                    f"pmod(xxhash64(folder, file_name, line_no), coalesce({own}_tiles, 1)) AS {own}_tile",
+                    f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
+                    own,
+                    f"modified_at AS {own}_at",
+                )
+            )
 
+        meeting = [*_MATCHED_ON, "period", "lineage_tile", "clade_tile"]
         return (
-            side(lineage_calls, "lineage")
-            .join(side(clade_calls, "clade"), key)
+            side(lineage_calls, "lineage", "clade", 0)
+            .join(side(clade_calls, "clade", "lineage", MATCH_DAYS), meeting)
             .where(f"abs(lineage_at - clade_at) <= INTERVAL {MATCH_DAYS} DAYS")
-            .select(*key, "lineage", "clade", "lineage_at", "clade_at")
+            .select(*_MATCHED_ON, "lineage", "clade", "lineage_at", "clade_at")
         )
 
 

@@ -38,8 +38,9 @@ def stream_daily_call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lineage_clade_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage and clade calls paired as the two tools deliver them, in either order."""
-    job = LineageCladeMatch(spark, output_folder(spark, "lineage_clade_match"))
-    return backfill(job, LabTables(spark, data_dir), "lineage_calls", "clade_calls").read()
+    job, tables = LineageCladeMatch(spark, output_folder(spark, "lineage_clade_match")), LabTables(spark, data_dir)
+    job.expect(tables.lineage_calls, tables.clade_calls)
+    return backfill(job, tables, "lineage_calls", "clade_calls").read()
 
 
 def stream_current_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
