@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.archive import inventory
 from genoledger.archive.calls import restore_calls
+from genoledger.archive.carriers import CarrierTable
 from genoledger.archive.compaction import compact
 from genoledger.archive.reloads import changes_between_loads
+from genoledger.archive.repair import repair, repaired_records
 from genoledger.archive.snapshots import LatestMetadata, change_history
 from genoledger.defaults import AS_OF
 from genoledger.sources.tables import LabTables
@@ -62,3 +64,17 @@ def metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     latest.start_from(tables.archive_cells)
     latest.merge(tables.metadata_sheet, tables.assigned_sheet, AS_OF)
     return latest.cells()
+
+
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a new store in which loads that drew the same id each have their own."""
+    store = CellStore(spark, output_folder(spark, "store"))
+    repair(LabTables(spark, data_dir).archive_cells, store)
+    return repaired_records(store)
+
+
+def archive_variant_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table to search for the samples that carry a stored variant, with their run, lineage, date and place."""
+    table = CarrierTable(spark, output_folder(spark, "carriers"))
+    table.rebuild(LabTables(spark, data_dir).archive_cells)
+    return table.read()

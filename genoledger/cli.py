@@ -1,22 +1,30 @@
-"""The command line: load run folders, write reports, compact a store, run a ready-made query."""
+"""The command line: check and load run folders, write reports, maintain a store, run a ready-made query."""
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from genoledger.archive.compaction import compact
 from genoledger.archive.inventory import load_sizes
+from genoledger.archive.repair import repair
 from genoledger.catalog import all_queries
 from genoledger.ingest.delivery import FileDelivery
-from genoledger.plans.loads import ARCHIVE, FOR_REPORT, load_runs
+from genoledger.plans.loads import ARCHIVE, FOR_REPORT, extend_load, load_runs, load_then_report
 from genoledger.reports.assembly import issue_report, issue_run_reports
+from genoledger.reports.corrections import reissue_corrected
 from genoledger.reports.specs import STUDY, SURVEILLANCE
+from genoledger.schema import USUAL_SHEETS, SheetPaths
 from genoledger.session import build_session
+from genoledger.sources.admission import check_deliveries
+from genoledger.sources.folders import list_run_folders
+from genoledger.sources.manifest import classify, folder_contents
 from genoledger.storage.cell_store import CellStore
 
 log = logging.getLogger(__name__)
@@ -31,23 +39,64 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.command(spark, options)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    sheets = _sheets(options)
+    listed = list_run_folders(spark, options.run_folders, sheets=sheets)
+    check_deliveries(listed, sheets).write.parquet(options.output)
+    if refused := spark.read.parquet(options.output).where("NOT admitted").select("root", "run_id").distinct().count():
+        raise SystemExit(f"runs that lack a usable sheet: {refused}; see {options.output}")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    runs = FileDelivery.from_folders(spark, options.run_folders, options.fasta_root, options.study)
+    runs, store, file_id = _prepare_load(spark, options)
+    mode = replace(FOR_REPORT if options.fasta_root else ARCHIVE, needs_sheets=options.check_sheets)
+    load_runs(runs, store, file_id, options.loaded_at, mode)
+    for table in load_sizes(store.cells().where(f"file_id = {file_id}")).collect():
+        log.info("%s: %d records in %d cells", table.store_name, table.records, table.cells)
+
+
+def _load_and_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs, store, file_id = _prepare_load(spark, options)
+    load_then_report(runs, store, file_id, options.loaded_at, options.folder, options.check_sheets, options.single_file)
+
+
+def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[FileDelivery, CellStore, int]:
+    runs = FileDelivery.from_folders(spark, options.run_folders, options.fasta_root, options.study, _sheets(options))
     store = CellStore(spark, options.store)
     store.create()
     file_id = store.next_load_id() if options.load_id is None else options.load_id
     log.info("if this load fails, repeat it with --load-id %s --loaded-at %s", file_id, options.loaded_at.isoformat())
-    load_runs(runs, store, file_id, options.loaded_at, FOR_REPORT if options.fasta_root else ARCHIVE)
-    for table in load_sizes(store.cells().where(f"file_id = {file_id}")).collect():
-        log.info("%s: %d records in %d cells", table.store_name, table.records, table.cells)
+    return runs, store, file_id
+
+
+def _sheets(options: argparse.Namespace) -> SheetPaths:
+    return SheetPaths(options.metadata_sheet, options.assigned_sheet, options.study_sheet, options.study_separator)
+
+
+def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = CellStore(spark, options.store)
+    if not store.is_taken(options.load_id):
+        raise SystemExit(f"{store.path} has no finished load {options.load_id}")
+    instalment = options.instalment or max(store.last_instalment(options.load_id), 1) + 1
+    log.info("if this fails, repeat it with --instalment %s", instalment)
+    listed = list_run_folders(spark, options.run_folders)
+    added = folder_contents(classify(listed)).where(F.col("grp").isin(options.group)).select(listed.columns)
+    runs = FileDelivery(added, options.study)
+    extend_load(store, options.load_id, instalment, runs.records(), runs.variant_calls(), runs.findings())
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     store, spec = CellStore(spark, options.store), STUDY if options.study else SURVEILLANCE
-    if options.run is None:
-        issue_run_reports(store, spec, options.date, options.folder)
+    if options.corrected:
+        reissue_corrected(store.cells(), spec, options.date, options.folder, options.single_file)
+    elif options.run is None:
+        issue_run_reports(store, spec, options.date, options.folder, options.single_file)
     else:
-        issue_report(store, spec, options.run, options.date, options.folder)
+        issue_report(store, spec, options.run, options.date, options.folder, options.single_file)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    repair(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,28 +112,48 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     now = dt.datetime.now().replace(microsecond=0)
 
-    load = commands.add_parser("load", help="load run folders, and the sheets beside them, into a store")
-    load.set_defaults(command=_load)
-    load.add_argument("store")
-    load.add_argument("run_folders", nargs="+")
-    kind = load.add_mutually_exclusive_group()
-    kind.add_argument("--fasta-root", help="load for reporting: attach these genome files and replace all metadata")
-    kind.add_argument("--study", action="store_true", help="load only aligner output and study sheets")
-    load.add_argument("--load-id", type=int, help="default: one above the highest stored")
-    load.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=now, help="default: now")
-
-    report = commands.add_parser("report", help="write reports from a store as CSV")
-    report.set_defaults(command=_report)
-    report.add_argument("store")
-    report.add_argument("folder")
-    report.add_argument("--run", help="default: every stored run")
+    def command(name: str, run: Callable, purpose: str, *operands: str) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(command=run)
+        for operand in operands:
+            own.add_argument(operand, nargs="+" if operand == "run_folders" else None)
+        return own
+
+    check = command("check", _check, "say whether runs have the sheets that they need", "output", "run_folders")
+    load = command("load", _load, "load run folders, and the sheets beside them, into a store", "store", "run_folders")
+    routine = command("load-and-report", _load_and_report, "load and report runs", "store", "folder", "run_folders")
+    for reading in (check, load, routine):
+        reading.add_argument("--metadata-sheet", default=USUAL_SHEETS.metadata, help="beside the runs: %(default)s")
+        reading.add_argument("--assigned-sheet", default=USUAL_SHEETS.assigned, help="beside the runs: %(default)s")
+        reading.add_argument("--study-sheet", default=USUAL_SHEETS.study, help="inside each run: %(default)s")
+        reading.add_argument("--study-separator", default=USUAL_SHEETS.study_separator, help="default: a tab")
+    for loading in (load, routine):
+        kind = loading.add_mutually_exclusive_group(required=loading is routine)
+        kind.add_argument("--fasta-root", help="load for reporting: attach these genome files and replace all metadata")
+        kind.add_argument("--study", action="store_true", help="load only aligner output and study sheets")
+        loading.add_argument("--load-id", type=int, help="default: one above the highest stored")
+        loading.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=now, help="default: now")
+        loading.add_argument(
+            "--check-sheets", action=argparse.BooleanOptionalAction, default=True, help="stop if a sheet is unusable"
+        )
+
+    extend = command("extend", _extend, "add groups analysed later to an archive load", "store", "run_folders")
+    extend.add_argument("--load-id", type=int, required=True)
+    extend.add_argument("--group", action="append", required=True, help="a group to add; may be repeated")
+    extend.add_argument("--instalment", type=int, help="default: the one after the latest")
+    extend.add_argument("--study", action="store_true", help="add only aligner output")
+
+    report = command("report", _report, "write reports from a store as CSV", "store", "folder")
+    runs = report.add_mutually_exclusive_group()
+    runs.add_argument("--run", help="default: every stored run whose report is not yet in the folder")
+    runs.add_argument("--corrected", action="store_true", help="the runs whose first report later loads have changed")
     report.add_argument("--study", action="store_true", help="the study report instead of the surveillance report")
     report.add_argument("--date", type=dt.date.fromisoformat, default=now.date(), help="default: today")
+    for reporting in (report, routine):
+        reporting.add_argument("--single-file", action="store_true", help="each report as a file instead of a folder")
 
-    compaction = commands.add_parser("compact", help="copy a store without its duplicate records")
-    compaction.set_defaults(command=_compact)
-    compaction.add_argument("store")
-    compaction.add_argument("new_store")
+    command("compact", _compact, "copy a store without its duplicate records", "store", "new_store")
+    command("repair", _repair, "copy a store, giving loads that share an id their own", "store", "new_store")
 
     queries = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="name")
     for name, function in all_queries().items():

@@ -21,10 +21,26 @@ from genoledger.ingest.records import (
     quarantine,
 )
 from genoledger.operators.crowded_joins import Join
+from genoledger.operators.reshape import union_all
 from genoledger.samples import calls_of
-from genoledger.schema import ASSIGNED, CLADE, LINEAGE, METADATA, METRIC_KINDS, SHEET_KINDS, STUDY, TOOL_KINDS, VARIANTS
+from genoledger.schema import (
+    ASSIGNED,
+    CLADE,
+    LINEAGE,
+    METADATA,
+    METRIC_KINDS,
+    SHEET_FILE_NAMES,
+    SHEET_KINDS,
+    STUDY,
+    TOOL_KINDS,
+    USUAL_SHEETS,
+    VARIANTS,
+    FileKind,
+    SheetPaths,
+)
+from genoledger.sources.admission import needed_sheets
 from genoledger.sources.delimited import files_to_load, fixed_columns, open_columns, read_lines, unusable_files
-from genoledger.sources.folders import read_run_folders
+from genoledger.sources.folders import list_run_folders
 from genoledger.sources.manifest import classify, folder_layout, run_roots
 from genoledger.sources.tables import LabTables
 from genoledger.storage.workspace import scratch_table
@@ -52,6 +68,7 @@ class Delivery(ABC):
         return {
             "folder_gaps": folder_layout(self.manifest, self.tool_kinds).where("lacking != ''"),
             "quarantine": quarantine(self.tool_lines()),
+            "sheet_gaps": self.sheet_gaps(),
         }
 
     def sheet_roots(self) -> DataFrame | None:
@@ -63,6 +80,10 @@ class Delivery(ABC):
     def _join(self) -> Join:
         """The way of joining that suits these lines."""
 
+    @abstractmethod
+    def sheet_gaps(self) -> DataFrame:
+        """The needed sheets that give no rows: ``root``, ``run_id``, ``kind``, ``file_path`` and ``status``."""
+
     @abstractmethod
     def metrics(self) -> DataFrame:
         """The combined metric rows, with means as text."""
@@ -102,6 +123,15 @@ class TableDelivery(Delivery):
     def _join(self) -> Join:
         return join_for_lines(*self._all_lines.values())
 
+    def sheet_gaps(self) -> DataFrame:
+        def gap(kind: FileKind) -> DataFrame:
+            lines = self._tables.lines_of(kind)
+            counted = (self._of_runs(lines) if kind is STUDY else lines).groupBy().count()
+            unknown = (f"string(NULL) AS {column}" for column in ("root", "run_id", "file_path"))
+            return counted.where("count = 0").selectExpr(*unknown, f"'{kind.name}' AS kind", "'no_lines' AS status")
+
+        return union_all(map(gap, [STUDY] if self.study else [METADATA, ASSIGNED]))
+
     def metrics(self) -> DataFrame:
         means = means_as_text(paired_means(self._lines["aligned"]))
         return combine_metrics(self._lines["cleaning"], means, self._lines["snp"], self._join)
@@ -128,23 +158,32 @@ class TableDelivery(Delivery):
 
 
 class FileDelivery(Delivery):
-    """Runs as ``file_path`` and ``file_bytes``. The files are parsed once, on creation, and may have any columns."""
+    """Runs as ``file_path`` and ``file_bytes``, or as a listing. The files are parsed once, on creation."""
 
-    def __init__(self, files: DataFrame, study: bool = False):
+    def __init__(self, files: DataFrame, study: bool = False, sheets: SheetPaths = USUAL_SHEETS):
         if "size_bytes" not in files.columns:
             files = files.withColumn("size_bytes", F.length("file_bytes"))
-        super().__init__(classify(files), study)
+        super().__init__(classify(files, sheets), study)
+        self._sheets = sheets
         self._sheet_kinds = (STUDY,) if study else SHEET_KINDS
         tool_output = read_lines(files_to_load(self.manifest, [*self.tool_kinds, VARIANTS]))
-        sheets = read_lines(files_to_load(self.manifest, self._sheet_kinds), spread=True)
-        self._lines = scratch_table(tool_output.union(sheets), "kind")
+        of_sheets = read_lines(files_to_load(self.manifest, self._sheet_kinds), spread=True, kinds=sheets.kinds)
+        self._lines = scratch_table(tool_output.union(of_sheets), "kind")
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, run_folders: Sequence[str], fasta_root: str | None = None, study: bool = False
+        cls,
+        spark: SparkSession,
+        run_folders: Sequence[str],
+        fasta_root: str | None = None,
+        study: bool = False,
+        sheets: SheetPaths = USUAL_SHEETS,
     ) -> FileDelivery:
-        """Runs that lie on a file system; see :func:`read_run_folders`."""
-        return cls(read_run_folders(spark, run_folders, fasta_root), study)
+        """Runs that lie on a file system; see :func:`list_run_folders`."""
+        return cls(list_run_folders(spark, run_folders, fasta_root, sheets), study, sheets)
+
+    def sheet_gaps(self) -> DataFrame:
+        return needed_sheets(self.manifest, self._lines, self._sheets, self.study).where("status != 'ok'")
 
     def findings(self) -> dict[str, DataFrame]:
         return {**super().findings(), "unusable_files": unusable_files(self._lines.where("line_no = 0"))}
@@ -170,5 +209,6 @@ class FileDelivery(Delivery):
 
     def sheet_lines(self) -> DataFrame:
         lines = open_columns(self._lines, self._sheet_kinds, "sample_id").withColumnRenamed("file_path", "origin")
+        usual_name = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in SHEET_FILE_NAMES.items()))
         # A study sheet lies inside its run, so it is not among the sheets of the root.
-        return lines.withColumn("root", F.expr("CASE WHEN kind != 'study' THEN root END"))
+        return lines.withColumns({"file_name": usual_name, "root": F.expr("CASE WHEN kind != 'study' THEN root END")})

@@ -12,9 +12,10 @@ from genoledger.functions.aggregates import exact_mean, mean_text
 from genoledger.functions.cells import is_number, number_text
 from genoledger.functions.ids import core_id, names_a_sample
 from genoledger.functions.literals import literals
-from genoledger.operators.crowded_joins import Join, join_suited_to
+from genoledger.operators.crowded_joins import Join, plain_join, tiled_join
 from genoledger.operators.reshape import union_all
-from genoledger.schema import FOLDER, RESULT, TITLE_IDS
+from genoledger.operators.spreading import TILE_ROWS
+from genoledger.schema import FOLDER, GROUP, RESULT, TITLE_IDS
 from genoledger.sources.manifest import genbank_names
 
 MEASURES = ("coverage", "average_depth")
@@ -23,9 +24,18 @@ IS_TITLE_LINE = f"raw_id IN ({literals(TITLE_IDS)})"
 
 
 def join_for_lines(*tool_lines: DataFrame) -> Join:
-    """How to match up these lines: tile by tile if a sample crowds a run, as a control in all its folders would."""
-    lines = union_all(lines.select("run_id", "raw_id") for lines in tool_lines).where(names_a_sample())
-    return join_suited_to(lines.select("run_id", F.coalesce(core_id(), "raw_id").alias("sample")))
+    """How to match up these lines. Each join is tiled only if one of its own keys is crowded.
+
+    One pass counts the lines of every result, of every raw id in a group and of every sample in a run. A control in
+    all the folders of a run therefore tiles the join to its genome files and leaves the others alone.
+    """
+    levels = [RESULT, [*GROUP, "raw_id"], ["run_id", "sample_id"]]
+    lines = union_all(lines.select(*RESULT) for lines in tool_lines).where(names_a_sample())
+    counts = lines.withColumn("sample_id", core_id()).groupingSets(levels, *RESULT, "sample_id")
+    level = F.expr("grouping(folder) + grouping(raw_id) AS level")
+    found = counts.agg(level, F.count("*").alias("lines")).where(f"lines > {TILE_ROWS}").agg(F.collect_set("level"))
+    crowded = [levels[level] for level in found.first()[0]]
+    return lambda left, right, keys, how: (tiled_join if keys in crowded else plain_join)(left, right, keys, how)
 
 
 def result_means(aligned: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from genoledger.ingest.delivery import Delivery
 from genoledger.reports.assembly import issue_run_reports
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.schema import STORE_TABLES
+from genoledger.sources.admission import NotAdmitted
 from genoledger.storage.cell_store import CellStore
 from genoledger.storage.workspace import background
 
@@ -29,12 +30,14 @@ class LoadMode:
     ``needs_fasta`` keeps only records with a genome file, from the run's first group or, with
     ``fasta_of_every_group``, from any. ``replaces_metadata`` drops all earlier sheet snapshots. ``cleans_ids``
     strips punctuation from core ids as it is stripped from sheet ids, so that ``EF-56`` finds its sheet rows.
+    ``needs_sheets`` stops the load, before it writes a cell, if any run lacks a usable sheet.
     """
 
     needs_fasta: bool = False
     replaces_metadata: bool = False
     fasta_of_every_group: bool = False
     cleans_ids: bool = False
+    needs_sheets: bool = False
 
 
 ARCHIVE = LoadMode()
@@ -51,8 +54,8 @@ def load_runs(
 ) -> None:
     """Store some runs as one load.
 
-    Folder gaps, quarantined lines and unusable files are kept as the store's findings before any cell is
-    written; whatever is usable is still loaded. Each table takes its cells all at once or not at all.
+    Gaps in folders and sheets, quarantined lines and unusable files are kept as the store's findings before any cell
+    is written; whatever is usable is still loaded. Each table takes its cells all at once or not at all.
 
     To recover from a failure, call again with the same id and time: the new cells take the place of those that the
     stopped attempt left, and a load that had finished is not repeated. Naming fewer ``tables`` stops on purpose.
@@ -64,17 +67,20 @@ def load_runs(
         raise ValueError(f"load id {file_id} belongs to another load")
     store.create()
 
-    def write(table: str, checks: list[Future]) -> None:
+    def write(table: str, checks: dict[str, Future]) -> None:
         cells = _table_cells(table, runs, file_id, loaded_at, mode)
-        for check in checks:
-            check.result()
+        found = {name: check.result() for name, check in checks.items()}
+        if mode.needs_sheets and found["sheet_gaps"]:
+            raise NotAdmitted(f"load {file_id} lacks a usable sheet; see the sheet_gaps findings of {store.path}")
         if table == "metadata" and mode.replaces_metadata:
             store.replace(table, cells, file_id)
         else:
             store.append(table, cells, file_id)
 
     with background(store.spark) as start:
-        checks = [start(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()]
+        checks = {name: start(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()}
+        if (roots := runs.sheet_roots()) is not None:
+            checks["roots"] = start(store.keep_run_roots, roots, file_id)
         for table in tables:
             start(write, table, checks)
     if set(tables) == set(STORE_TABLES):
@@ -82,13 +88,23 @@ def load_runs(
 
 
 def extend_load(
-    store: CellStore, file_id: int, instalment: int, records: DataFrame, calls: DataFrame | None = None
+    store: CellStore,
+    file_id: int,
+    instalment: int,
+    records: DataFrame,
+    calls: DataFrame | None = None,
+    findings: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Add the records, and any variant calls, of groups that were analysed later, numbered on from what is stored.
 
-    A load is its own first instalment. Repeating the latest instalment replaces it.
+    A load is its own first instalment. Repeating the latest instalment replaces it. An earlier one cannot be
+    repeated, as later rows are numbered on from it, and neither can the first of a finished or imported load.
     """
+    if instalment < max(store.last_instalment(file_id), 1) or instalment == 1 and store.is_taken(file_id):
+        raise ValueError(f"instalment {instalment} would replace or precede what load {file_id} has stored")
     store.create()
+    for name, rows in (findings or {}).items():
+        store.keep_findings(name, rows, file_id, instalment)
     first_record = store.next_row_id("analysis", file_id, instalment)
     store.append("analysis", record_cells(records, file_id, first_record), file_id, instalment)
     if calls is not None:
@@ -97,12 +113,18 @@ def extend_load(
 
 
 def load_then_report(
-    runs: Delivery, store: CellStore, file_id: int, loaded_at: dt.datetime, report_folder: str
+    runs: Delivery,
+    store: CellStore,
+    file_id: int,
+    loaded_at: dt.datetime,
+    report_folder: str,
+    needs_sheets: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Load runs into a single-use store, write each run's report from it, and return the rows of all reports."""
     mode, spec = (ARCHIVE, STUDY) if runs.study else (FOR_REPORT, SURVEILLANCE)
-    load_runs(runs, store, file_id, loaded_at, mode)
-    return issue_run_reports(store, spec, loaded_at.date(), report_folder, runs.sheet_roots())
+    load_runs(runs, store, file_id, loaded_at, replace(mode, needs_sheets=needs_sheets))
+    return issue_run_reports(store, spec, loaded_at.date(), report_folder, single_file)
 
 
 def _table_cells(table: str, runs: Delivery, file_id: int, loaded_at: dt.datetime, mode: LoadMode) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.defaults import AS_OF, REPORTED_RUN
 from genoledger.reports.assembly import issue_report, issue_run_reports, offer_pivot, offer_report_views
+from genoledger.reports.corrections import reissue_corrected
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.sources.tables import LabTables
 from genoledger.storage.report_csv import report_file
@@ -50,3 +51,9 @@ def report_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a result and a sheet row behind one run's surveillance report, to trace a joined value."""
     offer_report_views(LabTables(spark, data_dir).archive_cells, SURVEILLANCE, REPORTED_RUN)
     return spark.table("REPORT1")
+
+
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later loads changed in each run's first surveillance report. The changed reports are written again."""
+    cells = LabTables(spark, data_dir).archive_cells
+    return reissue_corrected(cells, SURVEILLANCE, AS_OF.date(), output_folder(spark, "reports"))

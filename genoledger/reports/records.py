@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from genoledger.functions.literals import literals
 from genoledger.operators.reshape import pivot
 from genoledger.schema import RECORD, attributes_of
+from genoledger.storage.workspace import checkpoint
 
 # Some loads stored the genome file under this name instead of FASTA_PATH.
 _OLD_FASTA_ATTRIBUTE = "PATH"
@@ -18,6 +19,9 @@ _OLD_FASTA_ATTRIBUTE = "PATH"
 # cell, which lets records be matched up before they are pivoted.
 _ID_START = "substring_index(attr_val, ',', 1) AS id_start"
 
+# A run is in a load or two. Up to this many are named in the scan's filter; the join that follows is exact anyway.
+_NAMED_LOADS = 1000
+
 
 def table_cells(cells: DataFrame, table: str) -> DataFrame:
     """The cells of one of the store's tables."""
@@ -46,7 +50,8 @@ def reported_records(
     """The analysis records of one run, or of all, and the metadata records that may belong to their samples.
 
     A condition on a pivoted column cannot reach the scan. So the records are first picked by their single run or
-    id cell, and only the cells of those records are pivoted.
+    id cell, and only the cells of those records are pivoted. One run's records are picked at once, so that
+    the scans of its results can skip all other loads.
     """
     analysis = cells.where(is_shown("analysis", analysis_columns))
     metadata = cells.where(is_shown("metadata", metadata_columns))
@@ -54,7 +59,10 @@ def reported_records(
     if run is not None:
         in_run = F.col("cgs_number") == run
         names_run = F.lit(run).contains(F.col("attr_val")) if "," in run else F.col("attr_val") == run
-        picked = analysis.where("attr_id = 'CGS_Number'").where(names_run).select(*RECORD)
+        picked = checkpoint(analysis.where("attr_id = 'CGS_Number'").where(names_run).select(*RECORD))
+        loads = [row.file_id for row in picked.select("file_id").distinct().take(_NAMED_LOADS + 1)]
+        if len(loads) <= _NAMED_LOADS:
+            analysis = analysis.where(F.col("file_id").isin(loads))
         analysis = analysis.join(picked, RECORD, "left_semi")
     sequenced = analysis.where("attr_id = 'SAMPLE_ID'").selectExpr(_ID_START).distinct()
     listed = metadata.where("attr_id = 'SAMPLE_ID'").selectExpr(*RECORD, _ID_START)

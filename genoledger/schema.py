@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 GROUP = ["run_id", "grp"]
 FOLDER = [*GROUP, "folder"]
@@ -158,6 +158,34 @@ TABLE_KINDS = (*TOOL_KINDS, VARIANTS, *SHEET_KINDS)
 
 SHEET_FILE_NAMES = {"metadata": "Metadata.csv", "assigned": "Assigned_samples.csv", "study": "override.txt"}
 
+
+@dataclass(frozen=True)
+class SheetPaths:
+    """Where the two sheets lie below the folder that holds the runs, and where a study's sheet lies in its run.
+
+    Whatever its file is called, a sheet is stored under its usual name, so that its history stays in one piece.
+    """
+
+    metadata: str = "_Metadata/Metadata.csv"
+    assigned: str = "_Assigned/Assigned_samples.csv"
+    study: str = "override.txt"
+    study_separator: str = STUDY.separator
+
+    def __post_init__(self) -> None:
+        for path in (self.metadata, self.assigned, self.study):
+            if "*" in path or {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"a sheet's path must be relative and plain, not {path!r}")
+        if len(self.study_separator) != 1 or self.study_separator in '"\r\n':
+            raise ValueError(f"cells cannot be separated by {self.study_separator!r}")
+
+    @property
+    def kinds(self) -> tuple[FileKind, ...]:
+        """The kinds of sheet, with the separator that was chosen."""
+        return METADATA, ASSIGNED, replace(STUDY, separator=self.study_separator)
+
+
+USUAL_SHEETS = SheetPaths()
+
 # The stored attribute behind every record and report column.
 ATTRIBUTES = {
     **{column: header for kind in TABLE_KINDS for column, header in kind.columns.items()},

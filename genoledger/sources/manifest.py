@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id, variant_file_id
-from genoledger.functions.literals import literals
+from genoledger.functions.literals import literal, literals
 from genoledger.operators.spreading import with_costly_column
-from genoledger.schema import CALLER_KINDS, FOLDER, METRIC_KINDS, TOOL_KINDS, FileKind, names_of
+from genoledger.schema import (
+    CALLER_KINDS,
+    FOLDER,
+    METRIC_KINDS,
+    TOOL_KINDS,
+    USUAL_SHEETS,
+    FileKind,
+    SheetPaths,
+    names_of,
+)
 
 _TOOL_FOLDER = "*/analyzed_data/*/*"
 
@@ -26,12 +35,6 @@ _FOLDER_FILES = {
     "genbank": f"{_TOOL_FOLDER}/*.gb",
     "fasta": "*/Analyzed_data/*/*/_genomes/S*.fasta",
 }
-PATHS = {
-    **_FOLDER_FILES,
-    "metadata": "_Metadata/Metadata.csv",
-    "assigned": "_Assigned/Assigned_samples.csv",
-    "study": "*/override.txt",
-}
 
 # Which of the ``segments`` below the root name the run, the group and the folder.
 _PLACES = {"run_id": 0, "grp": 2, "folder": 3}
@@ -44,7 +47,7 @@ def _begins_like(pattern: str) -> str:
         segment = f"get(segments, {place})"
         start, star, end = wanted.partition("*")
         if not star:
-            tests.append(f"{segment} = '{wanted}'")
+            tests.append(f"{segment} = {literal(wanted)}")
         elif not start and not end:
             tests.append(f"{segment} != ''")
         else:
@@ -52,7 +55,7 @@ def _begins_like(pattern: str) -> str:
     return " AND ".join(reversed(tests))
 
 
-def classify(files: DataFrame) -> DataFrame:
+def classify(files: DataFrame, sheets: SheetPaths = USUAL_SHEETS) -> DataFrame:
     """Add ``root``, ``kind``, ``run_id``, ``grp``, ``folder`` and ``file_name`` to a listing, batch or stream.
 
     The root is the first segment of ``file_path`` unless the listing has a ``root`` column of its own.
@@ -61,9 +64,10 @@ def classify(files: DataFrame) -> DataFrame:
         rooted = "startswith(file_path, '/') AND NOT startswith(file_path, '//')"
         files = files.selectExpr("*", f"CASE WHEN {rooted} THEN substring_index(file_path, '/', 2) END AS root")
     files = files.selectExpr("*", "split(substring(file_path, length(root) + 2), '/') AS segments")
+    paths = {**_FOLDER_FILES, "metadata": sheets.metadata, "assigned": sheets.assigned, "study": f"*/{sheets.study}"}
     cases = (
         f"WHEN size(segments) = {pattern.count('/') + 1} AND {_begins_like(pattern)} THEN '{kind}'"
-        for kind, pattern in PATHS.items()
+        for kind, pattern in paths.items()
     )
 
     def place(name: str, *kinds: str) -> str:
@@ -80,7 +84,7 @@ def classify(files: DataFrame) -> DataFrame:
 
 def _of_kind(manifest: DataFrame, kind: str) -> DataFrame:
     """The files of one kind. Testing the end of the path first spares all others from being classified."""
-    ending = PATHS[kind].rpartition("*")[2]
+    ending = _FOLDER_FILES.get(kind, "").rpartition("*")[2]
     return manifest.where(f"endswith(file_path, '{ending}') AND kind = '{kind}'")
 
 
@@ -115,10 +119,15 @@ def folder_contents(manifest: DataFrame) -> DataFrame:
     return marked.where("in_folder").withColumns(keys)
 
 
+def run_contents(manifest: DataFrame) -> DataFrame:
+    """Every file at any depth among a run's tool output, strays included, with that ``run_id``."""
+    run = f"CASE WHEN size(segments) > 2 AND {_begins_like('*/analyzed_data')} THEN segments[0] END"
+    return with_costly_column(manifest.drop("run_id"), "run_id", run).dropna(subset="run_id")
+
+
 def run_roots(manifest: DataFrame) -> DataFrame:
     """Each ``run_id`` with every ``root`` that holds any of its tool output."""
-    run = f"CASE WHEN size(segments) > 2 AND {_begins_like('*/analyzed_data')} THEN segments[0] END"
-    return with_costly_column(manifest.drop("run_id"), "run_id", run).select("run_id", "root").dropna().distinct()
+    return run_contents(manifest).select("run_id", "root").distinct()
 
 
 def folder_layout(manifest: DataFrame, required: Sequence[FileKind] = TOOL_KINDS) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genoledger.operators.reshape import OPEN_CELLS, melt
 from genoledger.schema import CLADE, FOLDER, LINEAGE, METRIC_KINDS, RESULT, SHEET_KINDS, VARIANTS, FileKind
 from genoledger.sources import delimited
+from genoledger.sources.admission import check_deliveries
 from genoledger.sources.file_checks import check_files, header_layouts
 from genoledger.sources.manifest import classify, describe_files, fasta_files, genbank_names, run_layout
 from genoledger.sources.tables import LabTables
 from genoledger.storage.findings import record_findings
+from genoledger.storage.parts import PartedTable
 from genoledger.storage.workspace import output_folder
 
 
@@ -76,6 +79,13 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_layouts(classify(LabTables(spark, data_dir).inbox_files))
 
 
+def delivery_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that each delivered run needs, whether they are fit for a load, and how many samples they list."""
+    findings = PartedTable(spark, output_folder(spark, "admission"))
+    findings.replace(check_deliveries(LabTables(spark, data_dir).inbox_files), "check")
+    return findings.read().withColumn("root", F.substring_index("root", "/", -1))
+
+
 def _inbox_lines(spark: SparkSession, data_dir: str, kinds: Sequence[FileKind]) -> DataFrame:
     """The lines of the delivered files of some kinds. Files that cannot be used are listed first."""
     files = delimited.files_to_load(classify(LabTables(spark, data_dir).inbox_files), kinds)

@@ -1,11 +1,13 @@
 """The store: analysis records, sheet snapshots and variant calls as attribute-value cells.
 
-One row per cell keeps the schema open, so a tool can add a column without a migration.
+One row per cell keeps the schema open, so a tool can add a column without a migration. Every load has its own
+folders, and the tables that reports read are sorted by attribute, so a scan skips other loads and attributes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from genoledger.operators.reshape import union_all
 from genoledger.schema import STORE_TABLES
 from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
-from genoledger.storage.parts import PartedTable
+from genoledger.storage.parts import Part, PartedTable
 from genoledger.storage.workspace import background
 
 # A load is a file_id and a record a row_id in it. The cells of one variant call share a rec_no;
@@ -36,6 +38,7 @@ VIEW_NAMES = {
 }
 
 _IMPORTED = "imported"
+_LABEL = re.compile(r"load(-?\d+)\.(\d+)")
 
 
 class CellStore:
@@ -47,6 +50,8 @@ class CellStore:
         self._files = FileSystem(spark, self.path)
         schema = ", ".join(f"{column} {type_}" for column, type_ in CELL_TYPES.items())
         self.tables = {name: PartedTable(spark, f"{self.path}/{name}", schema) for name in STORE_TABLES}
+        self.former_ids = PartedTable(spark, f"{self.path}/former_ids", "file_id bigint, old_file_id bigint")
+        self._run_roots = PartedTable(spark, f"{self.path}/run_roots", "cgs_number string, root string")
 
     def create(self) -> None:
         """Create the tables that are missing."""
@@ -71,19 +76,25 @@ class CellStore:
             raise FileExistsError(f"the store at {self.path} already holds cells")
         with background(self.spark) as start:
             for name, table in self.tables.items():
-                start(table.append, _conformed(cells.where(f"store_name = '{name}'")), _IMPORTED)
+                start(table.append, _conformed(name, cells.where(f"store_name = '{name}'")), _IMPORTED)
 
     def append(self, table: str, cells: DataFrame, file_id: int, instalment: int = 1) -> None:
         """Add a load's cells to a table, in place of those of an earlier attempt at the same instalment."""
-        self.tables[table].append(_conformed(cells), _label(file_id, instalment))
+        self.tables[table].append(_conformed(table, cells), _label(file_id, instalment))
 
     def replace(self, table: str, cells: DataFrame, file_id: int) -> None:
         """Make a load's cells the only ones in a table."""
-        self.tables[table].replace(_conformed(cells), _label(file_id, 1))
+        self.tables[table].replace(_conformed(table, cells), _label(file_id, 1))
 
     def next_load_id(self) -> int:
-        """One above the highest stored load id, or 1."""
-        return self.cells().selectExpr("coalesce(max(file_id), 0) + 1").first()[0]
+        """One above the highest load id in use, or 1. Folder names tell it; only imported cells are scanned, once."""
+        finished = (int(path.rsplit("/", 1)[1].split(".")[0]) for path in self._glob("finished/*"))
+        written = (file_id for file_id, _ in self._instalments())
+        return max([*finished, *written, *self._highest_imported()], default=0) + 1
+
+    def last_instalment(self, file_id: int) -> int:
+        """The highest instalment of a load that any table holds; 0 if it has none."""
+        return max((instalment for own, instalment in self._instalments() if own == file_id), default=0)
 
     def next_row_id(self, table: str, file_id: int, instalment: int) -> int:
         """Where an instalment's numbering starts. Its own earlier attempt, if any, does not count."""
@@ -93,18 +104,30 @@ class CellStore:
 
     def is_taken(self, file_id: int) -> bool:
         """Whether a finished or an imported load has this id."""
-        if self._files.matches_any(f"{escape_glob(self.path)}/finished/{file_id}.*"):
+        if self._glob(f"finished/{file_id}.*"):
             return True
-        parts = [part for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED]
-        return bool(parts) and self.tables["analysis"].read(parts).where(F.col("file_id") == file_id).count() > 0
-
-    def keep_findings(self, name: str, findings: DataFrame, file_id: int) -> None:
-        """Keep a list of what was wrong with a load's input."""
+        in_range = any(file_id <= highest for highest in self._highest_imported())
+        return in_range and not self._imported().where(F.col("file_id") == file_id).isEmpty()
+
+    def keep_run_roots(self, roots: DataFrame, file_id: int) -> None:
+        """Keep from which ``root`` a load took each ``cgs_number``."""
+        self._run_roots.append(roots.select("cgs_number", "root"), _label(file_id, 1))
+
+    def sheet_scope(self) -> tuple[DataFrame | None, int | None]:
+        """The roots of the runs, and the load whose sheets hold only within their root; no such load gives neither."""
+        rooted = {part.label for part in self._run_roots.live_parts()}
+        for part in self.tables["metadata"].live_parts():
+            if part.replaces_all and part.label in rooted:
+                return self._run_roots.read().distinct(), int(_LABEL.fullmatch(part.label)[1])
+        return None, None
+
+    def keep_findings(self, name: str, findings: DataFrame, file_id: int, instalment: int = 1) -> bool:
+        """Keep a list of what was wrong with a load's input, and say whether anything was."""
         of_load = findings.withColumn("file_id", F.lit(file_id).cast("bigint"))
-        record_findings(of_load, f"{self.path}/findings/{name}", _label(file_id, 1))
+        return record_findings(of_load, f"{self.path}/findings/{name}", _label(file_id, instalment))
 
     def findings(self, name: str) -> DataFrame:
-        """The ``folder_gaps``, ``quarantine`` or ``unusable_files`` of all loads."""
+        """The ``folder_gaps``, ``sheet_gaps``, ``quarantine`` or ``unusable_files`` of all loads."""
         return PartedTable(self.spark, f"{self.path}/findings/{name}").read()
 
     def mark_finished(self, file_id: int, loaded_at: dt.datetime) -> None:
@@ -115,6 +138,26 @@ class CellStore:
         """Whether the load with this id and time ran to its end."""
         return self._files.exists(self._marker(file_id, loaded_at))
 
+    def _instalments(self) -> set[tuple[int, int]]:
+        labels = (_LABEL.fullmatch(part.label) for table in self.tables.values() for part in table.live_parts())
+        return {(int(label[1]), int(label[2])) for label in labels if label}
+
+    def _imported_parts(self) -> list[Part]:
+        return [part for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED]
+
+    def _imported(self) -> DataFrame:
+        return self.tables["analysis"].read(self._imported_parts())
+
+    def _highest_imported(self) -> list[int]:
+        """The highest imported load id, if there is one. It is kept as the name of an empty file."""
+        if not self._glob("highest_imported/*") and self._imported_parts():
+            for (highest,) in self._imported().agg(F.max("file_id")).dropna().collect():
+                self._files.touch(f"{self.path}/highest_imported/{highest}")
+        return [int(path.rsplit("/", 1)[1]) for path in self._glob("highest_imported/*")]
+
+    def _glob(self, pattern: str) -> list[str]:
+        return self._files.glob(f"{escape_glob(self.path)}/{pattern}")
+
     def _marker(self, file_id: int, loaded_at: dt.datetime) -> str:
         return f"{self.path}/finished/{file_id}.{loaded_at:%Y%m%dT%H%M%S}"
 
@@ -123,8 +166,9 @@ def _label(file_id: int, instalment: int) -> str:
     return f"load{file_id}.{instalment}"
 
 
-def _conformed(cells: DataFrame) -> DataFrame:
+def _conformed(table: str, cells: DataFrame) -> DataFrame:
     given = set(cells.columns)
-    return cells.selectExpr(
+    typed = cells.selectExpr(
         *(f"CAST({name if name in given else 'NULL'} AS {type_}) AS {name}" for name, type_ in CELL_TYPES.items())
     )
+    return typed if table == "variants" else typed.sortWithinPartitions("attr_id", "file_id")

@@ -25,9 +25,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def matches_any(self, pattern: str) -> bool:
-        return bool(self._files.globStatus(self._path(pattern)))
-
     def glob(self, pattern: str) -> list[str]:
         return [found.getPath().toString() for found in self._files.globStatus(self._path(pattern)) or ()]
 

@@ -11,9 +11,11 @@ from genoledger.storage.parts import PartedTable
 log = logging.getLogger(__name__)
 
 
-def record_findings(findings: DataFrame, path: str, label: str = "latest") -> None:
-    """Add ``findings`` to the table at ``path``, and warn if there are any."""
+def record_findings(findings: DataFrame, path: str, label: str = "latest") -> bool:
+    """Add ``findings`` to the table at ``path``, and warn and return true if there are any."""
     table = PartedTable(findings.sparkSession, path, findings.schema)
     part = table.append(findings, label)
-    if not table.read([part]).isEmpty():
-        log.warning("input needs attention, see %s", part.path)
+    if table.read([part]).isEmpty():
+        return False
+    log.warning("input needs attention, see %s", part.path)
+    return True

@@ -1,12 +1,14 @@
 """Write reports as CSV.
 
-A report is a folder of part files under the report's name, each with the header. A usual run has one part,
-and a very large one is written by many tasks. An existing report is never overwritten.
+A report is a folder of part files under the report's name, each with the header. A usual run has one part, and a
+very large one is written by many tasks. On request it is one plain file, which one task has to write. A report gets
+its name only when it is complete, and an existing one is never overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from genoledger.functions.ids import report_name_template
 from genoledger.operators.spreading import dealt_out, with_tile
 from genoledger.storage.filesystem import FileSystem, escape_glob
+from genoledger.storage.workspace import background
+
+log = logging.getLogger(__name__)
 
 # Standard CSV: quotes are doubled, and outer spaces are content.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -27,23 +32,47 @@ def report_file(report_date: dt.date) -> Column:
     return F.format_string(report_name_template(report_date), "cgs_number")
 
 
-def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date) -> str:
+def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date, single_file: bool = False) -> str:
     """Write one run's report into ``folder`` and return its path. Without rows it still has the header."""
-    path = _path(folder, report_name_template(report_date) % run)
-    parts = report.coalesce(report.count() // PART_ROWS + 1).sortWithinPartitions("sample_id")
-    _with_upper_case_header(parts).write.csv(path, **CSV_OPTIONS)
+    files, path = FileSystem(report.sparkSession, folder), _path(folder, report_name_template(report_date) % run)
+    if files.exists(path):
+        raise FileExistsError(path)
+    parts = report.coalesce(1 if single_file else report.count() // PART_ROWS + 1).sortWithinPartitions("sample_id")
+    with files.staging_folder(folder.rstrip("/")) as staging:
+        _with_upper_case_header(parts).write.csv(f"{staging}/run", **CSV_OPTIONS)
+        _publish(files, f"{staging}/run", path, single_file)
     return path
 
 
-def write_run_reports(reports: DataFrame, folder: str, report_date: dt.date, part_rows: int = PART_ROWS) -> None:
-    """Write the report of every run in ``reports`` into ``folder``. A run of up to ``part_rows`` rows is one file."""
-    files = FileSystem(reports.sparkSession, folder)
-    tiled = with_tile(reports.withColumn("report_file", report_file(report_date)), "cgs_number", "sample_id", part_rows)
+def write_run_reports(
+    reports: DataFrame, folder: str, report_date: dt.date, part_rows: int = PART_ROWS, single_file: bool = False
+) -> None:
+    """Write the report of every run in ``reports`` that ``folder`` still lacks, so a stopped export can be repeated.
+
+    A run of up to ``part_rows`` rows has one part.
+    """
+    files, named = FileSystem(reports.sparkSession, folder), reports.withColumn("report_file", report_file(report_date))
+    whole = named.withColumn("_tile", F.lit(0))
+    tiled = whole if single_file else with_tile(named, "cgs_number", "sample_id", part_rows)
     parts = dealt_out(tiled, "cgs_number", "_tile").drop("_tile").sortWithinPartitions("report_file", "sample_id")
-    with files.staging_folder(folder.rstrip("/")) as staging:
+
+    def publish(written: str) -> None:
+        path = _path(folder, unquote(written.rsplit("=", 1)[1]))
+        if files.exists(path):
+            log.warning("%s was written earlier and stays as it is", path)
+        else:
+            _publish(files, written, path, single_file)
+
+    with files.staging_folder(folder.rstrip("/")) as staging, background(reports.sparkSession) as start:
         _with_upper_case_header(parts).write.partitionBy("REPORT_FILE").csv(f"{staging}/runs", **CSV_OPTIONS)
         for written in files.glob(f"{escape_glob(staging)}/runs/REPORT_FILE=*"):
-            files.move(written, _path(folder, unquote(written.rsplit("=", 1)[1])))
+            start(publish, written)
+
+
+def _publish(files: FileSystem, written: str, path: str, single_file: bool) -> None:
+    if single_file:
+        (written,) = files.glob(f"{escape_glob(written)}/part-*")
+    files.move(written, path)
 
 
 def _with_upper_case_header(report: DataFrame) -> DataFrame:

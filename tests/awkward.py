@@ -138,6 +138,13 @@ def _archive(draw: random.Random) -> list[dict]:
         loads = [-1, 3, 5, 8, 9 if table in schema.STORE_TABLES else 99]
         for _ in range(draw.choice([1, 1, 2])):
             records[table, draw.choice(loads), draw.randrange(40)] = cells
+    for load, raw_id in ((3, "S1_AB_L1"), (5, "S2_AB"), (5, "S4_NTC_L1"), (8, "S1_"), (8, "plain"), (21, "S1_AB_L1")):
+        calls = [(raw_id, "1", "C>T", "50"), (raw_id, "1", "C>T", str(load * 12)), (raw_id, "01", "C>T", "1e1")]
+        calls += [(raw_id, "2", None, "9"), (raw_id, "3", "C>T", "12F")]
+        named = [cell for call in calls for cell in zip(("SAMPLE_ID", "BASE", "SNP", "FREQ"), call)]
+        records["variants", load, 50 + len(raw_id)] = named
+    records["analysis", 2, 1] = [("SAMPLE_ID", "AB"), ("CGS_Number", RUNS[0]), ("clade", "a")]
+    records["metadata", 2, 0] = [("SAMPLE_ID", "AB"), ("TIMESTAMP", pools["TIMESTAMP"][0]), ("Sex", "F")]
     records["metadata", 20, 0] = [("unknown", None)]
     return [cell for key, cells in records.items() for cell in record(*key, *cells)]
 

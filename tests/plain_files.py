@@ -134,6 +134,26 @@ class PlainInbox:
                 "absent": "|".join(sorted(usual - set(header))),
             }
 
+    def delivery_admission(self):
+        deliveries = defaultdict(list)
+        for listed in self.listing:
+            if place := re.match("/([^/]+)/([^/]+)/analyzed_data/", listed["file_path"]):
+                deliveries[place.groups()].append(listed)
+        files = {file["file_path"]: file for file in self.files}
+        for (root, run), own in deliveries.items():
+            metrics = [files[listed["file_path"]] for listed in own if listed["kind"] in ("cleaning", "aligned", "snp")]
+            raw_ids = {row["SAMPLE"] or "" for file in metrics if file.usable for _, row in file.numbered_rows()}
+            samples = {_core_id(raw_id) for raw_id in raw_ids if "_" in raw_id}
+            needed = {"metadata": "_Metadata/Metadata.csv", "assigned": "_Assigned/Assigned_samples.csv"}
+            if not any(listed["kind"] in ("lineage", "clade") for listed in own):
+                needed = {"study": f"{run}/override.txt"}
+            rows = [{"root": root, "kind": kind, "file_path": f"/{root}/{path}"} for kind, path in needed.items()]
+            for row in rows:
+                sheet = files.get(row["file_path"])
+                listed = {record["SAMPLE_ID"] for file, record in self._sheet_records() if file is sheet}
+                row.update(run_id=run, status=_sheet_status(sheet), samples=len(samples), listed=len(samples & listed))
+            yield from ({**row, "admitted": all(row["status"] == "ok" for row in rows)} for row in rows)
+
     def open_schema_metrics(self):
         return [{**key, **_cell(*cell)} for key, cells in self._metric_records() for cell in cells]
 
@@ -166,7 +186,7 @@ class PlainInbox:
                     sides[line["run_id"], line["grp"], line["raw_id"]][side].append(cells)
         for (run, _, raw_id), found in sides.items():
             if "_" in raw_id:
-                sample = re.fullmatch(r"[^_]*_(.*?)(_[^_]*)?", raw_id, re.S)[1]
+                sample = _core_id(raw_id)
                 for parts in product(*(side or [[]] for side in found)):
                     yield run, sample, [("SAMPLE_ID", sample), *(cell for part in parts for cell in part)]
 
@@ -214,6 +234,16 @@ def _parse(listed: dict) -> File:
     return File(listed, header, lines)
 
 
+def _sheet_status(sheet):
+    if sheet is None:
+        return "absent"
+    return "unusable" if not sheet.usable else "ok" if sheet.lines else "no_lines"
+
+
+def _core_id(raw_id):
+    return re.fullmatch(r"[^_]*_(.*?)(_[^_]*)?", raw_id, re.S)[1]
+
+
 def _cell(name, value):
     return {"attr_id": name, "attr_val": value}
 

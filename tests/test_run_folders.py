@@ -3,7 +3,9 @@
 The samples and sheet entries are made up for the test.
 """
 
+import csv
 import datetime as dt
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,9 +17,11 @@ from genoledger.ingest.delivery import FileDelivery
 from genoledger.plans.loads import LoadMode, load_runs, load_then_report
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.specs import SURVEILLANCE
-from genoledger.sources.folders import read_run_folders
+from genoledger.schema import SheetPaths
+from genoledger.sources.admission import NotAdmitted
+from genoledger.sources.folders import list_run_folders, with_bytes
 from genoledger.storage.cell_store import CellStore
-from tests.support import read_report, rows_of, tuples
+from tests.support import assert_same_rows, frame, plan_of, read_report, rows_of, tuples
 
 LOADED_AT = dt.datetime(2021, 11, 18, 9, 5, 3)
 RUN = "CGS_000302"
@@ -153,4 +157,88 @@ def test_command_line_loads_compacts_and_reports_a_study(spark, lab, tmp_path):
 
 def test_a_missing_run_folder_is_an_error(spark, lab):
     with pytest.raises(FileNotFoundError):
-        read_run_folders(spark, [f"{lab}/data/CGS_999999"])
+        list_run_folders(spark, [f"{lab}/data/CGS_999999"])
+
+
+@pytest.fixture
+def own_lab(lab, tmp_path) -> Path:
+    """A copy that a test may change."""
+    return shutil.copytree(lab, tmp_path / "lab")
+
+
+def report_column(path: Path, name: str) -> dict[str, str]:
+    with path.open(newline="", encoding="utf-8") as text:
+        return {row["SAMPLE_ID"]: row[name] for row in csv.DictReader(text)}
+
+
+def test_hidden_names_and_deep_strays_load_from_disk_as_from_a_table(spark, own_lab, tmp_path):
+    unusual = {
+        f"{FIRST}/_snps/_CD_L1.snp": "BASE\tSNP\n9\tG>A",
+        f"{FIRST}/_snps/.S8_XY_L1.snp": "BASE\tSNP\n8\tG>A",
+        f"{SECOND}/_ref.gb": "",
+        "500k_20211102/stray/_metrics/01_Cleaning.txt": "SAMPLE",
+        "_early/.deep/a/b/c/notes": "",
+    }
+    for path, text in unusual.items():
+        (file := own_lab / f"data/{RUN}/analyzed_data/{path}").parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+    files = [path for path in (own_lab / "data").rglob("*") if path.is_file() and "CGS_000001" not in path.parts]
+    rows = [(f"{own_lab}/data", str(path), path.read_bytes()) for path in files]
+    from_disk, from_table = (CellStore(spark, f"{tmp_path}/{name}") for name in ("disk", "table"))
+    load_runs(FileDelivery.from_folders(spark, [f"file://{own_lab}/data/{RUN}"]), from_disk, 1, LOADED_AT)
+    table = frame(spark, "root string, file_path string, file_bytes binary", rows)
+    load_runs(FileDelivery(table), from_table, 1, LOADED_AT)
+
+    assert_same_rows(from_disk.cells(), from_table.cells())
+    assert {("_CD_L1",), (".S8_XY_L1",), ("_ref.gb",)} <= set(tuples(from_disk.cells(), "attr_val"))
+    for name in ("folder_gaps", "sheet_gaps", "quarantine", "unusable_files"):
+        assert_same_rows(from_disk.findings(name), from_table.findings(name))
+    assert tuples(from_disk.findings("folder_gaps"), "folder") == [(".deep",), ("misfiled",), ("stray",)]
+
+
+def test_files_are_opened_after_the_last_shuffle(spark, lab):
+    steps = plan_of(with_bytes(list_run_folders(spark, [f"{lab}/data/{RUN}"]))).split("\n\n")
+    assert not any("file_bytes" in step for step in steps[1:] if ") Exchange" in step)
+
+
+def test_renamed_sheets_stop_a_load_until_their_paths_are_given(spark, own_lab, tmp_path):
+    store, run = CellStore(spark, f"{tmp_path}/store"), f"{own_lab}/data/{RUN}"
+    store.replace("metadata", frame(spark, "file_id bigint, attr_val string", [(1, "earlier")]), 1)
+    (own_lab / "data/_Metadata/Metadata.csv").rename(own_lab / "data/_Metadata/Site's metadata.csv")
+    routine = ["load-and-report", store.path, f"{tmp_path}/out", run, "--fasta-root", f"{own_lab}/genomes"]
+
+    with pytest.raises(SystemExit, match="usable sheet: 1"):
+        main(["check", f"{tmp_path}/refused", run])
+    with pytest.raises(NotAdmitted):
+        main(routine)
+    assert tuples(store.findings("sheet_gaps"), "run_id", "kind", "status") == [(RUN, "metadata", "absent")]
+    assert tuples(store.cells(), "attr_val") == [("earlier",)] and not (tmp_path / "out").exists()
+
+    named = ["--metadata-sheet", "_Metadata/Site's metadata.csv"]
+    main([*routine, *named, "--single-file", "--loaded-at", LOADED_AT.isoformat()])
+    assert report_column(tmp_path / "out" / f"PRELIMINARY_REPORT_20211118_{RUN}.csv", "AGE")["AB12"] == "34,35"
+    assert ("Metadata.csv",) in tuples(store.cells().where("attr_id = 'FileName'"), "attr_val")
+
+
+def test_a_study_sheet_has_its_own_path_and_separator_and_a_later_group_extends_the_load(spark, own_lab, tmp_path):
+    run, store = own_lab / "data" / RUN, CellStore(spark, f"{tmp_path}/store")
+    (run / "sheets").mkdir()
+    (run / "sheets/animals.txt").write_text('SAMPLE_ID|GROUP\nGH78|"a|b"\nNEW|late')
+    main(["load", store.path, str(run), "--study", "--study-sheet", "sheets/animals.txt", "--study-separator", "|"])
+    (run / "analyzed_data/later/f/_metrics").mkdir(parents=True)
+    (run / "analyzed_data/later/f/_metrics/01_Cleaning.met").write_text("SAMPLE\nS1_NEW_L1")
+    for repeat in ([], ["--instalment", "2"]):
+        main(["extend", store.path, str(run), "--study", "--load-id", "1", "--group", "later", *repeat])
+    main(["report", store.path, f"{tmp_path}/out", "--study", "--run", RUN, "--date", "2021-11-19", "--single-file"])
+
+    ids = store.cells().where("store_name = 'analysis' AND attr_id = 'SAMPLE_ID'")
+    assert tuples(ids, "row_id", "attr_val") == list(enumerate(["AB12", "CD_34", "EF-56", "GH78", "AB12", "NEW"], 1))
+    assert ("later", "aligned,snp") in tuples(store.findings("folder_gaps"), "grp", "lacking")
+    groups = report_column(tmp_path / "out" / f"PRELIMINARY_REPORT_20211119_{RUN}.csv", "GROUP")
+    assert (groups["GH78"], groups["NEW"]) == ("a|b", "late")
+
+
+@pytest.mark.parametrize("given", [{"metadata": "/abs.csv"}, {"study": "../x"}, {"study_separator": '"'}])
+def test_sheet_paths_stay_inside_the_delivery(given):
+    with pytest.raises(ValueError):
+        SheetPaths(**given)

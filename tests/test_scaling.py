@@ -1,16 +1,19 @@
 """Properties that keep the jobs fit for large and lopsided data."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from genoledger.catalog import all_queries
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.ingest.metrics import join_for_lines
-from genoledger.operators.crowded_joins import plain_join, tiled_join
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.specs import SURVEILLANCE
+from genoledger.schema import GROUP, RESULT
 from genoledger.sources.tables import LabTables
+from genoledger.storage.cell_store import CellStore
 from tests.support import assert_same_rows, plan_of, record, run_sql, tuples, write_tables
 
 QUERIES = all_queries()
@@ -54,17 +57,61 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, crowded, name
     assert_same_rows(QUERIES[name](spark, crowded), run_sql(crosscheck_sql(name), crowded))
 
 
-def test_joins_are_tiled_only_where_a_sample_crowds_a_run(spark, crowded):
+def test_only_the_joins_whose_own_keys_are_crowded_are_tiled(spark, crowded):
     tables = LabTables(spark, crowded)
-    assert join_for_lines(tables.cleaning_metrics) is tiled_join
-    assert join_for_lines(tables.lineage_calls, tables.clade_calls) is plain_join
+    ids = tables.snp_metrics.select(*RESULT)
 
+    def is_tiled(lines, keys):
+        return "_left_tile" in plan_of(join_for_lines(*lines)(ids.select(*keys), ids.select(*keys), keys, "full"))
 
-def test_a_report_pushes_its_run_and_attributes_into_the_scans(spark, small):
+    assert is_tiled([tables.cleaning_metrics], [*GROUP, "raw_id"])
+    assert not is_tiled([tables.cleaning_metrics], RESULT)
+    assert not is_tiled([tables.lineage_calls, tables.clade_calls], [*GROUP, "raw_id"])
+
+
+def sample_calls(name, fixed, minor):
+    calls = [*((position, "99") for position in fixed), *((position, "5") for position in minor)]
+    return [{"file_name": f"S_{name}.snp", "base_pos": str(at), "snp": "C>T", "freq": freq} for at, freq in calls]
+
+
+def test_leaks_in_a_crowded_folder_equal_those_of_all_pairs(spark, tmp_path):
+    draw = random.Random(0)
+    profiles = [(draw.sample(range(40), n % 18), draw.sample(range(30), n % 7)) for n in range(250)]
+    private = [range(100 * n, 100 * n + n % 5) for n in range(250)]
+    samples = [sample_calls(n, [*fixed, *private[n]], minor) for n, (fixed, minor) in enumerate(profiles)]
+    copies = [sample_calls(f"copy{n}", *profiles[n % 10]) for n in range(60)]
+    data_dir = write_tables(tmp_path, variant_calls=sum(samples + copies, []))
+    expected = run_sql(crosscheck_sql("cross_contamination"), data_dir)
+    assert expected.num_rows > 500
+    assert_same_rows(QUERIES["cross_contamination"](spark, data_dir), expected)
+
+
+def test_twenty_thousand_samples_that_share_variants_are_not_paired(spark, tmp_path):
+    donors = (sample_calls(n, [1, 2, 3, *range(10, 20), 1000 + n], []) for n in range(10_000))
+    recipients = (sample_calls(n, [1000 + n], [1, 2, 3]) for n in range(10_000, 20_000))
+    samples = [*donors, *recipients, sample_calls("NTC", [], [1, 2, 3, 1007])]
+    found = QUERIES["cross_contamination"](spark, write_tables(tmp_path, variant_calls=(c for s in samples for c in s)))
+    assert tuples(found, "donor", "recipient", "markers", "leaked", "into_control") == [("S_7", "S_NTC", 14, 4, True)]
+
+
+def test_a_report_skips_other_loads_in_a_store_sorted_by_attribute(spark, tmp_path):
+    runs = ["other", RUN, "third"] * 2
+    cells = [record("analysis", 1 + n % 3, n, ("SAMPLE_ID", "A"), ("CGS_Number", run)) for n, run in enumerate(runs)]
+    store = CellStore(spark, f"{tmp_path}/store")
+    store.import_cells(LabTables(spark, write_tables(tmp_path, archive_cells=sum(cells, []))).archive_cells)
+    (file,) = tmp_path.glob("store/analysis/*/*.parquet")
+    assert pq.read_table(file)["attr_id"].to_pylist() == ["CGS_Number"] * 6 + ["SAMPLE_ID"] * 6
+
+    steps = plan_of(report_rows(store.cells(), SURVEILLANCE, RUN)).split("\n\n")
+    scans = [step for step in steps if re.search(r"PushedFilters: .*CGS_Number", step)]
+    assert 0 < len(scans) <= 2 and all("EqualTo(file_id,2)" in scan for scan in scans)
+
+
+def test_a_report_pushes_its_loads_and_attributes_into_the_scans(spark, small):
     plan = plan_of(report_rows(LabTables(spark, small).archive_cells, SURVEILLANCE, RUN))
     pushed = re.findall(r"PushedFilters: (.*)", plan)
     assert all("In(attr_id" in filters or "EqualTo(attr_id" in filters for filters in pushed)
-    assert any(f"EqualTo(attr_val,{RUN})" in filters for filters in pushed)
+    assert any(re.search(r"(EqualTo|In)\(file_id", filters) for filters in pushed)
     assert not re.search("Expand|Window|Python|SinglePartition", plan)
 
 

@@ -10,15 +10,16 @@ from genoledger.archive.compaction import compact, distinct_records
 from genoledger.archive.inventory import load_sizes
 from genoledger.archive.snapshots import LatestMetadata
 from genoledger.crosscheck import crosscheck_sql
-from genoledger.ingest.delivery import TableDelivery
-from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs
-from genoledger.reports.assembly import issue_report, offer_report_views, report_rows
+from genoledger.ingest.delivery import FileDelivery, TableDelivery
+from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs, load_then_report
+from genoledger.reports.assembly import issue_report, issue_run_reports, offer_report_views, report_rows
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
+from genoledger.storage.filesystem import FileSystem
 from genoledger.storage.keyed_table import KeyedTable
 from genoledger.storage.parts import PartedTable
-from genoledger.storage.report_csv import write_run_reports
+from genoledger.storage.report_csv import write_report, write_run_reports
 from genoledger.storage.workspace import output_folder
 from tests.support import NOON, assert_same_rows, frame, read_report, record, run_sql, tuples, write_tables
 
@@ -69,6 +70,20 @@ def test_keyed_table_upserts_removes_and_folds(spark, tmp_path):
     assert tuples(table.read(matching=frame(spark, "key string", [(None,), ("b",)]))) == [(None, 0)]
 
 
+def test_keyed_table_reads_and_folds_only_the_buckets_in_use(spark, tmp_path):
+    schema = "key bigint, value bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=8, fold_after=2)
+    table.upsert(frame(spark, schema, [(key, 0) for key in range(100)]), 0)
+    for batch in (1, 2):
+        table.upsert(frame(spark, schema, [(7, batch)]), batch)
+    assert tuples(table.read()) == [(key, 2 * (key == 7)) for key in range(100)]
+    opened = table.read(matching=frame(spark, "key bigint", [(7,)])).inputFiles()
+    (bucket,) = {Path(file).parent.name for file in opened}
+    assert [Path(folder).name for folder in table.unused_folders()] == [bucket] * 2
+    with pytest.raises(ValueError, match="number of buckets"):
+        KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=9).read()
+
+
 def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two_runs, tmp_path):
     store = CellStore(spark, str(tmp_path))
     store.import_cells(two_runs.archive_cells)
@@ -83,6 +98,7 @@ def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two
     gaps = tuples(store.findings("folder_gaps"), "file_id", "run_id", "lacking")
     assert gaps == [(41, "R2", "cleaning,aligned,snp,clade")]
     assert tuples(store.findings("quarantine"), "run_id", "raw_id") == [("R2", "x")]
+    assert tuples(store.findings("sheet_gaps"), "kind", "status") == [("assigned", "no_lines")]
 
     load_runs(TableDelivery(two_runs), store, 42, NOON, FOR_REPORT)
     assert stored_records(store) == [first[0], ("metadata", 42, 1, 0), first[3], ("variants", 42, 2, 4)]
@@ -104,10 +120,18 @@ def test_a_stopped_load_is_redone_and_a_finished_one_is_left_alone(spark, two_ru
     assert sorted(tmp_path.rglob("*")) == files
 
     later = TableDelivery(two_runs, runs=["R2"])
+    with pytest.raises(ValueError, match="would replace"):
+        extend_load(store, 1, 1, later.records())
     for _ in range(2):
         extend_load(store, 1, 2, later.records(), later.variant_calls())
     assert stored_records(store) == [("analysis", 1, 4, 4), ("metadata", 1, 1, 0), ("variants", 1, 2, 4)]
 
+    extend_load(store, 1, 3, later.records())
+    for stored_instalment in (1, 2):
+        with pytest.raises(ValueError, match="would replace"):
+            extend_load(store, 1, stored_instalment, later.records())
+    assert store.next_load_id() == 2
+
 
 def test_compaction_changes_no_report_and_leaves_nothing_to_compact(spark, awkward, tmp_path):
     cells, store = LabTables(spark, awkward).archive_cells, CellStore(spark, str(tmp_path))
@@ -140,8 +164,50 @@ def test_csv_keeps_text_intact_and_run_names_inside_the_folder(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
     for run, name in zip(runs, names):
         assert read_report(tmp_path / name) == (["SAMPLE_ID", "CGS_NUMBER"], sorted([text, run] for text in texts))
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_an_interrupted_export_is_finished_by_a_retry(spark, tmp_path, monkeypatch, single_file):
+    def export(sample):
+        reports = frame(spark, "sample_id string, cgs_number string", [(sample, "R1"), (sample, "R2")])
+        write_run_reports(reports, str(tmp_path), DAY, single_file=single_file)
+
+    def move_only_the_first(files, source, target, move=FileSystem.move):
+        if target.endswith("R2.csv"):
+            raise OSError("lost")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(FileSystem, "move", move_only_the_first)
+        export("first try")
+    export("retry")
+    written = sorted(tmp_path.glob("PRELIMINARY*.csv" if single_file else "PRELIMINARY*/part*.csv"))
+    assert [path.read_text().splitlines()[1:] for path in written] == [["first try,R1"], ["retry,R2"]]
     with pytest.raises(FileExistsError):
-        write_run_reports(reports, str(tmp_path), DAY)
+        write_report(frame(spark, "sample_id string", []), str(tmp_path), "R1", DAY)
+
+
+def test_both_report_paths_keep_the_sheets_of_two_roots_apart(spark, tmp_path):
+    def delivery(*sites):
+        files = {}
+        for root, run, age in sites:
+            files[f"/{root}/{run}/analyzed_data/g/f/_metrics/01_Cleaning.met"] = "SAMPLE\nS1_A_L1"
+            files[f"/genomes/{run}/Analyzed_data/g/f/_genomes/S1_A_L1.fasta"] = ""
+            files[f"/{root}/_Metadata/Metadata.csv"] = f"SAMPLE_ID,Age\nA,{age}"
+        rows = [(path, text.encode()) for path, text in files.items()]
+        return FileDelivery(frame(spark, "file_path string, file_bytes binary", rows))
+
+    store = CellStore(spark, f"{tmp_path}/store")
+    together = load_then_report(delivery(("a", "R1", 30), ("b", "R2", 77)), store, 1, NOON, f"{tmp_path}/all")
+    assert tuples(together, "cgs_number", "age") == [("R1", "30"), ("R2", "77")]
+    alone = issue_report(CellStore(spark, store.path), SURVEILLANCE, "R1", DAY, f"{tmp_path}/one")
+    assert_same_rows(alone, together.where("cgs_number = 'R1'"))
+
+    cells = "file_id bigint, row_id bigint, attr_id string, attr_val string"
+    store.append("analysis", frame(spark, cells, [(2, 1, "SAMPLE_ID", "A"), (2, 1, "CGS_Number", "rootless")]), 2)
+    store.append("metadata", frame(spark, cells, [(2, 0, "SAMPLE_ID", "A"), (2, 0, "Age", "5")]), 2)
+    later = issue_run_reports(store, SURVEILLANCE, DAY, f"{tmp_path}/later")
+    assert tuples(later, "cgs_number", "age") == [("R1", "30,5"), ("R2", "5,77"), ("rootless", "30,5,77")]
 
 
 def test_a_run_sees_the_sheets_of_all_its_roots_and_no_others(spark, tmp_path):
