@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import contextlib
 import csv
 import datetime as dt
-import io
 import math
 import re
 from collections.abc import Iterable
@@ -91,10 +89,8 @@ def read_report(path: Path) -> tuple[list[str], list[list[str]]]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan, with the details of its scans."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan, with the details of its scans. Unlike ``explain``, this is safe in several threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
