@@ -9,20 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoledger.llm.batches import CHUNK_BYTES
 from genoledger.operators.spreading import as_lookup
 from genoledger.storage.filesystem import escape_glob
 from genoledger.storage.workspace import scratch_table
 
 ROW_KEY = ("doc_id", "text_hash")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
     return spark.read.parquet(f"{escape_glob(str(data_dir).rstrip('/'))}/{name}.parquet")
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen, hand texts to Python in small batches, as each is held several times over."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+
 def whole_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, ``text`` with null as empty, ``text_hash`` and the ``more`` columns."""
+    bound_text_batches(documents.sparkSession)
     text = _or_empty(documents["text"])
     return documents.select(
         documents["doc_id"].cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"), *more

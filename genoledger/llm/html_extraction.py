@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.llm.batches import as_list, chunks
+from genoledger.llm.corpus import bound_text_batches
 from genoledger.llm.dom import Node, PageParser
 from genoledger.llm.skew import join_groups
 from genoledger.llm.wrappers import ROOT_SLOT, main_text, tally_pair, without_furniture
@@ -74,6 +75,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
+    bound_text_batches(pages.sparkSession)
     plain = pages.selectExpr("CAST(page_id AS long)", "string(url) AS url", "coalesce(string(html), '') AS html")
     return plain.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from genoledger.llm.batches import Words, chunks
 from genoledger.llm.boosting import CalibratedTrees, fit_calibrated
-from genoledger.llm.corpus import whole_texts
+from genoledger.llm.corpus import bound_text_batches, whole_texts
 from genoledger.llm.toxicity_features import FEATURES, Lexicon, dense_features, plain_spellings, terms_of
 from genoledger.operators.spreading import as_lookup
 from genoledger.storage.workspace import scratch_table
@@ -99,6 +99,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, with all their columns, that score under one half."""
+    bound_text_batches(documents.sparkSession)
     return documents.where(toxicity_score(model, documents["text"]) < TOXIC_FROM)
 
 
