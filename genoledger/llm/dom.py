@@ -16,10 +16,10 @@ TEXT = "#text"
 # Elements by what they do to the flow of text.
 CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th caption figcaption".split())
-_FURNITURE = frozenset("head nav header footer aside menu dialog button select label svg object video audio".split())
-_BLOCKS = CONTAINERS | PROSE | frozenset(
-    "address aside details dialog dl fieldset figure footer head header hgroup menu nav ol summary tfoot thead ul".split()
-)
+_LANDMARKS = frozenset("head nav header footer aside menu dialog".split())
+_FURNITURE = _LANDMARKS | frozenset("button select label svg object video audio".split())
+_GROUPS = frozenset("address details dl fieldset figure hgroup ol summary tfoot thead ul".split())
+_BLOCKS = CONTAINERS | PROSE | _LANDMARKS | _GROUPS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open blocks that a new block ends, besides a paragraph or the head.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -88,7 +88,7 @@ class PageParser:
         root = Node("html", 0, [])
         self._open, self._counts = [_Open("", root, 0, False, False)], Counter()
         self._texts, self._link_chars = [], 0
-        first, *parts = _MARKUP.split(page.removeprefix("﻿"))
+        first, *parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._add_text(first)
         for _, closing, tag, attributes, text in zip(*[iter(parts)] * 5):
             if closing:

@@ -70,7 +70,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def written(span: Column) -> Column:
-        return F.concat_ws(":", F.when(span["learned"], "identifier").otherwise(span["kind"]), span["start"], span["end"])
+        kind = F.when(span["learned"], "identifier").otherwise(span["kind"])
+        return F.concat_ws(":", kind, span["start"], span["end"])
 
     return found.select(
         "document.doc_id",

@@ -24,6 +24,8 @@ LINKS = "label long, other long"
 PARCEL_WEIGHT = 1_000_000
 BAND_BITS = 8
 
+_ROWS_AT_ONCE = 2048
+
 
 class Similarity(NamedTuple):
     """Texts are near duplicates from ``threshold`` on, by the weighted Jaccard similarity of their shingle counts.
@@ -63,17 +65,19 @@ class Shingles(NamedTuple):
 
 
 def shingles_of(texts: pa.Array, width: int) -> list[Shingles]:
+    """The counted runs of ``width`` words in each text."""
     words = Words.of(texts)
     firsts, hashes = words.windows(width)
     offsets = offsets_of(np.bincount(words.text_of[firsts], minlength=len(texts))).tolist()
-    return [Shingles(*np.unique(hashes[start:end], return_counts=True), end - start) for start, end in pairwise(offsets)]
+    by_text = (hashes[start:end] for start, end in pairwise(offsets))
+    return [Shingles(*np.unique(own, return_counts=True), len(own)) for own in by_text]
 
 
 def sign(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """Per text, a 128-bit hash of its shingle counts, their sum, and one byte of each coordinate of its signature."""
     for chunk in chunks(batches, "text"):
-        for start in range(0, len(chunk), 2048):
-            rows = chunk.slice(start, 2048)
+        for start in range(0, len(chunk), _ROWS_AT_ONCE):
+            rows = chunk.slice(start, _ROWS_AT_ONCE)
             hashes, counts, weights = zip(*shingles_of(rows["text"], rule.shingle_words))
             sizes = np.fromiter(map(len, hashes), np.int64)
             signatures = dart_signatures(np.concatenate(hashes), np.concatenate(counts), sizes, rule.coordinates)
@@ -153,5 +157,5 @@ def _spanning_links(job: list[tuple], threshold: float) -> Iterator[tuple[int, i
 
 
 def _in_batches(rows: Iterable[tuple], **types: pa.DataType) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, 4096)):
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(map(list, zip(*some))), pa.schema(types))

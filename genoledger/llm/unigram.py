@@ -96,8 +96,9 @@ class UnigramModel(NamedTuple):
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """Markers become spaces, less the one that starts a text. Broken bytes and unknown ids become U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        spellings = pa.concat_arrays([self.spellings, pa.array(["�".encode()])])
-        data, offsets = byte_view(spellings.take(np.where((0 <= flat) & (flat < len(self.scores)), flat, len(self.scores))))
+        spellings = pa.concat_arrays([self.spellings, pa.array(["\ufffd".encode()])])
+        unknown = len(self.spellings)
+        data, offsets = byte_view(spellings.take(np.where((0 <= flat) & (flat < unknown), flat, unknown)))
         texts = as_list(binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]))
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
 
@@ -158,4 +159,5 @@ def _encode(batches: Iterator[pa.RecordBatch], model: UnigramModel) -> Iterator[
 def _decode(batches: Iterator[pa.RecordBatch], model: UnigramModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in spans_of(batch["ids"].value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
-            yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "text": model.decode(batch["ids"][start:stop])})
+            rows = batch[start:stop]
+            yield pa.record_batch({"doc_id": rows["doc_id"], "text": model.decode(rows["ids"])})

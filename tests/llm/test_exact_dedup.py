@@ -33,7 +33,7 @@ def test_equal_digests_are_refused():
 
 
 def test_odd_rows_ties_and_a_hot_group_agree_with_sql(scattered):
-    spaced = [(1, "a b"), (2, "ab"), (3, "a  b"), (4, "a\t\nb"), (None, "a\r\nb"), (5, "a b"), (6, "A b")]
+    spaced = [(1, "a b"), (2, "ab"), (3, "a  b"), (4, "a\t\nb"), (None, "a\r\nb"), (5, "a\u00a0b"), (6, "A b")]
     hot = [(number, "hot" + " " * (number % 7)) for number in range(100, 1100)]
     others = [(number, str(number % 300)) for number in range(-2000, 2000, 7)]
     given = documents(scattered, [*ODD_ROWS, *spaced, *hot, *others])

@@ -61,8 +61,8 @@ def test_each_language_has_its_own_bands_and_copies_do_not_set_them(scattered):
     loud_language = [(n, text(n, lambda word: "-".join(word.upper()[:3]))) for n in range(300, 325)]
     spoiled = {
         400: text(0, lambda word: "-".join(word.upper()[:3])),
-        401: text(1, lambda word: word.replace("a", "")),
-        402: " ".join(np.random.default_rng(0).choice(["the", "water", "house", "green", "table", "river", "stone"], 150)),
+        401: text(1, lambda word: word.replace("a", "\ue000")),
+        402: " ".join(np.random.default_rng(0).choice("the water house green table river stone".split(), 150)),
         403: text(3, lambda word: "-".join(word.upper()[:3])),
     }
     lang = F.expr("CASE WHEN doc_id BETWEEN 300 AND 399 THEN 'loud' WHEN doc_id NOT IN (0, 403) THEN 'usual' END")
@@ -78,6 +78,6 @@ def test_no_documents_and_no_language_column(spark):
 
 
 def test_sample_corpus_keeps_its_good_texts_and_loses_bad_ones(spark, medium):
-    judged = fertility_verdicts(spark, medium).where("NOT base_failed").join(read_table(spark, medium, "labels"), "doc_id")
-    kept, good = np.array(tuples(judged, "kept", "quality")).T
+    judged = fertility_verdicts(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
+    kept, good = np.array(tuples(judged.where("NOT base_failed"), "kept", "quality")).T
     assert kept[good == 1].mean() > 0.98 and kept[good == 0].mean() < 0.8

@@ -52,7 +52,7 @@ def pages(spark, rows):
         ("<div class=x><h1>a</h1></div><div class=y><p>bbbbbbbbbb</p></div><div class=z>c</div>", "a\nbbbbbbbbbb"),
         ("<section><p>aaaaaaaaaaaa</section><section><p>b</section>", "aaaaaaaaaaaa\nb"),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table></div></span>e<a href='", "a\nb\nc\nd\ne"),
-        pytest.param("<div>" * 5000 + "a<p>b" + "<i>" * 5000 + "&#" + "9" * 5000 + ";", "a\nb�", id="endless"),
+        pytest.param("<div>" * 5000 + "a<p>b" + "<i>" * 5000 + "&#" + "9" * 5000 + ";", "a\nb\ufffd", id="endless"),
     ],
 )
 def test_a_single_page_is_read_by_its_markup(page, text):

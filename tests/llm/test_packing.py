@@ -33,7 +33,7 @@ def encoder():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(" \n\t'stlre.,9é  \u0085\x1c…語", max_size=30) | st.text(max_size=10), max_size=4))
+@given(st.lists(st.text(" \n\t'stlre.,9é\u00a0\u2003\u0085\x1c…語", max_size=30) | st.text(max_size=10), max_size=4))
 def test_remembered_fragments_give_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == list(map(ids_of, texts))
 
@@ -57,13 +57,15 @@ def test_every_id_comes_back_from_the_sequences_exactly_once(scattered, ids_of,
     filled = sequence_lengths(pieces, capacity)
     assert len(filled) <= sum(filled.values()) / capacity / 0.99 + 2
 
-    sequences = {number: (np.frombuffer(ids, "<u4"), ends) for number, ids, ends in tuples(assemble_sequences(packed, capacity, 7))}
+    assembled = tuples(assemble_sequences(packed, capacity, pad_id=7))
+    sequences = {number: (np.frombuffer(ids, "<u4"), ends) for number, ids, ends in assembled}
     assert all(ids[ends[-1] :].tolist() == [7] * (capacity - filled[n]) for n, (ids, ends) in sequences.items())
     found = Counter()
     for piece in pieces:
         ids = sequences[piece["sequence_id"]][0][piece["offset"] :][: piece["length"]]
         assert zlib.crc32(ids) == piece["ids_crc32"]
-        found.update((piece["doc_id"], piece["doc_tokens"], *token) for token in enumerate(ids.tolist(), piece["start"]))
+        placed = enumerate(ids.tolist(), piece["start"])
+        found.update((piece["doc_id"], piece["doc_tokens"], *token) for token in placed)
     whole = [(doc_id, [*ids_of(text), 1]) for doc_id, text in rows]
     assert found == Counter((doc_id, len(ids), *token) for doc_id, ids in whole for token in enumerate(ids))
 

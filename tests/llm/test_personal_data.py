@@ -88,13 +88,8 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     given = documents(spark, [*ODD_ROWS, *runs, *zip([1, None, 2], changed), (1, next(iter(changed)))])
     redacted = redact(given)
     assert redacted.dtypes == given.dtypes
-    assert_same_rows(
-        redacted,
-        [
-            row | {"text": changed[row["text"]], "n_chars": len(changed[row["text"]])} if row["text"] in changed else row
-            for row in given.toArrow().to_pylist()
-        ],
-    )
+    changes = {old: {"text": new, "n_chars": len(new)} for old, new in changed.items()}
+    assert_same_rows(redacted, [row | changes.get(row["text"], {}) for row in given.toArrow().to_pylist()])
     assert not re.search("Python|Pandas|Arrow|UDF", plan_of(redacted) + plan_of(find_mentions(given)))
 
 

@@ -75,7 +75,8 @@ def test_without_findings_nothing_is_ruled_out_and_no_documents_give_no_rows(spa
 
 
 def test_dictionary_is_the_most_frequent_words_and_overlaps_count_once(spark):
-    dictionary = common_words(documents(spark, [(1, "Pass pass password word word the the the unlikely"), (2, None)]), 3)
+    corpus = documents(spark, [(1, "Pass pass password word word the the the unlikely"), (2, None)])
+    dictionary = common_words(corpus, size=3)
     assert dictionary == ["pass", "word", "password"]
     values = frame(spark, "value string", [("myPASSWORD",), ("word1pass",), ("pas",), ("q",)])
     covered = values.select("value", dictionary_coverage(F.col("value"), dictionary).alias("share"))

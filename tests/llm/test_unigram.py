@@ -29,8 +29,8 @@ def model():
 def test_trie_finds_every_occurrence_of_every_key(words, text):
     values, data = {word.encode(): value for value, word in enumerate(sorted(words))}, text.encode()
     found = DoubleArrayTrie.of(values).find_all(np.frombuffer(data, np.uint8), np.full(len(data), len(data)))
-    expected = [(at, at + len(key), values[key]) for key in values for at in range(len(data)) if data.startswith(key, at)]
-    assert sorted(zip(*found)) == sorted(expected)
+    expected = ((at, key) for key in values for at in range(len(data)) if data.startswith(key, at))
+    assert sorted(zip(*found)) == sorted((at, at + len(key), values[key]) for at, key in expected)
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -69,7 +69,7 @@ def test_odd_rows_come_back_exactly_and_the_library_decodes_them_alike(spark, mo
 
 
 def test_common_words_are_single_pieces_and_unknown_characters_bytes(spark, model):
-    ((ids,),) = tuples(encode(documents(spark, [(1, "the world")]), model), "ids")
+    ((ids,),) = tuples(encode(documents(spark, [(1, "the world\ue000")]), model), "ids")
     pieces = sentencepiece.SentencePieceProcessor(vocabulary(PIECES)).id_to_piece(ids)
     assert pieces == ["▁the", "▁world", "<0xEE>", "<0x80>", "<0x80>"]
 
@@ -77,7 +77,7 @@ def test_common_words_are_single_pieces_and_unknown_characters_bytes(spark, mode
 def test_decoding_survives_null_control_unknown_and_broken_ids(spark, model):
     lone_byte = int(model.byte_ids[0xC3])
     rows = pa.table({"doc_id": [1, 2, 3, 4], "ids": [None, [], [1, 2], [lone_byte, None, -1, 10**12]]})
-    assert tuples(decode(spark.createDataFrame(rows), model)) == [(1, ""), (2, ""), (3, ""), (4, "�" * 4)]
+    assert tuples(decode(spark.createDataFrame(rows), model)) == [(1, ""), (2, ""), (3, ""), (4, "\ufffd" * 4)]
 
 
 def test_no_documents_give_no_rows(spark, model):

@@ -15,8 +15,8 @@ from tests.support import frame
 _SYLLABLES = "ta ri mon el sa vin ko pel dra un is be lo fa nu".split()
 
 # Names that the operators use for columns of their own.
-CLASHING = """kept score text_hash row_no n_rows digest keep_id shard slot size spans start end kind document redacted row
-    node label content ids length host wrapper features value toxic fold script _salt group""".split()
+CLASHING = """kept score text_hash row_no n_rows digest keep_id shard slot size spans start end kind document redacted
+    row node label content ids length host wrapper features value toxic fold script _salt group""".split()
 
 
 def prose(seed: object, words: int) -> list[str]:
@@ -49,8 +49,8 @@ ODD_ROWS = [
     (-4, "a row that comes twice"),
     (-5, "one id"),
     (-5, "for two different texts"),
-    (-6, "  it's  they'll\n\n we've'd  x  　y\u0085 z \x1c 1,5e3 … \U0001f600́ ▁marker <|endoftext|> \x00 "),
-    (-7, "Привет мир, 你好世界。 مرحبا "),
+    (-6, "  it's  they'll\n\n we've'd \u00a0x\u2003 \u3000y\u0085 z \x1c 1,5e3 … \U0001f600\u0301 ▁marker <|endoftext|> \x00 "),
+    (-7, "Привет мир, 你好世界。 مرحبا \ue000"),
     (2**62, " ".join(prose("long", 120_000))),
     (-(2**62), "x" * 30_000),
 ]
