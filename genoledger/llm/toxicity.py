@@ -27,6 +27,8 @@ TOXIC_FROM = 0.5
 
 _FOLDS = 4
 _LEAST_STRENGTH = 0.3
+# A weaker term, such as an insult that clean texts quote, needs so many toxic texts beyond chance.
+_WEAK_STRENGTH, _WEAK_EVIDENCE = 0.1, 20
 # A term is taken to have been seen in so many more clean texts, which keeps rare ones weak.
 _DOUBT = 4
 _COUNTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
@@ -113,8 +115,10 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
         clean, toxic = (
             sum(F.col(f"{label}_{fold}") for fold in range(_FOLDS) if fold != left_out) for label in ("clean", "toxic")
         )
-        lift = (toxic - clean * usual / (1 - usual)) / (toxic + clean + _DOUBT)
-        return F.when(lift >= _LEAST_STRENGTH, lift).otherwise(0.0)
+        excess = toxic - clean * usual / (1 - usual)
+        lift = excess / (toxic + clean + _DOUBT)
+        least = F.when(excess >= _WEAK_EVIDENCE, _WEAK_STRENGTH).otherwise(_LEAST_STRENGTH)
+        return F.when(lift >= least, lift).otherwise(0.0)
 
     rated = counts.select("term", F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))
     best = F.array_max("strengths")

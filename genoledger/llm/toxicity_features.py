@@ -17,7 +17,7 @@ SECOND_PERSON = """you your yours yourself yourselves youre u ur du dich dir dei
     votre tú usted ustedes vosotros""".split()
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_STRENGTHS = (0.3, 0.45, 0.6, 0.75, 0.9)
+_STRENGTHS = (0.1, 0.3, 0.45, 0.6, 0.75, 0.9)
 _NEARBY_WORDS = 4
 
 FEATURES = (

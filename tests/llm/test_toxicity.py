@@ -69,6 +69,14 @@ def test_disguised_inflected_and_late_insults_are_dropped(spark, model):
     assert kept.columns == given.columns and tuples(kept, "doc_id", "score") == [(2, "mine")]
 
 
+def test_a_word_that_is_mostly_harmless_counts_when_it_is_aimed_at_the_reader(spark):
+    phrases = ["you are trash", *["take out the trash"] * 3, *["thank you"] * 3, *["good morning"] * 5]
+    rows = [(n, " ".join([*prose(n, 20), phrases[n % 12], *prose(-n, 20)])) for n in range(960)]
+    given = documents(spark, rows)
+    scored = score_toxicity(given, fit_toxicity(given, labels(spark, [(n, int(n % 12 == 0)) for n, _ in rows])))
+    assert all(predicted == (n % 12 == 0) for n, predicted in tuples(scored.where("held_out"), "doc_id", "predicted"))
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark, corpus):
     assert set(tuples(score_toxicity(corpus, fit_toxicity(corpus, labels(spark, []))), "score")) == {(0.0,)}
     nothing = documents(spark, [])
