@@ -50,8 +50,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach every node's children to its lowest parent."""
-    grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    """Attach every node's children to its lowest parent. With both sides stored, Spark can split a crowded parent."""
+    grandparents = checkpoint(edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent"))
     return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
