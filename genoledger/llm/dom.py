@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo
     related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _DEEPEST = 100
@@ -147,12 +149,15 @@ class PageParser:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label, which is its tag and first name without digits; whether it is hidden; and marked."""
+    """An element's label, which is its tag and first name less any serial number; whether it is hidden; and marked."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = tag == "form" or tag != "main" and not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-    return ".".join([tag, *re.sub("[0-9]+", "", names).split()[:1]]), hidden, marked
+    # One name that only says "article", as in ``post has-comments``, outweighs others that merely mention furniture.
+    named = [words for name in names.split() if (words := set(re.findall("[a-z]+", name)))]
+    is_article = tag == "main" or any(words <= _ARTICLE_WORDS for words in named)
+    marked = any(words <= _FURNITURE_WORDS if is_article else words & _FURNITURE_WORDS for words in named)
+    return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), hidden, marked or tag == "form"
 
 
 def match_trees(one: Node, other: Node) -> tuple[int, tuple[int, ...]]:

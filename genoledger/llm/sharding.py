@@ -78,7 +78,7 @@ def _place(groups: DataFrame, loads: list[int], block_groups: int, level: int =
     """Give every group a ``shard``, adding its bytes to ``loads``."""
     count, total = groups.agg(F.count("*"), F.sum("bytes")).first()
     if not count:
-        return [groups.limit(0).withColumn("shard", F.lit(0))]
+        return [groups.where(F.lit(False)).withColumn("shard", F.lit(0))]
     blocks = math.ceil(count / block_groups)
     if blocks == 1:
         return [_difference_in_blocks(groups, loads, blocks)]

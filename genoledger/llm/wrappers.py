@@ -8,7 +8,7 @@ exact place, it counts the pages that have it and their characters in it that va
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from genoledger.llm.dom import CONTAINERS, PROSE, TEXT, Node, child_key, match_trees
@@ -21,6 +21,8 @@ _PAGES_TO_DROP_PROSE = 5
 # Pages that differ in less are copies, which say nothing about what the template is.
 _LEAST_DIFFERENCE = 0.1
 _MAIN_SHARE = 0.6
+# Beside these, a container is a part of the article and not the whole of it.
+_RUNNING_TEXT = (TEXT, "p", "pre", "blockquote")
 
 
 def without_furniture(page: Node) -> Node:
@@ -55,8 +57,21 @@ def _slots(element: Node, slot: int) -> Iterator[tuple[Node, int | None]]:
         if child.label == TEXT or child.tag in PROSE and child.tag not in CONTAINERS:
             yield child, None
         else:
-            seen[child.label] += 1
-            yield child, child_key(slot, f"{child.label}[{seen[child.label]}]")
+            # Bare boxes are told apart by how they start, so that an optional one does not shift the others.
+            name = f"div>{child.children[0].label}" if child.label == "div" and child.children else child.label
+            seen[name] += 1
+            yield child, child_key(slot, f"{name}[{seen[name]}]")
+
+
+def _combined(children: Iterable[tuple[Node, float]]) -> float:
+    """The weight of an element from those of its children. A list of records, such as comments, weighs as one."""
+    total, records = 0, Counter()
+    for child, weight in children:
+        if len(child.children) > 1 and child.tag in ("div", "li", "article"):
+            records[child.label] = max(records[child.label], weight)
+        else:
+            total += weight
+    return total + records.total()
 
 
 def tally_pair(page: Node, other: Node) -> list[tuple[int, int]]:
@@ -68,10 +83,13 @@ def tally_pair(page: Node, other: Node) -> list[tuple[int, int]]:
     def varying(node: Node, slot: int | None) -> int:
         if slot is None:
             return sum(inner.chars for inner in _all_nodes(node) if inner.key not in constant)
-        tally.append((slot, sum(varying(*child) for child in _slots(node, slot))))
+        tally.append((slot, _combined((child, varying(child, own)) for child, own in _slots(node, slot))))
         return tally[-1][1]
 
-    return tally if varying(page, ROOT_SLOT) > _LEAST_DIFFERENCE * sum(node.chars for node in nodes) else []
+    if varying(page, None) <= _LEAST_DIFFERENCE * sum(node.chars for node in nodes):
+        return []
+    varying(page, ROOT_SLOT)
+    return tally
 
 
 class _Part(NamedTuple):
@@ -85,12 +103,14 @@ class _Part(NamedTuple):
 
 def main_text(page: Node, wrapper: Mapping[int, tuple[int, int]]) -> str:
     """The text blocks of the slot that holds most of what varies, less the template, and the headline before it."""
-    part, headlines = _without_template(page, page, ROOT_SLOT, wrapper), []
+    part, headline = _without_template(page, page, ROOT_SLOT, wrapper), []
     while (place := _main_part(part)) is not None:
-        headlines += [text for earlier in part.parts[:place] for text in _headlines(earlier)]
+        for earlier in part.parts[:place]:
+            headline = _headlines(earlier) or headline
+        if place and (last := part.parts[place - 1]).node.tag == "h2" and last.weight:
+            headline = [*headline, *last.texts]
         part = part.parts[place]
-    has_own = part.node.tag == "article" or _headlines(part)
-    return "\n".join(part.texts if has_own else headlines[-1:] + part.texts)
+    return "\n".join(part.texts if part.node.tag == "article" or _headlines(part) else headline + part.texts)
 
 
 def _without_template(node: Node, parent: Node, slot: int | None, wrapper: Mapping[int, tuple[int, int]]) -> _Part:
@@ -104,14 +124,17 @@ def _without_template(node: Node, parent: Node, slot: int | None, wrapper: Mappi
         return _Part(node, [], 0, [])
     children = _slots(node, slot) if slot else ((child, None) for child in node.children)
     parts = [_without_template(child, node, own, wrapper) for child, own in children]
-    weight = sum(part.weight for part in parts)
+    weight = _combined((part.node, part.weight) for part in parts)
     if pages and weight:
         weight = chars / pages
     return _Part(node, [text for part in parts for text in part.texts], weight, parts)
 
 
 def _main_part(whole: _Part) -> int | None:
-    """The place of the one container that holds the article, or None if the article is spread over the parts."""
+    """The place of the one container that holds the article, or None if the article is spread over the parts.
+
+    That is the one which the markup declares, else the heaviest if it has the headline and more, or most of the weight.
+    """
     if whole.node.tag == "article":
         return None
     declared = [place for place, part in enumerate(whole.parts) if part.texts and part.node.tag in ("article", "main")]
@@ -121,17 +144,16 @@ def _main_part(whole: _Part) -> int | None:
     if not any(weights):
         return None
     place = weights.index(max(weights))
-    main, rivals = whole.parts[place].node, [part.node for part in whole.parts if part.weight]
-    continued = any(
-        rival.label in ("p", TEXT) or rival.label == main.label and rival.label not in ("div", "td", "tr")
-        for rival in rivals
-        if rival is not main
-    )
-    is_block = all(child.label == TEXT for child in main.children)
-    alike = sum(rival.label == main.label for rival in rivals) > 1
-    if main.tag not in CONTAINERS or continued or is_block and alike:
+    main = whole.parts[place]
+    rivals = {part.node.label for part in whole.parts if part.weight and part is not main}
+    if main.node.tag not in CONTAINERS:
         return None
-    return place if weights[place] >= _MAIN_SHARE * sum(weights) else None
+    if main.node.tag != "section" and 0 < len(_headlines(main)) < len(main.texts):
+        return place
+    # Bare boxes of the layout all have the same label, so that says nothing unless they hold only text.
+    is_box = main.node.label in ("div", "td", "tr") and any(child.label != TEXT for child in main.node.children)
+    continued = not rivals.isdisjoint(_RUNNING_TEXT) or main.node.label in rivals and not is_box
+    return place if not continued and main.weight >= _MAIN_SHARE * sum(weights) else None
 
 
 def _headlines(part: _Part) -> list[str]:

@@ -59,7 +59,7 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     given = documents(spark, ODD_ROWS)
     kept = drop_copies(given)
     assert kept.columns == given.columns and set(tuples(kept, "kept", "text_hash")) == {("mine", "mine")}
-    assert [row[0] for row in tuples(kept, "doc_id")] == [-(2**62), -7, -6, -5, -5, -4, -3, 2**62, None]
+    assert [row[0] for row in tuples(kept, "doc_id")] == [-(2**62), -8, -7, -6, -5, -5, -4, -3, 2**62, None]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "a"), (None, "a")]])

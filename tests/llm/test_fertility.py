@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer

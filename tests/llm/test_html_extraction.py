@@ -27,10 +27,11 @@ def unmarked_page(number, body=None):
     """Nothing in this markup says what is furniture, and only some of that is the same on every page."""
     title, *paragraphs = body or article(number)
     links = "".join(f'<div><a href="/{word}">{word}</a></div>' for word in prose((number, "links"), 6))
+    replies = "".join(f"<div class=r><h4>reader {n}</h4><p>{line((number, -n), 15)}</div>" for n in range(number % 13))
     return f"""<html><body>{'<div class="z">Breaking: our shop is open.</div>' * (number % 3 == 0)}
         <div class="a">The Daily Example {links}</div><div class="b"><div class="c"><h1>{title}</h1>
         {"".join(f"<p>{text}" for text in paragraphs)}<div class="k">{links}</div><p>Follow us for more.</p></div>
-        <div class="d"><p>{line((number, "reader"), 12)}</p><p>{line((number, "advert"), 6)}</p></div></div>
+        <div class="d">{replies}<p>{line((number, "advert"), 6)}</p></div></div>
         <div class="e">{line("small print", 200)}</div></body></html>"""
 
 
@@ -50,6 +51,8 @@ def pages(spark, rows):
         ("<main><p>a</p><form>b</form><div id='comments'><article>c c c c</article></div></main>", "a"),
         ("<form><div class='has-sidebar'><h1>a</h1><p>b</p><div class='sidebar'>c</div></div></form>", "a\nb"),
         ("<div class=x><h1>a</h1></div><div class=y><p>bbbbbbbbbb</p></div><div class=z>c</div>", "a\nbbbbbbbbbb"),
+        ("<h2>a</h2><div class='post has-comments'><p>bbbbbb</p><div class='comment body'>c</div></div>", "a\nbbbbbb"),
+        ("<div class=c1><h1>a</h1><p>bbbb</p></div><div class=c2>ccc</div><p>ddd</p>", "a\nbbbb"),
         ("<section><p>aaaaaaaaaaaa</section><section><p>b</section>", "aaaaaaaaaaaa\nb"),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table></div></span>e<a href='", "a\nb\nc\nd\ne"),
         pytest.param("<div>" * 5000 + "a<p>b" + "<i>" * 5000 + "&#" + "9" * 5000 + ";", "a\nb\ufffd", id="endless"),

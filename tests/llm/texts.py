@@ -49,7 +49,8 @@ ODD_ROWS = [
     (-4, "a row that comes twice"),
     (-5, "one id"),
     (-5, "for two different texts"),
-    (-6, "  it's  they'll\n\n we've'd \u00a0x\u2003 \u3000y\u0085 z \x1c 1,5e3 … \U0001f600\u0301 ▁marker <|endoftext|> \x00 "),
+    (-6, "  it's  they'll\n\n we've'd \u00a0x\u2003 \u3000y\u0085 z \x1c"),
+    (-8, "1,5e3 … \U0001f600\u0301 ▁marker <|endoftext|> \x00 "),
     (-7, "Привет мир, 你好世界。 مرحبا \ue000"),
     (2**62, " ".join(prose("long", 120_000))),
     (-(2**62), "x" * 30_000),
