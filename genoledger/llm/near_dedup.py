@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from genoledger.llm import shingles
 from genoledger.llm.corpus import ROW_KEY, kept_rows, same_row, whole_texts
-from genoledger.llm.shingles import BAND_BITS, PARCEL_WEIGHT, Similarity
+from genoledger.llm.shingles import BAND_BITS, PARCEL_TEXTS, PARCEL_WEIGHT, Similarity
 from genoledger.llm.skew import join_groups
 from genoledger.operators.graph import connected_components
 from genoledger.operators.spreading import as_lookup, dealt_out
@@ -73,22 +73,23 @@ def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, t
         jobs = dealt_out(requests.join(texts, "node"), "job").sortWithinPartitions("job")
         return scratch_table(jobs.mapInArrow(partial(shingles.verify, rule=rule), shingles.LINKS))
 
-    followers = verified(_requests_to_centres(candidates, rule, tile_nodes)).toDF("node", "label")
+    followers = verified(_requests_to_centres(candidates, rule)).toDF("node", "label")
     labelled = candidates.join(followers, "node", "left").withColumn("label", F.coalesce("label", "node"))
     labelled = scratch_table(labelled)
     following_centres = followers.join(followers.select(F.col("label").alias("node")).distinct(), "node")
     links = verified(_requests_in_tiles(labelled, rule, tile_nodes)).union(following_centres)
-    cliques = links.selectExpr("label AS clique", "explode(array(label, other)) AS node").distinct()
+    cliques = links.selectExpr("struct(label, other) AS clique", "explode(array(label, other)) AS node").distinct()
     connected = connected_components(cliques).toDF("label", "component")
     return labelled.join(connected, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
 
 
-def _requests_to_centres(candidates: DataFrame, rule: Similarity, tile_nodes: int) -> DataFrame:
+def _requests_to_centres(candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """Requests to verify each node of a crowded bucket against the most central node that it meets in one."""
     members = candidates.where(F.col("centrality") >= _CROWDED_FROM).withColumn("bucket", F.explode("buckets"))
     centre = F.max(F.struct("centrality", "text_hash", "node", "weight")).alias("centre")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"), centre)
     crowded = scratch_table(buckets.where(F.col("n_rows") >= _CROWDED_FROM))
-    jobs = f"ceil(centre.centrality * greatest(centre.weight / {PARCEL_WEIGHT}, 1 / {tile_nodes}))"
+    jobs = f"ceil(centre.centrality * greatest(centre.weight / {PARCEL_WEIGHT}, 1 / {PARCEL_TEXTS}))"
     return (
         join_groups(members.select("bucket", "node", "weight"), crowded, "bucket", "node")
         .groupBy("node", "weight")
@@ -105,6 +106,7 @@ def _requests_to_centres(candidates: DataFrame, rule: Similarity, tile_nodes: in
 
 
 def _requests_in_tiles(labelled: DataFrame, rule: Similarity, tile_nodes: int) -> DataFrame:
+    """Requests to verify all likely pairs of nodes that share a bucket but no label."""
     members = labelled.select("node", "label", "weight", "sketch", F.explode("buckets").alias("bucket"))
     # The tiles of the most common label follow the mixed ones, and meet only those. A small bucket is one mixed tile.
     unsettled = scratch_table(

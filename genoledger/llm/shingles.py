@@ -20,8 +20,9 @@ SIGNED = "doc_id long, text_hash long, content binary, weight long, sketch binar
 REQUESTS = "job long, node long, label long, partners array<long>"
 LINKS = "label long, other long"
 
-# A verifying job holds the shingles of two parcels of texts, each of about this weight.
+# A verifying job holds the shingles of two parcels of texts, each of at most about this weight and number.
 PARCEL_WEIGHT = 1_000_000
+PARCEL_TEXTS = 200
 BAND_BITS = 8
 
 _ROWS_AT_ONCE = 2048
@@ -109,7 +110,7 @@ def _requests(meeting: tuple[int, int, int], members: list[tuple], rule: Similar
     tiles, nodes, labels, weights, sketches = zip(*members)
     tile, label, weight = map(np.array, (tiles, labels, weights))
     sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(members), -1)
-    parcels = (offsets_of(weight) // PARCEL_WEIGHT).tolist()
+    parcels = (offsets_of(np.maximum(weight, PARCEL_WEIGHT // PARCEL_TEXTS)) // PARCEL_WEIGHT).tolist()
     partners = defaultdict(list)
     for one in range(1, len(members)):
         others = np.flatnonzero((label[:one] != label[one]) & ((tile[:one] != tile[one]) | (left == right)))
