@@ -167,7 +167,7 @@ def test_a_deep_chain_takes_far_fewer_passes_than_it_has_depths(spark, monkeypat
 
     chain, passes = random.Random(6).sample(range(2001), 2001), []
     monkeypatch.setattr(graphs, "_merge_blocks", counted)
-    links = frame(spark, "clique bigint, node bigint", [(at, node) for at in range(2000) for node in chain[at : at + 2]])
+    links = frame(spark, "clique bigint, node bigint", [*enumerate(chain[:-1]), *enumerate(chain[1:])])
     nodes = spark.range(2001).selectExpr("id AS node", "0 AS component", "string(id) AS label")
     found = breadth_first(links, nodes.withColumn("is_source", F.col("node") == chain[0]), 2000, plain_steps=2)
     assert tuples(found, "depth", "node", "via") == list(zip(range(2001), chain, [None, *map(str, chain)]))

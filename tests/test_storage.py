@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from genoledger.archive.carriers import CarrierTable
 from genoledger.archive.compaction import compact, distinct_records
 from genoledger.archive.inventory import load_sizes
 from genoledger.archive.snapshots import LatestMetadata
+from genoledger.cli import main
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.ingest.delivery import FileDelivery, TableDelivery
 from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs, load_then_report
@@ -21,7 +23,8 @@ from genoledger.storage.keyed_table import KeyedTable
 from genoledger.storage.parts import PartedTable
 from genoledger.storage.report_csv import write_report, write_run_reports
 from genoledger.storage.workspace import output_folder
-from tests.support import NOON, assert_same_rows, frame, read_report, record, run_sql, tuples, write_tables
+from tests.support import NOON, assert_same_rows, frame, plan_of, read_report, record, run_sql, tuples, write_tables
+from tests.worked_cases import CASES
 
 DAY = dt.date(2022, 6, 1)
 
@@ -143,6 +146,40 @@ def test_compaction_changes_no_report_and_leaves_nothing_to_compact(spark, awkwa
         assert_same_rows(report_rows(store.cells(), spec), run_sql(crosscheck_sql(statement), awkward))
 
 
+def worked_store(spark, folder, case):
+    store = CellStore(spark, f"{folder}/store")
+    store.import_cells(LabTables(spark, write_tables(folder / "tables", **CASES[case].tables)).archive_cells)
+    return store
+
+
+def test_a_repair_keeps_the_former_ids_and_a_second_moves_nothing(spark, tmp_path):
+    old = worked_store(spark, tmp_path, "archive_repair")
+    old.append("analysis", frame(spark, "file_id bigint, row_id bigint", [(7, 1)]), 7)
+    once, twice = (CellStore(spark, f"{tmp_path}/{name}") for name in ("once", "twice"))
+    main(["repair", old.path, once.path])
+    main(["repair", once.path, twice.path])
+    assert tuples(once.former_ids.read()) == [(10, 9), (11, 5)] and tuples(twice.former_ids.read()) == []
+    assert_same_rows(once.cells().drop("file_id"), old.cells().drop("file_id"))
+    assert_same_rows(twice.cells(), once.cells())
+
+
+def test_a_search_for_a_variant_reaches_the_scan_of_the_carrier_table(spark, tmp_path):
+    table = CarrierTable(spark, f"{tmp_path}/carriers")
+    table.rebuild(worked_store(spark, tmp_path, "archive_variant_carriers").cells())
+    found = table.carriers_of("7", "C>T")
+    assert tuples(found, "cgs_number", "sample_id") == [("R1", "A"), (None, "A")]
+    assert "EqualTo(base_pos,7)" in plan_of(found) and tuples(table.carriers_of("07", "C>T")) == []
+
+
+def test_only_corrected_reports_are_issued_again(spark, tmp_path):
+    store = worked_store(spark, tmp_path, "report_corrections")
+    for folder, choice in (("again", ["--corrected"]), ("plain", ["--run", "R1"])):
+        main(["report", store.path, f"{tmp_path}/{folder}", *choice, "--single-file", "--date", str(DAY)])
+    (reissued,) = tmp_path.glob("again/PRELIMINARY*")
+    assert reissued.read_text() == (tmp_path / "plain/PRELIMINARY_REPORT_20220601_R1.csv").read_text()
+    assert PartedTable(spark, f"{tmp_path}/again/corrections").read().count() == 3
+
+
 def test_merging_the_same_sheets_again_changes_nothing(spark, awkward, tmp_path):
     tables, latest = LabTables(spark, awkward), LatestMetadata(spark, str(tmp_path))
     latest.start_from(tables.archive_cells)
