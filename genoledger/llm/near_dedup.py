@@ -3,11 +3,13 @@
 Texts with equal shingle counts are one *node*, and nodes that agree in a band of their signatures share a *bucket*.
 No bucket is capped, and none is expanded into pairs of rows:
 
-1. In crowded buckets, each node is verified against the most central node that it meets. Those that pass take that
-   one as their *label*, which settles a mass of near copies in linear work.
-2. Buckets that still hold several labels are cut into tiles. Tasks compare the sketches of different labels, and
+1. A node leaves a crowded bucket if too many of its shingles are its own for anything there to be similar. This
+   empties the buckets that a common passage fills.
+2. Each node that stays is verified against the most central node that it meets. Those that pass take that one as
+   their *label*, which settles a mass of near copies in linear work.
+3. Buckets that still hold several labels are cut into tiles. Tasks compare the sketches of different labels, and
    never those of the bucket's most common label with each other.
-3. Likely pairs are verified on their whole texts, and the connected components of the labels are the classes.
+4. Likely pairs are verified on their whole texts, and the connected components of the labels are the classes.
 """
 
 from __future__ import annotations
@@ -58,24 +60,33 @@ def _candidates(nodes: DataFrame, rule: Similarity) -> DataFrame:
         "node", f"shiftleft(xxhash64({band}), {BAND_BITS}) | band AS bucket"
     )
     shared = scratch_table(members.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    meeting = join_groups(members, shared, "bucket", "node").groupBy("node")
-    met = meeting.agg(F.collect_list("bucket").alias("buckets"), F.sum("n_rows").alias("centrality"))
+    met = (
+        join_groups(members, shared, "bucket", "node")
+        .groupBy("node")
+        .agg(F.collect_list("bucket"), F.sum("n_rows"), F.max("n_rows") >= _CROWDED_FROM)
+        .toDF("node", "buckets", "centrality", "in_crowd")
+    )
     return scratch_table(met.join(nodes.select("node", *ROW_KEY, "weight", "sketch"), "node"))
 
 
 def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, tile_nodes: int) -> DataFrame:
     """The ``component`` of every candidate ``node``."""
-    rows, wanted = documents.select("doc_id", "text"), candidates.select("node", *ROW_KEY)
+    rows, wanted = documents.select("doc_id", "text"), candidates.select("node", "in_crowd", *ROW_KEY)
     fetched = rows.join(as_lookup(wanted, wanted.count()), same_row(rows["doc_id"], rows["text"], wanted))
-    texts = scratch_table(fetched.select("node", F.col("text").cast("string")).dropDuplicates(["node"]))
+    texts = scratch_table(fetched.select("node", "in_crowd", F.col("text").cast("string")).dropDuplicates(["node"]))
 
     def verified(requests: DataFrame) -> DataFrame:
         jobs = dealt_out(requests.join(texts, "node"), "job").sortWithinPartitions("job")
         return scratch_table(jobs.mapInArrow(partial(shingles.verify, rule=rule), shingles.LINKS))
 
-    followers = verified(_requests_to_centres(candidates, rule)).toDF("node", "label")
-    labelled = candidates.join(followers, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    labelled = scratch_table(labelled)
+    crowd = scratch_table(_in_crowds(candidates, _private_weights(texts.where("in_crowd"), rule), rule))
+    followers = verified(_requests_to_centres(crowd, rule)).toDF("node", "label")
+    labelled = scratch_table(
+        candidates.join(followers, "node", "left")
+        .join(crowd.select("node", "hopeless"), "node", "left")
+        .withColumn("buckets", F.coalesce(F.array_except("buckets", "hopeless"), "buckets"))
+        .select("node", F.coalesce("label", "node").alias("label"), "weight", "sketch", "buckets")
+    )
     following_centres = followers.join(followers.select(F.col("label").alias("node")).distinct(), "node")
     links = verified(_requests_in_tiles(labelled, rule, tile_nodes)).union(following_centres)
     cliques = links.selectExpr("struct(label, other) AS clique", "explode(array(label, other)) AS node").distinct()
@@ -83,18 +94,37 @@ def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, t
     return labelled.join(connected, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
 
 
-def _requests_to_centres(candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """Requests to verify each node of a crowded bucket against the most central node that it meets in one."""
-    members = candidates.where(F.col("centrality") >= _CROWDED_FROM).withColumn("bucket", F.explode("buckets"))
+def _private_weights(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Per ``node``, the weight of its shingles that none of the other ``texts`` has, as ``private``."""
+    held = texts.mapInArrow(partial(shingles.holdings, rule=rule), shingles.HOLDINGS).groupBy("shingle")
+    counted = held.agg(F.min("node").alias("node"), F.sum("private").alias("private"), F.count("*").alias("chunks"))
+    return counted.where("chunks = 1").groupBy("node").agg(F.sum("private").alias("private"))
+
+
+def _in_crowds(candidates: DataFrame, private: DataFrame, rule: Similarity) -> DataFrame:
+    """Per node of crowded buckets, those that are ``hopeless`` for it, and the most central node of the others."""
+    crowd = scratch_table(candidates.where("in_crowd").drop("sketch").join(private, "node", "left"))
+    members = crowd.fillna(0, ["private"]).withColumn("bucket", F.explode("buckets")).drop("buckets")
     centre = F.max(F.struct("centrality", "text_hash", "node", "weight")).alias("centre")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"), centre)
+    lowest = (F.min(column).alias(f"least_{column}") for column in ("weight", "private"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"), centre, *lowest)
     crowded = scratch_table(buckets.where(F.col("n_rows") >= _CROWDED_FROM))
-    jobs = f"ceil(centre.centrality * greatest(centre.weight / {PARCEL_WEIGHT}, 1 / {PARCEL_TEXTS}))"
+    # A partner can share only what is not private, and adds to the union whatever it has beyond that.
+    shared = "(weight - private)"
+    hopeless = F.expr(f"{shared} / (weight + greatest(least_private, least_weight - {shared}))") < rule.threshold
     return (
-        join_groups(members.select("bucket", "node", "weight"), crowded, "bucket", "node")
+        join_groups(members.where("weight > 0"), crowded, "bucket", "node")
         .groupBy("node", "weight")
-        .agg(F.max("centre").alias("centre"))
-        .where("node != centre.node")
+        .agg(F.collect_list(F.when(hopeless, F.col("bucket"))), F.max(F.when(~hopeless, F.col("centre"))))
+        .toDF("node", "weight", "hopeless", "centre")
+    )
+
+
+def _requests_to_centres(crowd: DataFrame, rule: Similarity) -> DataFrame:
+    """Requests to verify each node against its centre. A centre's followers are spread over as many jobs as need be."""
+    jobs = f"ceil(centre.centrality * greatest(centre.weight / {PARCEL_WEIGHT}, 1 / {PARCEL_TEXTS}))"
+    return (
+        crowd.where("node != centre.node")
         .where(f"least(weight, centre.weight) >= {rule.threshold} * greatest(weight, centre.weight)")
         .selectExpr(
             f"xxhash64(centre.node, pmod(xxhash64(node), {jobs})) AS job",

@@ -19,6 +19,7 @@ from genoledger.llm.darts import dart_signatures
 SIGNED = "doc_id long, text_hash long, content binary, weight long, sketch binary"
 REQUESTS = "job long, node long, label long, partners array<long>"
 LINKS = "label long, other long"
+HOLDINGS = "shingle long, node long, private long"
 
 # A verifying job holds the shingles of two parcels of texts, each of at most about this weight and number.
 PARCEL_WEIGHT = 1_000_000
@@ -93,6 +94,16 @@ def sign(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.Rec
             )
 
 
+def holdings(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each chunk. One that a single ``node`` holds has its count there as ``private``."""
+    for chunk in chunks(batches, "text"):
+        hashes, counts, _ = zip(*shingles_of(chunk["text"], rule.shingle_words))
+        distinct, first, holders = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+        nodes = np.repeat(chunk["node"].to_numpy(), list(map(len, hashes)))
+        private = np.concatenate(counts)[first] * (holders == 1)
+        yield pa.record_batch({"shingle": distinct.view(np.int64), "node": nodes[first], "private": private})
+
+
 def request_likely_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """For rows sorted by bucket and pair of tiles, ask for the pairs whose sketches agree enough to be verified."""
     rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))

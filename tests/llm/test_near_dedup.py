@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from genoledger.llm import near_dedup
 from genoledger.llm.darts import dart_signatures
 from genoledger.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from genoledger.llm.queries import near_duplicate_classes
@@ -67,6 +68,21 @@ def test_classes_equal_those_of_all_pairs(scattered, tile_nodes):
     assert_same_rows(found.drop("text_hash"), plain_classes(rows))
 
 
+def test_a_common_passage_and_a_mass_of_near_copies_leave_few_pairs_to_verify(spark, monkeypatch):
+    def counted(*arguments, request=near_dedup._requests_in_tiles):
+        requests = request(*arguments)
+        pairs.append(requests.selectExpr("explode(partners)").count())
+        return requests
+
+    pairs = []
+    monkeypatch.setattr(near_dedup, "_requests_in_tiles", counted)
+    texts = [prose("passage", 100) + [f"own{seed}", *prose(seed, 20 + seed % 9)] for seed in range(2000)]
+    texts += [edited(prose("hot", 150), 1, seed) for seed in range(2000)]
+    found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(found, "doc_id", "class_id") == [(doc_id, min(doc_id, 2000)) for doc_id in range(4000)]
+    assert pairs[0] < 4000
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     kept = drop_near_duplicates(nothing)
