@@ -28,6 +28,8 @@ MARKER = "▁"
 _BYTE_PIECES = {f"<0x{byte:02X}>": byte for byte in range(256)}
 _FALLBACK_PENALTY = 10.0
 _IDS_AT_ONCE = 1_000_000
+# So few stretches are longer than this many bytes that it is faster to finish them one piece at a time.
+_SIDE_BY_SIDE = 64
 
 
 class UnigramModel(NamedTuple):
@@ -80,11 +82,16 @@ class UnigramModel(NamedTuple):
         depth = (places - np.maximum.accumulate(places * is_stop))[start]
         by_depth = np.argsort(depth, kind="stable")
         best, last_edge = np.full(len(places), -np.inf), np.zeros(len(places), np.int64)
-        for first, last in pairwise(offsets_of(np.bincount(depth))):
+        levels = offsets_of(np.bincount(depth)[:_SIDE_BY_SIDE])
+        for first, last in pairwise(levels):
             edges = by_depth[first:last]
             total = self.scores[piece[edges]] + (best[start[edges]] if first else 0)
             better = total > best[end[edges]]
             best[end[edges[better]]], last_edge[end[edges[better]]] = total[better], edges[better]
+        deep = by_depth[levels[-1] :]
+        for edge, source, target, score in zip(deep, start[deep], end[deep], self.scores[piece[deep]]):
+            if (total := best[source] + score) > best[target]:
+                best[target], last_edge[target] = total, edge
 
         on_path, here = np.zeros(len(places), bool), np.flatnonzero(is_stop)[1:]
         while len(here):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from genoledger.llm.batches import as_list, binary_array, byte_view, offsets_of
+from genoledger.llm.batches import as_list, binary_array, byte_view, offsets_of, spans_of
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -23,7 +23,7 @@ IDS = pa.list_(pa.int32())
 
 _REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 128
-_CALLS_AT_ONCE = 256
+_ENCODED_AT_ONCE = 256 << 10
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
@@ -64,8 +64,10 @@ class FragmentEncoder:
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_arrays([self._known, fragments.take(new)])
-            self._ids = pa.concat_arrays([self._ids, self._encode(fragments.take(new))])
+            unknown = fragments.take(new)
+            slices = spans_of(pc.binary_length(unknown).to_numpy(), _ENCODED_AT_ONCE)
+            self._ids = pa.concat_arrays([self._ids, *(self._encode(unknown[start:stop]) for start, stop in slices)])
+            self._known = pa.concat_arrays([self._known, unknown])
         return self._ids.take(places)
 
 
@@ -92,10 +94,7 @@ def byte_bpe_encoder(definition: bytes) -> FragmentEncoder:
         apart[1:-1] = ~_byte_bpe_cuts(data)[offsets[1:-1] - 1]
         apart[::_FRAGMENTS_PER_CALL] = True
         joined = as_list(binary_array(data, offsets[apart]).cast(pa.string()))
-        encodings = chain.from_iterable(
-            tokenizer.encode_batch_fast(joined[start : start + _CALLS_AT_ONCE], add_special_tokens=False)
-            for start in range(0, len(joined), _CALLS_AT_ONCE)
-        )
+        encodings = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), offsets), ids)
 

@@ -36,7 +36,7 @@ def test_trie_finds_every_occurrence_of_every_key(words, text):
 @settings(max_examples=200, deadline=None, database=None)
 @given(
     st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.integers(-9, -1), min_size=1),
-    st.lists(st.text("ab é語", max_size=14), max_size=3),
+    st.lists(st.text("ab é語", max_size=14) | st.text("ab", max_size=2).map(lambda part: part * 75), max_size=3),
 )
 def test_viterbi_finds_the_best_of_all_cuts(scores, texts):
     spelled = {piece.replace("▁", " "): score for piece, score in scores.items()}
@@ -54,6 +54,12 @@ def test_viterbi_finds_the_best_of_all_cuts(scores, texts):
         assert model.scores[ids].sum() == best(text)
 
 
+def test_a_long_run_without_a_forced_cut_is_decided_by_its_end():
+    model = UnigramModel.of([*BYTES, "a", "aa", "ab"], [0] * 256 + [-5, -1, -1])
+    even, odd = model.encoder()(pa.array(["a" * 200 + "b", "a" * 201 + "b"])).to_pylist()
+    assert (even, odd) == ([256, *[257] * 99, 258], [*[257] * 100, 258])
+
+
 def test_a_tie_goes_to_the_longer_last_piece():
     model = UnigramModel.of([*BYTES, "a", "bc", "ab", "c"], [0] * 256 + [-1] * 4)
     assert model.encoder()(pa.array(["abc"])).to_pylist() == [[256, 257]]
