@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.operators.spreading import shuffle_width
 
 _SHARES_PER_TASK = 4
+_MOST_SHARES = 16_384
 _LEAST_SHARE = 64
+# Salts land in tasks at random, so several small ones even out better than one of a share's size.
+_SALTS_PER_SHARE = 4
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
-) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Give each row the columns of its group.
 
-    ``groups`` is a stored table with one row per non-null ``key`` and the group's size as ``n_rows``. A group larger
-    than a quarter of a task's share is salted by a hash of ``spread_by``. Only the keys of such groups are broadcast,
-    and there can be no more than four for each shuffle partition.
+    ``groups`` is a stored table with one row per non-null ``key`` and the group's size as ``n_rows``. The rows are
+    thought of as four shares for each shuffle partition, and a group larger than a share is salted by a hash of
+    ``spread_by``. Only the keys of such groups are collected, and there cannot be more of them than shares.
     """
-    total = groups.agg(F.sum("n_rows")).first()[0] or 0
-    share = max(_LEAST_SHARE, total / (_SHARES_PER_TASK * shuffle_width(rows.sparkSession)))
-    salts = F.ceil(F.col("n_rows") / share)
-    crowded = groups.where(F.col("n_rows") > share).select(key, salts.alias("_salts"))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(crowded), key, "left").withColumn("_salt", salt)
+    shares = min(_SHARES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SHARES)
+    share = max(_LEAST_SHARE, (groups.agg(F.sum("n_rows")).first()[0] or 0) / shares)
+    crowded = defaultdict(list)
+    for value, size in groups.where(F.col("n_rows") > share).select(key, "n_rows").collect():
+        crowded[2 ** math.ceil(math.log2(_SALTS_PER_SHARE * size / share))].append(value)
+    salts = F.coalesce(*(F.when(F.col(key).isin(values), count) for count, values in crowded.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt", "_salts")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
