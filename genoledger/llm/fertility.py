@@ -31,6 +31,8 @@ _FENCE = 3
 # From 4,096 characters on, the measures hardly depend on length.
 _LONGEST_CLASS = 12
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_BY_SCRIPT = ["script", "length_class"]
+_BY_LANGUAGE = ["lang", *_BY_SCRIPT]
 
 
 class _Margins(NamedTuple):
@@ -73,28 +75,39 @@ def judge_quality(
             "length_class": F.least(F.length(F.bin("word_chars")) - 1, F.lit(_LONGEST_CLASS)),
         }
     )
-    by_script, by_language = ["script", "length_class"], ["lang", "script", "length_class"]
-    usual = measured.where("NOT base_failed").select(*by_language, "word_chars", *_MEASURES).distinct()
-    # Rounding bounds the distinct values that an exact percentile has to count.
-    quartiles = F.struct(*(F.percentile(F.round(name, 3), [0.25, 0.75]).alias(name) for name in _MEASURES))
-    bands = scratch_table(
-        usual.groupingSets([by_language, by_script], *by_language)
-        .agg(quartiles.alias("quartiles"), F.count("*").alias("texts"), F.grouping("lang").alias("pooled"))
-        .where(F.col("texts") >= least_texts)
-    )
+    bands = scratch_table(_quartiles(measured.where("NOT base_failed")).where(F.col("texts") >= least_texts))
     size = bands.count()
-    own = bands.where("pooled = 0").select(*by_language, F.col("quartiles").alias("own"))
-    pooled = bands.where("pooled = 1").select(*by_script, "quartiles")
+    own = bands.where("NOT pooled").select(*_BY_LANGUAGE, F.col("quartiles").alias("own"))
+    pooled = bands.where("pooled").select(*_BY_SCRIPT, "quartiles")
     outside = F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in _MEASURES)))
     return (
-        measured.join(as_lookup(own, size), by_language, "left")
-        .join(as_lookup(pooled, size), by_script, "left")
+        measured.join(as_lookup(own, size), _BY_LANGUAGE, "left")
+        .join(as_lookup(pooled, size), _BY_SCRIPT, "left")
         .withColumn("outside", outside)
         .withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
         .select("doc_id", *_COUNTS, "base_failed", "kept", "lang", "script", *_MEASURES, "outside")
     )
 
 
+def _quartiles(measured: DataFrame) -> DataFrame:
+    """Each measure's quartiles over the distinct ``texts`` of a language, or ``pooled`` over those of a script.
+
+    They come from a histogram of rounded values, so what meets in a group's task does not grow with the corpus.
+    """
+    usual = measured.select(*_BY_LANGUAGE, "word_chars", *_MEASURES).distinct()
+    bins, group = ["measure", "value"], [*_BY_LANGUAGE, "pooled"]
+    return (
+        usual.unpivot(_BY_LANGUAGE, list(_MEASURES), *bins)
+        .withColumn("value", F.rint(F.col("value") * 1000) / 1000)
+        .groupingSets([_BY_LANGUAGE + bins, _BY_SCRIPT + bins], *_BY_LANGUAGE, *bins)
+        .agg(F.count("*").alias("texts"), (F.grouping("lang") == 1).alias("pooled"))
+        .groupBy(*group, "measure")
+        .agg(F.percentile("value", [0.25, 0.75], F.col("texts")).alias("ends"), F.sum("texts").alias("texts"))
+        .groupBy(*group, "texts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "ends"))).alias("quartiles"))
+    )
+
+
 def _is_outside(measure: str) -> Column:
     quartiles, (below, above) = F.coalesce("own", "quartiles")[measure], _MEASURES[measure]
     fence, outside = _FENCE * (quartiles[1] - quartiles[0]), F.lit(False)
