@@ -2,11 +2,13 @@
 
 Two public vocabularies measure every whole text. Bands are then fitted to the whole corpus, for each language, script
 and order of length: the quartiles, widened by three times their distance and at least by a fixed margin. Shouting,
-symbol noise, garbled bytes and loops fall outside, whatever the language's usual fertility is.
+garbled bytes and loops fall outside, whatever the language's usual fertility is. A run of symbols is one token of a
+word's length and so leaves the fertility as it was; the share of such tokens therefore has a band of its own.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -19,20 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.llm.batches import Words, byte_view, chunks, run_sums
-from genoledger.llm.corpus import optional_text, whole_texts
+from genoledger.llm.corpus import ROW_KEY, optional_text, same_row, whole_texts
 from genoledger.llm.vocabularies import BYTE_BPE, PIECES, byte_bpe_encoder, piece_encoder, read_vocabulary
 from genoledger.operators.spreading import as_lookup
 from genoledger.storage.workspace import scratch_table
 
 SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han".split()
 
+# The marks with which these scripts punctuate sentences, and Unicode's categories of dashes and quotation marks.
+_SENTENCE_MARKS = ".,;:!?'\"()¡¿…„‚·。、，；：！？（）「」『』《》،؛؟।॥"
+_SENTENCE_CATEGORIES = ("Pd", "Pi", "Pf")
+
 _WINDOW_WORDS = 5
 _FENCE = 3
 # From 4,096 characters on, the measures hardly depend on length.
 _LONGEST_CLASS = 12
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_BY_SCRIPT = ["script", "length_class"]
-_BY_LANGUAGE = ["lang", *_BY_SCRIPT]
+# The groups of texts that have bands, from the narrowest to the widest.
+_BY_LANGUAGE = ["lang", "script", "length_class"]
+_SCOPES = (_BY_LANGUAGE, ["script", "length_class"], ["script"])
 
 
 class _Margins(NamedTuple):
@@ -40,76 +47,99 @@ class _Margins(NamedTuple):
 
     below: float | None
     above: float | None
+    at_any_length: bool = False
 
 
 _MEASURES = {
     "chars_per_piece": _Margins(0.25, 0.5),
     "chars_per_bpe_token": _Margins(0.25, 0.5),
-    "byte_fallback_share": _Margins(None, 0.1),
+    "byte_fallback_share": _Margins(None, 0.1, at_any_length=True),
+    "symbol_piece_share": _Margins(None, 0.1, at_any_length=True),
     "token_entropy": _Margins(0.75, None),
 }
 
 
 def measure_texts(documents: DataFrame, piece_file: str | None = None, bpe_file: str | None = None) -> DataFrame:
-    """Per row, ``doc_id``, ``lang``, the main ``script``, counts of words and repetition, and the token measures."""
+    """Per row, ``doc_id``, ``text_hash``, ``lang``, main ``script``, word and repeat counts, and token measures."""
     vocabularies = {"pieces": read_vocabulary(piece_file, PIECES), "byte_bpe": read_vocabulary(bpe_file, BYTE_BPE)}
+    processor = sentencepiece.SentencePieceProcessor(model_proto=vocabularies["pieces"])
+    kinds = {"is_fallback": _fallback_ids(processor), "is_symbol": _symbol_ids(processor)}
     numbers = [*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _MEASURES)]
-    texts = whole_texts(documents, optional_text(documents, "lang").alias("lang")).drop("text_hash")
-    layout = ", ".join(["doc_id long, lang string, script string", *numbers])
-    return texts.mapInArrow(partial(_measure, **vocabularies), layout)
+    texts = whole_texts(documents, optional_text(documents, "lang").alias("lang"))
+    layout = ", ".join(["doc_id long, text_hash long, lang string, script string", *numbers])
+    return texts.mapInArrow(partial(_measure, **vocabularies, **kinds), layout)
+
+
+def fit_bands(measured: DataFrame, least_texts: int = 20) -> DataFrame:
+    """A stored table of each measure's ``quartiles`` in every group of at least ``least_texts`` distinct texts.
+
+    ``measured`` comes from :func:`measure_texts`; what fails the base rules is left out. The quartiles come from a
+    histogram of rounded values, so what meets in a group's task does not grow with the corpus.
+    """
+    usual = _classified(measured).where("NOT base_failed").select(*_BY_LANGUAGE, "word_chars", *_MEASURES).distinct()
+    bins, group = ["measure", "value"], [*_BY_LANGUAGE, "scope"]
+    return scratch_table(
+        usual.unpivot(_BY_LANGUAGE, list(_MEASURES), *bins)
+        .withColumn("value", F.rint(F.col("value") * 1000) / 1000)
+        .groupingSets([scope + bins for scope in _SCOPES], *_BY_LANGUAGE, *bins)
+        .agg(F.count("*").alias("texts"), (F.grouping("lang") + F.grouping("length_class")).alias("scope"))
+        .groupBy(*group, "measure")
+        .agg(F.percentile("value", [0.25, 0.75], F.col("texts")).alias("ends"), F.sum("texts").alias("texts"))
+        .where(F.col("texts") >= least_texts)
+        .groupBy(*group, "texts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "ends"))).alias("quartiles"))
+    )
 
 
 def judge_quality(
-    documents: DataFrame, piece_file: str | None = None, bpe_file: str | None = None, least_texts: int = 20
+    documents: DataFrame,
+    piece_file: str | None = None,
+    bpe_file: str | None = None,
+    least_texts: int = 20,
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`measure_texts`, with ``base_failed``, ``kept``, and ``outside``, the measures that left their bands.
 
     A text fails the base rules with under ten words, as null and empty ones do, or with over a fifth of its words in
-    repeated runs of five. The others set the bands, copies counting once. A language with fewer than ``least_texts``
-    of a length, or a null or absent ``lang``, is held to the bands of its script; without those, only the base
-    rules apply. The ends of a band are inside it. Every row gets a result, and an empty table gives none.
+    repeated runs of five. Unless ``bands`` of an earlier corpus are given, the others set them, copies counting once.
+    A language with fewer than ``least_texts`` of a length, or a null or absent ``lang``, is held to the bands of its
+    script. At a length that is rare there too, only the shares of bytes and symbols are judged, and in a rare script
+    only the base rules. The ends of a band are inside it. Every row gets a result, and an empty table gives none.
     """
-    measured = scratch_table(measure_texts(documents, piece_file, bpe_file)).withColumns(
-        {
-            "base_failed": F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"),
-            "length_class": F.least(F.length(F.bin("word_chars")) - 1, F.lit(_LONGEST_CLASS)),
-        }
-    )
-    bands = scratch_table(_quartiles(measured.where("NOT base_failed")).where(F.col("texts") >= least_texts))
-    size = bands.count()
-    own = bands.where("NOT pooled").select(*_BY_LANGUAGE, F.col("quartiles").alias("own"))
-    pooled = bands.where("pooled").select(*_BY_SCRIPT, "quartiles")
-    outside = F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in _MEASURES)))
+    measured = scratch_table(measure_texts(documents, piece_file, bpe_file))
+    bands = fit_bands(measured, least_texts) if bands is None else bands
+    judged, size = _classified(measured), bands.count()
+    for scope, keys in enumerate(_SCOPES):
+        in_scope = bands.where(F.col("scope") == scope).select(*keys, F.col("quartiles").alias(f"quartiles_{scope}"))
+        judged = judged.join(as_lookup(in_scope, size), keys, "left")
     return (
-        measured.join(as_lookup(own, size), _BY_LANGUAGE, "left")
-        .join(as_lookup(pooled, size), _BY_SCRIPT, "left")
-        .withColumn("outside", outside)
+        judged.withColumn("outside", F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in _MEASURES))))
         .withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
-        .select("doc_id", *_COUNTS, "base_failed", "kept", "lang", "script", *_MEASURES, "outside")
+        .select("doc_id", *_COUNTS, "base_failed", "kept", "lang", "script", *_MEASURES, "outside", "text_hash")
     )
 
 
-def _quartiles(measured: DataFrame) -> DataFrame:
-    """Each measure's quartiles over the distinct ``texts`` of a language, or ``pooled`` over those of a script.
+def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that :func:`judge_quality` kept. Repeated rows stay or go together."""
+    rejected = scratch_table(verdicts.where("NOT kept").select(*ROW_KEY, "lang").distinct())
+    same_language = optional_text(documents, "lang").eqNullSafe(rejected["lang"])
+    own = same_row(documents["doc_id"], documents["text"], rejected) & same_language
+    return documents.join(as_lookup(rejected, rejected.count()), own, "left_anti")
 
-    They come from a histogram of rounded values, so what meets in a group's task does not grow with the corpus.
-    """
-    usual = measured.select(*_BY_LANGUAGE, "word_chars", *_MEASURES).distinct()
-    bins, group = ["measure", "value"], [*_BY_LANGUAGE, "pooled"]
-    return (
-        usual.unpivot(_BY_LANGUAGE, list(_MEASURES), *bins)
-        .withColumn("value", F.rint(F.col("value") * 1000) / 1000)
-        .groupingSets([_BY_LANGUAGE + bins, _BY_SCRIPT + bins], *_BY_LANGUAGE, *bins)
-        .agg(F.count("*").alias("texts"), (F.grouping("lang") == 1).alias("pooled"))
-        .groupBy(*group, "measure")
-        .agg(F.percentile("value", [0.25, 0.75], F.col("texts")).alias("ends"), F.sum("texts").alias("texts"))
-        .groupBy(*group, "texts")
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "ends"))).alias("quartiles"))
+
+def _classified(measured: DataFrame) -> DataFrame:
+    return measured.withColumns(
+        {
+            "base_failed": F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"),
+            "length_class": F.least(F.length(F.bin("word_chars")) - 1, F.lit(_LONGEST_CLASS)),
+        }
     )
 
 
 def _is_outside(measure: str) -> Column:
-    quartiles, (below, above) = F.coalesce("own", "quartiles")[measure], _MEASURES[measure]
+    below, above, at_any_length = _MEASURES[measure]
+    scopes = (scope for scope, keys in enumerate(_SCOPES) if at_any_length or "length_class" in keys)
+    quartiles = F.coalesce(*(f"quartiles_{scope}" for scope in scopes))[measure]
     fence, outside = _FENCE * (quartiles[1] - quartiles[0]), F.lit(False)
     if below is not None:
         outside |= F.col(measure) < quartiles[0] - F.greatest(fence, F.lit(below))
@@ -118,8 +148,10 @@ def _is_outside(measure: str) -> Column:
     return outside
 
 
-def _measure(batches: Iterator[pa.RecordBatch], pieces: bytes, byte_bpe: bytes) -> Iterator[pa.RecordBatch]:
-    encode_pieces, encode_bpe, is_fallback = piece_encoder(pieces), byte_bpe_encoder(byte_bpe), _fallback_ids(pieces)
+def _measure(
+    batches: Iterator[pa.RecordBatch], pieces: bytes, byte_bpe: bytes, is_fallback: np.ndarray, is_symbol: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    encode_pieces, encode_bpe = piece_encoder(pieces), byte_bpe_encoder(byte_bpe)
     for chunk in chunks(batches, "text"):
         texts = chunk["text"]
         words, (data, offsets) = Words.of(texts), byte_view(texts)
@@ -129,6 +161,7 @@ def _measure(batches: Iterator[pa.RecordBatch], pieces: bytes, byte_bpe: bytes)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
+                "text_hash": chunk["text_hash"],
                 "lang": chunk["lang"],
                 "script": _main_scripts(words, word_chars),
                 "n_words": words.counts,
@@ -139,19 +172,30 @@ def _measure(batches: Iterator[pa.RecordBatch], pieces: bytes, byte_bpe: bytes)
                 "chars_per_piece": chars / n_pieces,
                 "chars_per_bpe_token": chars / n_bpe_tokens,
                 "byte_fallback_share": run_sums(is_fallback[ids.values.to_numpy()], ids.offsets.to_numpy()) / n_pieces,
+                "symbol_piece_share": run_sums(is_symbol[ids.values.to_numpy()], ids.offsets.to_numpy()) / n_pieces,
                 "token_entropy": _entropy(ids, len(is_fallback)),
             }
         )
 
 
-def _fallback_ids(model: bytes) -> np.ndarray:
+def _fallback_ids(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
     """Which ids are raw bytes. Line breaks and tabs are left out, as they say nothing against a text."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     is_byte = np.array(processor.is_byte(list(range(len(processor)))))
     is_byte[processor.piece_to_id([f"<0x{byte:02X}>" for byte in b"\t\n\r"])] = False
     return is_byte
 
 
+def _symbol_ids(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
+    """Which pieces have no letter or digit, and a sign that is no part of a sentence's punctuation."""
+
+    def is_sign(char: str) -> bool:
+        category = unicodedata.category(char)
+        return category[0] in "PS" and category not in _SENTENCE_CATEGORIES and char not in _SENTENCE_MARKS
+
+    pieces = (piece.replace("▁", "") for piece in processor.id_to_piece(list(range(len(processor)))))
+    return np.array([not any(map(str.isalnum, piece)) and any(map(is_sign, piece)) for piece in pieces])
+
+
 def _entropy(ids: pa.ListArray, vocabulary: int) -> np.ndarray:
     """Bits per token, by each text's own frequencies."""
     pairs = pc.list_parent_indices(ids).to_numpy() * vocabulary + ids.values.to_numpy()

@@ -43,7 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and token measures, and whether they are usual for its language."""
     verdicts = judge_quality(read_table(spark, data_dir, "documents"))
-    return verdicts.withColumn("outside", F.array_join("outside", ","))
+    return verdicts.withColumn("outside", F.array_join("outside", ",")).drop("text_hash")
 
 
 def unigram_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from genoledger.llm.corpus import read_table
-from genoledger.llm.fertility import judge_quality
+from genoledger.llm.fertility import drop_rejected, fit_bands, judge_quality, measure_texts
 from genoledger.llm.queries import fertility_verdicts
 from genoledger.llm.vocabularies import BYTE_BPE, PIECES
 from tests.llm.texts import ODD_ROWS, documents, prose, vocabulary
@@ -72,11 +72,35 @@ def test_each_language_has_its_own_bands_and_copies_do_not_set_them(scattered):
     assert "byte_fallback_share" in rejected[401] and "token_entropy" in rejected[402]
 
 
+def test_symbols_between_words_are_rejected_but_punctuation_is_not(spark):
+    fillers = {-1: " | ", -2: "### ", -3: " → "}
+    noisy = [(n, filler.join(prose(n, 150))) for n, filler in fillers.items()]
+    priced = (-4, " ".join([*prose(-4, 150), "costs $5 & 10% more"]))
+    punctuated = (-5, "“Well – no!” (she said); it's «so», ¿no? 好。")
+    judged = judge_quality(documents(spark, [*((n, " ".join(prose(n, 150))) for n in range(60)), *noisy, priced]))
+    assert tuples(judged.where("array_contains(outside, 'symbol_piece_share')"), "doc_id") == [(-3,), (-2,), (-1,)]
+    assert judged.where("NOT kept").count() == len(noisy)
+    measured = measure_texts(documents(spark, [punctuated, (-6, "a | b | c")]))
+    assert tuples(measured, "doc_id", "symbol_piece_share") == [(-6, 0.4), (-5, 0)]
+
+
+def test_stored_bands_filter_a_delivery_that_is_mostly_noise(spark, tmp_path):
+    published = documents(spark, [(n, " ".join(prose(n, 150))) for n in range(40)])
+    fit_bands(measure_texts(published)).write.parquet(f"{tmp_path}/bands")
+    good = [(doc_id, " ".join(prose(1, 150))) for doc_id in (0, 0, None)]
+    noise = [(doc_id, " | ".join(prose(doc_id, 150))) for doc_id in [*range(30), None]]
+    delivery = documents(spark, [*good, *noise, (-1, None), (-2, "")])
+    kept = drop_rejected(delivery, judge_quality(delivery, bands=spark.read.parquet(f"{tmp_path}/bands")))
+    assert kept.columns == delivery.columns and tuples(kept, "doc_id", "text") == good
+
+
 def test_no_documents_and_no_language_column(spark):
-    assert tuples(judge_quality(documents(spark, []).drop("lang"))) == []
+    nothing = documents(spark, []).drop("lang")
+    verdicts = judge_quality(nothing)
+    assert tuples(verdicts) == tuples(drop_rejected(nothing, verdicts)) == []
 
 
 def test_sample_corpus_keeps_its_good_texts_and_loses_bad_ones(spark, medium):
     judged = fertility_verdicts(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
     kept, good = np.array(tuples(judged.where("NOT base_failed"), "kept", "quality")).T
-    assert kept[good == 1].mean() > 0.98 and kept[good == 0].mean() < 0.8
+    assert kept[good == 1].mean() > 0.98 and kept[good == 0].mean() < 0.2
