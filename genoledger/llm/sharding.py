@@ -12,10 +12,10 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.llm.corpus import whole_texts
+from genoledger.llm.corpus import ROW_KEY, whole_texts
 from genoledger.llm.skew import join_groups
 from genoledger.operators.ordering import with_running_total
 from genoledger.operators.reshape import union_all
@@ -61,17 +61,53 @@ def assign_shards(documents: DataFrame, shards: int = 16, block_groups: int | No
     shuffled by a hash. Rows with a null or repeated id get slots like any other, ties are broken by hashes, and an
     empty table gives no rows. ``block_groups``, by default 512 for each shard, bounds what a task holds.
     """
+    rows = _sizes(documents)
+    placed = _place_groups(rows, shards, block_groups)
+    dealt = scratch_table(join_groups(rows, placed, "text_hash", "doc_id").select(*rows.columns, "shard"))
+    in_blocks = dealt.withColumn("block", _slot_block(rows.count()))
+    numbered = with_running_total(in_blocks, ["shard"], ["block"], rows.columns, "number")
+    return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot", "text_hash")
+
+
+def write_shards(
+    documents: DataFrame, folder: str, shards: int = 16, block_groups: int | None = None, file_bytes: int = 256 << 20
+) -> None:
+    """Write all rows and columns as Parquet to ``<folder>/shard=<n>``, placed as by :func:`assign_shards`.
+
+    A shard is written by as many tasks as give files of about ``file_bytes`` of text; read in the order of their
+    names, the files hold its rows in the order of their slots. If a column is already called ``shard``, the folders'
+    name gets more underscores, as in ``shard_=<n>``. ``folder`` must not exist, and an empty table gives no shards.
+    """
+    sizes = _sizes(documents)
+    count, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    placed = _place_groups(sizes, shards, block_groups).drop("bytes")
+    rows = whole_texts(documents, F.struct("*").alias("row")).drop("text")
+    dealt = join_groups(rows, placed, "text_hash", "doc_id").withColumn("block", _slot_block(count))
+    slot_order, name = ["shard", "block", *ROW_KEY], "shard"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    files = dealt.repartitionByRange(max(shards, math.ceil((total or 0) / file_bytes)), *slot_order)
+    in_order = files.sortWithinPartitions(*slot_order).select("row.*", F.col("shard").alias(name))
+    in_order.write.partitionBy(name).parquet(folder)
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    measures = (F.octet_length("text").cast("long") + 1).alias("size"), F.crc32("text").alias("text_crc32")
+    return scratch_table(whole_texts(documents).select(*ROW_KEY, *measures))
+
+
+def _slot_block(n_rows: int) -> Column:
+    """The stretch of its shard in which a row lies, so that no task has to order a whole shard."""
+    return F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 + math.isqrt(n_rows)))
+
+
+def _place_groups(sizes: DataFrame, shards: int, block_groups: int | None) -> DataFrame:
+    """The ``shard`` of every ``text_hash``, with its ``bytes`` and ``n_rows``."""
     block_groups = block_groups or 512 * shards
     if block_groups < 4 * _HEAVY_PARTS * shards or shards < 1:
         raise ValueError(f"need at least one shard, and blocks of at least {4 * _HEAVY_PARTS} groups for each")
-    measures = (F.octet_length("text").cast("long") + 1).alias("size"), F.crc32("text").alias("text_crc32")
-    rows = scratch_table(whole_texts(documents).select("doc_id", "text_hash", *measures))
-    groups = scratch_table(rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows")))
-    placed = union_all(_place(groups, [0] * shards, block_groups))
-    block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 + math.isqrt(rows.count())))
-    dealt = scratch_table(join_groups(rows, placed, "text_hash", "doc_id").select(*rows.columns, "shard"))
-    numbered = with_running_total(dealt.withColumn("block", block), ["shard"], ["block"], rows.columns, "number")
-    return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot", "text_hash")
+    groups = scratch_table(sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows")))
+    return union_all(_place(groups, [0] * shards, block_groups))
 
 
 def _place(groups: DataFrame, loads: list[int], block_groups: int, level: int = 0) -> list[DataFrame]:

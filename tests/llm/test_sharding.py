@@ -5,12 +5,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from genoledger.llm.queries import balanced_shards
-from genoledger.llm.sharding import assign_shards, largest_differencing
+from genoledger.llm.sharding import assign_shards, largest_differencing, write_shards
 from tests.llm.texts import ODD_ROWS, documents
-from tests.support import rows_of, tuples
+from tests.support import assert_same_rows, rows_of, tuples
 
 
 def loads_of(rows):
@@ -65,3 +66,20 @@ def test_sample_corpus_is_balanced_to_a_few_bytes(spark, medium):
     loads = loads_of(rows)
     assert sorted(loads) == list(range(16)) and max(loads.values()) - min(loads.values()) <= 50
     assert {(row["law"], row["grown_shard"]) for row in rows} == {("bytes", None)}
+
+
+def test_written_files_hold_whole_rows_in_the_order_of_their_slots(scattered, tmp_path):
+    given = documents(scattered, [*((n, "copied" if n % 3 else "word " * n) for n in range(300)), *ODD_ROWS])
+    write_shards(given, f"{tmp_path}/shards", shards=3, file_bytes=50_000)
+    files = [sorted(tmp_path.glob(f"shards/shard_={shard}/*.parquet")) for shard in range(3)]
+    written = [[row for file in own for row in pq.ParquetFile(file).read().to_pylist()] for own in files]
+
+    assert max(map(len, files)) > 1
+    assert_same_rows(given, sum(written, []))
+    places = [(shard, slot, row["doc_id"]) for shard, own in enumerate(written) for slot, row in enumerate(own)]
+    assert places == tuples(assign_shards(given, shards=3), "shard", "slot", "doc_id")
+
+
+def test_no_documents_give_no_shard_files(spark, tmp_path):
+    write_shards(documents(spark, []), f"{tmp_path}/shards")
+    assert not list(tmp_path.glob("shards/*/*.parquet"))
