@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoledger.ingest.cells import sheet_lines
-from genoledger.ingest.metrics import combine_metrics, join_for_lines, means_as_text, paired_means, with_provenance
+from genoledger.ingest.matching import LineMatcher
+from genoledger.ingest.metrics import combine_metrics, means_as_text, paired_means, with_provenance
 from genoledger.ingest.open_metrics import open_metrics
 from genoledger.ingest.records import (
+    SOURCE_LINES,
     as_open_lines,
     attach_fasta,
     build_records,
@@ -20,7 +22,6 @@ from genoledger.ingest.records import (
     merge_calls,
     quarantine,
 )
-from genoledger.operators.crowded_joins import Join
 from genoledger.operators.reshape import union_all
 from genoledger.samples import calls_of
 from genoledger.schema import (
@@ -56,12 +57,11 @@ class Delivery(ABC):
 
     def records(self) -> DataFrame:
         """The analysis records."""
-        calls = None if self.study else merge_calls(*self.caller_lines(), self._join)
-        return build_records(with_provenance(self.metrics(), self.manifest), calls, self._join)
+        return self._matched_lines().drop(*SOURCE_LINES)
 
     def records_with_fasta(self, every_group: bool = False) -> DataFrame:
         """The analysis records that have a genome file; see :func:`attach_fasta`."""
-        return attach_fasta(self.records(), self.manifest, self._join, every_group)
+        return attach_fasta(self._matched_lines(), self.manifest, self._matcher, every_group).drop(*SOURCE_LINES)
 
     def findings(self) -> dict[str, DataFrame]:
         """What is wrong with the delivery, by the name under which a load keeps it."""
@@ -75,10 +75,14 @@ class Delivery(ABC):
         """``cgs_number`` and ``root`` where sheets hold only for the runs beside them; none where they hold for all."""
         return None
 
+    def _matched_lines(self) -> DataFrame:
+        calls = None if self.study else merge_calls(*self.caller_lines(), self._matcher)
+        return build_records(with_provenance(self.metrics(), self.manifest), calls, self._matcher)
+
     @property
     @abstractmethod
-    def _join(self) -> Join:
-        """The way of joining that suits these lines."""
+    def _matcher(self) -> LineMatcher:
+        """What joins these lines."""
 
     @abstractmethod
     def sheet_gaps(self) -> DataFrame:
@@ -113,15 +117,15 @@ class TableDelivery(Delivery):
         self._runs = runs
         self._studies = tables.study_sheet.select("run_id").distinct() if study else None
         super().__init__(self._of_runs(classify(tables.run_files)), study)
-        self._all_lines = {kind.name: self._of_runs(tables.lines_of(kind)) for kind in self.tool_kinds}
+        all_lines = {kind.name: self._of_runs(tables.lines_of(kind)) for kind in self.tool_kinds}
         self._lines = {
             name: first_file_lines(lines) if "file_name" in lines.columns else lines
-            for name, lines in self._all_lines.items()
+            for name, lines in all_lines.items()
         }
 
     @cached_property
-    def _join(self) -> Join:
-        return join_for_lines(*self._all_lines.values())
+    def _matcher(self) -> LineMatcher:
+        return LineMatcher.of_tables(self._lines)
 
     def sheet_gaps(self) -> DataFrame:
         def gap(kind: FileKind) -> DataFrame:
@@ -134,7 +138,7 @@ class TableDelivery(Delivery):
 
     def metrics(self) -> DataFrame:
         means = means_as_text(paired_means(self._lines["aligned"]))
-        return combine_metrics(self._lines["cleaning"], means, self._lines["snp"], self._join)
+        return combine_metrics(self._lines["cleaning"], means, self._lines["snp"], self._matcher)
 
     def caller_lines(self) -> tuple[DataFrame, DataFrame]:
         return self._lines["lineage"], self._lines["clade"]
@@ -192,11 +196,11 @@ class FileDelivery(Delivery):
         return None if self.study else run_roots(self.manifest).withColumnRenamed("run_id", "cgs_number")
 
     @cached_property
-    def _join(self) -> Join:
-        return join_for_lines(self.tool_lines())
+    def _matcher(self) -> LineMatcher:
+        return LineMatcher(self.tool_lines())
 
     def metrics(self) -> DataFrame:
-        return open_metrics(self._lines, self._join)
+        return open_metrics(self._lines, self._matcher)
 
     def caller_lines(self) -> tuple[DataFrame, DataFrame]:
         return fixed_columns(self._lines, LINEAGE), fixed_columns(self._lines, CLADE)

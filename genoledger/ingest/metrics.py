@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.aggregates import exact_mean, mean_text
 from genoledger.functions.cells import is_number, number_text
-from genoledger.functions.ids import core_id, names_a_sample
 from genoledger.functions.literals import literals
-from genoledger.operators.crowded_joins import Join, plain_join, tiled_join
-from genoledger.operators.reshape import union_all
-from genoledger.operators.spreading import TILE_ROWS
-from genoledger.schema import FOLDER, GROUP, RESULT, TITLE_IDS
+from genoledger.ingest.matching import WITH_MEANS, WITH_MUTATION_COUNTS, LineMatcher
+from genoledger.schema import FOLDER, RESULT, TITLE_IDS
 from genoledger.sources.manifest import genbank_names
 
 MEASURES = ("coverage", "average_depth")
@@ -23,21 +20,6 @@ MEASURES = ("coverage", "average_depth")
 IS_TITLE_LINE = f"raw_id IN ({literals(TITLE_IDS)})"
 
 
-def join_for_lines(*tool_lines: DataFrame) -> Join:
-    """How to match up these lines. Each join is tiled only if one of its own keys is crowded.
-
-    One pass counts the lines of every result, of every raw id in a group and of every sample in a run. A control in
-    all the folders of a run therefore tiles the join to its genome files and leaves the others alone.
-    """
-    levels = [RESULT, [*GROUP, "raw_id"], ["run_id", "sample_id"]]
-    lines = union_all(lines.select(*RESULT) for lines in tool_lines).where(names_a_sample())
-    counts = lines.withColumn("sample_id", core_id()).groupingSets(levels, *RESULT, "sample_id")
-    level = F.expr("grouping(folder) + grouping(raw_id) AS level")
-    found = counts.agg(level, F.count("*").alias("lines")).where(f"lines > {TILE_ROWS}").agg(F.collect_set("level"))
-    crowded = [levels[level] for level in found.first()[0]]
-    return lambda left, right, keys, how: (tiled_join if keys in crowded else plain_join)(left, right, keys, how)
-
-
 def result_means(aligned: DataFrame) -> DataFrame:
     """Per result, its ``read_lines`` and the exact mean of each measure over the cells that are numbers."""
     numbers = aligned.where("raw_id IS NOT NULL").withColumns({name: number_text(name) for name in MEASURES})
@@ -68,14 +50,15 @@ def means_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: mean_text(name) for name in MEASURES})
 
 
-def combine_metrics(cleaning: DataFrame, means: DataFrame, snp: DataFrame, join: Join) -> DataFrame:
+def combine_metrics(cleaning: DataFrame, means: DataFrame, snp: DataFrame, matcher: LineMatcher) -> DataFrame:
     """Match cleaning lines, alignment means and mutation counts per result, keeping whatever has no partner.
 
     Repeated ids multiply. ``cleaning_line`` and ``snp_line`` tell the combinations apart, with 0 for no line.
     """
     cleaning = cleaning.where(f"NOT {IS_TITLE_LINE}").withColumnRenamed("line_no", "cleaning_line")
     snp = snp.where("raw_id IS NOT NULL").withColumnRenamed("line_no", "snp_line")
-    return join(join(cleaning, means, RESULT, "full"), snp, RESULT, "full").fillna(0, ["cleaning_line", "snp_line"])
+    matched = matcher.join(matcher.join(cleaning, means, WITH_MEANS), snp, WITH_MUTATION_COUNTS)
+    return matched.fillna(0, ["cleaning_line", "snp_line"])
 
 
 def with_provenance(metrics: DataFrame, manifest: DataFrame) -> DataFrame:

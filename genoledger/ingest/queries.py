@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from genoledger.defaults import AS_OF, FIRST_LOAD_ID
 from genoledger.ingest.cells import call_cells, record_cells, sheet_cells, sheet_lines
 from genoledger.ingest.delivery import TableDelivery
-from genoledger.ingest.metrics import combine_metrics, join_for_lines, means_as_numbers, paired_means, with_provenance
+from genoledger.ingest.matching import LineMatcher
+from genoledger.ingest.metrics import combine_metrics, means_as_numbers, paired_means, with_provenance
 from genoledger.ingest.open_metrics import open_metrics
-from genoledger.ingest.records import METRIC_COLUMNS, first_file_lines, merge_calls, quarantine
+from genoledger.ingest.records import METRIC_COLUMNS, SOURCE_LINES, first_file_lines, merge_calls, quarantine
 from genoledger.operators.reshape import OPEN_CELLS
 from genoledger.samples import calls_of
 from genoledger.schema import ASSIGNED, METADATA, METRIC_KINDS, RESULT
@@ -31,8 +32,8 @@ def sample_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's cleaning, alignment and mutation metrics side by side, with the run and its GenBank files."""
     tables = LabTables(spark, data_dir)
     means = means_as_numbers(paired_means(tables.aligned_metrics))
-    join = join_for_lines(tables.cleaning_metrics, tables.snp_metrics)
-    metrics = combine_metrics(tables.cleaning_metrics, means, tables.snp_metrics, join)
+    matcher = LineMatcher.of_tables({"cleaning": tables.cleaning_metrics, "snp": tables.snp_metrics})
+    metrics = combine_metrics(tables.cleaning_metrics, means, tables.snp_metrics, matcher)
     return with_provenance(metrics, classify(tables.run_files)).select(*_METRIC_ROW, *METRIC_COLUMNS)
 
 
@@ -40,15 +41,15 @@ def open_schema_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined metrics of the delivered folders, one row per cell, whatever columns their files have."""
     files = files_to_load(classify(LabTables(spark, data_dir).inbox_files), METRIC_KINDS)
     lines = checkpoint(read_lines(files))
-    join = join_for_lines(open_columns(lines, METRIC_KINDS, "raw_id"))
-    return open_metrics(lines, join).selectExpr(*_METRIC_ROW, f"inline({OPEN_CELLS})")
+    matcher = LineMatcher(open_columns(lines, METRIC_KINDS, "raw_id"))
+    return open_metrics(lines, matcher).selectExpr(*_METRIC_ROW, f"inline({OPEN_CELLS})")
 
 
 def lineage_clade_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage and clade calls of each raw id in a group, side by side."""
     tables = LabTables(spark, data_dir)
-    calls = tables.lineage_calls, tables.clade_calls
-    return merge_calls(*map(first_file_lines, calls), join_for_lines(*calls))
+    lines = {"lineage": first_file_lines(tables.lineage_calls), "clade": first_file_lines(tables.clade_calls)}
+    return merge_calls(lines["lineage"], lines["clade"], LineMatcher.of_tables(lines)).drop(*SOURCE_LINES)
 
 
 def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:

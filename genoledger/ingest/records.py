@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import core_id, names_a_sample
+from genoledger.ingest.matching import CLADE_WITH_LINEAGE, METRICS_WITH_CALLS, WITH_GENOME_FILES, LineMatcher
 from genoledger.ingest.metrics import IS_TITLE_LINE, MEASURES
-from genoledger.operators.crowded_joins import Join
 from genoledger.operators.reshape import OPEN_CELLS, cell_array_sql, union_all
-from genoledger.schema import CLADE, CLEANING, FOLDER, GROUP, LINEAGE, RESULT, SNP, TOOL_KINDS, FileKind
+from genoledger.schema import CLADE, CLEANING, FOLDER, LINEAGE, RESULT, SNP, TOOL_KINDS, FileKind
 from genoledger.sources.manifest import fasta_files
 
 METRIC_COLUMNS = [*CLEANING.columns, *MEASURES, *SNP.columns, "cgs_number", "genbank_reference_file"]
 
+# Which lines a record is made of. They tell repeated records apart, so that these are dealt to different tiles.
+SOURCE_LINES = ["cleaning_line", "snp_line", "clade_line", "lineage_line"]
+
 _RECORD_COLUMNS = [*RESULT, "sample_id", *METRIC_COLUMNS, *CLADE.columns, *LINEAGE.columns, OPEN_CELLS]
-_RAW_ID_IN_GROUP = [*GROUP, "raw_id"]
 
 
 def first_file_lines(caller_lines: DataFrame) -> DataFrame:
@@ -26,34 +28,35 @@ def first_file_lines(caller_lines: DataFrame) -> DataFrame:
     return caller_lines.join(first_files, [*FOLDER, "file_name"], "left_semi")
 
 
-def merge_calls(lineage_lines: DataFrame, clade_lines: DataFrame, join: Join) -> DataFrame:
+def merge_calls(lineage_lines: DataFrame, clade_lines: DataFrame, matcher: LineMatcher) -> DataFrame:
     """Match lineage and clade lines across the folders of a group, without the reference genome or keyless rows."""
 
     def side(lines: DataFrame, kind: FileKind) -> DataFrame:
-        return lines.where(names_a_sample()).select(*_RAW_ID_IN_GROUP, *kind.columns)
+        line = F.xxhash64("folder", "line_no").alias(f"{kind.name}_line")
+        return lines.where(names_a_sample()).select(*CLADE_WITH_LINEAGE.keys, *kind.columns, line)
 
-    return join(side(clade_lines, CLADE), side(lineage_lines, LINEAGE), _RAW_ID_IN_GROUP, "full")
+    return matcher.join(side(clade_lines, CLADE), side(lineage_lines, LINEAGE), CLADE_WITH_LINEAGE)
 
 
-def build_records(metrics: DataFrame, calls: DataFrame | None, join: Join) -> DataFrame:
+def build_records(metrics: DataFrame, calls: DataFrame | None, matcher: LineMatcher) -> DataFrame:
     """Match metric rows with merged calls in their group. Rows whose raw id has no core id are left out.
 
     A record without metrics keeps a null ``cgs_number``: it is stored, but belongs to no run's report.
     """
-    rows = metrics if calls is None else join(metrics, calls, _RAW_ID_IN_GROUP, "full")
+    rows = metrics if calls is None else matcher.join(metrics, calls, METRICS_WITH_CALLS)
     rows = rows.where("contains(raw_id, '_')").withColumn("sample_id", core_id())
     present = set(rows.columns)
-    return rows.select(*(column for column in _RECORD_COLUMNS if column in present))
+    return rows.select(*(column for column in _RECORD_COLUMNS + SOURCE_LINES if column in present))
 
 
-def attach_fasta(records: DataFrame, manifest: DataFrame, join: Join, every_group: bool = False) -> DataFrame:
+def attach_fasta(records: DataFrame, manifest: DataFrame, matcher: LineMatcher, every_group: bool = False) -> DataFrame:
     """Give records their sample's genome files in the run, as ``fasta_path``, and drop those without any.
 
     Only the run's first group with genome files counts, unless ``every_group`` is set.
     """
     genomes = fasta_files(manifest) if every_group else fasta_files(manifest).where("used")
     paths = genomes.select("run_id", "sample_id", "fasta_path")
-    return join(records, paths, ["run_id", "sample_id"], "inner").select(*records.columns, "fasta_path")
+    return matcher.join(records, paths, WITH_GENOME_FILES).select(*records.columns, "fasta_path")
 
 
 def as_open_lines(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,35 +30,50 @@ def join_suited_to(keys: DataFrame) -> Join:
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The same rows as an inner or outer join, with no key's work larger than about ``tile_rows`` squared."""
-    sides = {
-        name: checkpoint(rows.withColumn(f"{name}_row", F.monotonically_increasing_id()))
-        for name, rows in (("_left", left), ("_right", right))
-    }
+    """:func:`join_in_tiles` for sides of unknown size, whose rows may repeat. Both are numbered, stored and counted."""
+    left, right = (
+        checkpoint(rows.withColumn(number, F.monotonically_increasing_id()))
+        for number, rows in (("_left_row", left), ("_right_row", right))
+    )
     sizes = checkpoint(
-        sides["_left"]
-        .select(*keys, "_left_row")
-        .unionByName(sides["_right"].select(*keys, "_right_row"), allowMissingColumns=True)
+        left.select(*keys, "_left_row")
+        .unionByName(right.select(*keys, "_right_row"), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*(F.expr(f"ceil(count({name}_row) / {tile_rows}) AS {name}_tiles") for name in sides))
-        .where("greatest(_left_tiles, _right_tiles) > 1")
+        .agg(F.count("_left_row").alias("left_rows"), F.count("_right_row").alias("right_rows"))
+        .where(f"greatest(left_rows, right_rows) > {tile_rows}")
     )
+    return join_in_tiles(left, right, keys, how, sizes, tile_rows).drop("_left_row", "_right_row")
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, sizes: DataFrame, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The same rows as an inner or outer join, with no key's work larger than about ``tile_rows`` squared.
+
+    ``sizes`` has one row for each crowded key, with its ``left_rows`` and ``right_rows``. They may be estimates, but
+    in an outer join a side that is said to exceed a tile must not be empty. All other keys pass through the same join
+    as a single tile, and each side is read once. Rows are dealt by their content, so equal ones share a tile.
+    """
+    counts = (f"ceil({side}_rows / {tile_rows}) AS _{side}_tiles" for side in ("left", "right"))
+    tiles = sizes.selectExpr(*keys, *counts)
     tiled_keys = [*keys, "_left_tile", "_right_tile"]
 
-    def tiled(own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one tile of its own side, once for every tile of the other."""
-        rows = sides[own].join(sizes, keys, "left").selectExpr(
-            f"* EXCEPT (_left_tiles, _right_tiles, {own}_row)",
-            f"pmod(xxhash64({own}_row), coalesce({own}_tiles, 1)) AS {own}_tile",
-            f"explode(sequence(0L, greatest({other}_tiles, 1) - 1)) AS {other}_tile",
-            f"coalesce({other}_tiles > 0, false) AS {own}_has_partner",
+        content = F.xxhash64(*(f"`{name}`" for name, type_ in rows.dtypes if "map<" not in type_))
+        own_tiles, other_tiles = (F.greatest(f"{side}_tiles", F.lit(1)) for side in (own, other))
+        placed = rows.join(tiles, keys, "left").select(
+            "*",
+            F.when(own_tiles > 1, F.pmod(content, own_tiles)).otherwise(0).alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
+            (other_tiles > 1).alias(f"{own}_copied"),
         )
-        return dealt_out(rows, *tiled_keys)
+        return dealt_out(placed.drop("_left_tiles", "_right_tiles"), *tiled_keys)
 
-    # A row whose key has partners elsewhere must not count as unmatched where it meets an empty tile.
+    # A row that was copied has partners somewhere, so it must not count as unmatched where it meets an empty tile.
     return (
-        tiled("_left", "_right")
-        .join(tiled("_right", "_left").hint("merge"), tiled_keys, how)
-        .where("coalesce(_left_has_partner, false) = coalesce(_right_has_partner, false)")
-        .drop("_left_tile", "_right_tile", "_left_has_partner", "_right_has_partner")
+        tiled(left, "_left", "_right")
+        .join(tiled(right, "_right", "_left").hint("merge"), tiled_keys, how)
+        .where("(_left_copied IS NOT NULL AND _right_copied IS NOT NULL) OR NOT coalesce(_left_copied, _right_copied)")
+        .drop("_left_tile", "_right_tile", "_left_copied", "_right_copied")
     )

@@ -5,13 +5,14 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from genoledger.catalog import all_queries
 from genoledger.crosscheck import crosscheck_sql
-from genoledger.ingest.metrics import join_for_lines
+from genoledger.ingest.delivery import TableDelivery
+from genoledger.ingest.matching import CLADE_WITH_LINEAGE, METRICS_WITH_CALLS, WITH_MUTATION_COUNTS, LineMatcher
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.specs import SURVEILLANCE
-from genoledger.schema import GROUP, RESULT
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
 from tests.support import assert_same_rows, plan_of, record, run_sql, tuples, write_tables
@@ -59,14 +60,42 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, crowded, name
 
 def test_only_the_joins_whose_own_keys_are_crowded_are_tiled(spark, crowded):
     tables = LabTables(spark, crowded)
-    ids = tables.snp_metrics.select(*RESULT)
 
-    def is_tiled(lines, keys):
-        return "_left_tile" in plan_of(join_for_lines(*lines)(ids.select(*keys), ids.select(*keys), keys, "full"))
-
-    assert is_tiled([tables.cleaning_metrics], [*GROUP, "raw_id"])
-    assert not is_tiled([tables.cleaning_metrics], RESULT)
-    assert not is_tiled([tables.lineage_calls, tables.clade_calls], [*GROUP, "raw_id"])
+    def is_tiled(lines, match):
+        ids = tables.snp_metrics.select(*match.keys)
+        return "_left_tile" in plan_of(LineMatcher.of_tables(lines).join(ids, ids, match))
+
+    assert is_tiled({"cleaning": tables.cleaning_metrics}, METRICS_WITH_CALLS)
+    assert not is_tiled({"cleaning": tables.cleaning_metrics}, WITH_MUTATION_COUNTS)
+    assert not is_tiled({"cleaning": tables.cleaning_metrics}, CLADE_WITH_LINEAGE)
+    assert not is_tiled({"lineage": tables.lineage_calls, "clade": tables.clade_calls}, METRICS_WITH_CALLS)
+
+
+def test_equal_lines_that_multiply_are_dealt_out_and_only_their_key_is_stored(spark, tmp_path, monkeypatch):
+    ordinary, control = [{"raw_id": f"S_{number}"} for number in range(50)], [{"raw_id": "S1_NTC_L1"}]
+    lines = {"cleaning_metrics": 60, "snp_metrics": 60, "lineage_calls": 3, "clade_calls": 2}
+    data_dir = write_tables(tmp_path, **{table: ordinary + control * times for table, times in lines.items()})
+    frame_type, stored = type(spark.range(0)), []
+    store = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stored.append(store(rows)) or stored[-1])
+
+    records = TableDelivery(LabTables(spark, data_dir)).records()
+    per_task = [rows for _, rows in tuples(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 50 + 60 * 60 * 3 * 2 and max(per_task) < 0.6 * sum(per_task)
+    assert [tuples(table, "raw_id", "sample_id") for table in stored] == [[("S1_NTC_L1", None)] * 2 + [(None, "NTC")]]
+
+
+def test_crowds_of_lines_that_are_not_loaded_cost_no_record(spark, tmp_path):
+    first, rerun = {"file_name": "a", "raw_id": "S_B"}, {"file_name": "b", "raw_id": "S_A"}
+    data_dir = write_tables(
+        tmp_path,
+        cleaning_metrics=[{"raw_id": "Sample"}] * 300 + [{"raw_id": "S_A"}],
+        snp_metrics=[{"raw_id": "Sample"}] + [{"raw_id": "S_C"}] * 300,
+        lineage_calls=[first] + [rerun] * 300,
+        clade_calls=[rerun],
+    )
+    for name in ("sample_metrics", "lineage_clade_merge", "analysis_records"):
+        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(crosscheck_sql(name), data_dir))
 
 
 def sample_calls(name, fixed, minor):
