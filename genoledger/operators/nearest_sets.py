@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.operators.spreading import dealt_out
+from genoledger.operators.crowded_joins import join_in_tiles
+from genoledger.operators.spreading import TILE_ROWS, as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 
 # The sets of one size that have the same two items, the second at the same place. They all promise the same.
@@ -19,30 +20,36 @@ _BUCKET = ["signature", "other_size", "other_reach"]
 _ROUNDING = 1e-9
 
 
-def nearest_sets(sets: DataFrame, floor: float, margin: float) -> DataFrame:
+def nearest_sets(sets: DataFrame, floor: float, margin: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``node``, ``nearest`` and their true ``similarity``, for distinct ``sets`` of ``node`` and ``items``.
 
     A set whose best similarity is at least ``floor``, which must be above one half, gets a neighbour within ``margin``
     of that best; the others may get any or none. A set is first compared with one member of its most promising bucket,
-    and then with all members of the buckets that could still beat that by more than the margin.
+    and then with all members of the buckets that could still beat that by more than the margin. A bucket that has, or
+    is asked for by, more than ``tile_rows`` sets is shared out in tiles.
     """
     ranked = checkpoint(_rarest_first(sets))
     postings = _postings(ranked, floor)
     members = postings.selectExpr("node AS nearest", "signature", "size AS other_size", "reach AS other_reach")
-    buckets = members.groupBy(*_BUCKET).agg(F.min("nearest").alias("lowest"), F.max("nearest").alias("highest"))
+    ends = F.min("nearest").alias("lowest"), F.max("nearest").alias("highest")
+    buckets = members.groupBy(*_BUCKET).agg(*ends, F.count("*").alias("members"))
     options = checkpoint(
         postings.join(buckets.hint("merge"), "signature")
         .withColumn("promise", F.expr("least(reach, other_reach) / (size + other_size - least(reach, other_reach))"))
         .where(f"promise >= {floor - _ROUNDING} AND (lowest != node OR highest != node)")
-        .selectExpr("node", *_BUCKET, "promise", "IF(lowest = node, highest, lowest) AS nearest")
+        .selectExpr("node", *_BUCKET, "members", "promise", "IF(lowest = node, highest, lowest) AS nearest")
     )
     first_guesses = options.groupBy("node").agg(F.expr("max(struct(promise, nearest)).nearest AS nearest"))
     guessed = checkpoint(_compared(first_guesses, ranked))
-    rivals = (
-        options.drop("nearest")
-        .join(guessed.drop("nearest"), "node")
+    asking = checkpoint(
+        options.join(guessed.drop("nearest"), "node")
         .where(f"promise > similarity + {margin - _ROUNDING}")
-        .join(members.hint("merge"), _BUCKET)
+        .select("node", *_BUCKET, "members")
+    )
+    sizes = asking.groupBy(*_BUCKET).agg(F.count("*").alias("left_rows"), F.max("members").alias("right_rows"))
+    crowded = checkpoint(sizes.where(f"greatest(left_rows, right_rows) > {tile_rows}"))
+    rivals = (
+        join_in_tiles(asking.drop("members"), members, _BUCKET, "inner", as_lookup(crowded, crowded.count()), tile_rows)
         .where("node != nearest")
         .select("node", "nearest")
         .distinct()

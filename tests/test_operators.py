@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from genoledger.operators import graph as graphs
 from genoledger.operators.close_sets import close_cliques
-from genoledger.operators.crowded_joins import tiled_join
+from genoledger.operators.crowded_joins import join_in_tiles, tiled_join
 from genoledger.operators.edit_distance import within_one_edit
 from genoledger.operators.graph import breadth_first, connected_components
 from genoledger.operators.nearest_sets import nearest_sets
@@ -69,6 +69,19 @@ def test_a_tiled_join_gives_the_rows_of_a_plain_one(scattered, how):
     assert_same_rows(tiled_join(left, right, ["key"], how, tile_rows=2), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_tiles_of_misjudged_sizes_give_the_rows_of_a_plain_join(scattered, how):
+    actual = {"over": (2, 1), "under": (9, 9), "left": (3, 0), "right": (0, 3), "unlisted": (5, 5), None: (2, 2)}
+    said = [("over", 20, 20), ("under", 3, 0), ("left", 20, 1), ("right", 0, 20), ("absent", 1, 1), (None, 9, 9)]
+    left, right = (
+        frame(scattered, f"key string, {name} bigint", [(k, n // 2) for k in actual for n in range(actual[k][side])])
+        for side, name in enumerate("xy")
+    )
+    sizes = frame(scattered, "key string, left_rows bigint, right_rows bigint", said)
+    joined = join_in_tiles(left.selectExpr("*", "map(1, x) AS unhashable"), right, ["key"], how, sizes, tile_rows=2)
+    assert_same_rows(joined.drop("unhashable"), left.join(right, "key", how))
+
+
 def test_edit_join_finds_exactly_the_texts_one_edit_apart(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("ab", repeat=length)]
 
@@ -109,10 +122,10 @@ def test_close_sets_share_exactly_one_clique(scattered, size):
     assert sorted(found) == [pair for pair in distances if pair[2] <= 2]
 
 
-@pytest.mark.parametrize(("size", "margin"), [(8, 0.0), (20, 0.05)])
-def test_nearest_sets_keep_their_margin_for_every_set(scattered, size, margin):
+@pytest.mark.parametrize(("size", "margin", "tile_rows"), [(8, 0.0, 256), (20, 0.05, 256), (8, 0.0, 2)])
+def test_nearest_sets_keep_their_margin_for_every_set(scattered, size, margin, tile_rows):
     sets = related_sets(4, 250, size)
-    found = {node: rest for node, *rest in tuples(nearest_sets(as_table(scattered, sets), 0.8, margin))}
+    found = {node: rest for node, *rest in tuples(nearest_sets(as_table(scattered, sets), 0.8, margin, tile_rows))}
     for node, own in enumerate(sets):
         alike = [len(own & other) / len(own | other) if other != own else -1 for other in sets]
         if max(alike) >= 0.8:
