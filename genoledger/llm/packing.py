@@ -27,6 +27,8 @@ from genoledger.storage.workspace import scratch_table
 
 _PIECE_ORDER = ("doc_id", "start", "length", "doc_tokens", "ids_crc32")
 _SEATS = pa.schema((name, pa.int64()) for name in ("size", "first_rank", "last_rank", "per_sequence", "first_sequence"))
+# A row's ids are copied for each part cut from them, so long documents are first cut after so many sequences.
+_COARSE_CUTS = (4096, 256, 16)
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
@@ -98,17 +100,23 @@ def _length_histogram(tokens: DataFrame, capacity: int) -> Counter[int]:
 
 def _cut(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
     ends = [[], *(list(accumulate(plan.cuts.get(tail, [tail]))) for tail in range(1, plan.capacity))]
-    tail = (F.col("doc_tokens") % plan.capacity).cast("int")
-    body = F.col("doc_tokens") - tail
+    tail = (F.col("length") % plan.capacity).cast("int")
+    body = F.col("length") - tail
     tail_ends = F.from_json(F.lit(json.dumps(ends)), "array<array<long>>")[tail]
     bounds = F.concat(F.sequence(F.lit(0), body, F.lit(plan.capacity)), F.transform(tail_ends, lambda end: body + end))
+    parts = tokens.selectExpr("doc_id", "doc_tokens", "0L AS start", "doc_tokens AS length", "ids")
+    for step in (sequences * plan.capacity for sequences in _COARSE_CUTS):
+        skipping = parts.selectExpr("*", f"explode(sequence(0, length - 1, {step})) AS skip")
+        parts = _narrowed(skipping.selectExpr("*", f"least({step}, length - skip) AS take"))
     stretches = "transform(slice(bounds, 2, size(bounds)), (stop, i) -> struct(bounds[i], stop - bounds[i]))"
-    return (
-        tokens.select("doc_id", "doc_tokens", "ids", bounds.alias("bounds"))
-        .selectExpr("doc_id", "doc_tokens", "ids", f"inline({stretches}) AS (start, length)")
-        .withColumn("ids", F.expr("substring(ids, int(4 * start + 1), int(4 * length))"))
-        .withColumn("ids_crc32", F.crc32("ids"))
-    )
+    pieces = _narrowed(parts.withColumn("bounds", bounds).selectExpr("*", f"inline({stretches}) AS (skip, take)"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _narrowed(parts: DataFrame) -> DataFrame:
+    """Of each part of a document, the ``take`` ids that follow its first ``skip``."""
+    ids = "substring(ids, int(4 * skip + 1), int(4 * take)) AS ids"
+    return parts.selectExpr("doc_id", "doc_tokens", "start + skip AS start", "take AS length", ids)
 
 
 def _seats(spark: SparkSession, plan: PackingPlan) -> DataFrame:

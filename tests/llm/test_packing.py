@@ -7,13 +7,14 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from genoledger.llm.cutting_stock import plan_packing, relaxed_patterns, solve_cutting_stock
-from genoledger.llm.packing import assemble_sequences, pack_documents
+from genoledger.llm.packing import assemble_sequences, pack, pack_documents
 from genoledger.llm.queries import packed_pieces
 from genoledger.llm.vocabularies import BYTE_BPE, byte_bpe_encoder, read_vocabulary
 from tests.llm.texts import ODD_ROWS, documents, prose, vocabulary
@@ -70,6 +71,18 @@ def test_every_id_comes_back_from_the_sequences_exactly_once(scattered, ids_of,
     assert found == Counter((doc_id, len(ids), *token) for doc_id, ids in whole for token in enumerate(ids))
 
 
+def test_documents_of_millions_of_tokens_are_cut_exactly(spark, tmp_path):
+    whole = [np.arange(size, dtype="<u4") for size in (4096 * 2048 + 5, 256 * 2048, 16 * 2048 + 1, 16 * 2048 - 1)]
+    columns = {"doc_id": range(4), "doc_tokens": list(map(len, whole)), "ids": [ids.tobytes() for ids in whole]}
+    pq.write_table(pa.table(columns), tmp_path / "tokens")
+    packed = pack(spark.read.parquet(f"{tmp_path}/tokens"))
+    covered = [0] * len(whole)
+    for doc_id, start, length, checksum in tuples(packed, "doc_id", "start", "length", "ids_crc32"):
+        assert start == covered[doc_id] and checksum == zlib.crc32(whole[doc_id][start : start + length])
+        covered[doc_id] += length
+    assert covered == columns["doc_tokens"]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_documents(documents(spark, []))) == []
 
