@@ -163,6 +163,21 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, min_confidence: fl
     the order of ``KINDS``. Seeds of different kinds may overlap; a learned span overlaps nothing. A null or empty
     text has no spans, repeated rows each get their own, ids may be null, and an empty table gives no rows.
     """
+    per_text = _spans_per_text(documents, rounds, min_confidence)
+    own = same_row(F.col("document.doc_id"), F.col("document.text"), per_text)
+    joined = documents.select(F.struct("*").alias("document")).join(per_text, own, "left")
+    return joined.select("document", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def locate_personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:
+    """Like :func:`find_personal_data`, but with only ``doc_id`` beside ``spans``, so that no text is ever shuffled."""
+    rows, per_text = whole_texts(documents).drop("text"), _spans_per_text(documents, rounds, min_confidence)
+    joined = rows.join(per_text, [rows[name].eqNullSafe(per_text[name]) for name in ROW_KEY], "left")
+    return joined.select(rows["doc_id"], F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _spans_per_text(documents: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
+    """The sorted ``spans`` of each ``doc_id`` and ``text_hash`` that has any, as the narrow side of a join."""
     mentions = scratch_table(find_mentions(documents))
     accepted = bootstrap(mentions, rounds, min_confidence).where("kind IS NOT NULL")
     place = [*ROW_KEY, "start", "end"]
@@ -173,11 +188,7 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, min_confidence: fl
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     keyed = F.struct("start", order, F.struct("start", "end", "kind", "learned", "confidence").alias("span"))
     per_text = scratch_table(spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(keyed))["span"].alias("spans")))
-    size = per_text.agg(F.sum(F.size("spans"))).first()[0] or 0
-    rows = documents.select(F.struct("*").alias("document"))
-    own = same_row(F.col("document.doc_id"), F.col("document.text"), per_text)
-    joined = rows.join(as_lookup(per_text, size), own, "left")
-    return joined.select("document", F.coalesce("spans", F.array()).alias("spans"))
+    return as_lookup(per_text, per_text.agg(F.sum(F.size("spans"))).first()[0] or 0)
 
 
 def redact(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:

@@ -12,7 +12,7 @@ from genoledger.llm.fertility import judge_quality
 from genoledger.llm.html_extraction import extract_main_text
 from genoledger.llm.near_dedup import find_near_duplicates
 from genoledger.llm.packing import pack_documents
-from genoledger.llm.personal_data import KINDS, find_personal_data
+from genoledger.llm.personal_data import KINDS, locate_personal_data
 from genoledger.llm.sharding import assign_shards
 from genoledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -63,7 +63,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its validated entities by kind, a digest of their spans, and all spans, learnt ones included."""
-    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = locate_personal_data(read_table(spark, data_dir, "documents"))
     seeds = F.filter("spans", lambda span: ~span["learned"])
 
     def count(kind: str) -> Column:
@@ -74,7 +74,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(":", kind, span["start"], span["end"])
 
     return found.select(
-        "document.doc_id",
+        "doc_id",
         *map(count, KINDS),
         F.sha2(F.array_join(F.transform(seeds, written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"),

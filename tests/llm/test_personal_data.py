@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from genoledger.llm.personal_data import find_mentions, find_personal_data, redact
+from genoledger.llm.personal_data import find_mentions, find_personal_data, locate_personal_data, redact
 from genoledger.llm.queries import personal_data_spans
+from genoledger.operators import spreading
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, plan_of, tuples
 
@@ -93,5 +94,14 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     assert not re.search("Python|Pandas|Arrow|UDF", plan_of(redacted) + plan_of(find_mentions(given)))
 
 
+def test_spans_too_many_to_broadcast_are_located_without_shuffling_texts(scattered, monkeypatch):
+    monkeypatch.setattr(spreading, "BROADCAST_ROWS", 0)
+    rows = [(1, "to a@example.org"), (1, "to a@example.org"), (1, "nobody"), (None, "10.0.0.1"), (None, None)]
+    located = locate_personal_data(documents(scattered, rows))
+    assert tuples(located, "doc_id", "spans.start") == [(1, []), (1, [3]), (1, [3]), (None, []), (None, [0])]
+    exchanges = [step for step in plan_of(located).split("\n\n")[1:] if ") Exchange" in step]
+    assert exchanges and not any(re.search(r"\b(text|document)#", step) for step in exchanges)
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(redact(documents(spark, []))) == []
