@@ -19,11 +19,13 @@ from genoledger.llm.corpus import ROW_KEY, whole_texts
 from genoledger.llm.skew import join_groups
 from genoledger.operators.ordering import with_running_total
 from genoledger.operators.reshape import union_all
+from genoledger.operators.spreading import dealt_out
 from genoledger.storage.workspace import scratch_table
 
 # A group is heavy above a quarter of what a block gives to one shard.
 _HEAVY_PARTS = 4
 _ONE_IN_RESERVE = 64
+_SLOTS_AT_ONCE = 1024
 
 
 def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> list[int]:
@@ -63,10 +65,14 @@ def assign_shards(documents: DataFrame, shards: int = 16, block_groups: int | No
     """
     rows = _sizes(documents)
     placed = _place_groups(rows, shards, block_groups)
-    dealt = scratch_table(join_groups(rows, placed, "text_hash", "doc_id").select(*rows.columns, "shard"))
+    # No hash can spread rows that are equal in id and text, so they are numbered as one and then share out their slots.
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats"))
+    dealt = scratch_table(join_groups(distinct, placed, "text_hash", "doc_id").select(*distinct.columns, "shard"))
     in_blocks = dealt.withColumn("block", _slot_block(rows.count()))
-    numbered = with_running_total(in_blocks, ["shard"], ["block"], rows.columns, "number")
-    return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot", "text_hash")
+    numbered = with_running_total(in_blocks, ["shard"], ["block"], rows.columns, "stop", weight="repeats")
+    stretches = numbered.withColumn("first", F.expr(f"explode(sequence(stop - repeats, stop - 1, {_SLOTS_AT_ONCE}))"))
+    slot = f"explode(sequence(first, least(first + {_SLOTS_AT_ONCE}, stop) - 1)) AS slot"
+    return dealt_out(stretches, "shard", "first").selectExpr("doc_id", "size", "text_crc32", "shard", slot, "text_hash")
 
 
 def write_shards(

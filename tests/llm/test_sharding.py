@@ -83,3 +83,12 @@ def test_written_files_hold_whole_rows_in_the_order_of_their_slots(scattered, tm
 def test_no_documents_give_no_shard_files(spark, tmp_path):
     write_shards(documents(spark, []), f"{tmp_path}/shards")
     assert not list(tmp_path.glob("shards/*/*.parquet"))
+
+
+def test_a_row_repeated_over_a_third_of_the_table_gets_its_slots_in_many_tasks(scattered):
+    scattered.conf.set("spark.sql.shuffle.partitions", "12")
+    rows = scattered.range(150_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    placed = assign_shards(rows.selectExpr("doc_id", "string(doc_id % 500) AS text"), shards=4)
+    found = placed.selectExpr("shard", "slot", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 150_000 and found["task"].value_counts().max() < 150_000 / 6
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard")["slot"])
