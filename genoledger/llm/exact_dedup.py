@@ -9,12 +9,14 @@ among themselves. No text is shuffled to reach a decision.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoledger.llm.batches import binary_array, byte_view
 from genoledger.llm.corpus import kept_rows, whole_texts
 from genoledger.llm.perfect_hash import PerfectHash, digest_words
 from genoledger.llm.skew import join_groups
@@ -23,6 +25,7 @@ from genoledger.storage.workspace import scratch_table
 
 _WINNER = "struct<doc_id: long, n_chars: int>"
 _LOOKUPS_AT_ONCE = 250_000
+_DIGEST_BYTES = 32
 
 
 def _precedence(row: str) -> str:
@@ -47,6 +50,16 @@ def build_index(history: DataFrame, shard_digests: int = 16_384) -> DataFrame:
     return scratch_table(winners.groupBy("shard").applyInArrow(_fill_slots, layout).withColumn("shards", F.lit(shards)))
 
 
+def extend_index(index: DataFrame, digests: DataFrame, shard_digests: int = 16_384) -> DataFrame:
+    """A new index that also holds some further :func:`text_digests`. No earlier text is needed for it.
+
+    A text that ``index`` knows keeps its winner, and the number of shards grows with the digests. Either may be empty.
+    """
+    held = index.select("digests", "winners").mapInArrow(_list_slots, "digest binary, doc_id long, n_chars int")
+    new = look_up(digests, index).where("slot IS NULL").select(*held.columns)
+    return build_index(scratch_table(held.union(new)), shard_digests)
+
+
 def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
     """Add the ``slot`` and the ``winner`` that the history has for each of some :func:`text_digests`, or nulls.
 
@@ -126,6 +139,13 @@ def _fill_slots(winners: pa.Table) -> pa.Table:
     )
 
 
+def _list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shards in batches:
+        stored, _ = byte_view(shards["digests"])
+        digests = binary_array(stored, np.arange(0, len(stored) + 1, _DIGEST_BYTES))
+        yield pa.record_batch([digests, *shards["winners"].flatten().flatten()], ["digest", "doc_id", "n_chars"])
+
+
 def _read_slots(asking: pa.Table, shard: pa.Table) -> pa.Table:
     slots = np.full(len(asking), -1)
     if len(asking) and len(shard):

@@ -6,7 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from genoledger.llm.exact_dedup import build_index, drop_copies, find_copies, find_copies_within, text_digests
+from genoledger.llm.exact_dedup import (
+    build_index,
+    drop_copies,
+    extend_index,
+    find_copies,
+    find_copies_within,
+    text_digests,
+)
 from genoledger.llm.perfect_hash import PerfectHash
 from genoledger.llm.queries import EXACT_COPIES_SQL, exact_copies
 from tests.llm.texts import ODD_ROWS, documents
@@ -55,6 +62,19 @@ def test_a_stored_index_removes_repeats_and_new_texts_are_grouped_apart(spark, t
     assert tuples(drop_copies(arrivals, index), "doc_id", "text") == [(13, "n e w"), *strangers]
 
 
+def test_an_index_grows_delivery_by_delivery_and_keeps_its_winners(spark):
+    first = [(None, "no id"), *((n, f"text {n}") for n in range(200))]
+    second = [(2000, "no  id"), *((1000 + n, f"text  {n}") for n in range(100, 400)), (3000, "text399")]
+    index = build_index(text_digests(documents(spark, [])))
+    for delivery in (first, second):
+        index = extend_index(index, text_digests(documents(spark, delivery)), shard_digests=50)
+
+    asked = documents(spark, enumerate([*(f"text{n}" for n in range(401)), "noid"]))
+    found = tuples(find_copies(text_digests(asked), index, history_stays=True), "doc_id", "keep_id")
+    assert found == list(enumerate([*range(200), *range(1200, 1400), 400, None]))
+    assert index.count() == 9
+
+
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     given = documents(spark, ODD_ROWS)
     kept = drop_copies(given)
