@@ -7,6 +7,10 @@ have any name, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from genoledger.llm.corpus import read_table
@@ -15,9 +19,12 @@ from genoledger.llm.near_dedup import drop_near_duplicates
 from genoledger.llm.packing import pack_documents
 from genoledger.llm.personal_data import redact
 from genoledger.llm.toxicity import drop_toxic, fit_toxicity
-from genoledger.storage.filesystem import escape_glob
+from genoledger.session import build_session
+from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model, learnt from the ``labels`` table, takes for toxic. Without labels nothing goes."""
@@ -53,15 +60,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to ``<folder>/<stage>`` and read again by the next.
 
-    By default the folder is a new one under ``spark.checkpoint.dir``.
+    By default the folder is a new one under ``spark.checkpoint.dir``. A stage gets its name only once it is whole, so
+    with ``resume`` a run that was cut short goes on, over the same tables, after its last finished stage. Any other
+    stage that is already there raises ``FileExistsError`` before work begins.
     """
     folder = folder or output_folder(spark, "corpus")
+    files, names = FileSystem(spark, folder), [name for name, _ in STAGES]
+    finished = [name for name in names if files.exists(f"{folder}/{name}")]
+    if finished and not (resume and finished == names[: len(finished)]):
+        raise FileExistsError(f"{folder} already holds the stages {', '.join(finished)}")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(escape_glob(f"{folder}/{name}"))
+        if name not in finished:
+            log.info("running %s into %s", name, folder)
+            with files.staging_folder(folder) as staging:
+                stage(spark, docs, sf_dir).write.parquet(f"{staging}/{name}")
+                files.move(f"{staging}/{name}", f"{folder}/{name}")
+        docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, as under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table for each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
+    options = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(SparkSession.getActiveSession() or build_session(), options.tables, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()

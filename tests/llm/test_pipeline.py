@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from genoledger.operators import spreading
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import tuples
 
@@ -23,7 +24,9 @@ def write_corpus(spark, folder, rows, labels):
     pq.write_table(pa.table(columns), folder / "labels.parquet")
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [spreading.BROADCAST_ROWS, 0])
+def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(spreading, "BROADCAST_ROWS", broadcast_rows)
     rows = [*CLEAN.items(), *TOXIC.items(), *PLANTED.items(), *ODD_ROWS]
     write_corpus(spark, tmp_path, rows, [*CLEAN, *TOXIC])
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
@@ -43,3 +46,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_next_to_nothing_passes_through(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "length") == [(None, 1)] * len(rows)
+
+
+def test_a_run_that_failed_while_writing_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def use_filters(**conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    write_corpus(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], [])
+    output, failing = tmp_path / "stages", "assert_true(doc_id < 3, 'cut short') IS NULL"
+    use_filters(first="doc_id > 1", second=failing)
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.main([str(tmp_path), str(output)])
+    assert [path.name for path in output.iterdir()] == ["first"]
+
+    use_filters(first=failing, second="doc_id < 3")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([str(tmp_path), str(output)])
+    corpus_pipeline.main([str(tmp_path), str(output), "--resume"])
+    assert tuples(spark.read.parquet(f"{output}/second"), "doc_id", "text") == [(2, "b")]
+
+
+def test_a_stage_is_not_reused_if_one_before_it_has_to_run_again(spark, tmp_path):
+    (tmp_path / "near_dedup").mkdir()
+    with pytest.raises(FileExistsError, match="near_dedup"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path), resume=True)
