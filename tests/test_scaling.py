@@ -13,6 +13,8 @@ from genoledger.ingest.delivery import TableDelivery
 from genoledger.ingest.matching import CLADE_WITH_LINEAGE, METRICS_WITH_CALLS, WITH_MUTATION_COUNTS, LineMatcher
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.specs import SURVEILLANCE
+from genoledger.sources.delimited import files_to_load
+from genoledger.sources.manifest import classify
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
 from tests.support import assert_same_rows, plan_of, record, run_sql, tuples, write_tables
@@ -149,6 +151,16 @@ def test_scans_read_only_the_columns_they_need(spark, small):
     assert schemas == ["file_name:string,base_pos:string,read_depth:string"]
 
 
+@pytest.mark.parametrize("listed_again", [[], [("f1/results1", b"z"), ("f1/results2", b"0")]])
+def test_tool_files_are_chosen_by_path_and_only_repeated_ones_are_shuffled(scattered, tmp_path, listed_again):
+    files = [("f1/results1", b"b"), ("f1/results2", b"a"), ("f2/results2", b"c"), *listed_again]
+    rows = [{"file_path": f"/drop/R1/analyzed_data/g/{path}", "file_bytes": content} for path, content in files]
+    loaded = files_to_load(classify(LabTables(scattered, write_tables(tmp_path, inbox_files=rows)).inbox_files))
+    assert tuples(loaded, "folder", "file_name", "file_bytes") == [("f1", "results1", b"b"), ("f2", "results2", b"c")]
+    exchanges = [step for step in plan_of(loaded).split("\n\n")[1:] if ") Exchange" in step]
+    assert sum("[kind#" in step or "file_bytes#" in step for step in exchanges) == bool(listed_again)
+
+
 def test_very_long_cells_and_files_are_read_whole(spark, tmp_path):
     # A made-up note of a megabyte, full of what must be quoted.
     note = 'a "quoted", word\r\n' * 60_000
