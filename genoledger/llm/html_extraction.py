@@ -1,8 +1,11 @@
-"""Extract the main text of web pages by inducing a wrapper for each host.
+"""Extract the main text of web pages by inducing a wrapper for each layout of each host.
 
-Every page's tree is aligned with that of another page of its host. Text that stays constant is template, and the
+Every page's tree is aligned with that of another page of its layout. Text that stays constant is template, and the
 slot whose text varies most is the content. Menus and adverts that rotate are told by their links or their markup.
-Only outlines of pages are shuffled for this, and a large host is cut into tiles whose tallies are added up.
+Only outlines of pages are shuffled for this, and a large layout is cut into tiles whose tallies are added up.
+
+The tallies of all layouts also add up to a wrapper of the host. It serves the layouts that are new or have too few
+pages to tell template from chance; such pages are aligned with the most alike among themselves.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -20,37 +23,33 @@ from pyspark.sql import functions as F
 
 from genoledger.llm.batches import as_list, chunks
 from genoledger.llm.corpus import bound_text_batches
-from genoledger.llm.dom import Node, PageParser
+from genoledger.llm.dom import Node, PageParser, child_key
 from genoledger.llm.skew import join_groups
-from genoledger.llm.wrappers import ROOT_SLOT, main_text, tally_pair, without_furniture
+from genoledger.llm.wrappers import (
+    CONSTANT_SHARE,
+    PAGES_TO_DROP_PROSE,
+    ROOT_SLOT,
+    anchors_of,
+    layout_signature,
+    main_text,
+    tally_pair,
+    without_furniture,
+)
 from genoledger.operators.spreading import BROADCAST_ROWS, dealt_out
 from genoledger.storage.workspace import scratch_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-# What fewer of a host's pages share is not its layout. This keeps a wrapper within 40 times the nodes of a page.
-_LEAST_SHARE = 0.05
-_TALLY = pa.schema({"host": pa.string(), "key": pa.int64(), "pages": pa.int64(), "chars": pa.int64()})
+_TALLY = pa.schema({"host": pa.string(), **dict.fromkeys(("layout", "anchor", "key", "pages", "chars"), pa.int64())})
+_OUTLINE = "layout long, shape long, anchors array<long>, outline string"
+_TILE_PAGES = 64
 
 
-def induce_wrappers(pages: DataFrame, tile_pages: int = 64) -> DataFrame:
-    """A stored table of ``host``, its aligned pages as ``n_rows``, and its ``wrapper``, learnt from all pages."""
-    outlining = _with_host(pages).where("host != ''").selectExpr("host", "xxhash64(page_id, html) AS page", "html")
-    outlines = scratch_table(outlining.mapInArrow(_outline, "host string, page long, outline string"))
-    hosts = scratch_table(outlines.groupBy("host").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    tile = F.pmod("page", F.ceil(F.col("n_rows") / tile_pages))
-    tiles = dealt_out(join_groups(outlines, hosts, "host", "page").withColumn("tile", tile), "host", "tile")
-    tallies = scratch_table(
-        tiles.sortWithinPartitions("host", "tile", "page")
-        .mapInArrow(_tally, "host string, key long, pages long, chars long")
-        .groupBy("host", "key")
-        .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
-        .where("pages > 1")
-    )
-    aligned = F.max(F.when(F.col("key") == ROOT_SLOT, F.col("pages"))).alias("aligned")
-    totals = scratch_table(tallies.groupBy("host").agg(F.count("*").alias("n_rows"), aligned))
-    common = join_groups(tallies, totals, "host", "key").where(F.col("pages") >= _LEAST_SHARE * F.col("aligned"))
-    wrapper = F.sort_array(F.collect_list(F.array("key", "pages", "chars"))).alias("wrapper")
-    return scratch_table(common.groupBy("host").agg(F.max("aligned").alias("n_rows"), wrapper))
+def induce_wrappers(pages: DataFrame, tile_pages: int = _TILE_PAGES) -> DataFrame:
+    """A stored table of the wrappers learnt from all pages: per ``host``, ``layout`` and ``anchor``, a ``wrapper``.
+
+    An anchor is a path or a slot. A page is handed only the rows of its own anchors, so a wrapper may be of any size.
+    """
+    return _induce(_outlines(pages), tile_pages)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -61,15 +60,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     is alone on its host or all pages there are copies, is read by its own markup and amounts of text. Equally heavy
     slots are all kept. Repeated rows each get their text, and an empty table gives no rows.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    rows, packed = _with_host(pages), wrappers.withColumn("wrapper", F.to_json("wrapper"))
-    if (wrappers.agg(F.sum(F.size("wrapper"))).first()[0] or 0) <= BROADCAST_ROWS:
-        wrapped = rows.join(F.broadcast(packed), "host", "left")
+    outlines = _outlines(pages)
+    fitted = _wrappers_by_shape(outlines, _induce(outlines, _TILE_PAGES) if wrappers is None else wrappers)
+    parsing = partial(_outline, with_texts=True)
+    rows = _with_host(pages).mapInArrow(parsing, f"page_id long, url string, host string, {_OUTLINE}")
+    packed = fitted.withColumn("wrapper", F.to_json("wrapper"))
+    if (fitted.agg(F.sum(F.size("wrapper") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+        wrapped = rows.join(F.broadcast(packed), "shape", "left")
     else:
-        # Pages without a host would all meet in one task, so each gets a name that no wrapper has.
-        apart = F.coalesce(F.nullif("host", F.lit("")), F.concat(F.lit("/"), F.xxhash64("page_id", "html")))
-        wrapped = join_groups(rows.withColumn("host", apart), packed, "host", F.struct("page_id", "url"), "left")
-    extracting = wrapped.select("page_id", "url", "html", "wrapper")
+        # Pages without a host are not counted and could all meet in one task, so each gets a shape that no wrapper has.
+        apart = F.when(F.col("host") == "", -1 - F.shiftrightunsigned(F.xxhash64("page_id", "outline"), 1))
+        shaped = rows.withColumn("shape", F.coalesce(apart, "shape"))
+        wrapped = join_groups(shaped, packed, "shape", F.struct("page_id", "url"), "left")
+    extracting = wrapped.select("page_id", "url", "outline", "wrapper")
     texts = extracting.mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -80,38 +83,99 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return plain.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
 
 
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's tree without its texts, as JSON."""
+def _outlines(pages: DataFrame) -> DataFrame:
+    outlining = _with_host(pages).where("host != ''").selectExpr("host", "xxhash64(page_id, html) AS page", "html")
+    return scratch_table(outlining.mapInArrow(_outline, f"host string, page long, {_OUTLINE}"))
+
+
+def _induce(outlines: DataFrame, tile_pages: int) -> DataFrame:
+    whole_host = F.xxhash64("host")
+    sizes = scratch_table(outlines.groupBy("host", "layout").agg(F.count("*").alias("n_rows")))
+    pooled = F.when(F.col("n_rows") >= PAGES_TO_DROP_PROSE, F.col("layout")).otherwise(whole_host)
+    rings = scratch_table(sizes.groupBy(pooled.alias("layout")).agg(F.sum("n_rows").alias("n_rows")))
+    members = join_groups(outlines, sizes.drop("host"), "layout", "page").withColumn("layout", pooled).drop("n_rows")
+    tile = F.pmod("page", F.ceil(F.col("n_rows") / tile_pages))
+    tiles = join_groups(members, rings.where("n_rows > 1"), "layout", "page").withColumn("tile", tile)
+    tallies = scratch_table(
+        dealt_out(tiles, "layout", "tile")
+        .sortWithinPartitions("layout", "tile", F.when(F.col("layout") == whole_host, F.col("anchors")), "page")
+        .select("host", "layout", "tile", "outline")
+        .mapInArrow(_tally, "host string, layout long, anchor long, key long, pages long, chars long")
+        .withColumn("layout", F.explode(F.array_distinct(F.array("layout", whole_host))))
+        .groupBy("host", "layout", "anchor", "key")
+        .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+        .where("pages > 1")
+    ).withColumn("place", F.xxhash64("layout", "anchor"))
+    aligned = F.max(F.when(F.col("key") == F.col("anchor"), F.col("pages"))).alias("aligned")
+    totals = scratch_table(tallies.groupBy("place").agg(F.count("*").alias("n_rows"), aligned))
+    # A text block that is not constant is read just like an unknown one, so leaving it out changes no result.
+    telling = join_groups(tallies, totals, "place", "key").where(F.col("pages") >= CONSTANT_SHARE * F.col("aligned"))
+    wrapper = F.sort_array(F.collect_list(F.array("key", "pages", "chars"))).alias("wrapper")
+    return scratch_table(telling.groupBy("host", "layout", "anchor").agg(wrapper))
+
+
+def _wrappers_by_shape(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """A stored table of each ``shape``, its pages as ``n_rows``, and all of its ``wrapper`` that they can look up."""
+    alike = (F.first(name).alias(name) for name in ("host", "layout", "anchors"))
+    shapes = scratch_table(outlines.groupBy("shape").agg(F.count("*").alias("pages"), *alike))
+    supported = wrappers.where((F.col("anchor") == ROOT_SLOT) & (F.col("wrapper")[0][1] >= PAGES_TO_DROP_PROSE))
+    chosen = _look_up(shapes, supported.selectExpr("layout", "layout AS own"), "layout")
+    asked = chosen.withColumn("anchor", F.explode("anchors")).select(
+        "shape", "pages", F.xxhash64(F.coalesce("own", F.xxhash64("host")), "anchor").alias("place")
+    )
+    stored = wrappers.select(F.xxhash64("layout", "anchor").alias("place"), "wrapper")
+    wrapper = F.sort_array(F.flatten(F.collect_list("wrapper"))).alias("wrapper")
+    found = _look_up(scratch_table(asked), stored, "place")
+    return scratch_table(found.groupBy("shape").agg(F.max("pages").alias("n_rows"), wrapper))
+
+
+def _look_up(shapes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A left join on a ``key`` that very many shapes may share."""
+    groups = scratch_table(shapes.groupBy(key).agg(F.count("*").alias("n_rows")).join(facts, key, "left"))
+    return join_groups(shapes, groups, key, "shape").drop("n_rows")
+
+
+def _outline(batches: Iterator[pa.RecordBatch], with_texts: bool = False) -> Iterator[pa.RecordBatch]:
+    """Each page's tree as JSON, its layout and anchors, and its shape, which is a hash of those two."""
 
     def bare(node: Node) -> list:
-        return [node.label, node.key, list(map(bare, node.children)), node.chars]
+        return [node.label, node.key, list(map(bare, node.children)), node.chars, node.text if with_texts else ""]
+
+    def describe(host: str, page: str) -> tuple[int, int, list[int], str]:
+        tree = without_furniture(parser.parse(page))
+        layout, anchors = child_key(layout_signature(tree), host), anchors_of(tree)
+        outline = json.dumps(bare(tree), ensure_ascii=False, separators=(",", ":"))
+        return layout, child_key(layout, str(sorted(anchors))), anchors, outline
 
     parser = PageParser()
     for chunk in chunks(batches, "html"):
-        trees = (without_furniture(parser.parse(page)) for page in as_list(chunk["html"]))
-        outlines = [json.dumps(bare(tree), separators=(",", ":")) for tree in trees]
-        yield chunk.drop_columns("html").append_column("outline", pa.array(outlines))
+        described = map(describe, as_list(chunk["host"]), as_list(chunk["html"]))
+        outlined = chunk.drop_columns("html")
+        for name, values in zip(("layout", "shape", "anchors", "outline"), zip(*described)):
+            outlined = outlined.append_column(name, pa.array(values))
+        yield outlined
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align the pages of each tile in a ring, so that every page is counted once."""
+def _tree(label: str, key: int, children: list, chars: int, text: str) -> Node:
+    return Node(label, key, [_tree(*child) for child in children], chars, False, text)
 
-    def tree(label: str, key: int, children: list, chars: int) -> Node:
-        return Node(label, key, [tree(*child) for child in children], chars)
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the pages of each tile in a ring, so that every page is counted once."""
     rows = (
         row
         for chunk in chunks(batches, "outline")
-        for row in zip(*(as_list(chunk[name]) for name in ("host", "tile", "outline")))
+        for row in zip(*(as_list(chunk[name]) for name in ("host", "layout", "tile", "outline")))
     )
-    for (host, _), tile in groupby(rows, itemgetter(0, 1)):
-        trees = (tree(*json.loads(outline)) for *_, outline in tile)
+    for (host, layout, _), tile in groupby(rows, itemgetter(0, 1, 2)):
+        trees = (_tree(*json.loads(outline)) for *_, outline in tile)
         first, pages, chars = next(trees), Counter(), Counter()
         for page, other in pairwise(chain([first], trees, [first])):
-            for key, varying in tally_pair(page, other):
-                pages[key] += 1
-                chars[key] += varying
-        yield pa.record_batch([[host] * len(pages), list(pages), list(pages.values()), list(chars.values())], _TALLY)
+            for anchor, key, varying in tally_pair(page, other):
+                pages[anchor, key] += 1
+                chars[anchor, key] += varying
+        if counted := [(host, layout, *entry, pages[entry], chars[entry]) for entry in pages]:
+            yield pa.record_batch(list(map(list, zip(*counted))), _TALLY)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +183,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def unpack(wrapper: str | None) -> dict[int, tuple[int, int]]:
         return {key: (pages, chars) for key, pages, chars in json.loads(wrapper or "[]")}
 
-    parser = PageParser()
-    for chunk in chunks(batches, "html"):
+    for chunk in chunks(batches, "outline"):
         texts = [
-            main_text(without_furniture(parser.parse(page)), unpack(wrapper))
-            for page, wrapper in zip(as_list(chunk["html"]), as_list(chunk["wrapper"]))
+            main_text(_tree(*json.loads(outline)), unpack(wrapper))
+            for outline, wrapper in zip(as_list(chunk["outline"]), as_list(chunk["wrapper"]))
         ]
         yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})

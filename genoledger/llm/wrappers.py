@@ -15,9 +15,9 @@ from genoledger.llm.dom import CONTAINERS, PROSE, TEXT, Node, child_key, match_t
 
 ROOT_SLOT = 1
 
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 # Two articles can share a paragraph by chance, so dropping one takes the agreement of more pages.
-_PAGES_TO_DROP_PROSE = 5
+PAGES_TO_DROP_PROSE = 5
 # Pages that differ in less are copies, which say nothing about what the template is.
 _LEAST_DIFFERENCE = 0.1
 _MAIN_SHARE = 0.6
@@ -57,12 +57,39 @@ def _slots(element: Node, slot: int) -> Iterator[tuple[Node, int | None]]:
         if child.label == TEXT or child.tag in PROSE and child.tag not in CONTAINERS:
             yield child, None
         else:
-            # Bare boxes are told apart by how they start, so that an optional one does not shift the others.
-            name = f"div>{child.children[0].label}" if child.label == "div" and child.children else child.label
+            name = _slot_name(child)
             seen[name] += 1
             yield child, child_key(slot, f"{name}[{seen[name]}]")
 
 
+def _slot_name(element: Node) -> str:
+    """Bare boxes are told apart by how they start, so that an optional one does not shift the others."""
+    return f"div>{element.children[0].label}" if element.label == "div" and element.children else element.label
+
+
+def layout_signature(page: Node) -> int:
+    """A hash of the kinds of boxes that frame a page's text, however often each is repeated.
+
+    What an article holds is not part of the frame, and neither are the lists, tables and figures beside paragraphs.
+    """
+    frame = [page]
+    for element in frame:
+        if element.tag != "article":
+            in_text = element is not page and any(child.tag == "p" for child in element.children)
+            boxes = (child for child, slot in _slots(element, ROOT_SLOT) if slot is not None)
+            frame += [box for box in boxes if not in_text or box.tag in ("div", "main", "article")]
+    return child_key(0, str(sorted({(element.key, _slot_name(element)) for element in frame})))
+
+
+def anchors_of(page: Node) -> list[int]:
+    """A page's paths and then its slots, outermost first. Every key that it looks up in a wrapper belongs to one."""
+    slots = [(page, ROOT_SLOT)]
+    for element, slot in slots:
+        slots += [(child, own) for child, own in _slots(element, slot) if own is not None]
+    paths = dict.fromkeys(node.key for node in _all_nodes(page) if node.label != TEXT)
+    return [*paths, *(slot for _, slot in slots)]
+
+
 def _combined(children: Iterable[tuple[Node, float]]) -> float:
     """The weight of an element from those of its children. A list of records, such as comments, weighs as one."""
     total, records = 0, Counter()
@@ -74,17 +101,21 @@ def _combined(children: Iterable[tuple[Node, float]]) -> float:
     return total + records.total()
 
 
-def tally_pair(page: Node, other: Node) -> list[tuple[int, int]]:
-    """The keys that one alignment counts for ``page``, each with its varying characters; nothing for copies."""
+def tally_pair(page: Node, other: Node) -> list[tuple[int, int, int]]:
+    """The anchor, key and varying characters of all that one alignment counts for ``page``; nothing for copies.
+
+    The anchor of a text block is its parent's path. Paths and slots are their own anchors.
+    """
     constant, nodes = set(match_trees(page, other)[1]), _all_nodes(page)
     paths = {node.key for node in nodes if node.label != TEXT} & {node.key for node in _all_nodes(other)}
-    tally = [(key, 0) for key in constant | paths]
+    blocks = {(node.key, child.key, 0) for node in nodes for child in node.children if child.key in constant}
+    tally = [*blocks, *((path, path, 0) for path in paths)]
 
     def varying(node: Node, slot: int | None) -> int:
         if slot is None:
             return sum(inner.chars for inner in _all_nodes(node) if inner.key not in constant)
-        tally.append((slot, _combined((child, varying(child, own)) for child, own in _slots(node, slot))))
-        return tally[-1][1]
+        tally.append((slot, slot, _combined((child, varying(child, own)) for child, own in _slots(node, slot))))
+        return tally[-1][2]
 
     if varying(page, None) <= _LEAST_DIFFERENCE * sum(node.chars for node in nodes):
         return []
@@ -116,11 +147,11 @@ def main_text(page: Node, wrapper: Mapping[int, tuple[int, int]]) -> str:
 def _without_template(node: Node, parent: Node, slot: int | None, wrapper: Mapping[int, tuple[int, int]]) -> _Part:
     if node.label == TEXT:
         agreeing = wrapper[node.key][0] if node.key in wrapper else 0
-        if not agreeing or agreeing < _CONSTANT_SHARE * wrapper[parent.key][0]:
+        if not agreeing or agreeing < CONSTANT_SHARE * wrapper[parent.key][0]:
             return _Part(node, [node.text], node.chars, [])
-        return _Part(node, [node.text] if parent.label in PROSE and agreeing < _PAGES_TO_DROP_PROSE else [], 0, [])
+        return _Part(node, [node.text] if parent.label in PROSE and agreeing < PAGES_TO_DROP_PROSE else [], 0, [])
     pages, chars = wrapper.get(slot, (0, 0))
-    if not chars and pages >= _PAGES_TO_DROP_PROSE and pages >= _CONSTANT_SHARE * wrapper[ROOT_SLOT][0]:
+    if not chars and pages >= PAGES_TO_DROP_PROSE and pages >= CONSTANT_SHARE * wrapper[ROOT_SLOT][0]:
         return _Part(node, [], 0, [])
     children = _slots(node, slot) if slot else ((child, None) for child in node.children)
     parts = [_without_template(child, node, own, wrapper) for child, own in children]

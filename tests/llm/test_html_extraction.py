@@ -90,6 +90,31 @@ def test_wrappers_find_the_article_where_markup_gives_no_hint(scattered, monkeyp
     assert sorted(found, key=str) == sorted(((*row, len(row[1])) for row in expected), key=str)
 
 
+def layout_page(name, number, extra=""):
+    """A short article between a menu and a long footer, whose box is the same in every layout but not its text."""
+    title, text = article(number)[:2]
+    return f"""<div class="top{name}">{line((name, "menu"), 8)}</div>
+        <div class="mid{name}"><h1>{title}</h1><p>{text}</p><p>{line((name, "note"), 9)}</p>{extra}</div>
+        <div class="end">{line((name, "small print"), 90)}</div>"""
+
+
+@pytest.mark.parametrize("sizes", [(900, 100), (100,) * 5, (990, 6)])
+def test_every_layout_of_a_host_is_learnt_whatever_its_share(spark, sizes):
+    names = [name for name, size in zip("abcde", sizes) for _ in range(size)]
+    rows = [(number, "https://a.example/", layout_page(name, number)) for number, name in enumerate(names)]
+    expected = {number: "\n".join(article(number)[:2]) for number in range(len(names))}
+    assert dict(tuples(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
+
+
+def test_a_rare_layout_is_learnt_although_every_page_has_a_box_of_its_own(spark):
+    def page(name, number):
+        return layout_page(name, number, f"<div id=x{'x'.join(str(number))}></div>").replace('"end"', f"end{name}")
+
+    rows = [(number, "https://a.example/", page("ab"[number % 10 == 0], number)) for number in range(400)]
+    expected = {number: "\n".join(article(number)[:2]) for number in range(400)}
+    assert dict(tuples(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
+
+
 def test_a_wrapper_serves_pages_that_it_has_not_seen(spark):
     known = pages(spark, [(number, "https://a.example/", unmarked_page(number)) for number in range(12)])
     unseen = pages(spark, [(60, "https://a.example/new", unmarked_page(60))])
