@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import html
-import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Container
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 TEXT = "#text"
@@ -45,7 +46,8 @@ _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _DEEPEST = 100
-_SIBLINGS_AT_ONCE = 48
+# Up to so many pairs of siblings, a plain table is faster than arrays. Both find a best alignment.
+_PLAIN_CELLS = 48 * 48
 
 
 class Node(NamedTuple):
@@ -163,30 +165,21 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
 def match_trees(one: Node, other: Node) -> tuple[int, tuple[int, ...]]:
     """Simple tree matching (Yang, 1991): the score of the best alignment, and the keys of its equal text blocks.
 
-    Nodes match if their labels and their parents do, in order. A match scores 1, and 2 if the texts are equal. Very
-    long lists of children are aligned stretch by stretch, which keeps the cost linear in them.
+    Nodes match if their labels and their parents do, in order. A match scores 1, and 2 if the texts are equal.
     """
     if one.label != other.label:
         return 0, ()
     if one.label == TEXT:
         return (2, (one.key,)) if one.key == other.key else (1, ())
     mine, theirs = one.children, other.children
-    if len(mine) == len(theirs) == 1:
-        score, equal = match_trees(mine[0], theirs[0])
-        return score + 1, equal
-    stretches = math.ceil(max(len(mine), len(theirs)) / _SIBLINGS_AT_ONCE)
-    if len(mine) * len(theirs) <= _SIBLINGS_AT_ONCE**2:
-        stretches = 1
-    score, equal = 1, []
-    for part in range(stretches):
-        sides = (side[len(side) * part // stretches : len(side) * (part + 1) // stretches] for side in (mine, theirs))
-        more, keys = _match_children(*sides)
-        score += more
-        equal += keys
-    return score, tuple(equal)
+    score, equal = match_trees(mine[0], theirs[0]) if len(mine) == len(theirs) == 1 else _match_children(mine, theirs)
+    return score + 1, equal
 
 
 def _match_children(mine: list[Node], theirs: list[Node]) -> tuple[int, tuple[int, ...]]:
+    if len(mine) > 1 and len(mine) * len(theirs) > _PLAIN_CELLS:
+        matched = [_match_children(*sides) for sides in _split_alignment(mine, theirs)]
+        return sum(score for score, _ in matched), tuple(key for _, equal in matched for key in equal)
     best = [(0, ())] * (len(theirs) + 1)
     for child in mine:
         row = [(0, ())]
@@ -196,3 +189,64 @@ def _match_children(mine: list[Node], theirs: list[Node]) -> tuple[int, tuple[in
             row.append((diagonal[0] + score, diagonal[1] + equal) if diagonal[0] + score > skipping[0] else skipping)
         best = row
     return best[-1]
+
+
+def _split_alignment(mine: list[Node], theirs: list[Node]) -> list[tuple[list[Node], list[Node]]]:
+    """Cut two long lists where a best alignment passes: at their equal ends, or else in half (Hirschberg, 1975)."""
+    shorter = min(len(mine), len(theirs))
+    head = next((place for place in range(shorter) if mine[place] != theirs[place]), shorter)
+    tail = next((place for place in range(shorter - head) if mine[~place] != theirs[~place]), shorter - head)
+    if head or tail:
+        before, after = ([([node], [node]) for node in end] for end in (mine[:head], mine[len(mine) - tail :]))
+        return [*before, (mine[head : len(mine) - tail], theirs[head : len(theirs) - tail]), *after]
+    half = len(mine) // 2
+    ahead, behind = _prefix_scores(mine[:half], theirs), _prefix_scores(mine[half:][::-1], theirs[::-1])
+    totals = ahead + behind[::-1]
+    cuts = np.flatnonzero(totals == totals.max())
+    cut = int(cuts[len(cuts) // 2])
+    return [(mine[:half], theirs[:cut]), (mine[half:], theirs[cut:])]
+
+
+def _prefix_scores(mine: list[Node], theirs: list[Node]) -> np.ndarray:
+    """The best score of ``mine`` against each prefix of ``theirs``.
+
+    A text that only one side has cannot be equal to another, so nodes that differ only in such texts are scored once,
+    and two nodes without a text in common are scored by their structure.
+    """
+    shared = _text_keys(mine) & _text_keys(theirs)
+    rivals, structures, holders = {}, {}, defaultdict(list)
+    rival_of = np.array([rivals.setdefault(_masked(node, shared, -1), len(rivals)) for node in theirs])
+    structure_of = np.array([structures.setdefault(_masked(rival, (), -1), len(structures)) for rival in rivals])
+    for rival, number in rivals.items():
+        for key in _text_keys([rival]):
+            holders[key].append((number, rival))
+
+    @lru_cache(64)
+    def by_structure(child: Node) -> np.ndarray:
+        return np.array([match_trees(child, structure)[0] for structure in structures])
+
+    @lru_cache(64)
+    def scores(child: Node) -> np.ndarray:
+        row = by_structure(_masked(child, (), -2))[structure_of]
+        for number, rival in dict(held for key in _text_keys([child]) for held in holders[key]).items():
+            row[number] = match_trees(child, rival)[0]
+        return row[rival_of]
+
+    best = np.zeros(len(theirs) + 1, np.int64)
+    for child in mine:
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + scores(_masked(child, shared, -2))))
+    return best
+
+
+def _text_keys(nodes: list[Node]) -> set[int]:
+    inside = list(nodes)
+    for node in inside:
+        inside += node.children
+    return {node.key for node in inside if node.label == TEXT}
+
+
+def _masked(node: Node, kept: Container[int], mask: int) -> Node:
+    """A hashable copy in which the text blocks have the key ``mask``, unless theirs is among the ``kept``."""
+    if node.label == TEXT:
+        return Node(TEXT, node.key if node.key in kept else mask, ())
+    return Node(node.label, 0, tuple([_masked(child, kept, mask) for child in node.children]))

@@ -1,13 +1,14 @@
 """Extraction from made-up sites, whose articles are known because the test puts them there."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from genoledger.llm import html_extraction
-from genoledger.llm.dom import PageParser, match_trees
+from genoledger.llm.dom import TEXT, PageParser, match_trees
 from genoledger.llm.html_extraction import extract_main_text, induce_wrappers
 from genoledger.llm.queries import page_texts
 from genoledger.llm.wrappers import main_text, without_furniture
@@ -69,6 +70,36 @@ def test_tree_matching_keeps_order_and_levels():
     assert match_trees(one, other)[0] == 4 and len(match_trees(one, other)[1]) == 1
 
 
+def test_constant_blocks_are_matched_in_long_lists_of_unequal_length():
+    def page(name, before, after):
+        lines = [*(f"{name} {n}" for n in range(before)), *(f"menu {n}" for n in range(40))]
+        return PageParser().parse("<p>" + "<p>".join([*lines, *(f"{name} {n}." for n in range(after))]))
+
+    assert len(match_trees(page("a", 0, 60), page("b", 0, 220))[1]) == 40
+    assert len(match_trees(page("a", 5, 55), page("b", 150, 70))[1]) == 40
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_long_lists_score_as_in_a_full_table(seed):
+    def plain(one, other):
+        if one.label != other.label or one.label == TEXT:
+            return (one.label == other.label) + (one.key == other.key)
+        best = [0] * (len(other.children) + 1)
+        for child in one.children:
+            above, best = best, [0]
+            for place, rival in enumerate(other.children):
+                best.append(max(best[-1], above[place + 1], above[place] + plain(child, rival)))
+        return best[-1] + 1
+
+    def page():
+        forms = draw.choices(["<p>{}</p>", "{}<br>", "<div><h4>{}</h4><p>reply</p></div>"], k=draw.randint(60, 200))
+        return PageParser().parse("".join(form.format(draw.randrange(2 + 40 * seed)) for form in forms))
+
+    draw = random.Random(seed)
+    one, other = page(), page()
+    assert match_trees(one, other)[0] == plain(one, other)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
 def test_wrappers_find_the_article_where_markup_gives_no_hint(scattered, monkeypatch, broadcast_rows):
     monkeypatch.setattr(html_extraction, "BROADCAST_ROWS", broadcast_rows)
