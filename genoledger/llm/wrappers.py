@@ -124,12 +124,16 @@ def tally_pair(page: Node, other: Node) -> list[tuple[int, int, int]]:
 
 
 class _Part(NamedTuple):
-    """An element without the template: its texts, how much varying text it is expected to hold, and its own parts."""
+    """An element without the template: its texts, how much varying text it is expected to hold, and its own parts.
+
+    ``induced`` is set where that weight comes from the wrapper and not from this page alone.
+    """
 
     node: Node
     texts: list[str]
     weight: float
     parts: list[_Part]
+    induced: bool = False
 
 
 def main_text(page: Node, wrapper: Mapping[int, tuple[int, int]]) -> str:
@@ -158,20 +162,30 @@ def _without_template(node: Node, parent: Node, slot: int | None, wrapper: Mappi
     weight = _combined((part.node, part.weight) for part in parts)
     if pages and weight:
         weight = chars / pages
-    return _Part(node, [text for part in parts for text in part.texts], weight, parts)
+    return _Part(node, [text for part in parts for text in part.texts], weight, parts, pages > 0)
 
 
 def _main_part(whole: _Part) -> int | None:
     """The place of the one container that holds the article, or None if the article is spread over the parts.
 
-    That is the one which the markup declares, else the heaviest if it has the headline and more, or most of the weight.
+    The wrapper's weights choose it. Where they single out none, it is the one which the markup declares, or else the
+    heaviest on this page.
     """
     if whole.node.tag == "article":
         return None
+    heaviest = _heaviest_part(whole)
+    if heaviest is not None and whole.parts[heaviest].induced:
+        return heaviest
     declared = [place for place, part in enumerate(whole.parts) if part.texts and part.node.tag in ("article", "main")]
     weights = [part.weight for part in whole.parts]
     if len(declared) == 1 and (_headlines(whole.parts[declared[0]]) or weights[declared[0]] == max(weights)):
         return declared[0]
+    return heaviest
+
+
+def _heaviest_part(whole: _Part) -> int | None:
+    """The place of the heaviest part, if it is a container with the headline and more, or with most of the weight."""
+    weights = [part.weight for part in whole.parts]
     if not any(weights):
         return None
     place = weights.index(max(weights))

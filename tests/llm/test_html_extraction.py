@@ -146,6 +146,17 @@ def test_a_rare_layout_is_learnt_although_every_page_has_a_box_of_its_own(spark)
     assert dict(tuples(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
 
 
+def test_the_wrapper_chooses_the_slot_and_the_tag_only_without_one(spark):
+    def page(number):
+        teaser = f"<article><h1>{line((number, 'title'), 4)}</h1><p>{line((number, 'teaser'), 3)}</p></article>"
+        return f"{teaser}<div class=x><p>{line(number, 80)}</p></div>"
+
+    rows = [(number, f"https://{'a' if number else 'alone'}.example/", page(number)) for number in range(9)]
+    bodies = {number: line(number, 80) for number in range(1, 9)} | {0: line((0, "teaser"), 3)}
+    expected = {number: f"{line((number, 'title'), 4)}\n{body}" for number, body in bodies.items()}
+    assert dict(tuples(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
+
+
 def test_a_wrapper_serves_pages_that_it_has_not_seen(spark):
     known = pages(spark, [(number, "https://a.example/", unmarked_page(number)) for number in range(12)])
     unseen = pages(spark, [(60, "https://a.example/new", unmarked_page(60))])
