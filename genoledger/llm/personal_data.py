@@ -115,28 +115,37 @@ def _patterns(left: Column) -> Column:
 
 
 def bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
-    """Per ``instance`` of some stored mentions, their number ``n_rows``, its ``kind`` or null, and ``confidence``."""
-    seeded = mentions.groupBy("instance").agg(F.count("*").alias("n_rows"), F.min("kind").alias("kind"))
+    """Per ``instance`` of some stored mentions, their number ``n_rows``, its ``kind`` or null, and ``confidence``.
+
+    An instance is judged by the share of its mentions that lie in any reliable pattern. Copies of a text count once.
+    """
+    counts = F.count("*").alias("n_rows"), F.count_distinct("text_hash", "start").alias("mentions")
+    contexts = scratch_table(mentions.groupBy("instance", "patterns").agg(*counts, F.min("kind").alias("kind")))
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "mentions"))
+    seeded = contexts.groupBy("instance").agg(*totals, F.min("kind").alias("kind"))
     instances = scratch_table(seeded.withColumn("confidence", F.when(F.col("kind").isNotNull(), 1.0)))
-    fits = mentions.select("instance", F.explode("patterns").alias("pattern"))
-    edges = scratch_table(fits.groupBy("pattern", "instance").agg(F.count("*").alias("mentions")))
+    fits = contexts.select("instance", "patterns", "mentions", F.explode("patterns").alias("pattern"))
+    edges = scratch_table(fits.groupBy("pattern", "instance").agg(F.count("*").alias("contexts")))
     for _ in range(rounds):
         patterns = scratch_table(_reliable_patterns(edges, instances, min_confidence))
         if patterns.isEmpty():
             break
+        # A mention may lie in several reliable patterns at once, and still counts as one.
         votes = (
-            join_groups(edges, patterns, "pattern", "instance")
-            .groupBy("instance")
+            join_groups(fits, patterns, "pattern", F.struct("instance", "patterns"))
+            .groupBy("instance", "patterns")
             .agg(F.max("verdict").alias("verdict"), F.max("mentions").alias("mentions"))
+            .groupBy("instance")
+            .agg(F.max("verdict").alias("verdict"), F.sum("mentions").alias("cued"))
         )
-        accepted = F.col("kind").isNull() & (F.col("mentions") >= _LEAST_SHARE_OF_MENTIONS * F.col("n_rows"))
+        accepted = F.col("kind").isNull() & (F.col("cued") >= _LEAST_SHARE_OF_MENTIONS * F.col("mentions"))
         verdict = F.when(accepted, F.col("verdict"))
         revised = [F.coalesce(name, verdict[name]).alias(name) for name in ("kind", "confidence")]
         voted = instances.join(votes, "instance", "left")
-        instances = scratch_table(voted.select("instance", "n_rows", *revised, accepted.alias("is_new")))
+        instances = scratch_table(voted.select("instance", "n_rows", "mentions", *revised, accepted.alias("is_new")))
         if instances.where("is_new").isEmpty():
             break
-    return instances.drop("is_new")
+    return instances.drop("mentions", "is_new")
 
 
 def _reliable_patterns(edges: DataFrame, instances: DataFrame, min_confidence: float) -> DataFrame:
@@ -150,9 +159,9 @@ def _reliable_patterns(edges: DataFrame, instances: DataFrame, min_confidence: f
     return (
         join_groups(edges, instances, "instance", "pattern")
         .groupBy("pattern")
-        .agg(F.count("*").alias("n_rows"), F.count("kind").alias("known"), verdict)
-        .where((F.col("verdict.confidence") >= min_confidence) & (F.col("known") < F.col("n_rows")))
-        .drop("known")
+        .agg(F.sum("contexts").alias("n_rows"), F.count_if(F.isnull("kind")).alias("unknown"), verdict)
+        .where((F.col("verdict.confidence") >= min_confidence) & (F.col("unknown") > 0))
+        .drop("unknown")
     )
 
 

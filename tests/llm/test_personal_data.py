@@ -78,6 +78,19 @@ def test_reliable_patterns_find_unseen_identifiers_round_by_round(scattered, pla
     assert learned == {**{f"user_{n}": "email" for n in range(20)}, **first_hand, **second_hand}
 
 
+def test_mentions_count_once_over_all_reliable_patterns_and_all_copies(scattered):
+    # The cues, addresses and handles are made up for the test.
+    cues = [f"cue{letter}" for letter in "abcdefghijkl"]
+    lines = [f"{cue} person{n}@example.org" for cue in cues for n in range(12)]
+    lines += [f"write to person{n}@example.org right now" for n in range(12)]
+    lines += [f"{cue} spread_out" for cue in cues]
+    lines += ["cuea much_copied", *["signed much_copied"] * 50]
+    lines += [*["write to 2024-01-01 right now"] * 50, *(f"dated 2024-01-01 page {n}" for n in range(15))]
+    found = find_personal_data(documents(scattered, [*enumerate(lines)])).selectExpr("document.text", "inline(spans)")
+    learned = [text[start:end] for text, start, end, *_ in tuples(found.where("learned"))]
+    assert sorted(learned) == ["much_copied"] * 51 + ["spread_out"] * 12
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     crowded = "\U0001f600 " + "write to a@example.org or é 10.0.0.1\n" * 8_000
     changed = {
