@@ -47,8 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each row lies in sequences of 2,048 tokens."""
-    return pack_documents(docs).drop("ids")
+    """Each piece of each row, with its token ``ids`` and its place in sequences of 2,048 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [

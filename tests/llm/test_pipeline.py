@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from genoledger.llm.packing import tokenize
 from genoledger.operators import spreading
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import tuples
@@ -42,6 +43,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(after, "doc_id")
 
 
+def test_the_result_holds_every_token_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    rows = [(1, CLEAN[1]), (2, " ".join(prose(2, 3000))), (3, None)]
+    write_corpus(spark, tmp_path, rows, [])
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").select("doc_id", "ids").collect()
+    joined = {doc_id: b"".join(ids for owner, ids in pieces if owner == doc_id) for doc_id, _ in rows}
+    assert len(pieces) > len(rows)
+    assert joined == dict(tokenize(documents(spark, rows)).select("doc_id", "ids").collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_next_to_nothing_passes_through(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [])
