@@ -15,6 +15,15 @@ from genoledger.llm.packing import pack_documents
 from genoledger.llm.personal_data import KINDS, locate_personal_data
 from genoledger.llm.sharding import assign_shards
 from genoledger.llm.toxicity import fit_toxicity, score_toxicity
+from genoledger.llm.url_filter import judge_urls, rule_table
+
+# The crawl's rules, each an action, a host and a path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 # What ``exact_copies`` returns, in DuckDB's SQL.
 EXACT_COPIES_SQL = r"""
@@ -91,3 +100,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, by shingles of five words and a similarity of 0.8 or more."""
     return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the rule that fits its URL or else by those that fit its aliases."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES)).drop("url")
