@@ -17,7 +17,7 @@ from genoledger.operators.crowded_joins import join_in_tiles
 from genoledger.operators.reshape import union_all
 from genoledger.operators.spreading import TILE_ROWS, as_lookup
 from genoledger.schema import GROUP, RESULT, TITLE_IDS, TOOL_KINDS
-from genoledger.storage.workspace import checkpoint
+from genoledger.storage.workspace import measured_checkpoint
 
 _LEVELS = _RESULT, _RAW_ID_IN_GROUP, _SAMPLE_IN_RUN = (*RESULT,), (*GROUP, "raw_id"), ("run_id", "sample_id")
 
@@ -49,8 +49,8 @@ class LineMatcher:
     """Joins what is made of some tool ``lines``, which have a ``kind``. Lines that are not loaded must be left out."""
 
     def __init__(self, lines: DataFrame):
-        self._crowded = checkpoint(_crowded_keys(lines))
-        counts = self._crowded.agg(*(F.count_if(match.is_crowded) for match in _MATCHES)).first()
+        per_match = (F.count_if(match.is_crowded) for match in _MATCHES)
+        self._crowded, counts = measured_checkpoint(_crowded_keys(lines), *per_match)
         self._crowded_counts = dict(zip(_MATCHES, counts))
 
     @classmethod

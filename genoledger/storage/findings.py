@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genoledger.storage.parts import PartedTable
+from genoledger.storage.workspace import measured
 
 log = logging.getLogger(__name__)
 
 
-def record_findings(findings: DataFrame, path: str, label: str = "latest") -> bool:
-    """Add ``findings`` to the table at ``path``, and warn and return true if there are any."""
-    table = PartedTable(findings.sparkSession, path, findings.schema)
-    part = table.append(findings, label)
-    if table.read([part]).isEmpty():
-        return False
-    log.warning("input needs attention, see %s", part.path)
-    return True
+def record_findings(findings: DataFrame, path: str, label: str = "latest") -> int:
+    """Add ``findings`` to the table at ``path``, warn if there are any, and say how many."""
+    watched, sizes = measured(findings, F.count("*"))
+    part = PartedTable(findings.sparkSession, path, findings.schema).append(watched, label)
+    (count,) = sizes()
+    if count:
+        log.warning("%d findings need attention, see %s", count, part.path)
+    return count

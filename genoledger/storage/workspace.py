@@ -9,7 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from genoledger.storage.filesystem import FileSystem, escape_glob, unique_name
 
@@ -42,6 +42,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """``rows`` again, and a function that gives some aggregates of them once they were written, without another job."""
+    observation, names = Observation(), [f"metric_{number}" for number in range(len(metrics))]
+    watched = rows.observe(observation, *(metric.alias(name) for metric, name in zip(metrics, names)))
+    return watched, lambda: list(map(observation.get.__getitem__, names))
+
+
+def measured_checkpoint(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, list]:
+    """A :func:`checkpoint`, and some aggregates of its rows that are taken while it is written."""
+    watched, values = measured(rows, *metrics)
+    return checkpoint(watched), values()
+
+
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for readers that each need only some columns or partitions."""
     spark = rows.sparkSession
