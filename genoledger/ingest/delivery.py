@@ -31,7 +31,6 @@ from genoledger.schema import (
     METADATA,
     METRIC_KINDS,
     SHEET_FILE_NAMES,
-    SHEET_KINDS,
     STUDY,
     TOOL_KINDS,
     USUAL_SHEETS,
@@ -40,11 +39,12 @@ from genoledger.schema import (
     SheetPaths,
 )
 from genoledger.sources.admission import needed_sheets
+from genoledger.sources.byte_ranges import RANGE_BYTES
 from genoledger.sources.delimited import files_to_load, fixed_columns, open_columns, read_lines, unusable_files
 from genoledger.sources.folders import list_run_folders
 from genoledger.sources.manifest import classify, folder_layout, run_roots
 from genoledger.sources.tables import LabTables
-from genoledger.storage.workspace import scratch_table
+from genoledger.storage.workspace import background, scratch_table
 
 
 class Delivery(ABC):
@@ -162,17 +162,23 @@ class TableDelivery(Delivery):
 
 
 class FileDelivery(Delivery):
-    """Runs as ``file_path`` and ``file_bytes``, or as a listing. The files are parsed once, on creation."""
+    """Runs as ``file_path`` and ``file_bytes``, or as a listing.
 
-    def __init__(self, files: DataFrame, study: bool = False, sheets: SheetPaths = USUAL_SHEETS):
+    The files are parsed once, on creation. One that exceeds ``range_bytes`` is shared out among many tasks.
+    """
+
+    def __init__(
+        self, files: DataFrame, study: bool = False, sheets: SheetPaths = USUAL_SHEETS, range_bytes: int = RANGE_BYTES
+    ):
         if "size_bytes" not in files.columns:
             files = files.withColumn("size_bytes", F.length("file_bytes"))
         super().__init__(classify(files, sheets), study)
         self._sheets = sheets
-        self._sheet_kinds = (STUDY,) if study else SHEET_KINDS
-        tool_output = read_lines(files_to_load(self.manifest, [*self.tool_kinds, VARIANTS]))
-        of_sheets = read_lines(files_to_load(self.manifest, self._sheet_kinds), spread=True, kinds=sheets.kinds)
-        self._lines = scratch_table(tool_output.union(of_sheets), "kind")
+        self._sheet_kinds = [kind for kind in sheets.kinds if kind.name == STUDY.name or not study]
+        with background(files.sparkSession) as start:
+            tool_output = start(files_to_load, self.manifest, [*self.tool_kinds, VARIANTS], range_bytes)
+            of_sheets = read_lines(files_to_load(self.manifest, self._sheet_kinds, range_bytes), sheets.kinds)
+        self._lines = scratch_table(read_lines(tool_output.result()).union(of_sheets), "kind")
 
     @classmethod
     def from_folders(

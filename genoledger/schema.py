@@ -35,6 +35,11 @@ class FileKind:
     separator: str = "\t"
     latin1: bool = False
 
+    @property
+    def encoding(self) -> str:
+        """How the file's text is written as bytes."""
+        return "latin-1" if self.latin1 else "utf-8"
+
     @property
     def headers(self) -> dict[str, str]:
         """Every usual header by column name, the key first."""

@@ -22,8 +22,8 @@ class NotAdmitted(Exception):
 def check_deliveries(files: DataFrame, sheets: SheetPaths = USUAL_SHEETS) -> DataFrame:
     """:func:`admission` for a table of delivered files, or for a listing of run folders."""
     manifest = classify(files, sheets)
-    metrics = read_lines(opened(of_kinds(manifest, METRIC_KINDS)))
-    sheet_lines = read_lines(opened(of_kinds(manifest, SHEET_KINDS)), spread=True, kinds=sheets.kinds)
+    metrics = read_lines(opened(of_kinds(manifest, METRIC_KINDS), METRIC_KINDS))
+    sheet_lines = read_lines(opened(of_kinds(manifest, SHEET_KINDS), sheets.kinds), sheets.kinds)
     return admission(manifest, checkpoint(metrics.union(sheet_lines)), sheets)
 
 

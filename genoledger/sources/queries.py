@@ -89,5 +89,6 @@ def delivery_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def _inbox_lines(spark: SparkSession, data_dir: str, kinds: Sequence[FileKind]) -> DataFrame:
     """The lines of the delivered files of some kinds. Files that cannot be used are listed first."""
     files = delimited.files_to_load(classify(LabTables(spark, data_dir).inbox_files), kinds)
-    record_findings(delimited.unusable_files(delimited.with_header(files)), output_folder(spark, "unusable_files"))
-    return delimited.read_lines(files, spread=kinds is SHEET_KINDS)
+    headers = delimited.with_header(files.where("is_first"))
+    record_findings(delimited.unusable_files(headers), output_folder(spark, "unusable_files"))
+    return delimited.read_lines(files)
