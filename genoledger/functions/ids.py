@@ -26,6 +26,15 @@ def sheet_id(given_id: str = "sample_id") -> Column:
     return F.expr(f"regexp_replace({given_id}, '[^A-Za-z0-9_]+', '')")
 
 
+def sample_key(sample_id: Column) -> Column:
+    """A hash that is equal for equal sample ids, and null for null.
+
+    A record's id is its sorted ``SAMPLE_ID`` cells joined by commas. Only the text before the first comma is hashed, so
+    the lowest of those cells has the key of the whole id.
+    """
+    return F.when(sample_id.isNotNull(), F.xxhash64(F.substring_index(sample_id, ",", 1)))
+
+
 def variant_file_id(file_name: str = "file_name") -> Column:
     """The raw id that a variant file is named after: its name less the final ``.snp``."""
     return F.expr(f"left({file_name}, length({file_name}) - length('.snp'))")

@@ -12,6 +12,13 @@ from genoledger.functions.literals import literal, literals
 
 OPEN_CELLS = "open_cells"
 
+_RECORD_VALUES = """map_from_entries(CASE
+    WHEN size(array_distinct(filled.attr_id)) = size(filled) THEN filled
+    ELSE transform(array_distinct(filled.attr_id), name -> struct(
+        name AS attr_id,
+        array_join(sort_array(filter(filled, cell -> cell.attr_id = name).attr_val), ',') AS attr_val))
+END)"""
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one lacks."""
@@ -39,30 +46,37 @@ def melt(rows: DataFrame, ids: Sequence[str], attributes: Mapping[str, str]) ->
 
 def gather(cells: DataFrame, keys: Sequence[str], names: Iterable[str] | None, *aggregates: Column) -> DataFrame:
     """One row per record, with its non-null cells of the attributes ``names`` (or of all) in the array ``filled``."""
-    wanted = "attr_val IS NOT NULL" + ("" if names is None else f" AND attr_id IN ({literals(names)})")
-    filled = F.expr(f"collect_list(CASE WHEN {wanted} THEN struct(attr_id, attr_val) END) AS filled")
-    return cells.groupBy(*keys).agg(filled, *aggregates)
+    return cells.groupBy(*keys).agg(F.expr(_filled_sql(names)), *aggregates)
 
 
 def record_values() -> Column:
     """Gathered cells as a map. The values of a repeated attribute are sorted and joined by commas."""
-    return F.expr(
-        """map_from_entries(CASE
-            WHEN size(array_distinct(filled.attr_id)) = size(filled) THEN filled
-            ELSE transform(array_distinct(filled.attr_id), name -> struct(
-                name AS attr_id,
-                array_join(sort_array(filter(filled, cell -> cell.attr_id = name).attr_val), ',') AS attr_val))
-        END)"""
-    )
+    return F.expr(_RECORD_VALUES)
 
 
 def spread(records: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
     """Replace gathered cells by one column per entry of a column-to-attribute mapping; null where absent."""
     kept = [f"`{column}`" for column in records.columns if column != "filled"]
-    values = (f"_values[{literal(name)}] AS `{column}`" for column, name in attributes.items())
-    return records.withColumn("_values", record_values()).selectExpr(*kept, *values)
+    return records.withColumn("_values", record_values()).selectExpr(*kept, *_columns_sql(attributes))
 
 
 def pivot(cells: DataFrame, keys: Sequence[str], attributes: Mapping[str, str], *aggregates: Column) -> DataFrame:
-    """Undo :func:`melt` with one shuffle and one aggregate, however many columns there are."""
+    """Undo :func:`melt` with one aggregate and at most one shuffle, however many columns there are."""
     return spread(gather(cells, keys, attributes.values(), *aggregates), attributes)
+
+
+def pivot_sql(cells: str, keys: Sequence[str], attributes: Mapping[str, str], within: Sequence[str] = ()) -> str:
+    """:func:`pivot` as the text of a view. The columns ``within`` follow from the keys, and are not returned."""
+    key = ", ".join(keys)
+    gathered = f"SELECT {key}, {_filled_sql(attributes.values())} FROM {cells} GROUP BY {', '.join([*within, key])}"
+    mapped = f"SELECT {key}, {_RECORD_VALUES} AS _values FROM ({gathered})"
+    return f"SELECT {key}, {', '.join(_columns_sql(attributes))} FROM ({mapped})"
+
+
+def _filled_sql(names: Iterable[str] | None) -> str:
+    wanted = "attr_val IS NOT NULL" + ("" if names is None else f" AND attr_id IN ({literals(names)})")
+    return f"collect_list(CASE WHEN {wanted} THEN struct(attr_id, attr_val) END) AS filled"
+
+
+def _columns_sql(attributes: Mapping[str, str]) -> list[str]:
+    return [f"_values[{literal(name)}] AS `{column}`" for column, name in attributes.items()]

@@ -18,6 +18,7 @@ from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.schema import STORE_TABLES
 from genoledger.sources.admission import NotAdmitted
 from genoledger.storage.cell_store import CellStore
+from genoledger.storage.receipts import Receipt, Written
 from genoledger.storage.workspace import background
 
 log = logging.getLogger(__name__)
@@ -47,44 +48,46 @@ FOR_REPORT = LoadMode(needs_fasta=True, replaces_metadata=True)
 def load_runs(
     runs: Delivery,
     store: CellStore,
-    file_id: int,
+    file_id: int | None,
     loaded_at: dt.datetime,
     mode: LoadMode = ARCHIVE,
     tables: Sequence[str] = STORE_TABLES,
-) -> None:
-    """Store some runs as one load.
+    redo: bool = False,
+) -> Receipt:
+    """Store some runs as one load, and say what was written. Without a ``file_id``, the load claims one of its own.
 
     Gaps in folders and sheets, quarantined lines and unusable files are kept as the store's findings before any cell
-    is written; whatever is usable is still loaded. Each table takes its cells all at once or not at all.
+    is written; whatever is usable is still loaded. Each table takes its cells all at once or not at all, and other
+    loads may run at the same time.
 
     To recover from a failure, call again with the same id and time: the new cells take the place of those that the
-    stopped attempt left, and a load that had finished is not repeated. Naming fewer ``tables`` stops on purpose.
+    stopped attempt left. A load that had finished is not repeated, unless with ``redo``, as after its files were
+    corrected. Naming fewer ``tables`` stops on purpose.
     """
-    if store.is_finished(file_id, loaded_at):
+    file_id = store.claim(file_id, loaded_at)
+    if not redo and (finished := store.receipt(file_id, loaded_at)):
         log.info("load %s of %s is already in %s", file_id, loaded_at, store.path)
-        return
-    if store.is_taken(file_id):
-        raise ValueError(f"load id {file_id} belongs to another load")
-    store.create()
+        return finished
+    log.info("load %s of %s starts in %s", file_id, loaded_at.isoformat(), store.path)
 
-    def write(table: str, checks: dict[str, Future]) -> None:
+    def write(table: str, checks: dict[str, Future]) -> Written:
         cells = _table_cells(table, runs, file_id, loaded_at, mode)
         found = {name: check.result() for name, check in checks.items()}
         if mode.needs_sheets and found["sheet_gaps"]:
             raise NotAdmitted(f"load {file_id} lacks a usable sheet; see the sheet_gaps findings of {store.path}")
         if table == "metadata" and mode.replaces_metadata:
-            store.replace(table, cells, file_id)
-        else:
-            store.append(table, cells, file_id)
+            return store.replace(table, cells, file_id)
+        return store.append(table, cells, file_id)
 
     with background(store.spark) as start:
         checks = {name: start(store.keep_findings, name, rows, file_id) for name, rows in runs.findings().items()}
-        if (roots := runs.sheet_roots()) is not None:
-            checks["roots"] = start(store.keep_run_roots, roots, file_id)
-        for table in tables:
-            start(write, table, checks)
+        roots = runs.sheet_roots()
+        first = checks if roots is None else {**checks, "roots": start(store.keep_run_roots, roots, file_id)}
+        writes = {table: start(write, table, first) for table in tables}
+    receipt = Receipt(file_id, *({name: own.result() for name, own in started.items()} for started in (writes, checks)))
     if set(tables) == set(STORE_TABLES):
-        store.mark_finished(file_id, loaded_at)
+        store.mark_finished(receipt, loaded_at)
+    return receipt
 
 
 def extend_load(
@@ -115,7 +118,7 @@ def extend_load(
 def load_then_report(
     runs: Delivery,
     store: CellStore,
-    file_id: int,
+    file_id: int | None,
     loaded_at: dt.datetime,
     report_folder: str,
     needs_sheets: bool = False,

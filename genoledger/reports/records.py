@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.functions.literals import literals
+from genoledger.functions.ids import sample_key
+from genoledger.functions.literals import literal, literals
 from genoledger.operators.reshape import pivot
+from genoledger.operators.spreading import as_lookup
 from genoledger.schema import RECORD, attributes_of
-from genoledger.storage.workspace import checkpoint
+from genoledger.storage.workspace import measured_checkpoint
 
 # Some loads stored the genome file under this name instead of FASTA_PATH.
 _OLD_FASTA_ATTRIBUTE = "PATH"
 
-# A record's id is its SAMPLE_ID cells joined by commas. Two equal ids therefore begin with the same piece of some
-# cell, which lets records be matched up before they are pivoted.
-_ID_START = "substring_index(attr_val, ',', 1) AS id_start"
+PRESENT_NAME_SQL = f"IF(attr_id = '{_OLD_FASTA_ATTRIBUTE}', 'FASTA_PATH', attr_id)"
 
-# A run is in a load or two. Up to this many are named in the scan's filter; the join that follows is exact anyway.
-_NAMED_LOADS = 1000
+# The samples of up to so many results are named in the scan. More would be in most row groups of sheet rows anyway.
+NAMED_SAMPLES = 10_000
 
 
 def table_cells(cells: DataFrame, table: str) -> DataFrame:
@@ -36,35 +36,65 @@ def is_shown(table: str, columns: Sequence[str]) -> Column:
 
 def under_present_names(cells: DataFrame) -> DataFrame:
     """Cells with the older name of an attribute replaced."""
-    return cells.withColumn("attr_id", F.expr(f"IF(attr_id = '{_OLD_FASTA_ATTRIBUTE}', 'FASTA_PATH', attr_id)"))
+    return cells.withColumn("attr_id", F.expr(PRESENT_NAME_SQL))
+
+
+def names_run_sql(run: str) -> str:
+    """SQL for whether a cell may put its record into a run. A run with a comma may be made of several cells."""
+    return "attr_id = 'CGS_Number' AND " + (
+        f"contains({literal(run)}, attr_val)" if "," in run else f"attr_val = {literal(run)}"
+    )
 
 
 def wide_records(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record among one table's ``cells``, with the given report columns."""
-    return pivot(under_present_names(cells), RECORD, attributes_of(columns))
+    """One row per record among one table's ``cells``, with the given report columns.
+
+    A record lies within one ``block``, so cells that a store gives in its buckets are not shuffled.
+    """
+    keys = ["block", *RECORD] if "block" in cells.columns else RECORD
+    return pivot(under_present_names(cells), keys, attributes_of(columns)).drop("block")
+
+
+def run_records(cells: DataFrame, columns: Sequence[str], run: str) -> DataFrame:
+    """The analysis records of one run.
+
+    A condition on a pivoted column cannot reach the scan. So the records are picked by their run's cell, and only their
+    cells are pivoted. In a store, the join on their loads prunes all other partitions while the query runs. A plain
+    table of cells has no partitions, and is skipped by its statistics outside the range of those loads.
+    """
+    analysis = cells.where(is_shown("analysis", columns))
+    if "instalment" in cells.columns:
+        # There is at most one id for each partition, and Spark holds a list of those anyway.
+        loads = analysis.where(names_run_sql(run)).select("file_id").distinct()
+        analysis = analysis.join(F.broadcast(loads), "file_id", "left_semi")
+        picked = analysis.where(names_run_sql(run)).select(*RECORD)
+    else:
+        sizes = F.count("*"), F.min("file_id"), F.max("file_id")
+        picked, (count, *bounds) = measured_checkpoint(analysis.where(names_run_sql(run)).select(*RECORD), *sizes)
+        analysis, picked = analysis.where(F.col("file_id").between(*bounds)), as_lookup(picked, count)
+    return wide_records(analysis.join(picked, RECORD, "left_semi"), columns).where(F.col("cgs_number") == run)
+
+
+def sample_records(cells: DataFrame, columns: Sequence[str], results: DataFrame, count: int) -> DataFrame:
+    """The metadata records of the samples of ``count`` stored ``results``, from one scan.
+
+    In a store every cell has its record's ``sample_key``, whose Bloom filters let the scan skip the row groups of other
+    samples. The join that follows is exact either way.
+    """
+    metadata, samples = cells.where(is_shown("metadata", columns)), results.select("sample_id").dropna()
+    if "sample_key" in cells.columns and count <= NAMED_SAMPLES:
+        keys = {f"{key}L" for (key,) in samples.select(sample_key(F.col("sample_id"))).collect()}
+        metadata = metadata.where(f"sample_key IN ({', '.join(sorted(keys)) or 'NULL'})")
+    return wide_records(metadata, columns).join(as_lookup(samples, count), "sample_id", "left_semi")
 
 
 def reported_records(
     cells: DataFrame, analysis_columns: Sequence[str], metadata_columns: Sequence[str], run: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The analysis records of one run, or of all, and the metadata records that may belong to their samples.
-
-    A condition on a pivoted column cannot reach the scan. So the records are first picked by their single run or
-    id cell, and only the cells of those records are pivoted. One run's records are picked at once, so that
-    the scans of its results can skip all other loads.
-    """
-    analysis = cells.where(is_shown("analysis", analysis_columns))
-    metadata = cells.where(is_shown("metadata", metadata_columns))
-    in_run = F.col("cgs_number").isNotNull()
+    """The analysis records of one run, or of all, and the metadata records that may belong to their samples."""
     if run is not None:
-        in_run = F.col("cgs_number") == run
-        names_run = F.lit(run).contains(F.col("attr_val")) if "," in run else F.col("attr_val") == run
-        picked = checkpoint(analysis.where("attr_id = 'CGS_Number'").where(names_run).select(*RECORD))
-        loads = [row.file_id for row in picked.select("file_id").distinct().take(_NAMED_LOADS + 1)]
-        if len(loads) <= _NAMED_LOADS:
-            analysis = analysis.where(F.col("file_id").isin(loads))
-        analysis = analysis.join(picked, RECORD, "left_semi")
-    sequenced = analysis.where("attr_id = 'SAMPLE_ID'").selectExpr(_ID_START).distinct()
-    listed = metadata.where("attr_id = 'SAMPLE_ID'").selectExpr(*RECORD, _ID_START)
-    metadata = metadata.join(listed.join(sequenced, "id_start", "left_semi"), RECORD, "left_semi")
-    return wide_records(analysis, analysis_columns).where(in_run), wide_records(metadata, metadata_columns)
+        results, (count,) = measured_checkpoint(run_records(cells, analysis_columns, run), F.count("*"))
+        return results, sample_records(cells, metadata_columns, results, count)
+    analysis = wide_records(cells.where(is_shown("analysis", analysis_columns)), analysis_columns)
+    metadata = wide_records(cells.where(is_shown("metadata", metadata_columns)), metadata_columns)
+    return analysis.where("cgs_number IS NOT NULL"), metadata.where("sample_id IS NOT NULL")

@@ -24,8 +24,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Spark lists a table's partitions with a task for each, which on a local disk costs far more than the listing.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("genoledger").config(map={**SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("genoledger").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

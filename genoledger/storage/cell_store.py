@@ -1,113 +1,165 @@
 """The store: analysis records, sheet snapshots and variant calls as attribute-value cells.
 
-One row per cell keeps the schema open, so a tool can add a column without a migration. Every load has its own
-folders, and the tables that reports read are sorted by attribute, so a scan skips other loads and attributes.
+One row per cell keeps the schema open, so a tool can add a column without a migration. The three tables are
+partitioned by load, so loads do not touch each other's files and any number may run at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import hashlib
+from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoledger.functions.literals import literal
 from genoledger.operators.reshape import union_all
+from genoledger.operators.spreading import shuffle_width
 from genoledger.schema import STORE_TABLES
+from genoledger.storage.cell_table import CELL_TYPES, IMPORTED, CellTable, load_folder
 from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
-from genoledger.storage.parts import Part, PartedTable
-from genoledger.storage.workspace import background
-
-# A load is a file_id and a record a row_id in it. The cells of one variant call share a rec_no;
-# imported cells have none, and keep the cell_id that gives their order of insertion instead.
-CELL_TYPES = {
-    "file_id": "bigint",
-    "row_id": "bigint",
-    "rec_no": "int",
-    "attr_id": "string",
-    "attr_val": "string",
-    "cell_id": "bigint",
-}
-
-# The names under which SQL users know the three tables.
-VIEW_NAMES = {
-    "analysis": "ANALYZED_DATA_TABLE",
-    "metadata": "SAMPLE_METADATA_TABLE",
-    "variants": "SAMPLE_VARIANTS_TABLE",
-}
-
-_IMPORTED = "imported"
-_LABEL = re.compile(r"load(-?\d+)\.(\d+)")
+from genoledger.storage.load_ids import LoadIds
+from genoledger.storage.parts import PartedTable
+from genoledger.storage.receipts import Receipt, Written
+from genoledger.storage.workspace import background, measured
+
+_UNUSED = ("retired", "unfinished")
 
 
 class CellStore:
-    """The three cell tables under ``path``."""
+    """The three cell tables under ``path``.
+
+    A new store gets ``buckets`` for its analysis and metadata records, by default one for each shuffle partition. That
+    is how many tasks can pivot them without a shuffle, and it stays as it is for the life of the store. ``database``
+    is where :meth:`attach` puts the names for SQL; by default each store has one of its own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, database: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
-        schema = ", ".join(f"{column} {type_}" for column, type_ in CELL_TYPES.items())
-        self.tables = {name: PartedTable(spark, f"{self.path}/{name}", schema) for name in STORE_TABLES}
+        own_name = "store_" + hashlib.sha256(self._files.qualified(self.path).encode()).hexdigest()[:16]
+        self.database = database or own_name
+        self._wanted_buckets, self.buckets = buckets, cache(self.buckets)
+        self.tables = {name: CellTable(spark, self.path, name, self.database, self.buckets) for name in STORE_TABLES}
         self.former_ids = PartedTable(spark, f"{self.path}/former_ids", "file_id bigint, old_file_id bigint")
         self._run_roots = PartedTable(spark, f"{self.path}/run_roots", "cgs_number string, root string")
+        self._ids = LoadIds(self._files, f"{self.path}/claims")
 
     def create(self) -> None:
         """Create the tables that are missing."""
+        self.buckets()
         for table in self.tables.values():
-            table.create()
+            self._files.make_folder(table.path)
+
+    def buckets(self) -> int:
+        """The number of buckets, which the first to ask settles for everyone."""
+        self._refuse_former_layout()
+        self._files.create_exclusively(f"{self.path}/buckets", str(self._wanted_buckets or shuffle_width(self.spark)))
+        return int(self._files.read_text(f"{self.path}/buckets"))
+
+    def attach(self) -> None:
+        """Name the tables in the session's catalog, keeping what they hold.
+
+        They show every later load that is made with the same catalog. Attach again to see those of other processes.
+        """
+        self.create()
+        location = literal(self._files.qualified(f"{self.path}/catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        with background(self.spark) as start:
+            for table in self.tables.values():
+                start(table.attach)
 
     def cells(self) -> DataFrame:
         """Every stored cell, with its table in ``store_name``."""
+        return self.keyed_cells().select("store_name", *CELL_TYPES)
+
+    def keyed_cells(self, in_buckets: bool = False) -> DataFrame:
+        """The cells with the keys that let a reader skip some. They come ``in_buckets`` only through the catalog."""
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"no store at {self.path}")
-        named = (table.read().selectExpr(f"'{name}' AS store_name", "*") for name, table in self.tables.items())
-        return union_all(named)
-
-    def register_views(self) -> None:
-        """Offer the tables, as they are now, to ``spark.sql``."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(VIEW_NAMES[name])
+        self._refuse_former_layout()
+        if in_buckets:
+            self.attach()
+        with background(self.spark) as start:
+            read = {
+                name: start(self.spark.table, table.sql_name) if in_buckets else start(table.read)
+                for name, table in self.tables.items()
+            }
+        return union_all(cells.result().selectExpr(f"'{name}' AS store_name", "*") for name, cells in read.items())
 
     def import_cells(self, cells: DataFrame) -> None:
         """Start an empty store from cells of earlier loads, which name their table in ``store_name``."""
-        if any(table.live_parts() for table in self.tables.values()):
+        if self._glob("*/file_id=*"):
             raise FileExistsError(f"the store at {self.path} already holds cells")
-        with background(self.spark) as start:
+        self.buckets()
+
+        def write(name: str) -> int | None:
+            own = cells.where(f"store_name = '{name}'").withColumn("instalment", F.lit(IMPORTED))
+            watched, highest = measured(self.tables[name].gathered(own), F.max("file_id"))
+            self.tables[name].write_apart(watched, f"{staging}/{name}")
+            return highest()[0]
+
+        with self.staging() as staging:
+            with background(self.spark) as start:
+                writes = [start(write, name) for name in self.tables]
+            for file_id in {highest.result() for highest in writes} - {None}:
+                self._ids.reserve(file_id)
             for name, table in self.tables.items():
-                start(table.append, _conformed(name, cells.where(f"store_name = '{name}'")), _IMPORTED)
+                table.publish_all(f"{staging}/{name}")
 
-    def append(self, table: str, cells: DataFrame, file_id: int, instalment: int = 1) -> None:
+    def append(self, table: str, cells: DataFrame, file_id: int, instalment: int = 1) -> Written:
         """Add a load's cells to a table, in place of those of an earlier attempt at the same instalment."""
-        self.tables[table].append(_conformed(table, cells), _label(file_id, instalment))
+        with self.staging() as staging:
+            written = self._write_apart(table, cells, file_id, instalment, f"{staging}/{table}")
+            self.tables[table].publish(f"{staging}/{table}", file_id, instalment)
+        return written
 
-    def replace(self, table: str, cells: DataFrame, file_id: int) -> None:
+    def replace(self, table: str, cells: DataFrame, file_id: int) -> Written:
         """Make a load's cells the only ones in a table."""
-        self.tables[table].replace(_conformed(table, cells), _label(file_id, 1))
+        with self.staging() as staging:
+            written = self._write_apart(table, cells, file_id, 1, f"{staging}/{table}")
+            self._files.touch(f"{staging}/{table}/_replaced_by.{file_id}")
+            self.tables[table].publish_all(f"{staging}/{table}")
+        return written
+
+    def staging(self) -> AbstractContextManager[str]:
+        """A new folder for a write that no reader may see yet."""
+        return self._files.staging_folder(f"{self.path}/unfinished")
+
+    def unused_folders(self) -> list[str]:
+        """Replaced writes, and those that a dead process left. They may be cleared away while no load is running."""
+        return [folder for parent in _UNUSED for folder in self._glob(f"{parent}/*")]
 
     def next_load_id(self) -> int:
-        """One above the highest load id in use, or 1. Folder names tell it; only imported cells are scanned, once."""
-        finished = (int(path.rsplit("/", 1)[1].split(".")[0]) for path in self._glob("finished/*"))
-        written = (file_id for file_id, _ in self._instalments())
-        return max([*finished, *written, *self._highest_imported()], default=0) + 1
+        """One above the highest load id in use, or 1. To take it safely, see :meth:`claim`."""
+        return self._ids.following()
+
+    def claim(self, file_id: int | None, loaded_at: dt.datetime) -> int:
+        """Take a new load id, or else the given one, unless that belongs to a load of another time."""
+        self.create()
+        if file_id is None:
+            return self._ids.claim_next(loaded_at)
+        if self._is_imported(file_id) or not self._ids.claim(file_id, loaded_at):
+            raise ValueError(f"load id {file_id} belongs to another load")
+        return file_id
 
     def last_instalment(self, file_id: int) -> int:
         """The highest instalment of a load that any table holds; 0 if it has none."""
-        return max((instalment for own, instalment in self._instalments() if own == file_id), default=0)
+        folders = self._glob(f"*/{load_folder(file_id)}/instalment=*")
+        return max((int(folder.rsplit("=", 1)[1]) for folder in folders), default=0)
 
     def next_row_id(self, table: str, file_id: int, instalment: int) -> int:
         """Where an instalment's numbering starts. Its own earlier attempt, if any, does not count."""
-        stored = self.tables[table]
-        others = stored.read(part for part in stored.live_parts() if part.label != _label(file_id, instalment))
-        return others.where(F.col("file_id") == file_id).selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
+        others = self.tables[table].read().where(f"file_id = {file_id} AND instalment != {instalment}")
+        return others.selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
 
     def is_taken(self, file_id: int) -> bool:
         """Whether a finished or an imported load has this id."""
-        if self._glob(f"finished/{file_id}.*"):
-            return True
-        in_range = any(file_id <= highest for highest in self._highest_imported())
-        return in_range and not self._imported().where(F.col("file_id") == file_id).isEmpty()
+        return bool(self._glob(f"finished/{file_id}.*")) or self._is_imported(file_id)
 
     def keep_run_roots(self, roots: DataFrame, file_id: int) -> None:
         """Keep from which ``root`` a load took each ``cgs_number``."""
@@ -115,14 +167,14 @@ class CellStore:
 
     def sheet_scope(self) -> tuple[DataFrame | None, int | None]:
         """The roots of the runs, and the load whose sheets hold only within their root; no such load gives neither."""
-        rooted = {part.label for part in self._run_roots.live_parts()}
-        for part in self.tables["metadata"].live_parts():
-            if part.replaces_all and part.label in rooted:
-                return self._run_roots.read().distinct(), int(_LABEL.fullmatch(part.label)[1])
+        for marker in self._glob("metadata/_replaced_by.*"):
+            file_id = int(marker.rsplit(".", 1)[1])
+            if any(part.label == _label(file_id, 1) for part in self._run_roots.live_parts()):
+                return self._run_roots.read().distinct(), file_id
         return None, None
 
-    def keep_findings(self, name: str, findings: DataFrame, file_id: int, instalment: int = 1) -> bool:
-        """Keep a list of what was wrong with a load's input, and say whether anything was."""
+    def keep_findings(self, name: str, findings: DataFrame, file_id: int, instalment: int = 1) -> int:
+        """Keep a list of what was wrong with a load's input, and say how long it is."""
         of_load = findings.withColumn("file_id", F.lit(file_id).cast("bigint"))
         return record_findings(of_load, f"{self.path}/findings/{name}", _label(file_id, instalment))
 
@@ -130,45 +182,44 @@ class CellStore:
         """The ``folder_gaps``, ``sheet_gaps``, ``quarantine`` or ``unusable_files`` of all loads."""
         return PartedTable(self.spark, f"{self.path}/findings/{name}").read()
 
-    def mark_finished(self, file_id: int, loaded_at: dt.datetime) -> None:
-        """Note that a load has written all three tables."""
-        self._files.touch(self._marker(file_id, loaded_at))
+    def mark_finished(self, receipt: Receipt, loaded_at: dt.datetime) -> None:
+        """Note that a load has written all three tables, and what it wrote."""
+        self._files.add_version(self._receipts(receipt.file_id, loaded_at), receipt.to_json())
 
-    def is_finished(self, file_id: int, loaded_at: dt.datetime) -> bool:
-        """Whether the load with this id and time ran to its end."""
-        return self._files.exists(self._marker(file_id, loaded_at))
+    def receipt(self, file_id: int, loaded_at: dt.datetime) -> Receipt | None:
+        """What the load with this id and time wrote, if it ran to its end."""
+        kept = self._files.latest_version(self._receipts(file_id, loaded_at))
+        return None if kept is None else Receipt.from_json(kept)
 
-    def _instalments(self) -> set[tuple[int, int]]:
-        labels = (_LABEL.fullmatch(part.label) for table in self.tables.values() for part in table.live_parts())
-        return {(int(label[1]), int(label[2])) for label in labels if label}
+    def _write_apart(self, name: str, cells: DataFrame, file_id: int, instalment: int, folder: str) -> Written:
+        table = self.tables[name]
+        placed = table.conformed(cells.withColumns({"file_id": F.lit(file_id), "instalment": F.lit(instalment)}))
+        watched, sizes = measured(placed, *Written.metrics())
+        self._ids.reserve(file_id)
+        table.write_apart(watched, folder)
+        return Written(*sizes())
 
-    def _imported_parts(self) -> list[Part]:
-        return [part for table in self.tables.values() for part in table.live_parts() if part.label == _IMPORTED]
+    def _is_imported(self, file_id: int) -> bool:
+        return any(self._files.exists(f"{own.path}/{load_folder(file_id, IMPORTED)}") for own in self.tables.values())
 
-    def _imported(self) -> DataFrame:
-        return self.tables["analysis"].read(self._imported_parts())
-
-    def _highest_imported(self) -> list[int]:
-        """The highest imported load id, if there is one. It is kept as the name of an empty file."""
-        if not self._glob("highest_imported/*") and self._imported_parts():
-            for (highest,) in self._imported().agg(F.max("file_id")).dropna().collect():
-                self._files.touch(f"{self.path}/highest_imported/{highest}")
-        return [int(path.rsplit("/", 1)[1]) for path in self._glob("highest_imported/*")]
+    def _refuse_former_layout(self) -> None:
+        numbered = f"{{{','.join(self.tables)}}}/[0-9]*"
+        if not self._files.exists(f"{self.path}/buckets") and self._glob(numbered):
+            raise ValueError(f"the store at {self.path} has numbered folders; copy it with `genoledger upgrade`")
 
     def _glob(self, pattern: str) -> list[str]:
         return self._files.glob(f"{escape_glob(self.path)}/{pattern}")
 
-    def _marker(self, file_id: int, loaded_at: dt.datetime) -> str:
+    def _receipts(self, file_id: int, loaded_at: dt.datetime) -> str:
         return f"{self.path}/finished/{file_id}.{loaded_at:%Y%m%dT%H%M%S}"
 
 
-def _label(file_id: int, instalment: int) -> str:
-    return f"load{file_id}.{instalment}"
+def cells_in_numbered_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a store from before tables were partitioned by load, for :meth:`CellStore.import_cells`."""
+    schema = ", ".join(f"{column} {type_}" for column, type_ in CELL_TYPES.items())
+    tables = {name: PartedTable(spark, f"{path.rstrip('/')}/{name}", schema) for name in STORE_TABLES}
+    return union_all(table.read().withColumn("store_name", F.lit(name)) for name, table in tables.items())
 
 
-def _conformed(table: str, cells: DataFrame) -> DataFrame:
-    given = set(cells.columns)
-    typed = cells.selectExpr(
-        *(f"CAST({name if name in given else 'NULL'} AS {type_}) AS {name}" for name, type_ in CELL_TYPES.items())
-    )
-    return typed if table == "variants" else typed.sortWithinPartitions("attr_id", "file_id")
+def _label(file_id: int, instalment: int) -> str:
+    return f"load{file_id}.{instalment}"

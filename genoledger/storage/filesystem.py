@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from itertools import count
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Seconds to wait, again and again, for the text of a file that another process has only just created.
+_PAUSES = (0, 0.05, 0.25, 1, 4)
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
@@ -25,6 +32,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme of this file system."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         return [found.getPath().toString() for found in self._files.globStatus(self._path(pattern)) or ()]
 
@@ -35,10 +46,54 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._files.createNewFile(self._path(path))
 
+    def create_exclusively(self, path: str, text: str) -> bool:
+        """Create a small file unless it exists, and say whether it was this call that did.
+
+        Of several processes only one succeeds, on a local or mounted disk, on HDFS, and on object stores whose
+        connector creates conditionally. On a disk, Hadoop would first look and then create, so the system is asked.
+        """
+        try:
+            if self._files.getUri().getScheme() == "file":
+                (file := Path(self.qualified(path).removeprefix("file:"))).parent.mkdir(parents=True, exist_ok=True)
+                stream = file.open("xb")
+            else:
+                stream = self._files.create(self._path(path), False)
+            with closing(stream):
+                stream.write(text.encode())
+        except (FileExistsError, Py4JJavaError):
+            if not self.exists(path):
+                raise
+            return False
+        return True
+
+    def read_text(self, path: str) -> str:
+        """What :meth:`create_exclusively` wrote. It is empty if its writer died between creating and writing it."""
+        for pause in _PAUSES:
+            time.sleep(pause)
+            with closing(self._files.open(self._path(path))) as stream:
+                if content := stream.readAllBytes():
+                    return bytes(content).decode()
+        return ""
+
+    def add_version(self, folder: str, text: str) -> None:
+        """Keep a small text in a folder, as the successor of those that it already holds."""
+        numbers = count(max(self._versions(folder), default=0) + 1)
+        while not self.create_exclusively(f"{folder}/{next(numbers)}", text):
+            continue
+
+    def latest_version(self, folder: str) -> str | None:
+        """The last text that was added to a folder, if any."""
+        texts = (self.read_text(f"{folder}/{number}") for number in sorted(self._versions(folder), reverse=True))
+        return next(filter(None, texts), None)
+
+    def _versions(self, folder: str) -> list[int]:
+        return [int(path.rsplit("/", 1)[1]) for path in self.glob(f"{escape_glob(folder)}/[0-9]*")]
+
     def move(self, source: str, target: str) -> None:
         """Give a folder a new name that nothing has yet."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from genoledger.session import build_session
+from genoledger.sources.tables import LabTables
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import record, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,20 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def two_runs(spark, tmp_path_factory):
+    runs = ("R1", "R2")
+    folder = write_tables(
+        tmp_path_factory.mktemp("two_runs"),
+        run_files=[{"file_path": f"/data/{run}/analyzed_data/100k_1/f1/results.csv"} for run in runs],
+        cleaning_metrics=[{"run_id": run, "raw_id": raw_id} for run in runs for raw_id in ("S1_A_L", "S2_B_L", "x")],
+        variant_calls=[{"run_id": run, "file_name": "S1_A_L.snp"} for run in runs],
+        metadata_sheet=[{"sample_id": "A"}],
+        archive_cells=record("metadata", 40, 0, ("SAMPLE_ID", "old")),
+    )
+    return LabTables(spark, folder)
+
+
 @pytest.fixture
 def scattered(spark):
     """A session that keeps even tiny tables in many partitions and never broadcasts, as with large data."""

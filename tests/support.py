@@ -14,8 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from genoledger.archive.inventory import load_sizes
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.sources.tables import SCHEMAS
+from genoledger.storage.cell_store import CellStore
 
 NOON = dt.datetime(2021, 11, 1, 12)
 
@@ -93,6 +95,25 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def scan_metrics(result: DataFrame) -> tuple[list, list[dict[str, int]]]:
+    """A result's rows, and the partitions and rows that each file scan of its main plan read for them."""
+    rows, steps, scans = result.collect(), [result._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        name, children = step.getClass().getSimpleName(), step.children()
+        if name == "FileSourceScanExec":
+            scans.append({key: step.metrics().apply(key).value() for key in ("numPartitions", "numOutputRows")})
+        elif name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            steps.append(step.executedPlan() if name == "AdaptiveSparkPlanExec" else step.plan())
+        else:
+            steps += map(children.apply, range(children.size()))
+    return rows, scans
+
+
+def stored_records(store: CellStore) -> list[tuple]:
+    """Per table and load, its number of records and its last row id."""
+    return tuples(load_sizes(store.cells()), "store_name", "file_id", "records", "last_row_id")
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     """Any kind of result as dictionaries."""
     if isinstance(result, DataFrame):

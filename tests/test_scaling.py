@@ -12,12 +12,13 @@ from genoledger.crosscheck import crosscheck_sql
 from genoledger.ingest.delivery import TableDelivery
 from genoledger.ingest.matching import CLADE_WITH_LINEAGE, METRICS_WITH_CALLS, WITH_MUTATION_COUNTS, LineMatcher
 from genoledger.reports.assembly import report_rows
+from genoledger.reports.records import run_records
 from genoledger.reports.specs import SURVEILLANCE
 from genoledger.sources.delimited import files_to_load
 from genoledger.sources.manifest import classify
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
-from tests.support import assert_same_rows, plan_of, record, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, plan_of, record, run_sql, scan_metrics, tuples, write_tables
 
 QUERIES = all_queries()
 RUN = "CGS_000302"
@@ -130,19 +131,21 @@ def test_a_report_skips_other_loads_in_a_store_sorted_by_attribute(spark, tmp_pa
     cells = [record("analysis", 1 + n % 3, n, ("SAMPLE_ID", "A"), ("CGS_Number", run)) for n, run in enumerate(runs)]
     store = CellStore(spark, f"{tmp_path}/store")
     store.import_cells(LabTables(spark, write_tables(tmp_path, archive_cells=sum(cells, []))).archive_cells)
-    (file,) = tmp_path.glob("store/analysis/*/*.parquet")
-    assert pq.read_table(file)["attr_id"].to_pylist() == ["CGS_Number"] * 6 + ["SAMPLE_ID"] * 6
+    (file,) = tmp_path.glob("store/analysis/file_id=2/*/*.parquet")
+    assert pq.read_table(file)["attr_id"].to_pylist() == ["CGS_Number"] * 2 + ["SAMPLE_ID"] * 2
 
-    steps = plan_of(report_rows(store.cells(), SURVEILLANCE, RUN)).split("\n\n")
-    scans = [step for step in steps if re.search(r"PushedFilters: .*CGS_Number", step)]
-    assert 0 < len(scans) <= 2 and all("EqualTo(file_id,2)" in scan for scan in scans)
+    rows, scans = scan_metrics(run_records(store.keyed_cells(), SURVEILLANCE.analysis, RUN))
+    assert {row.file_id for row in rows} == {2}
+    assert sorted(scan["numPartitions"] for scan in scans) == [1, 1, 3]
 
 
 def test_a_report_pushes_its_loads_and_attributes_into_the_scans(spark, small):
-    plan = plan_of(report_rows(LabTables(spark, small).archive_cells, SURVEILLANCE, RUN))
-    pushed = re.findall(r"PushedFilters: (.*)", plan)
-    assert all("In(attr_id" in filters or "EqualTo(attr_id" in filters for filters in pushed)
-    assert any(re.search(r"(EqualTo|In)\(file_id", filters) for filters in pushed)
+    cells = LabTables(spark, small).archive_cells
+    plan = plan_of(run_records(cells, SURVEILLANCE.analysis, RUN)) + plan_of(report_rows(cells, SURVEILLANCE, RUN))
+    analysis, metadata = re.findall(r"PushedFilters: (.*)", plan)
+    assert "In(attr_id" in analysis and "In(attr_id" in metadata and "EqualTo(store_name,metadata)" in metadata
+    (load,) = re.findall(r"GreaterThanOrEqual\(file_id,(\d+)\)", analysis)
+    assert f"LessThanOrEqual(file_id,{load})" in analysis
     assert not re.search("Expand|Window|Python|SinglePartition", plan)
 
 
