@@ -142,3 +142,13 @@ def estimate_distinct_values(cells: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
         )
     )
+
+
+def record_sizes(cells: DataFrame) -> DataFrame:
+    """Per stored record, the samples that it names, its cells and how many of them are filled."""
+    return (
+        cells.withColumn("sample_id", F.expr("CASE WHEN attr_id = 'SAMPLE_ID' THEN attr_val END"))
+        .groupBy("store_name", *RECORD)
+        .agg(F.expr(distinct_values_sql("sample_id")), F.count("*"), F.count("attr_val"))
+        .toDF("store_name", *RECORD, "sample_id", "cells", "filled_cells")
+    )

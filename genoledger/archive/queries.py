@@ -8,6 +8,7 @@ from genoledger.archive import inventory
 from genoledger.archive.calls import restore_calls
 from genoledger.archive.carriers import CarrierTable
 from genoledger.archive.compaction import compact
+from genoledger.archive.erasure import erase_samples, minors
 from genoledger.archive.reloads import changes_between_loads
 from genoledger.archive.repair import repair, repaired_records
 from genoledger.archive.snapshots import LatestMetadata, change_history
@@ -78,3 +79,10 @@ def archive_variant_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CarrierTable(spark, output_folder(spark, "carriers"))
     table.rebuild(LabTables(spark, data_dir).archive_cells)
     return table.read()
+
+
+def sample_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the archive, and what is left of it after the samples of minors were erased from all loads."""
+    tables, store = LabTables(spark, data_dir), CellStore(spark, output_folder(spark, "store"))
+    store.import_cells(tables.archive_cells)
+    return erase_samples(store, minors(tables.metadata_sheet), output_folder(spark, "disposal"))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from genoledger.archive.compaction import compact
-from genoledger.archive.inventory import load_sizes
+from genoledger.archive.erasure import erase_samples
 from genoledger.archive.repair import repair
 from genoledger.catalog import all_queries
 from genoledger.ingest.delivery import FileDelivery
@@ -20,12 +20,14 @@ from genoledger.plans.loads import ARCHIVE, FOR_REPORT, extend_load, load_runs,
 from genoledger.reports.assembly import issue_report, issue_run_reports
 from genoledger.reports.corrections import reissue_corrected
 from genoledger.reports.specs import STUDY, SURVEILLANCE
+from genoledger.reports.views import define_views, open_store
 from genoledger.schema import USUAL_SHEETS, SheetPaths
 from genoledger.session import build_session
 from genoledger.sources.admission import check_deliveries
 from genoledger.sources.folders import list_run_folders
 from genoledger.sources.manifest import classify, folder_contents
-from genoledger.storage.cell_store import CellStore
+from genoledger.storage.cell_store import CellStore, cells_in_numbered_folders
+from genoledger.storage.filesystem import escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +52,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     runs, store, file_id = _prepare_load(spark, options)
     mode = replace(FOR_REPORT if options.fasta_root else ARCHIVE, needs_sheets=options.check_sheets)
-    load_runs(runs, store, file_id, options.loaded_at, mode)
-    for table in load_sizes(store.cells().where(f"file_id = {file_id}")).collect():
-        log.info("%s: %d records in %d cells", table.store_name, table.records, table.cells)
+    for table, written in load_runs(runs, store, file_id, options.loaded_at, mode, redo=options.redo).tables.items():
+        log.info("%s: %d records in %d cells", table, written.records, written.cells)
 
 
 def _load_and_report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,8 +64,7 @@ def _load_and_report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[FileDelivery, CellStore, int]:
     runs = FileDelivery.from_folders(spark, options.run_folders, options.fasta_root, options.study, _sheets(options))
     store = CellStore(spark, options.store)
-    store.create()
-    file_id = store.next_load_id() if options.load_id is None else options.load_id
+    file_id = store.claim(options.load_id, options.loaded_at)
     log.info("if this load fails, repeat it with --load-id %s --loaded-at %s", file_id, options.loaded_at.isoformat())
     return runs, store, file_id
 
@@ -88,7 +88,7 @@ def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     store, spec = CellStore(spark, options.store), STUDY if options.study else SURVEILLANCE
     if options.corrected:
-        reissue_corrected(store.cells(), spec, options.date, options.folder, options.single_file)
+        reissue_corrected(store.keyed_cells(in_buckets=True), spec, options.date, options.folder, options.single_file)
     elif options.run is None:
         issue_run_reports(store, spec, options.date, options.folder, options.single_file)
     else:
@@ -96,11 +96,32 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
-    repair(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store))
+    repair(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store, options.buckets))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    compact(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store))
+    compact(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store, options.buckets))
+
+
+def _upgrade(spark: SparkSession, options: argparse.Namespace) -> None:
+    CellStore(spark, options.new_store, options.buckets).import_cells(cells_in_numbered_folders(spark, options.store))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    samples = spark.read.text(escape_glob(options.samples)).toDF("sample_id")
+    erase_samples(CellStore(spark, options.store), samples, options.disposal).write.parquet(options.account)
+
+
+def _views(spark: SparkSession, options: argparse.Namespace) -> None:
+    define_views(CellStore(spark, options.store), options.run, "study" if options.study else "surveillance")
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = open_store(spark.newSession(), options.store).spark.sql(options.statement)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,12 +152,14 @@ def _parser() -> argparse.ArgumentParser:
         kind = loading.add_mutually_exclusive_group(required=loading is routine)
         kind.add_argument("--fasta-root", help="load for reporting: attach these genome files and replace all metadata")
         kind.add_argument("--study", action="store_true", help="load only aligner output and study sheets")
-        loading.add_argument("--load-id", type=int, help="default: one above the highest stored")
+        loading.add_argument("--load-id", type=int, help="default: a new one, above all in use")
         loading.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=now, help="default: now")
         loading.add_argument(
             "--check-sheets", action=argparse.BooleanOptionalAction, default=True, help="stop if a sheet is unusable"
         )
 
+    load.add_argument("--redo", action="store_true", help="replace the finished load of --load-id and --loaded-at")
+
     extend = command("extend", _extend, "add groups analysed later to an archive load", "store", "run_folders")
     extend.add_argument("--load-id", type=int, required=True)
     extend.add_argument("--group", action="append", required=True, help="a group to add; may be repeated")
@@ -152,8 +175,20 @@ def _parser() -> argparse.ArgumentParser:
     for reporting in (report, routine):
         reporting.add_argument("--single-file", action="store_true", help="each report as a file instead of a folder")
 
-    command("compact", _compact, "copy a store without its duplicate records", "store", "new_store")
-    command("repair", _repair, "copy a store, giving loads that share an id their own", "store", "new_store")
+    views = command("views", _views, "choose the run whose report the store's SQL views show", "store", "run")
+    views.add_argument("--study", action="store_true", help="the study report instead of the surveillance report")
+    sql = command("sql", _sql, "run a statement over the store's named tables and views", "store", "statement")
+    sql.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    sql.add_argument("--rows", type=int, default=50, help="how many rows to print without --output")
+
+    for copying in (
+        command("compact", _compact, "copy a store without its duplicate records", "store", "new_store"),
+        command("repair", _repair, "copy a store, giving loads that share an id their own", "store", "new_store"),
+        command("upgrade", _upgrade, "copy the cells of a store that has numbered folders", "store", "new_store"),
+    ):
+        copying.add_argument("--buckets", type=int, help="of the new store; default: one per shuffle partition")
+    erasing = "erase the samples that a text file lists, and move their former files into a folder to destroy"
+    command("erase", _erase, erasing, "store", "samples", "account", "disposal")
 
     queries = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="name")
     for name, function in all_queries().items():

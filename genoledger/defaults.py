@@ -7,4 +7,7 @@ AS_OF = dt.datetime(2022, 6, 1, 9, 5, 3)
 
 REPORTED_RUN = "CGS_000302"
 
+# The run that one person loads while another loads the rest.
+SEPARATE_RUN = "CGS_000417"
+
 FIRST_LOAD_ID = 1

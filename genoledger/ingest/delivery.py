@@ -110,11 +110,17 @@ class Delivery(ABC):
 
 
 class TableDelivery(Delivery):
-    """Runs whose files were already read into line tables. Without ``runs``, all runs, or all study runs."""
+    """Runs whose files were already read into line tables.
 
-    def __init__(self, tables: LabTables, runs: Sequence[str] | None = None, study: bool = False):
+    These are the given ``runs``, or else all runs or all study runs, in each case less those ``left_out``.
+    """
+
+    def __init__(
+        self, tables: LabTables, runs: Sequence[str] | None = None, study: bool = False, left_out: Sequence[str] = ()
+    ):
         self._tables = tables
         self._runs = runs
+        self._left_out = list(left_out)
         self._studies = tables.study_sheet.select("run_id").distinct() if study else None
         super().__init__(self._of_runs(classify(tables.run_files)), study)
         all_lines = {kind.name: self._of_runs(tables.lines_of(kind)) for kind in self.tool_kinds}
@@ -156,6 +162,8 @@ class TableDelivery(Delivery):
         return sheet_lines(tables.metadata_sheet, METADATA).union(sheet_lines(tables.assigned_sheet, ASSIGNED))
 
     def _of_runs(self, rows: DataFrame) -> DataFrame:
+        if self._left_out:
+            rows = rows.where(~F.col("run_id").isin(self._left_out))
         if self._runs is not None:
             return rows.where(F.col("run_id").isin(list(self._runs)))
         return rows if self._studies is None else rows.join(self._studies, "run_id", "left_semi")

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoledger.archive.inventory import cells_by_sample, load_sizes
-from genoledger.defaults import AS_OF, FIRST_LOAD_ID
+from genoledger.archive.inventory import cells_by_sample, load_sizes, record_sizes
+from genoledger.defaults import AS_OF, FIRST_LOAD_ID, REPORTED_RUN, SEPARATE_RUN
 from genoledger.ingest.delivery import Delivery, FileDelivery, TableDelivery
 from genoledger.operators.reshape import pivot
 from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs, load_then_report
+from genoledger.reports.views import define_views, profile
 from genoledger.schema import GROUP, attributes_of
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
-from genoledger.storage.workspace import checkpoint, output_folder
+from genoledger.storage.workspace import background, checkpoint, output_folder
 
 
 def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the new runs' records, variant calls and a snapshot of both sheets were appended."""
     tables = LabTables(spark, data_dir)
     store = _store_with_archive(tables)
-    load_runs(TableDelivery(tables), store, store.next_load_id(), AS_OF)
+    load_runs(TableDelivery(tables), store, None, AS_OF)
     return store.cells().drop("cell_id")
 
 
@@ -28,7 +29,7 @@ def report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after a load for reporting: records need a genome file, and the sheets replace all metadata."""
     tables = LabTables(spark, data_dir)
     store = _store_with_archive(tables)
-    load_runs(TableDelivery(tables), store, store.next_load_id(), AS_OF, FOR_REPORT)
+    load_runs(TableDelivery(tables), store, None, AS_OF, FOR_REPORT)
     return store.cells().drop("cell_id")
 
 
@@ -65,8 +66,8 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load after its first table, finish it, repeat it, and size up every stored load."""
     tables = LabTables(spark, data_dir)
     store = _store_with_archive(tables)
-    runs, file_id = TableDelivery(tables), store.next_load_id()
-    load_runs(runs, store, file_id, AS_OF, tables=["analysis"])
+    runs = TableDelivery(tables)
+    file_id = load_runs(runs, store, None, AS_OF, tables=["analysis"]).file_id
     for _ in ("restart", "repeat"):
         load_runs(runs, CellStore(spark, store.path), file_id, AS_OF)
     return load_sizes(store.cells())
@@ -84,6 +85,28 @@ def load_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_id", *shown, "cells")
 
 
+def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the archive after one run and all the others were loaded at the same time, each under its id."""
+    tables = LabTables(spark, data_dir)
+    store = _store_with_archive(tables)
+    runs = {"single": TableDelivery(tables, [SEPARATE_RUN]), "rest": TableDelivery(tables, left_out=[SEPARATE_RUN])}
+    with background(spark) as start:
+        loads = {name: start(load_runs, own, CellStore(spark, store.path), None, AS_OF) for name, own in runs.items()}
+    names = (F.when(F.col("file_id") == load.result().file_id, name) for name, load in loads.items())
+    named = record_sizes(store.cells()).withColumn("load_name", F.coalesce(*names, F.col("file_id").cast("string")))
+    return named.select("store_name", "load_name", "row_id", "file_id", "sample_id", "cells", "filled_cells")
+
+
+def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users find in the archive's named tables and views, before and after a load that was made twice."""
+    tables = LabTables(spark, data_dir)
+    store, runs = _store_with_archive(tables), TableDelivery(tables)
+    define_views(store, REPORTED_RUN)
+    before = checkpoint(profile(store).selectExpr("'before' AS stage", "*"))
+    load_runs(runs, store, load_runs(runs, store, None, AS_OF).file_id, AS_OF, redo=True)
+    return before.union(profile(store).selectExpr("'after' AS stage", "*"))
+
+
 def _new_store(spark: SparkSession) -> CellStore:
     return CellStore(spark, output_folder(spark, "store"))
 
