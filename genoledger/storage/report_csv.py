@@ -9,15 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from urllib.parse import unquote
+import sys
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.ids import report_name_template
 from genoledger.operators.spreading import dealt_out, with_tile
 from genoledger.storage.filesystem import FileSystem, escape_glob
-from genoledger.storage.workspace import background
+from genoledger.storage.task_files import Connections, absolute
+from genoledger.storage.workspace import background, measured_checkpoint
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +34,12 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 PART_ROWS = 250_000
 
+# Each task moves its own files into the staging folder, which the submitting process would otherwise do for all.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+# Arrow can rename a folder on these. An object store has no rename, and Hadoop's connector stands in for it.
+_RENAMED_IN_TASKS = ("file:", "hdfs:")
+
 
 def report_file(report_date: dt.date) -> Column:
     """The name of the report that a row belongs in."""
@@ -46,27 +60,58 @@ def write_report(report: DataFrame, folder: str, run: str, report_date: dt.date,
 
 def write_run_reports(
     reports: DataFrame, folder: str, report_date: dt.date, part_rows: int = PART_ROWS, single_file: bool = False
-) -> None:
-    """Write the report of every run in ``reports`` that ``folder`` still lacks, so a stopped export can be repeated.
+) -> int:
+    """Write the report of every run in ``reports`` that ``folder`` still lacks, and say how many those were.
 
-    A run of up to ``part_rows`` rows has one part.
+    A stopped export can therefore be repeated. A run of up to ``part_rows`` rows has one part. The executors give the
+    reports their names, and only what they cannot rename is left to the submitting process.
     """
-    files, named = FileSystem(reports.sparkSession, folder), reports.withColumn("report_file", report_file(report_date))
-    whole = named.withColumn("_tile", F.lit(0))
-    tiled = whole if single_file else with_tile(named, "cgs_number", "sample_id", part_rows)
-    parts = dealt_out(tiled, "cgs_number", "_tile").drop("_tile").sortWithinPartitions("report_file", "sample_id")
-
-    def publish(written: str) -> None:
-        path = _path(folder, unquote(written.rsplit("=", 1)[1]))
-        if files.exists(path):
-            log.warning("%s was written earlier and stays as it is", path)
-        else:
-            _publish(files, written, path, single_file)
-
-    with files.staging_folder(folder.rstrip("/")) as staging, background(reports.sparkSession) as start:
-        _with_upper_case_header(parts).write.partitionBy("REPORT_FILE").csv(f"{staging}/runs", **CSV_OPTIONS)
-        for written in files.glob(f"{escape_glob(staging)}/runs/REPORT_FILE=*"):
-            start(publish, written)
+    spark, files = reports.sparkSession, FileSystem(reports.sparkSession, folder)
+    keyed = reports.withColumn("_report", F.sha2("cgs_number", 256))
+    tiled = keyed.withColumn("_tile", F.lit(0)) if single_file else with_tile(keyed, "_report", "sample_id", part_rows)
+    parts = dealt_out(tiled, "_report", "_tile").drop("_tile").sortWithinPartitions("_report", "sample_id")
+    with files.staging_folder(files.qualified(folder)) as staging, background(spark) as start:
+        writer = _with_upper_case_header(parts).write.options(**_COMMIT_IN_TASKS).partitionBy("_REPORT")
+        writer.csv(f"{staging}/runs", **CSV_OPTIONS)
+        written = F.concat(F.lit(f"{staging}/runs/_REPORT="), "_report").alias("written")
+        moves = dealt_out(keyed.select(written, report_file(report_date).alias("name")).distinct(), "name")
+        publish = partial(_publish_in_task, folder=files.qualified(folder), single_file=single_file)
+        tried, (runs, kept, left) = measured_checkpoint(
+            moves.mapInArrow(publish, "written string, path string, outcome string"),
+            F.count("*"),
+            *(F.count_if(F.col("outcome") == outcome) for outcome in ("kept", "left")),
+        )
+        for move in tried.where("outcome = 'left'").toLocalIterator() if left else ():
+            if files.exists(move.path):
+                kept += 1
+            else:
+                start(_publish, files, move.written, move.path, single_file)
+    if kept:
+        log.warning("%d reports in %s were written earlier and stay as they are", kept, folder)
+    return runs - kept
+
+
+def _publish_in_task(batches: Iterator[pa.RecordBatch], folder: str, single_file: bool) -> Iterator[pa.RecordBatch]:
+    """Rename each ``written`` report. A task that runs again knows its earlier work by the report being gone."""
+
+    def outcome(written: str, path: str) -> str:
+        if not folder.startswith(_RENAMED_IN_TASKS):
+            return "left"
+        try:
+            (files, source), (_, target) = (connections.to(absolute(own)) for own in (written, path))
+            found = files.get_file_info(fs.FileSelector(source, allow_not_found=True))
+            parts = [entry.path for entry in found if entry.base_name.startswith("part-")]
+            if files.get_file_info(target).type != fs.FileType.NotFound:
+                return "kept" if parts else "published"
+            files.move(parts[0] if single_file and parts else source, target)
+        except OSError:
+            return "left"
+        return "published"
+
+    connections = Connections()
+    for batch in filter(len, batches):
+        written, paths = batch["written"].to_pylist(), [_path(folder, name) for name in batch["name"].to_pylist()]
+        yield pa.record_batch({"written": written, "path": paths, "outcome": list(map(outcome, written, paths))})
 
 
 def _publish(files: FileSystem, written: str, path: str, single_file: bool) -> None:
