@@ -4,11 +4,12 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from genoledger.archive.carriers import CarrierTable
 from genoledger.archive.compaction import compact, distinct_records
-from genoledger.archive.inventory import load_sizes
 from genoledger.archive.snapshots import LatestMetadata
 from genoledger.cli import main
 from genoledger.crosscheck import crosscheck_sql
@@ -17,36 +18,30 @@ from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs, load_then
 from genoledger.reports.assembly import issue_report, issue_run_reports, offer_report_views, report_rows
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.sources.tables import LabTables
+from genoledger.storage import report_csv
 from genoledger.storage.cell_store import CellStore
+from genoledger.storage.changed_rows import ChangedRows
 from genoledger.storage.filesystem import FileSystem
-from genoledger.storage.keyed_table import KeyedTable
 from genoledger.storage.parts import PartedTable
 from genoledger.storage.report_csv import write_report, write_run_reports
-from genoledger.storage.workspace import output_folder
-from tests.support import NOON, assert_same_rows, frame, plan_of, read_report, record, run_sql, tuples, write_tables
+from genoledger.storage.workspace import measured_checkpoint, output_folder
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    plan_of,
+    read_report,
+    record,
+    run_sql,
+    stored_records,
+    tuples,
+    write_tables,
+)
 from tests.worked_cases import CASES
 
 DAY = dt.date(2022, 6, 1)
 
 
-@pytest.fixture(scope="module")
-def two_runs(spark, tmp_path_factory):
-    runs = ("R1", "R2")
-    folder = write_tables(
-        tmp_path_factory.mktemp("two_runs"),
-        run_files=[{"file_path": f"/data/{run}/analyzed_data/100k_1/f1/results.csv"} for run in runs],
-        cleaning_metrics=[{"run_id": run, "raw_id": raw_id} for run in runs for raw_id in ("S1_A_L", "S2_B_L", "x")],
-        variant_calls=[{"run_id": run, "file_name": "S1_A_L.snp"} for run in runs],
-        metadata_sheet=[{"sample_id": "A"}],
-        archive_cells=record("metadata", 40, 0, ("SAMPLE_ID", "old")),
-    )
-    return LabTables(spark, folder)
-
-
-def stored_records(store):
-    return tuples(load_sizes(store.cells()), "store_name", "file_id", "records", "last_row_id")
-
-
 def test_a_failed_write_is_invisible_and_a_retry_takes_its_place(spark, tmp_path):
     table = PartedTable(spark, f"{tmp_path}/odd [name]", "id bigint")
     table.append(spark.range(1), "first")
@@ -62,29 +57,23 @@ def test_a_failed_write_is_invisible_and_a_retry_takes_its_place(spark, tmp_path
     assert len(table.unused_folders()) == 4
 
 
-def test_keyed_table_upserts_removes_and_folds(spark, tmp_path):
+def test_changed_rows_give_the_newest_version_of_each_key_also_after_a_repeated_batch(spark, tmp_path):
     schema = "key string, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_after=2)
-    table.upsert(frame(spark, schema, [("a", 1), (None, 2), ("b", 3)]), 0)
-    table.upsert(frame(spark, schema, [("a", None)]), 1, removed=frame(spark, "key string", [("a",), ("b",)]))
+    table = ChangedRows(spark, f"{tmp_path}/odd [name]", schema, ["key"])
+    assert tuples(table.read()) == []
+    table.add(frame(spark, schema, [("a", 1), (None, 2), ("b", 3)]), 0)
+    table.add(frame(spark, schema, [("a", None), ("c", 9)]), 9)
     for _ in range(2):
-        table.upsert(frame(spark, schema, [(None, 0), ("c", 5)]), 2)
-    assert tuples(table.read()) == [("a", None), ("c", 5), (None, 0)]
-    assert tuples(table.read(matching=frame(spark, "key string", [(None,), ("b",)]))) == [(None, 0)]
+        table.add(frame(spark, schema, [(None, 0), ("c", 5)]), 10)
+    assert tuples(table.read()) == [("a", None), ("b", 3), ("c", 5), (None, 0)]
 
 
-def test_keyed_table_reads_and_folds_only_the_buckets_in_use(spark, tmp_path):
-    schema = "key bigint, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=8, fold_after=2)
-    table.upsert(frame(spark, schema, [(key, 0) for key in range(100)]), 0)
-    for batch in (1, 2):
-        table.upsert(frame(spark, schema, [(7, batch)]), batch)
-    assert tuples(table.read()) == [(key, 2 * (key == 7)) for key in range(100)]
-    opened = table.read(matching=frame(spark, "key bigint", [(7,)])).inputFiles()
-    (bucket,) = {Path(file).parent.name for file in opened}
-    assert [Path(folder).name for folder in table.unused_folders()] == [bucket] * 2
-    with pytest.raises(ValueError, match="number of buckets"):
-        KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=9).read()
+def test_metrics_are_taken_by_the_one_job_that_writes_a_checkpoint(spark):
+    spark.sparkContext.setJobGroup("measured", "a checkpoint with metrics")
+    rows, metrics = measured_checkpoint(spark.range(10), F.count("*"), F.max("id"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert metrics == [10, 9] and len(spark.sparkContext.statusTracker().getJobIdsForGroup("measured")) == 1
+    assert measured_checkpoint(rows.where("id < 0").distinct(), F.count("*"), F.max("id"))[1] == [0, None]
 
 
 def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two_runs, tmp_path):
@@ -105,8 +94,8 @@ def test_loads_append_and_only_a_load_for_reporting_replaces_metadata(spark, two
 
     load_runs(TableDelivery(two_runs), store, 42, NOON, FOR_REPORT)
     assert stored_records(store) == [first[0], ("metadata", 42, 1, 0), first[3], ("variants", 42, 2, 4)]
-    store.register_views()
-    assert spark.table("SAMPLE_VARIANTS_TABLE").count() == 3 * 12
+    store.attach()
+    assert spark.table(f"{store.database}.SAMPLE_VARIANTS_TABLE").count() == 3 * 12
 
 
 def test_a_stopped_load_is_redone_and_a_finished_one_is_left_alone(spark, two_runs, tmp_path):
@@ -203,27 +192,31 @@ def test_csv_keeps_text_intact_and_run_names_inside_the_folder(spark, tmp_path):
         assert read_report(tmp_path / name) == (["SAMPLE_ID", "CGS_NUMBER"], sorted([text, run] for text in texts))
 
 
+@pytest.mark.parametrize("in_tasks", [True, False])
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_interrupted_export_is_finished_by_a_retry(spark, tmp_path, monkeypatch, single_file):
-    def export(sample):
-        reports = frame(spark, "sample_id string, cgs_number string", [(sample, "R1"), (sample, "R2")])
-        write_run_reports(reports, str(tmp_path), DAY, single_file=single_file)
-
-    def move_only_the_first(files, source, target, move=FileSystem.move):
-        if target.endswith("R2.csv"):
-            raise OSError("lost")
-        move(files, source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
-        patch.setattr(FileSystem, "move", move_only_the_first)
-        export("first try")
-    export("retry")
+def test_an_interrupted_export_is_finished_by_a_retry(spark, tmp_path, monkeypatch, single_file, in_tasks):
+    def export(sample, *runs):
+        reports = frame(spark, "sample_id string, cgs_number string", [(sample, run) for run in runs])
+        return write_run_reports(reports, str(tmp_path), DAY, single_file=single_file)
+
+    monkeypatch.setattr(report_csv, "_RENAMED_IN_TASKS", ("file:",) if in_tasks else ())
+    with pytest.raises((OSError, Py4JJavaError)):
+        export("first try", "R1", "a name that no file can have " * 10)
+    assert export("retry", "R1", "R2") == 1
     written = sorted(tmp_path.glob("PRELIMINARY*.csv" if single_file else "PRELIMINARY*/part*.csv"))
     assert [path.read_text().splitlines()[1:] for path in written] == [["first try,R1"], ["retry,R2"]]
     with pytest.raises(FileExistsError):
         write_report(frame(spark, "sample_id string", []), str(tmp_path), "R1", DAY)
 
 
+def test_the_executors_publish_all_reports(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(FileSystem, "move")
+    monkeypatch.delattr(FileSystem, "glob")
+    reports = spark.range(600).selectExpr("string(id) AS sample_id", "'R' || id % 300 AS cgs_number")
+    assert write_run_reports(reports, f"{tmp_path}/a b%41", DAY) == 300
+    assert len(list(tmp_path.glob("a b%41/*"))) == len(list(tmp_path.glob("*/PRELIMINARY*/part*.csv"))) == 300
+
+
 def test_both_report_paths_keep_the_sheets_of_two_roots_apart(spark, tmp_path):
     def delivery(*sites):
         files = {}
