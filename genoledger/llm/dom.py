@@ -5,8 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container
+from collections.abc import Container, Generator, Iterable
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,10 @@ TEXT = "#text"
 # Elements by what they do to the flow of text.
 CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th caption figcaption".split())
-_LANDMARKS = frozenset("head nav header footer aside menu dialog".split())
-_FURNITURE = _LANDMARKS | frozenset("button select label svg object video audio".split())
+LANDMARKS = frozenset("nav header footer aside menu dialog".split())
+_NEVER_READ = frozenset("head button select label svg object video audio".split())
 _GROUPS = frozenset("address details dl fieldset figure hgroup ol summary tfoot thead ul".split())
-_BLOCKS = CONTAINERS | PROSE | _LANDMARKS | _GROUPS
+_BLOCKS = CONTAINERS | PROSE | LANDMARKS | _GROUPS | {"head"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open blocks that a new block ends, besides a paragraph or the head.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -33,6 +34,11 @@ _FURNITURE_WORDS = frozenset(
     related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
+# Words that say only where a thing is or what it is made of, and so do not turn a name into a topic.
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    """area articles bar block bottom box button buttons container form inline item left links list posts right section
+    signup site slot text title top wrap wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,7 +51,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-_DEEPEST = 100
 # Up to so many pairs of siblings, a plain table is faster than arrays. Both find a best alignment.
 _PLAIN_CELLS = 48 * 48
 
@@ -72,25 +77,44 @@ def child_key(parent: int, name: str) -> int:
     return xxhash.xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
+def all_nodes(root: Node) -> list[Node]:
+    """A tree level by level. Like all that walks trees here, this does not recurse, so a page may nest to any depth."""
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children
+    return nodes
+
+
+def flattened(root: Node) -> list[tuple]:
+    """The fields of :func:`all_nodes`, with the number of children in place of them."""
+    return [(node.label, node.key, len(node.children), *node[3:]) for node in all_nodes(root)]
+
+
+def rebuilt(flat: list) -> Node:
+    """Undo :func:`flattened`."""
+    nodes = [Node(label, key, [], *rest) for label, key, _, *rest in flat]
+    waiting = iter(nodes[1:])
+    for node, (_, _, children, *_) in zip(nodes, flat):
+        node.children.extend(islice(waiting, children))
+    return nodes[0]
+
+
 class _Open(NamedTuple):
     tag: str
     block: Node
-    depth: int
     hidden: bool
     linked: bool
 
 
 class PageParser:
-    """Reads broken markup as browsers roughly do. Scripts, styles, hidden elements and landmarks such as ``nav`` are
-    left out, and blocks nested over 100 deep are flattened.
-    """
+    """Reads broken markup as browsers roughly do. Scripts, styles, controls and hidden elements are left out."""
 
     def __init__(self) -> None:
         self._describe = lru_cache(4096)(_describe)
 
     def parse(self, page: str) -> Node:
         root = Node("html", 0, [])
-        self._open, self._counts = [_Open("", root, 0, False, False)], Counter()
+        self._open, self._counts = [_Open("", root, False, False)], Counter()
         self._texts, self._link_chars = [], 0
         first, *parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._add_text(first)
@@ -122,22 +146,22 @@ class PageParser:
             self._end_text_block()
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             return
-        label, hidden, marked = self._describe(tag, attributes)
+        label, hidden, marked = self._describe(tag, attributes, bool(self._counts["article"] or self._counts["main"]))
         if tag in _BLOCKS:
             self._end_text_block()
             while (inner := self._open[-1].block.tag) in ("p", "head", *_ENDS.get(tag, ())) and self._counts[inner]:
                 self._end(inner)
             if tag in ("html", "body"):
                 return
-        _, block, depth, inside_hidden, linked = self._open[-1]
-        hidden |= inside_hidden or tag in _FURNITURE and not (tag == "header" and self._counts["article"])
-        if tag not in _BLOCKS or depth >= _DEEPEST:
-            hidden |= marked
+        _, block, inside_hidden, linked = self._open[-1]
+        hidden |= inside_hidden or tag in _NEVER_READ
+        if tag not in _BLOCKS:
+            hidden |= marked and not (self._counts["pre"] or self._counts["code"])
         else:
-            parent, block, depth = block, Node(label, child_key(block.key, label), [], 0, marked), depth + 1
+            parent, block = block, Node(label, child_key(block.key, label), [], 0, marked)
             if not hidden:
                 parent.children.append(block)
-        self._open.append(_Open(tag, block, depth, hidden, linked or tag == "a"))
+        self._open.append(_Open(tag, block, hidden, linked or tag == "a"))
         self._counts[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -150,52 +174,90 @@ class PageParser:
                 break
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
     """An element's label, which is its tag and first name less any serial number; whether it is hidden; and marked."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # One name that only says "article", as in ``post has-comments``, outweighs others that merely mention furniture.
-    named = [words for name in names.split() if (words := set(re.findall("[a-z]+", name)))]
-    is_article = tag == "main" or any(words <= _ARTICLE_WORDS for words in named)
-    marked = any(words <= _FURNITURE_WORDS if is_article else words & _FURNITURE_WORDS for words in named)
-    return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), hidden, marked or tag == "form"
+    named = {name: words for name in names.split() if (words := set(re.findall("[a-z]+", name)))}
+    is_article = tag == "main" or any(words <= _ARTICLE_WORDS for words in named.values())
+
+    def marks(name: str, words: set[str]) -> bool:
+        # One name that only says "article", as in ``post has-comments``, outweighs others that mention furniture.
+        if is_article or words.isdisjoint(_FURNITURE_WORDS):
+            return words <= _FURNITURE_WORDS
+        # The parts of a text are named after their topics, such as ``market-share``.
+        in_text = tag == "section" or tag in PROSE or tag not in _BLOCKS or in_article and name == values.get("id")
+        return not in_text or words <= _FURNITURE_WORDS | _LAYOUT_WORDS
+
+    is_landmark = tag == "form" or tag in LANDMARKS and not (tag == "header" and in_article)
+    marked = is_landmark or any(marks(*name) for name in named.items())
+    return ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), hidden, marked
+
 
+# The score of an alignment and the keys of its equal text blocks, and two lists of siblings to align.
+_Match = tuple[int, tuple[int, ...]]
+_Siblings = tuple[list[Node], list[Node]]
 
-def match_trees(one: Node, other: Node) -> tuple[int, tuple[int, ...]]:
+
+def match_trees(one: Node, other: Node) -> _Match:
     """Simple tree matching (Yang, 1991): the score of the best alignment, and the keys of its equal text blocks.
 
     Nodes match if their labels and their parents do, in order. A match scores 1, and 2 if the texts are equal.
     """
-    if one.label != other.label:
-        return 0, ()
-    if one.label == TEXT:
-        return (2, (one.key,)) if one.key == other.key else (1, ())
-    mine, theirs = one.children, other.children
-    score, equal = match_trees(mine[0], theirs[0]) if len(mine) == len(theirs) == 1 else _match_children(mine, theirs)
-    return score + 1, equal
-
-
-def _match_children(mine: list[Node], theirs: list[Node]) -> tuple[int, tuple[int, ...]]:
+    unfinished, match = [_match_siblings([one], [other])], None
+    while unfinished:
+        try:
+            unfinished.append(_match_siblings(*unfinished[-1].send(match)))
+            match = None
+        except StopIteration as finished:
+            unfinished.pop()
+            match = finished.value
+    return match
+
+
+def _match_siblings(mine: list[Node], theirs: list[Node]) -> Generator[_Siblings, _Match, _Match]:
+    """Align two lists. Instead of calling itself, this yields the lists whose alignment it needs."""
     if len(mine) > 1 and len(mine) * len(theirs) > _PLAIN_CELLS:
-        matched = [_match_children(*sides) for sides in _split_alignment(mine, theirs)]
+        matched = []
+        for sides in _split_alignment(mine, theirs):
+            matched.append((yield sides))
         return sum(score for score, _ in matched), tuple(key for _, equal in matched for key in equal)
     best = [(0, ())] * (len(theirs) + 1)
     for child in mine:
         row = [(0, ())]
         for rival, diagonal, above in zip(theirs, best, best[1:]):
-            score, equal = match_trees(child, rival)
+            score, equal, below = _match_chains(child, rival)
+            if below:
+                more, equal = yield below
+                score += more
             skipping = above if above[0] >= row[-1][0] else row[-1]
             row.append((diagonal[0] + score, diagonal[1] + equal) if diagonal[0] + score > skipping[0] else skipping)
         best = row
     return best[-1]
 
 
-def _split_alignment(mine: list[Node], theirs: list[Node]) -> list[tuple[list[Node], list[Node]]]:
+def _match_chains(one: Node, other: Node) -> tuple[int, tuple[int, ...], _Siblings | None]:
+    """Match two nodes for as long as each has only one child, and say which children then remain to be aligned."""
+    score = 0
+    while one.label == other.label:
+        if one.label == TEXT:
+            return (score + 2, (one.key,), None) if one.key == other.key else (score + 1, (), None)
+        if not len(one.children) == len(other.children) == 1:
+            return score + 1, (), (one.children, other.children)
+        score, one, other = score + 1, one.children[0], other.children[0]
+    return score, (), None
+
+
+def _split_alignment(mine: list[Node], theirs: list[Node]) -> list[_Siblings]:
     """Cut two long lists where a best alignment passes: at their equal ends, or else in half (Hirschberg, 1975)."""
+
+    def differ(place: int) -> bool:
+        return flattened(mine[place]) != flattened(theirs[place])
+
     shorter = min(len(mine), len(theirs))
-    head = next((place for place in range(shorter) if mine[place] != theirs[place]), shorter)
-    tail = next((place for place in range(shorter - head) if mine[~place] != theirs[~place]), shorter - head)
+    head = next((place for place in range(shorter) if differ(place)), shorter)
+    tail = next((place for place in range(shorter - head) if differ(~place)), shorter - head)
     if head or tail:
         before, after = ([([node], [node]) for node in end] for end in (mine[:head], mine[len(mine) - tail :]))
         return [*before, (mine[head : len(mine) - tail], theirs[head : len(theirs) - tail]), *after]
@@ -213,40 +275,47 @@ def _prefix_scores(mine: list[Node], theirs: list[Node]) -> np.ndarray:
     A text that only one side has cannot be equal to another, so nodes that differ only in such texts are scored once,
     and two nodes without a text in common are scored by their structure.
     """
+
+    def form_of(node: Node, kept: Container[int], mask: int) -> int:
+        masked = _masked(node, kept, mask)
+        return forms.setdefault(masked.key, masked).key
+
     shared = _text_keys(mine) & _text_keys(theirs)
-    rivals, structures, holders = {}, {}, defaultdict(list)
-    rival_of = np.array([rivals.setdefault(_masked(node, shared, -1), len(rivals)) for node in theirs])
-    structure_of = np.array([structures.setdefault(_masked(rival, (), -1), len(structures)) for rival in rivals])
+    forms, rivals, structures, holders = {}, {}, {}, defaultdict(list)
+    rival_of = np.array([rivals.setdefault(form_of(node, shared, -1), len(rivals)) for node in theirs])
+    structure_of = np.array([structures.setdefault(form_of(forms[own], (), -1), len(structures)) for own in rivals])
     for rival, number in rivals.items():
-        for key in _text_keys([rival]):
+        for key in _text_keys([forms[rival]]):
             holders[key].append((number, rival))
 
     @lru_cache(64)
-    def by_structure(child: Node) -> np.ndarray:
-        return np.array([match_trees(child, structure)[0] for structure in structures])
+    def by_structure(child: int) -> np.ndarray:
+        return np.array([match_trees(forms[child], forms[structure])[0] for structure in structures])
 
     @lru_cache(64)
-    def scores(child: Node) -> np.ndarray:
-        row = by_structure(_masked(child, (), -2))[structure_of]
-        for number, rival in dict(held for key in _text_keys([child]) for held in holders[key]).items():
-            row[number] = match_trees(child, rival)[0]
+    def scores(child: int) -> np.ndarray:
+        row = by_structure(form_of(forms[child], (), -2))[structure_of]
+        for number, rival in dict(held for key in _text_keys([forms[child]]) for held in holders[key]).items():
+            row[number] = match_trees(forms[child], forms[rival])[0]
         return row[rival_of]
 
     best = np.zeros(len(theirs) + 1, np.int64)
     for child in mine:
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + scores(_masked(child, shared, -2))))
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + scores(form_of(child, shared, -2))))
     return best
 
 
-def _text_keys(nodes: list[Node]) -> set[int]:
-    inside = list(nodes)
-    for node in inside:
-        inside += node.children
-    return {node.key for node in inside if node.label == TEXT}
+def _text_keys(nodes: Iterable[Node]) -> set[int]:
+    return {inner.key for node in nodes for inner in all_nodes(node) if inner.label == TEXT}
 
 
-def _masked(node: Node, kept: Container[int], mask: int) -> Node:
-    """A hashable copy in which the text blocks have the key ``mask``, unless theirs is among the ``kept``."""
-    if node.label == TEXT:
-        return Node(TEXT, node.key if node.key in kept else mask, ())
-    return Node(node.label, 0, tuple([_masked(child, kept, mask) for child in node.children]))
+def _masked(root: Node, kept: Container[int], mask: int) -> Node:
+    """A copy whose text blocks have the key ``mask`` unless theirs is ``kept``, and whose keys hash whole subtrees."""
+    copies = {}
+    for node in reversed(all_nodes(root)):
+        if node.label == TEXT:
+            copies[id(node)] = Node(TEXT, node.key if node.key in kept else mask, [])
+        else:
+            children = [copies[id(child)] for child in node.children]
+            copies[id(node)] = Node(node.label, child_key(0, f"{node.label}{[own.key for own in children]}"), children)
+    return copies[id(root)]

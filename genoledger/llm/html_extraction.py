@@ -1,7 +1,8 @@
 """Extract the main text of web pages by inducing a wrapper for each layout of each host.
 
 Every page's tree is aligned with that of another page of its layout. Text that stays constant is template, and the
-slot whose text varies most is the content. Menus and adverts that rotate are told by their links or their markup.
+slots whose text varies are the content. The trees are aligned whole. Menus and adverts that rotate are told by their
+links or their markup, which the wrapper overrules where nothing else varies as much.
 Only outlines of pages are shuffled for this, and a large layout is cut into tiles whose tallies are added up.
 
 The tallies of all layouts also add up to a wrapper of the host. It serves the layouts that are new or have too few
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from genoledger.llm.batches import as_list, chunks
 from genoledger.llm.corpus import bound_text_batches
-from genoledger.llm.dom import Node, PageParser, child_key
+from genoledger.llm.dom import PageParser, child_key, flattened, rebuilt
 from genoledger.llm.skew import join_groups
 from genoledger.llm.wrappers import (
     CONSTANT_SHARE,
@@ -33,7 +34,7 @@ from genoledger.llm.wrappers import (
     layout_signature,
     main_text,
     tally_pair,
-    without_furniture,
+    unmark_frames,
 )
 from genoledger.operators.spreading import BROADCAST_ROWS, dealt_out
 from genoledger.storage.workspace import scratch_table
@@ -58,7 +59,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line breaks;
     ``br`` ends a block. Null or empty HTML gives empty text. A page without a wrapper, because its URL is null, it
     is alone on its host or all pages there are copies, is read by its own markup and amounts of text. Equally heavy
-    slots are all kept. Repeated rows each get their text, and an empty table gives no rows.
+    slots are all kept. Repeated rows each get their text, and an empty table gives no rows. A page of any length
+    and depth is read whole; aligning it takes time in the square of its longest list of siblings.
     """
     outlines = _outlines(pages)
     fitted = _wrappers_by_shape(outlines, _induce(outlines, _TILE_PAGES) if wrappers is None else wrappers)
@@ -138,13 +140,11 @@ def _look_up(shapes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 def _outline(batches: Iterator[pa.RecordBatch], with_texts: bool = False) -> Iterator[pa.RecordBatch]:
     """Each page's tree as JSON, its layout and anchors, and its shape, which is a hash of those two."""
 
-    def bare(node: Node) -> list:
-        return [node.label, node.key, list(map(bare, node.children)), node.chars, node.text if with_texts else ""]
-
     def describe(host: str, page: str) -> tuple[int, int, list[int], str]:
-        tree = without_furniture(parser.parse(page))
+        tree = unmark_frames(parser.parse(page))
         layout, anchors = child_key(layout_signature(tree), host), anchors_of(tree)
-        outline = json.dumps(bare(tree), ensure_ascii=False, separators=(",", ":"))
+        nodes = [node if with_texts else node[:-1] for node in flattened(tree)]
+        outline = json.dumps(nodes, ensure_ascii=False, separators=(",", ":"))
         return layout, child_key(layout, str(sorted(anchors))), anchors, outline
 
     parser = PageParser()
@@ -156,10 +156,6 @@ def _outline(batches: Iterator[pa.RecordBatch], with_texts: bool = False) -> Ite
         yield outlined
 
 
-def _tree(label: str, key: int, children: list, chars: int, text: str) -> Node:
-    return Node(label, key, [_tree(*child) for child in children], chars, False, text)
-
-
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align the pages of each tile in a ring, so that every page is counted once."""
     rows = (
@@ -168,7 +164,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in zip(*(as_list(chunk[name]) for name in ("host", "layout", "tile", "outline")))
     )
     for (host, layout, _), tile in groupby(rows, itemgetter(0, 1, 2)):
-        trees = (_tree(*json.loads(outline)) for *_, outline in tile)
+        trees = (rebuilt(json.loads(outline)) for *_, outline in tile)
         first, pages, chars = next(trees), Counter(), Counter()
         for page, other in pairwise(chain([first], trees, [first])):
             for anchor, key, varying in tally_pair(page, other):
@@ -185,7 +181,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for chunk in chunks(batches, "outline"):
         texts = [
-            main_text(_tree(*json.loads(outline)), unpack(wrapper))
+            main_text(rebuilt(json.loads(outline)), unpack(wrapper))
             for outline, wrapper in zip(as_list(chunk["outline"]), as_list(chunk["wrapper"]))
         ]
         yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})

@@ -7,11 +7,12 @@ exact place, it counts the pages that have it and their characters in it that va
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import takewhile
+from typing import NamedTuple, TypeVar
 
-from genoledger.llm.dom import CONTAINERS, PROSE, TEXT, Node, child_key, match_trees
+from genoledger.llm.dom import CONTAINERS, LANDMARKS, PROSE, TEXT, Node, all_nodes, child_key, match_trees
 
 ROOT_SLOT = 1
 
@@ -20,63 +21,79 @@ CONSTANT_SHARE = 0.8
 PAGES_TO_DROP_PROSE = 5
 # Pages that differ in less are copies, which say nothing about what the template is.
 _LEAST_DIFFERENCE = 0.1
+# A box with this share of the weight is the article's body. What leads up to it or continues it is kept as well.
 _MAIN_SHARE = 0.6
+# Markup is overruled for a box in which so many times more varies than in the unmarked rest of a page.
+_OVERRULING_WEIGHT = 4
 # Beside these, a container is a part of the article and not the whole of it.
 _RUNNING_TEXT = (TEXT, "p", "pre", "blockquote")
+_HEADINGS = frozenset("h2 h3 h4 h5 h6 th dt caption".split())
 
+# What a text block is: content, a heading that many pages share, or any other text of the template.
+_CONTENT, _HEADING, _TEMPLATE = range(3)
 
-def without_furniture(page: Node) -> Node:
-    """Drop the elements that are marked as furniture, unless one holds the headline and half of the page's text."""
-    half = sum(node.chars for node in _all_nodes(page)) / 2
+Wrapper = Mapping[int, tuple[int, int]]
+_Block = tuple[str, int]
+_Result = TypeVar("_Result")
 
-    def frames_article(element: Node) -> bool:
-        inside = _all_nodes(element)
-        return any(node.tag in ("h1", "main") for node in inside) and sum(node.chars for node in inside) >= half
 
-    def prune(node: Node) -> None:
-        node.children[:] = [child for child in node.children if not child.marked or frames_article(child)]
-        for child in node.children:
-            if child.children:
-                prune(child)
-
-    prune(page)
-    return page
-
-
-def _all_nodes(root: Node) -> list[Node]:
-    nodes = [root]
+def unmark_frames(page: Node) -> Node:
+    """Take the mark from any element that holds the headline and half of the text, such as a form around the page."""
+    nodes, chars, headed = all_nodes(page), {}, set()
+    for node in reversed(nodes):
+        chars[id(node)] = node.chars + sum(chars[id(child)] for child in node.children if child.tag not in LANDMARKS)
+        if node.tag in ("h1", "main") or node.tag not in LANDMARKS and not headed.isdisjoint(map(id, node.children)):
+            headed.add(id(node))
     for node in nodes:
-        nodes += node.children
-    return nodes
+        for place, child in enumerate(node.children):
+            if child.marked and id(child) in headed and 2 * chars[id(child)] >= chars[id(page)]:
+                node.children[place] = child._replace(marked=False)
+    return page
 
 
-def _slots(element: Node, slot: int) -> Iterator[tuple[Node, int | None]]:
-    """An element's children, each with its slot. Text blocks and paragraphs repeat freely and have none."""
-    seen: Counter[str] = Counter()
+def _slots(element: Node, slot: int | None) -> Iterator[tuple[Node, int | None]]:
+    """An element's children, each with its slot. Text blocks, paragraphs and what they hold have none."""
+    seen: dict[str, int] = {}
     for child in element.children:
-        if child.label == TEXT or child.tag in PROSE and child.tag not in CONTAINERS:
+        if slot is None or child.label == TEXT or child.tag in PROSE and child.tag not in CONTAINERS:
             yield child, None
         else:
             name = _slot_name(child)
-            seen[name] += 1
+            seen[name] = seen.get(name, 0) + 1
             yield child, child_key(slot, f"{name}[{seen[name]}]")
 
 
 def _slot_name(element: Node) -> str:
     """Bare boxes are told apart by how they start, so that an optional one does not shift the others."""
-    return f"div>{element.children[0].label}" if element.label == "div" and element.children else element.label
+    starts = (f"div>{child.label}" for child in element.children if not child.marked)
+    return next(starts, "div") if element.label == "div" else element.label + "!" * element.marked
+
+
+def _bottom_up(page: Node, combine: Callable[[Node, Node, int | None, list[_Result]], _Result]) -> list[_Result]:
+    """For each node, the page first, what ``combine`` makes of it, its parent, its slot and its children's results."""
+    placed, firsts = [(page, page, ROOT_SLOT)], []
+    for node, _, slot in placed:
+        firsts.append(len(placed))
+        if node.children:
+            placed += [(child, node, own) for child, own in _slots(node, slot)]
+    results = [None] * len(placed)
+    for place in reversed(range(len(placed))):
+        first = firsts[place]
+        results[place] = combine(*placed[place], results[first : first + len(placed[place][0].children)])
+    return results
 
 
 def layout_signature(page: Node) -> int:
     """A hash of the kinds of boxes that frame a page's text, however often each is repeated.
 
-    What an article holds is not part of the frame, and neither are the lists, tables and figures beside paragraphs.
+    What an article holds is not part of the frame, and neither are marked boxes, which come and go, or the lists,
+    tables and figures beside paragraphs.
     """
     frame = [page]
     for element in frame:
         if element.tag != "article":
             in_text = element is not page and any(child.tag == "p" for child in element.children)
-            boxes = (child for child, slot in _slots(element, ROOT_SLOT) if slot is not None)
+            boxes = (child for child, slot in _slots(element, ROOT_SLOT) if slot is not None and not child.marked)
             frame += [box for box in boxes if not in_text or box.tag in ("div", "main", "article")]
     return child_key(0, str(sorted({(element.key, _slot_name(element)) for element in frame})))
 
@@ -86,19 +103,24 @@ def anchors_of(page: Node) -> list[int]:
     slots = [(page, ROOT_SLOT)]
     for element, slot in slots:
         slots += [(child, own) for child, own in _slots(element, slot) if own is not None]
-    paths = dict.fromkeys(node.key for node in _all_nodes(page) if node.label != TEXT)
+    paths = dict.fromkeys(node.key for node in all_nodes(page) if node.label != TEXT)
     return [*paths, *(slot for _, slot in slots)]
 
 
+def _is_record(node: Node) -> bool:
+    return len(node.children) > 1 and node.tag in ("div", "li", "article")
+
+
 def _combined(children: Iterable[tuple[Node, float]]) -> float:
-    """The weight of an element from those of its children. A list of records, such as comments, weighs as one."""
-    total, records = 0, Counter()
+    """The weight of an element from its unmarked children's. A list of records, such as comments, weighs as one."""
+    total, records = 0, {}
     for child, weight in children:
-        if len(child.children) > 1 and child.tag in ("div", "li", "article"):
-            records[child.label] = max(records[child.label], weight)
-        else:
-            total += weight
-    return total + records.total()
+        if weight and not child.marked:
+            if _is_record(child):
+                records[child.label] = max(records.get(child.label, 0), weight)
+            else:
+                total += weight
+    return total + sum(records.values())
 
 
 def tally_pair(page: Node, other: Node) -> list[tuple[int, int, int]]:
@@ -106,63 +128,131 @@ def tally_pair(page: Node, other: Node) -> list[tuple[int, int, int]]:
 
     The anchor of a text block is its parent's path. Paths and slots are their own anchors.
     """
-    constant, nodes = set(match_trees(page, other)[1]), _all_nodes(page)
-    paths = {node.key for node in nodes if node.label != TEXT} & {node.key for node in _all_nodes(other)}
+    constant, nodes, unmarked = set(match_trees(page, other)[1]), all_nodes(page), [page]
+    for node in unmarked:
+        unmarked += [child for child in node.children if not child.marked]
+
+    def varies(some: list[Node], share: float) -> bool:
+        return sum(node.chars for node in some if node.key not in constant) > share * sum(node.chars for node in some)
+
+    # Copies may differ in their adverts, but not in most of what they hold.
+    if not varies(unmarked, _LEAST_DIFFERENCE) and not varies(nodes, _MAIN_SHARE):
+        return []
+    paths = {node.key for node in nodes if node.label != TEXT} & {node.key for node in all_nodes(other)}
     blocks = {(node.key, child.key, 0) for node in nodes for child in node.children if child.key in constant}
     tally = [*blocks, *((path, path, 0) for path in paths)]
 
-    def varying(node: Node, slot: int | None) -> int:
+    def varying(node: Node, _: Node, slot: int | None, weights: list[int]) -> int:
         if slot is None:
-            return sum(inner.chars for inner in _all_nodes(node) if inner.key not in constant)
-        tally.append((slot, slot, _combined((child, varying(child, own)) for child, own in _slots(node, slot))))
+            return sum(weights) + node.chars * (node.key not in constant)
+        tally.append((slot, slot, _combined(zip(node.children, weights))))
         return tally[-1][2]
 
-    if varying(page, None) <= _LEAST_DIFFERENCE * sum(node.chars for node in nodes):
-        return []
-    varying(page, ROOT_SLOT)
+    _bottom_up(page, varying)
     return tally
 
 
 class _Part(NamedTuple):
-    """An element without the template: its texts, how much varying text it is expected to hold, and its own parts.
+    """An element as a wrapper reads it: its text blocks, how much is expected to vary in it, and its unmarked parts.
 
-    ``induced`` is set where that weight comes from the wrapper and not from this page alone.
+    ``own_blocks`` leaves out the articles inside it. ``induced`` is set where the weight comes from the wrapper and not
+    from this page alone.
     """
 
     node: Node
-    texts: list[str]
+    blocks: list[_Block]
+    own_blocks: list[_Block]
     weight: float
     parts: list[_Part]
+    headlines: list[_Block]
     induced: bool = False
 
+    @property
+    def is_story(self) -> bool:
+        """Whether it has a headline and more."""
+        return 0 < len(self.headlines) < _count_content(self.blocks)
+
 
-def main_text(page: Node, wrapper: Mapping[int, tuple[int, int]]) -> str:
-    """The text blocks of the slot that holds most of what varies, less the template, and the headline before it."""
-    part, headline = _without_template(page, page, ROOT_SLOT, wrapper), []
+def main_text(page: Node, wrapper: Wrapper) -> str:
+    """The text of the slot that holds most of what varies, from the headline on, and without the template."""
+    part, opening, closing = _outermost_content(_bottom_up(page, partial(_read, wrapper)), wrapper), [], []
     while (place := _main_part(part)) is not None:
-        for earlier in part.parts[:place]:
-            headline = _headlines(earlier) or headline
-        if place and (last := part.parts[place - 1]).node.tag == "h2" and last.weight:
-            headline = [*headline, *last.texts]
+        opening, closing = _opening(part, place, opening), _closing(part.parts[place + 1 :]) + closing
         part = part.parts[place]
-    return "\n".join(part.texts if part.node.tag == "article" or _headlines(part) else headline + part.texts)
+        if part.node.tag == "article" or part.headlines:
+            opening, closing = [], []
+    texts, headings = [], []
+    for text, role in opening + part.blocks + closing:
+        # A heading that recurs, such as "Ingredients", belongs to the article if it stands between its paragraphs.
+        if role == _CONTENT:
+            texts += [*headings, text] if texts else [text]
+        headings = [*headings, text] if role == _HEADING else []
+    return "\n".join(texts)
 
 
-def _without_template(node: Node, parent: Node, slot: int | None, wrapper: Mapping[int, tuple[int, int]]) -> _Part:
+def _count_content(blocks: list[_Block]) -> int:
+    return sum(role == _CONTENT for _, role in blocks)
+
+
+def _read(wrapper: Wrapper, node: Node, parent: Node, slot: int | None, parts: list[_Part]) -> _Part:
     if node.label == TEXT:
         agreeing = wrapper[node.key][0] if node.key in wrapper else 0
-        if not agreeing or agreeing < CONSTANT_SHARE * wrapper[parent.key][0]:
-            return _Part(node, [node.text], node.chars, [])
-        return _Part(node, [node.text] if parent.label in PROSE and agreeing < PAGES_TO_DROP_PROSE else [], 0, [])
-    pages, chars = wrapper.get(slot, (0, 0))
+        is_constant = agreeing and agreeing >= CONSTANT_SHARE * wrapper[parent.key][0]
+        stays = not is_constant or parent.label in PROSE and agreeing < PAGES_TO_DROP_PROSE
+        blocks = [(node.text, _CONTENT if stays else _HEADING if parent.tag in _HEADINGS else _TEMPLATE)]
+        return _Part(node, blocks, blocks, 0 if is_constant else node.chars, [], [])
+    # Of what is marked, only a headline that the wrapper has seen vary in a page's header counts.
+    parts = [
+        part._replace(blocks=part.headlines, own_blocks=part.headlines) if part.node.marked else part
+        for part in parts
+        if not part.node.marked or part.node.tag == "header" and part.induced and part.headlines
+    ]
+    blocks, (pages, chars) = [block for part in parts for block in part.blocks], wrapper.get(slot, (0, 0))
     if not chars and pages >= PAGES_TO_DROP_PROSE and pages >= CONSTANT_SHARE * wrapper[ROOT_SLOT][0]:
-        return _Part(node, [], 0, [])
-    children = _slots(node, slot) if slot else ((child, None) for child in node.children)
-    parts = [_without_template(child, node, own, wrapper) for child, own in children]
+        blocks = [(text, _HEADING if role == _HEADING else _TEMPLATE) for text, role in blocks]
+        return _Part(node, blocks, blocks, 0, [], [])
     weight = _combined((part.node, part.weight) for part in parts)
-    if pages and weight:
-        weight = chars / pages
-    return _Part(node, [text for part in parts for text in part.texts], weight, parts, pages > 0)
+    headlines = blocks if node.tag == "h1" and weight else [block for part in parts for block in part.headlines]
+    own_blocks = [block for part in parts if part.node.tag != "article" for block in part.own_blocks]
+    # The articles inside an article that has text of its own are its readers' comments.
+    if node.tag == "article" and _count_content([block for block in own_blocks if block not in headlines]):
+        blocks = own_blocks
+    return _Part(node, blocks, own_blocks, chars / pages if pages and weight else weight, parts, headlines, pages > 0)
+
+
+def _outermost_content(parts: list[_Part], wrapper: Wrapper) -> _Part:
+    """The page, unless it has no headline and the wrapper finds that nearly all that varies lies in a marked box."""
+    page, marked = parts[0], (part for part in parts if part.node.marked and part.induced)
+    heaviest = max(marked, key=lambda part: part.weight, default=page)
+    pages, chars = wrapper.get(ROOT_SLOT, (1, 0))
+    return heaviest if heaviest.weight > _OVERRULING_WEIGHT * chars / pages and not page.headlines else page
+
+
+def _opening(whole: _Part, place: int, so_far: list[_Block]) -> list[_Block]:
+    """What leads up to the part at ``place``: all since the last headline, or else its varying neighbours."""
+    earlier = [part for part in whole.parts[:place] if part.weight or not _count_content(part.blocks)]
+    blocks = [block for part in earlier for block in part.blocks]
+    if headlines := [part.headlines[0] for part in earlier if part.headlines]:
+        return blocks[blocks.index(headlines[-1]) :]
+    if _count_content(so_far) or whole.node.tag == "main":
+        return so_far + blocks
+    leads = takewhile(lambda part: _is_heading(part) or part.induced and part.weight, reversed(earlier))
+    return [block for part in reversed(list(leads)) for block in part.blocks]
+
+
+def _closing(later: list[_Part]) -> list[_Block]:
+    """The neighbours that continue a body: slots that the wrapper has seen vary, and that hold paragraphs."""
+
+    def continues(part: _Part) -> bool:
+        inner = [own.node for own in part.parts]
+        is_prose = any(node.tag == "p" for node in inner) and not any(map(_is_record, inner))
+        return _is_heading(part) or part.induced and part.weight > 0 and is_prose
+
+    return [block for part in takewhile(continues, later) for block in part.blocks]
+
+
+def _is_heading(part: _Part) -> bool:
+    return part.node.tag in _HEADINGS
 
 
 def _main_part(whole: _Part) -> int | None:
@@ -176,9 +266,10 @@ def _main_part(whole: _Part) -> int | None:
     heaviest = _heaviest_part(whole)
     if heaviest is not None and whole.parts[heaviest].induced:
         return heaviest
-    declared = [place for place, part in enumerate(whole.parts) if part.texts and part.node.tag in ("article", "main")]
+    tagged = (place for place, part in enumerate(whole.parts) if part.node.tag in ("article", "main"))
+    declared = [place for place in tagged if _count_content(whole.parts[place].blocks)]
     weights = [part.weight for part in whole.parts]
-    if len(declared) == 1 and (_headlines(whole.parts[declared[0]]) or weights[declared[0]] == max(weights)):
+    if len(declared) == 1 and (whole.parts[declared[0]].headlines or weights[declared[0]] == max(weights)):
         return declared[0]
     return heaviest
 
@@ -193,15 +284,9 @@ def _heaviest_part(whole: _Part) -> int | None:
     rivals = {part.node.label for part in whole.parts if part.weight and part is not main}
     if main.node.tag not in CONTAINERS:
         return None
-    if main.node.tag != "section" and 0 < len(_headlines(main)) < len(main.texts):
+    if main.node.tag != "section" and main.is_story:
         return place
     # Bare boxes of the layout all have the same label, so that says nothing unless they hold only text.
-    is_box = main.node.label in ("div", "td", "tr") and any(child.label != TEXT for child in main.node.children)
+    is_box = main.node.label in ("div", "td", "tr") and any(part.node.label != TEXT for part in main.parts)
     continued = not rivals.isdisjoint(_RUNNING_TEXT) or main.node.label in rivals and not is_box
     return place if not continued and main.weight >= _MAIN_SHARE * sum(weights) else None
-
-
-def _headlines(part: _Part) -> list[str]:
-    if part.node.tag == "h1":
-        return part.texts if part.weight else []
-    return [text for inner in part.parts for text in _headlines(inner)]

@@ -3,15 +3,17 @@
 import html
 import random
 import re
+from collections import Counter
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
 
 from genoledger.llm import html_extraction
-from genoledger.llm.dom import TEXT, PageParser, match_trees
+from genoledger.llm.dom import TEXT, PageParser, all_nodes, match_trees
 from genoledger.llm.html_extraction import extract_main_text, induce_wrappers
 from genoledger.llm.queries import page_texts
-from genoledger.llm.wrappers import main_text, without_furniture
+from genoledger.llm.wrappers import main_text, tally_pair, unmark_frames
 from tests.llm.texts import prose, with_clashes
 from tests.support import frame, tuples
 
@@ -60,7 +62,7 @@ def pages(spark, rows):
     ],
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
-    assert main_text(without_furniture(PageParser().parse(page)), {}) == text
+    assert main_text(unmark_frames(PageParser().parse(page)), {}) == text
 
 
 def test_tree_matching_keeps_order_and_levels():
@@ -152,7 +154,7 @@ def test_the_wrapper_chooses_the_slot_and_the_tag_only_without_one(spark):
         return f"{teaser}<div class=x><p>{line(number, 80)}</p></div>"
 
     rows = [(number, f"https://{'a' if number else 'alone'}.example/", page(number)) for number in range(9)]
-    bodies = {number: line(number, 80) for number in range(1, 9)} | {0: line((0, "teaser"), 3)}
+    bodies = {number: line((number, "teaser"), 3) + f"\n{line(number, 80)}" * (number > 0) for number in range(9)}
     expected = {number: f"{line((number, 'title'), 4)}\n{body}" for number, body in bodies.items()}
     assert dict(tuples(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
 
@@ -163,6 +165,58 @@ def test_a_wrapper_serves_pages_that_it_has_not_seen(spark):
     assert tuples(extract_main_text(unseen, induce_wrappers(known)), "text") == [("\n".join(article(60)),)]
 
 
+# In these templates a number stands for a line that differs from page to page. Beside each is its article.
+SITES = {
+    "topics": (
+        "<article><h1>0</h1><section id=social-impact><p>1</section><div id=market-share><p>2</div>"
+        "<section class=related-posts><p>3</section><div class=google-ad>4</div></article>",
+        "0|1|2",
+    ),
+    "lead": ("<h1>0</h1><div class=lead>1</div><div class=text><p>2<p>3<p>4<p>5<p>6<p>7</div>", "0|1|2|3|4|5|6|7"),
+    "parts": ("<div class=a>0</div><div class=b><p>1<p>2<p>3<p>4<p>5</div><div class=c><p>6</div>", "0|1|2|3|4|5|6"),
+    "header": ("<main><header><h1>0</h1></header><p>1<p>2</main>", "0|1|2"),
+    "masthead": ("<header class=top><h1>0</h1><p>9</header><div class=text><p>1<p>2<p>3<p>4<p>5</div>", "0|1|2|3|4|5"),
+    "code": ("<article><h1>0</h1><pre>x <span class=hljs-comment># 1</span></pre></article>", "0|x # 1"),
+    "recipe": (
+        "<article><h1>0</h1><p>1<h2>Ingredients</h2><p>2<div><h2>Method</h2></div><p>3<h2>Thanks</h2></article>",
+        "0|1|Ingredients|2|Method|3",
+    ),
+    "readers": ("<article><h1>0</h1><p>1<div><h2>Replies</h2><article><p>2</article><article><p>3</article>", "0|1"),
+    "misnamed": ("<div class=widget><h2>0</h2><p>1<p>2<p>3<p>4<div class=ad>5</div></div>", "0|1|2|3|4"),
+    "deep": ("<div>Menu" * 1500 + "<div class=a><h1>0</h1><p>1<p>Follow us.</div><div class=b>Small print", "0|1"),
+}
+
+
+def site_page(name, number):
+    """A page of one of the sites, and its article."""
+
+    def filled(text):
+        return re.sub(r"(?<!h)\d", lambda place: line((name, number, place[0]), 25 + 400 * (name == "deep")), text)
+
+    markup, text = map(filled, SITES[name])
+    return f"<header><h1>The Site</h1></header>{markup}<footer>Imprint</footer>", text.replace("|", "\n")
+
+
+def test_articles_keep_their_sections_leads_and_headings_at_any_depth(spark):
+    made = {(name, number): site_page(name, number) for name in SITES for number in range(12)}
+    rows = [(number, name, markup) for (name, number), (markup, _) in made.items()]
+    found = tuples(extract_main_text(pages(spark, rows)), "url", "page_id", "text")
+    assert {row[:2]: row[2] for row in found} == {page: text for page, (_, text) in made.items()}
+
+
+def test_a_ring_of_alignments_finds_the_template_that_all_pairs_and_plain_counting_find(spark):
+    markups = list(map(unmarked_page, [*range(15), *range(26, 79, 13)]))
+    trees = list(map(PageParser().parse, markups))
+    texts = Counter(key for tree in trees for key in {node.key for node in all_nodes(tree) if node.label == TEXT})
+    pairs = Counter(key for pair in permutations(trees, 2) for _, key, _ in tally_pair(*pair) if key in texts)
+    on_every_page = {key for key, count in texts.items() if count == 20}
+    assert {key for key, count in pairs.items() if count > 0.8 * max(pairs.values())} == on_every_page
+
+    wrappers = induce_wrappers(pages(spark, [(number, "a.example", own) for number, own in enumerate(markups)]))
+    of_host = tuples(wrappers.where("layout = xxhash64(host)").selectExpr("explode(wrapper) AS entry"))
+    assert {key for ((key, _, _),) in of_host if key in texts} == on_every_page and len(on_every_page) == 3
+
+
 def test_no_pages_give_no_rows(spark):
     assert tuples(extract_main_text(pages(spark, []))) == []
 
