@@ -58,19 +58,33 @@ _SEEDS = {
 }
 KINDS = tuple(_SEEDS)
 
-# A token with a digit, an at sign, an underscore or a bracket early in it. Groups of digits may be spaced.
-_IDENTIFIER = (
-    r"(?<![\p{L}0-9_@])(?=[\p{L}.+(-]{0,64}+[0-9@_\[])[+(]?[\p{L}0-9_@]++"
-    r"(?:(?:[.+/\[\]-]|(?<=[0-9])(?:\) ?| \(?)(?=[0-9]))[\p{L}0-9_@]++)*+"
-)
-_SHORTEST_IDENTIFIER = 5
+
+class Identifiers(NamedTuple):
+    """The tokens that may be learnt as personal data; seeds are found whatever is chosen here.
+
+    They have at least ``shortest`` characters, and a digit, an at sign, an underscore or a bracket after at most
+    ``sign_within`` others. The search takes that many steps at each word, which is why it has a bound.
+    """
+
+    shortest: int = 5
+    sign_within: int = 64
+
+    @property
+    def pattern(self) -> str:
+        """Groups of digits may be spaced."""
+        return (
+            rf"(?<![\p{{L}}0-9_@])(?=[\p{{L}}.+(-]{{0,{self.sign_within}}}+[0-9@_\[])[+(]?[\p{{L}}0-9_@]++"
+            r"(?:(?:[.+/\[\]-]|(?<=[0-9])(?:\) ?| \(?)(?=[0-9]))[\p{L}0-9_@]++)*+"
+        )
+
+
 # A pattern is taken to have had so many more instances of no kind, so that a few lucky ones do not make it reliable.
 _DOUBT = 3
 # An instance that is mostly seen elsewhere, such as a common number, is not accepted for one stray mention.
 _LEAST_SHARE_OF_MENTIONS = 0.1
 
 
-def find_mentions(documents: DataFrame) -> DataFrame:
+def find_mentions(documents: DataFrame, identifiers: Identifiers = Identifiers()) -> DataFrame:
     """Every seed, with its ``kind``, and every identifier-like token outside the seeds, with their ``patterns``."""
     text = F.col("text")
 
@@ -82,7 +96,7 @@ def find_mentions(documents: DataFrame) -> DataFrame:
         of_kind(F.when(text.contains(seed.sign), matches(text, seed.pattern)).otherwise(F.array()), kind, seed.is_valid)
         for kind, seed in _SEEDS.items()
     ]
-    others = of_kind(matches(text, _IDENTIFIER), None, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER)
+    others = of_kind(matches(text, identifiers.pattern), None, lambda value: F.length(value) >= identifiers.shortest)
     found = whole_texts(documents).select(*ROW_KEY, F.inline(F.concat(*seeds, others)))
     mentions = found.select(
         *ROW_KEY,
@@ -165,29 +179,34 @@ def _reliable_patterns(edges: DataFrame, instances: DataFrame, min_confidence: f
     )
 
 
-def find_personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6, identifiers: Identifiers = Identifiers()
+) -> DataFrame:
     """For every row, the row itself as the struct ``document``, and its ``spans``.
 
     A span has ``start``, ``end``, ``kind``, ``learned`` and ``confidence``. Spans are sorted by start, and ties by
     the order of ``KINDS``. Seeds of different kinds may overlap; a learned span overlaps nothing. A null or empty
     text has no spans, repeated rows each get their own, ids may be null, and an empty table gives no rows.
     """
-    per_text = _spans_per_text(documents, rounds, min_confidence)
+    per_text = _spans_per_text(documents, rounds, min_confidence, identifiers)
     own = same_row(F.col("document.doc_id"), F.col("document.text"), per_text)
     joined = documents.select(F.struct("*").alias("document")).join(per_text, own, "left")
     return joined.select("document", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def locate_personal_data(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:
+def locate_personal_data(
+    documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6, identifiers: Identifiers = Identifiers()
+) -> DataFrame:
     """Like :func:`find_personal_data`, but with only ``doc_id`` beside ``spans``, so that no text is ever shuffled."""
-    rows, per_text = whole_texts(documents).drop("text"), _spans_per_text(documents, rounds, min_confidence)
+    rows = whole_texts(documents).drop("text")
+    per_text = _spans_per_text(documents, rounds, min_confidence, identifiers)
     joined = rows.join(per_text, [rows[name].eqNullSafe(per_text[name]) for name in ROW_KEY], "left")
     return joined.select(rows["doc_id"], F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _spans_per_text(documents: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
+def _spans_per_text(documents: DataFrame, rounds: int, min_confidence: float, identifiers: Identifiers) -> DataFrame:
     """The sorted ``spans`` of each ``doc_id`` and ``text_hash`` that has any, as the narrow side of a join."""
-    mentions = scratch_table(find_mentions(documents))
+    mentions = scratch_table(find_mentions(documents, identifiers))
     accepted = bootstrap(mentions, rounds, min_confidence).where("kind IS NOT NULL")
     place = [*ROW_KEY, "start", "end"]
     seeds = mentions.where("kind IS NOT NULL").selectExpr(*place, "kind", "false AS learned", "1D AS confidence")
@@ -200,10 +219,13 @@ def _spans_per_text(documents: DataFrame, rounds: int, min_confidence: float) ->
     return as_lookup(per_text, per_text.agg(F.sum(F.size("spans"))).first()[0] or 0)
 
 
-def redact(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:
+def redact(
+    documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6, identifiers: Identifiers = Identifiers()
+) -> DataFrame:
     """All rows and columns, with each span replaced by its kind, such as ``[EMAIL]``.
 
-    An ``n_chars`` column follows the new text. Rows without a span, null texts among them, stay as they are.
+    An ``n_chars`` column of ints or longs follows the new text, and one of another type is left alone. Rows without a
+    span, null texts among them, stay as they are.
     """
 
     def placeholder(span: Column) -> Column:
@@ -211,9 +233,11 @@ def redact(documents: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -
 
     document, spans = F.col("document"), F.col("spans")
     redacted = F.when(F.size(spans) > 0, replace_spans(document["text"], spans, placeholder))
-    found = find_personal_data(documents, rounds, min_confidence).withColumn("redacted", redacted)
-    changed = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
+    found = find_personal_data(documents, rounds, min_confidence, identifiers).withColumn("redacted", redacted)
+    changed = {"text": F.col("redacted")}
+    if dict(documents.dtypes).get("n_chars") in ("int", "bigint"):
+        changed["n_chars"] = F.length("redacted")
     columns = {field.name: document[field.name] for field in documents.schema}
-    for name in changed.keys() & columns.keys():
+    for name in changed:
         columns[name] = F.coalesce(changed[name].cast(documents.schema[name].dataType), columns[name])
     return found.select(*(column.alias(name) for name, column in columns.items()))

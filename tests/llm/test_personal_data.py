@@ -7,8 +7,16 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from genoledger.llm.personal_data import find_mentions, find_personal_data, locate_personal_data, redact
+from pyspark.sql import functions as F
+
+from genoledger.llm.personal_data import (
+    Identifiers,
+    bootstrap,
+    find_mentions,
+    find_personal_data,
+    locate_personal_data,
+    redact,
+)
 from genoledger.llm.queries import personal_data_spans
 from genoledger.operators import spreading
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -118,3 +126,38 @@ def test_spans_too_many_to_broadcast_are_located_without_shuffling_texts(scatter
 
 def test_no_documents_give_no_rows(spark):
     assert tuples(redact(documents(spark, []))) == []
+
+
+def test_bootstrapping_equals_a_plain_version_on_a_random_graph(spark):
+    draw = random.Random(0)
+    seeds = {n: ("email", "phone")[n >= 150] for n in range(300) if draw.random() < 1.3 - n % 150 / 110}
+    mentions = [(n, [f"p{n // 25}", f"q{(n + draw.randrange(12)) // 20}"]) for n in range(300) for _ in range(2)]
+    mentions += [(n, [f"elsewhere{n}"]) for n in range(0, 300, 9) for _ in range(25)]
+    known, sizes = {n: (1.0, kind) for n, kind in seeds.items()}, []
+    for _ in range(3):
+        reliable = {}
+        for pattern in {pattern for _, patterns in mentions for pattern in patterns}:
+            held = [known.get(n, (0, None)) for n in {n for n, patterns in mentions if pattern in patterns}]
+            support = {kind: sum(confidence for confidence, own in held if own == kind) for kind in PLAIN}
+            if (best := max((round(total / (len(held) + 3), 9), kind) for kind, total in support.items()))[0] >= 0.5:
+                reliable[pattern] = best
+        for n in set(range(300)) - set(known):
+            votes = [[reliable[one] for one in patterns if one in reliable] for own, patterns in mentions if own == n]
+            if sum(map(bool, votes)) >= 0.1 * len(votes):
+                known[n] = max(sum(votes, []))
+        sizes.append(len(known))
+
+    placed = enumerate(mentions)
+    rows = [dict(instance=n, patterns=own, kind=seeds.get(n), text_hash=n, start=start) for start, (n, own) in placed]
+    found = bootstrap(spark.createDataFrame(pa.Table.from_pylist(rows)), 3, 0.5).where("kind IS NOT NULL")
+    expected = [{"instance": n, "confidence": confidence, "kind": kind} for n, (confidence, kind) in known.items()]
+    assert_same_rows(found.drop("n_rows"), expected)
+    assert len(seeds) < sizes[0] < sizes[1] < 300
+
+
+def test_short_and_late_identifiers_are_learnt_on_request_and_a_foreign_length_column_stays(spark):
+    lines = [f"reach me at {who}" for who in ("k9", "x" * 80 + "7", *(f"person{n}@example.org" for n in range(20)))]
+    given = documents(spark, enumerate(lines)).withColumn("n_chars", F.lit(["mine"]))
+    assert tuples(redact(given), "doc_id", "text")[:2] == list(enumerate(lines[:2]))
+    redacted = redact(given, identifiers=Identifiers(shortest=2, sign_within=100))
+    assert tuples(redacted, "text", "n_chars") == [("reach me at [EMAIL]", ["mine"])] * len(lines)

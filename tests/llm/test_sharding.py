@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -35,6 +36,20 @@ def test_differencing_gives_the_known_partitions():
     assert sums([3, 2, 1], [6, 0]) == [6, 6]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_differencing_equals_a_plain_version_and_comes_near_the_best_of_all_partitions(seed):
+    draw, shards = random.Random(seed), 2 + seed % 3
+    sizes = [draw.randint(1, 10**6) for _ in range(7)]
+    partials = [[size, *[0] * (shards - 1)] for size in sizes]
+    while len(partials) > 1:
+        *partials, second, widest = sorted(partials, key=lambda sums: max(sums) - min(sums))
+        partials.append([one + other for one, other in zip(sorted(widest), sorted(second, reverse=True))])
+    found = np.bincount(largest_differencing(sizes, [0] * shards), sizes, shards)
+    assert sorted(found) == sorted(partials[0])
+    best = min(np.bincount(choice, sizes).max() for choice in product(range(shards), repeat=len(sizes)))
+    assert found.max() <= best * (4 / 3 - 1 / (3 * shards))
+
+
 def test_blocks_even_out_heavy_groups_whatever_the_partitioning(scattered):
     draw = random.Random(0)
     rows = [(n, f"{n} " + "é" * int(draw.lognormvariate(4, 1))) for n in range(2500)]
