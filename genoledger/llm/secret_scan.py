@@ -2,29 +2,36 @@
 
 A loose pattern proposes long tokens and assigned values. Each is described by its length, its character transitions,
 how much of it a dictionary covers, its path and the words beside it. The forest is fitted by Spark ML on a bounded
-sample of labelled findings and then applied as a SQL expression, so a scan is one pass without a shuffle.
+sample of labelled findings and then applied as a SQL expression. The texts are read once and never shuffled; only the
+candidates meet the dictionary, which is a table of any size.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.llm.corpus import optional_text, whole_texts
-from genoledger.llm.spans import let, matches, running, words_in
+from genoledger.llm.spans import let, matches, words_in
+from genoledger.operators.spreading import as_lookup
 from genoledger.storage.workspace import scratch_table
 
-# A long token with a digit or a capital after its first character, or whatever is assigned to a name.
-_CANDIDATE = (
-    r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+(?:==?(?![\w\"']))?"
-    r"|(?<=[=\"' ])(?<==|= |[=:][\"']|[=:] [\"']|(?i:password|passwd|secret|token|key): )[^\s\"'=,;]{8,}+={0,2}"
+_SECRET_NAME = r"(?i:password|passwd|passphrase|pwd|secret|token|key)"
+_CANDIDATE = "|".join(
+    [
+        # The password in a URL.
+        r"(?<=:)[^\s\"'/:@]++(?=@)",
+        # A long token with a digit or a capital after its first character.
+        r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+(?:==?(?![\w\"']))?",
+        # Whatever is assigned to a name, however short, or is said to be a secret.
+        rf"(?<=[=\"']|[=:s] )(?<==|= |[=:][\"']|[=:] [\"']|{_SECRET_NAME}(?::| is:?) [\"']?)[^\s\"'=,;]++={{0,2}}",
+    ]
 )
 
 # Words of which placeholders and the names in programs are often made.
@@ -32,28 +39,29 @@ CODE_WORDS = """access account admin auth change client config data default dumm
     insert name null pass password path place holder private public replace request sample secret server service string
     test token user value your""".split()
 
-_SECRET_WORDS = "key|token|secret|pass|pwd|auth|bearer|credential"
-_HARMLESS_WORDS = r"commit|sha\b|hash|checksum|digest|\bmd\b|\b(uu|gu)?id\b|etag|revision|version|integrity"
-_MADE_UP_WORDS = "example|sample|dummy|fake|test|placeholder|mock"
-_MADE_UP_PATHS = f"{_MADE_UP_WORDS}|fixture|docs?/|readme"
-_SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.ini|\.properties"
-_GENERATED_PATHS = r"lock\b|\.sum\b|\.min\.|\.svg|vendor/"
-_WORD_LENGTHS = range(4, 9)
+# These are looked for among the words of a name, in which ``latest`` is no ``test`` and ``monkey`` no ``key``.
+_SECRET_WORDS = r"\b(api|access)?keys?\b|token|secret|\bpass(w|phrase|\b)|pwd|\bo?auth(\b|oriz|ent)|bearer|credential"
+_HARMLESS_WORDS = r"commit|\bsha\b|hash|checksum|digest|\bmd\b|\b(uu|gu)?id\b|etag|revision|version|integrity"
+_MADE_UP_WORDS = r"\b(example|sample|dummy|fake|test(ing|data)?|placeholder|mock)s?\b"
+_MADE_UP_PATHS = rf"{_MADE_UP_WORDS}|\b(fixtures?|docs?|readme)\b"
+_SETTINGS_PATHS = r"\b(env|config|setting|secret|credential|deploy|ya?ml|ini|properties)s?\b"
+_GENERATED_PATHS = r"\b(lock|sum|min|svg|vendor)\b"
+
+# Fewer letters spell a word by chance.
+_SHORTEST_WORD = 4
 
 
 class SecretModel(NamedTuple):
-    """A dictionary and the trees. A tree's nodes lie in pre-order, and a leaf has the feature -1."""
+    """A stored table of each ``word``, and the trees. Their nodes lie in pre-order, and a leaf has the feature -1."""
 
-    dictionary: Sequence[str]
+    dictionary: DataFrame
     trees: list[list[dict]]
 
 
-def common_words(documents: DataFrame, size: int = 2_000) -> list[str]:
-    """The ``size`` most frequent words of four to eight ASCII letters in all texts, as a dictionary."""
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z][a-z]{3,}+"), 0)
-    found = whole_texts(documents).select(F.explode(words).alias("word")).where(F.length("word") <= _WORD_LENGTHS[-1])
-    counts = found.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+def corpus_words(documents: DataFrame) -> DataFrame:
+    """Every ``word`` of four or more ASCII letters that stands by itself in any text, as a dictionary."""
+    words = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}0-9_+/=\"'])[A-Za-z][a-z]{3,}+(?![\p{L}0-9_+/])"), 0)
+    return whole_texts(documents).select(F.explode(words).alias("word")).distinct()
 
 
 def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFrame:
@@ -63,14 +71,17 @@ def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFram
 
 
 def fit_secret_filter(
-    findings: DataFrame, dictionary: Sequence[str] = (), training_rows: int = 10_000, trees: int = 30, depth: int = 10
+    findings: DataFrame, words: DataFrame | None = None, training_rows: int = 10_000, trees: int = 30, depth: int = 10
 ) -> SecretModel:
     """Learn from at most ``training_rows`` distinct findings, picked by a hash.
 
     ``findings`` are reviewed candidates: ``value``, ``before``, ``after``, ``path`` and ``is_secret``. Those without
-    a value or a verdict are ignored. Without any, the model rules nothing out.
+    a value or a verdict are ignored. Without any, the model rules nothing out. The dictionary is made of all
+    ``words``, such as those of :func:`corpus_words`, and some that are common in programs.
     """
-    dictionary = sorted({*CODE_WORDS, *(word.lower() for word in dictionary)})
+    known = findings.sparkSession.range(1).select(F.explode(F.lit(CODE_WORDS)).alias("word"))
+    given = known if words is None else known.union(words.select(F.lower("word")))
+    dictionary = scratch_table(given.where(F.length("word") >= _SHORTEST_WORD).distinct())
     label = F.col("is_secret").cast("boolean").cast("double").alias("label")
     usable = findings.select("value", "before", "after", "path", label).where("value != '' AND label IS NOT NULL")
     picked = usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(training_rows)
@@ -79,26 +90,34 @@ def fit_secret_filter(
         return SecretModel(dictionary, [[{"feature": -1, "value": 1.0, "right": 0}]])
     # Regression on 0 and 1 splits as the Gini index does, and leaves the share of secrets in each leaf.
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=0)
-    fitted = forest.fit(examples.withColumn("features", array_to_vector("features")))
-    return SecretModel(dictionary, [_nodes(tree.toDebugString) for tree in fitted.trees])
+    return SecretModel(dictionary, trees_of(forest.fit(examples.withColumn("features", array_to_vector("features")))))
 
 
-def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``score``, the forest's mean vote from 0 to 1."""
-    forest = F.from_json(F.lit(json.dumps(model.trees)), "array<array<struct<feature:int,value:double,right:int>>>")
-    steps = F.sequence(F.lit(0), F.lit(max(map(_depth, model.trees))))
+def trees_of(forest: RandomForestRegressionModel) -> list[list[dict]]:
+    """The nodes of each tree of a fitted forest."""
+    return [_nodes(tree.toDebugString) for tree in forest.trees]
+
+
+def mean_vote(trees: list[list[dict]], features: Column) -> Column:
+    """What a forest says about an array of features, as a SQL expression."""
+    forest = F.from_json(F.lit(json.dumps(trees)), "array<array<struct<feature:int,value:double,right:int>>>")
+    steps = F.sequence(F.lit(0), F.lit(max(map(_depth, trees))))
 
     def vote(tree: Column) -> Column:
         def descend(place: Column, _: Column) -> Column:
             node = tree[place]
-            goes_left = F.col("features")[node["feature"]] <= node["value"]
+            goes_left = features[node["feature"]] <= node["value"]
             return F.when(node["feature"] < 0, place).when(goes_left, place + 1).otherwise(node["right"])
 
         return tree[F.aggregate(steps, F.lit(0), descend)]["value"]
 
-    score = F.aggregate(forest, F.lit(0.0), lambda total, tree: total + vote(tree)) / len(model.trees)
-    described = _with_features(candidates, model.dictionary)
-    return described.withColumn("score", F.explode(F.array(score))).drop("features")
+    return F.aggregate(forest, F.lit(0.0), lambda total, tree: total + vote(tree)) / len(trees)
+
+
+def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
+    """Add ``score``, the forest's mean vote from 0 to 1."""
+    score = F.explode(F.array(mean_vote(model.trees, F.col("features"))))
+    return _with_features(candidates, model.dictionary).withColumn("score", score).drop("features")
 
 
 def scan_secrets(documents: DataFrame, model: SecretModel, path_column: str = "path") -> DataFrame:
@@ -106,7 +125,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path_column: str = "p
 
     A candidate is a secret from a score of one half on, and its value is never returned. Positions count code points,
     the end exclusive. Null and empty texts and empty tables have no candidates, a null or absent path says nothing,
-    and rows with a null or repeated id are each scanned.
+    and rows with a null or repeated id are each scanned. Candidates lie in the session's scratch folder until it ends.
     """
     return score_candidates(find_candidates(documents, path_column), model).selectExpr(
         "doc_id",
@@ -119,10 +138,10 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path_column: str = "p
     )
 
 
-def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    value, path = F.col("value"), F.lower("path")
-    before = F.array_join(F.slice(F.reverse(words_in(F.col("before"))), 1, 3), " ")
-    beside = F.concat_ws(" ", before, F.array_join(F.slice(words_in(F.col("after")), 1, 3), " "))
+def _with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    value, path = F.col("value"), F.array_join(_name_words("path"), " ")
+    before = F.array_join(F.slice(F.reverse(_name_words("before")), 1, 3), " ")
+    beside = F.concat_ws(" ", before, F.array_join(F.slice(_name_words("after"), 1, 3), " "))
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
@@ -133,15 +152,21 @@ def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFram
         *map(share, ("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", "[a-z](?=[A-Z])", r"(.)(?=\1)")),
         share("(?i)[^aeiou\\W\\d_](?=[^aeiou\\W\\d_])"),
         let(F.transform(F.split(value, ""), lambda char: F.ascii(char)), _counting_share),
-        dictionary_coverage(value, dictionary),
+        F.col("coverage"),
         *(path.rlike(pattern) for pattern in (_MADE_UP_PATHS, _SETTINGS_PATHS, _GENERATED_PATHS)),
         *(before.rlike(pattern) for pattern in (_SECRET_WORDS, _HARMLESS_WORDS)),
         beside.rlike(_MADE_UP_WORDS),
-        F.col("before").rlike("[=:] ?[\"']?$"),
+        F.col("before").rlike("([=:]| is) ?[\"']?$"),
+        F.col("before").rlike(r"://[^\s/]*:$") & F.col("after").startswith("@"),
     ]
     numbers = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
     # The generator keeps Catalyst from copying the features into every step through the trees.
-    return candidates.withColumn("features", F.explode(F.array(numbers)))
+    return with_coverage(candidates, dictionary).withColumn("features", F.explode(F.array(numbers))).drop("coverage")
+
+
+def _name_words(column: str) -> Column:
+    """The words of a text, also those that are run together as in ``accessKey``."""
+    return words_in(F.regexp_replace(column, "(?<=[a-z])(?=[A-Z])", " "))
 
 
 def _counting_share(codes: Column) -> Column:
@@ -149,19 +174,35 @@ def _counting_share(codes: Column) -> Column:
     return F.size(F.filter(codes, lambda code, i: code == F.get(codes, i - 1) + 1)) / F.size(codes)
 
 
-def dictionary_coverage(value: Column, dictionary: Sequence[str]) -> Column:
-    """The share of a non-empty value's characters that lie in a word of four to eight letters, whatever their case."""
-
-    def reach(ahead: Column, start: Column) -> Column:
-        prefixes = F.array(*(F.substring(ahead, 1, length) for length in _WORD_LENGTHS))
-        words = F.filter(prefixes, lambda prefix: prefix.isin(*dictionary))
-        return start + F.coalesce(F.length(F.array_max(words)), F.lit(0))
+def with_coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``coverage``, the share of each ``value`` that lies in a ``word`` of a stored dictionary, in any case.
 
-    def covered(reached: Column) -> Column:
-        return F.size(F.filter(reached, lambda end, place: end > place)) / F.size(reached)
-
-    ahead_of_each = F.regexp_extract_all(F.lower(value), F.lit(f"(?s)(?=(.{{1,{_WORD_LENGTHS[-1]}}}))."), 1)
-    return let(running(F.transform(ahead_of_each, reach), F.greatest), covered)
+    Each place in a run of letters first asks how long the words are that start as it does, and then only for those.
+    """
+    numbered = scratch_table(candidates.withColumn("candidate", F.monotonically_increasing_id()))
+    lengths = dictionary.groupBy(F.left("word", F.lit(_SHORTEST_WORD))).agg(F.collect_set(F.length("word")))
+    heads, size = scratch_table(lengths.toDF("head", "lengths")), dictionary.count()
+    runs = F.regexp_extract_all(F.lower("value"), F.lit(rf"\p{{L}}{{{_SHORTEST_WORD},}}+"), 0)
+    starts = F.regexp_extract_all("run", F.lit(f"(?=(.{{{_SHORTEST_WORD}}}))."), 1)
+    places = numbered.select("candidate", F.posexplode(runs).alias("run_no", "run")).withColumn("heads", starts)
+    fitting = (
+        places.selectExpr("candidate", "run_no", "length(run) AS letters", "posexplode(heads) AS (place, head)")
+        .join(as_lookup(heads, size), "head")
+        .selectExpr("candidate", "run_no", "place", "explode(filter(lengths, own -> place + own <= letters)) AS length")
+        .groupBy("candidate", "run_no")
+        .agg(F.collect_list(F.struct("place", "length")).alias("spans"))
+    )
+    spelled = "transform(spans, own -> struct(own.place, substring(run, own.place + 1, own.length) AS word))"
+    covered = (
+        places.join(fitting, ["candidate", "run_no"])
+        .selectExpr("candidate", "run_no", f"inline({spelled}) AS (place, word)")
+        .join(as_lookup(dictionary, size), "word", "left_semi")
+        .selectExpr("candidate", "run_no", "explode(sequence(place, place + length(word) - 1)) AS letter")
+        .groupBy("candidate")
+        .agg(F.count_distinct("run_no", "letter").alias("coverage"))
+    )
+    share = F.coalesce(F.col("coverage") / F.length("value"), F.lit(0.0))
+    return numbered.join(covered, "candidate", "left").withColumn("coverage", share).drop("candidate")
 
 
 def _nodes(description: str) -> list[dict]:

@@ -4,17 +4,22 @@ import hashlib
 import random
 import re
 import string
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from genoledger.llm.secret_scan import (
-    common_words,
-    dictionary_coverage,
+    corpus_words,
     find_candidates,
     fit_secret_filter,
+    mean_vote,
     scan_secrets,
+    trees_of,
+    with_coverage,
 )
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashes
 from tests.support import frame, plan_of, tuples
@@ -33,7 +38,14 @@ def snippet(number):
         ("app/main.py", f'api_key = "{"_".join(words).upper()}"', 0),
         ("tests/fixtures/keys.py", f'api_key = "{noise}"', 0),
         (None, "".join(map(str.title, words)), 0),
-    ][number % 7]
+        (None, f"postgres://admin:{noise[:10]}@db.invalid", 1),
+        ("notes.txt", f"my password is {noise[:9]}", 1),
+        ("src/latest/app.py", f'password = "{noise[:7]}"', 1),
+        ("app/main.py", f"retries = {number}", 0),
+        ("app/main.py", f'colour = "{digest[:6]}"', 0),
+        ("src/testData/app.py", f'password = "{noise[:7]}"', 0),
+        ("app/main.py", f'api_key = "{noise}"', 1),
+    ][number % 14]
     return number, path, " ".join([*prose(number, 5), line, *prose(-number, 5)]), is_secret
 
 
@@ -54,7 +66,23 @@ def test_held_out_false_positives_are_removed_with_built_in_functions_only(spark
     rows = tuples(found, "doc_id", "is_secret")
     assert [doc_id for doc_id, _ in rows] == list(range(1000, 1350))
     assert np.mean([verdict == snippet(doc_id)[3] for doc_id, verdict in rows]) > 0.98
-    assert not re.search("Python|Pandas|Arrow|UDF|Exchange", plan_of(found))
+    assert not re.search(r"Python|Pandas|Arrow|UDF|\btext#", plan_of(found))
+
+
+def test_only_a_whole_part_of_a_path_marks_a_key_as_made_up(spark, model):
+    paths = ["src/app.py", "src/latest/app.py", "src/contest/app.py", "src/test/app.py"]
+    keys = frame(spark, "doc_id bigint, path string", enumerate(paths)).withColumn("text", F.lit(snippet(7000)[2]))
+    plain, latest, contest, test = (score for _, score in tuples(scan_secrets(keys, model), "doc_id", "score"))
+    assert plain == latest == contest > 0.5 > test
+
+
+def test_the_sql_forest_votes_as_the_fitted_one_does(spark):
+    rows = spark.range(600).selectExpr("array(rand(1), floor(rand(2) * 3), randn(3) * 1e-9, randn(4) * 1e9) AS numbers")
+    labelled = rows.select("*", array_to_vector("numbers").alias("features"), F.expr("rint(rand(5)) AS label"))
+    forest = RandomForestRegressor(numTrees=5, maxDepth=7, seed=0).fit(labelled.limit(400))
+    compared = forest.transform(labelled).select("prediction", mean_vote(trees_of(forest), F.col("numbers")))
+    theirs, mine = zip(*tuples(compared))
+    assert mine == pytest.approx(theirs) and len(set(mine)) > 100
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
@@ -69,15 +97,15 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 
 def test_without_findings_nothing_is_ruled_out_and_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
-    untaught = fit_secret_filter(find_candidates(nothing).withColumn("is_secret", F.lit(True)), common_words(nothing))
+    untaught = fit_secret_filter(find_candidates(nothing).withColumn("is_secret", F.lit(True)), corpus_words(nothing))
     assert set(tuples(scan_secrets(snippets(spark, range(7)), untaught), "score")) == {(1.0,)}
     assert tuples(scan_secrets(nothing, untaught)) == []
 
 
-def test_dictionary_is_the_most_frequent_words_and_overlaps_count_once(spark):
-    corpus = documents(spark, [(1, "Pass pass password word word the the the unlikely"), (2, None)])
-    dictionary = common_words(corpus, size=3)
-    assert dictionary == ["pass", "word", "password"]
-    values = frame(spark, "value string", [("myPASSWORD",), ("word1pass",), ("pas",), ("q",)])
-    covered = values.select("value", dictionary_coverage(F.col("value"), dictionary).alias("share"))
-    assert dict(tuples(covered)) == {"myPASSWORD": 0.8, "word1pass": 8 / 9, "pas": 0, "q": 0}
+def test_the_dictionary_has_every_word_of_any_length_and_overlaps_count_once(spark):
+    rare = ["q" + "".join(letters) for letters in product("bcfgjkvxz", repeat=4)]
+    text = " ".join(["Pass pass password word the incomprehensibilities 7notalone", *rare])
+    dictionary = corpus_words(documents(spark, [(1, text), (2, None)])).select(F.lower("word").alias("word")).distinct()
+    assert {word for (word,) in tuples(dictionary)} == {"pass", "word", "password", "incomprehensibilities", *rare}
+    shares = {"myPASSWORD": 0.8, "word1pass": 8 / 9, "pas": 0, "q": 0, "xIncomprehensibilities": 21 / 22, rare[-1]: 1}
+    assert dict(tuples(with_coverage(frame(spark, "value string", zip(shares)), dictionary))) == shares
