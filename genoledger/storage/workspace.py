@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _CONCURRENT_ACTIONS = 8
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -59,11 +62,23 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for readers that each need only some columns or partitions."""
     spark = rows.sparkSession
     shared = shared_folder(spark)
-    path = FileSystem(spark, shared).session_folder(shared, "scratch") + "/rows"
+    path = FileSystem(spark, shared).session_folder(_scratch_scope.get() or shared, "scratch") + "/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block when it is left, not when the application ends."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).staging_folder(shared) as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts a Spark action without waiting, so that it fills slots that others leave idle.

@@ -24,7 +24,7 @@ from genoledger.storage.changed_rows import ChangedRows
 from genoledger.storage.filesystem import FileSystem
 from genoledger.storage.parts import PartedTable
 from genoledger.storage.report_csv import write_report, write_run_reports
-from genoledger.storage.workspace import measured_checkpoint, output_folder
+from genoledger.storage.workspace import measured_checkpoint, output_folder, scratch_scope, scratch_table
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -286,3 +286,11 @@ def test_outputs_go_to_the_shared_folder_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert len(folders) == 2
     assert {Path(folder).parent for folder in folders} == {Path(shared)}
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch_table(spark.range(3))
+    with scratch_scope(spark):
+        (own, *_) = scratch_table(earlier).inputFiles()
+        assert FileSystem(spark, own).exists(own)
+    assert not FileSystem(spark, own).exists(own) and scratch_table(earlier).count() == 3
