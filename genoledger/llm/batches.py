@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +29,26 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CH
             yield batch.slice(start, stop - start)
 
 
+def tidily(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, before and after which freed memory goes back to the system.
+
+    A worker serves one stage after another, and Arrow and the C library would each keep the most that they ever held.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        _release_memory()
+        yield from work(batches)
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or bytes as Python objects, several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -30,6 +30,16 @@ def bound_text_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
 
 
+def release_executor_memory(spark: SparkSession) -> None:
+    """Ask the executors' JVMs to give back the heap, buffers and generated classes that finished jobs have left.
+
+    A heap does not shrink by itself, and the Python workers of the next job have to fit beside it.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    requests = spark.range(tasks, numPartitions=tasks).select(F.reflect(F.lit("java.lang.System"), F.lit("gc")))
+    requests.write.format("noop").mode("overwrite").save()
+
+
 def whole_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, ``text`` with null as empty, ``text_hash`` and the ``more`` columns."""
     bound_text_batches(documents.sparkSession)

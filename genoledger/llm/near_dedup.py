@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.llm import shingles
+from genoledger.llm.batches import tidily
 from genoledger.llm.corpus import ROW_KEY, kept_rows, same_row, whole_texts
 from genoledger.llm.shingles import BAND_BITS, PARCEL_TEXTS, PARCEL_WEIGHT, Similarity
 from genoledger.llm.skew import join_groups
@@ -40,7 +41,7 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity(),
     """
     if not 0 < rule.bands <= 2**BAND_BITS:
         raise ValueError(f"bands must be from 1 to {2**BAND_BITS}")
-    signing = whole_texts(documents).mapInArrow(partial(shingles.sign, rule=rule), shingles.SIGNED)
+    signing = whole_texts(documents).mapInArrow(tidily(partial(shingles.sign, rule=rule)), shingles.SIGNED)
     signed = scratch_table(signing.withColumn("row_no", F.monotonically_increasing_id()))
     first = F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, text_hash, row_no AS node, weight, sketch))")
     distinct = signed.groupBy("content").agg(F.count("*").alias("copies"), first.alias("first"))
@@ -77,7 +78,7 @@ def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, t
 
     def verified(requests: DataFrame) -> DataFrame:
         jobs = dealt_out(requests.join(texts, "node"), "job").sortWithinPartitions("job")
-        return scratch_table(jobs.mapInArrow(partial(shingles.verify, rule=rule), shingles.LINKS))
+        return scratch_table(jobs.mapInArrow(tidily(partial(shingles.verify, rule=rule)), shingles.LINKS))
 
     crowd = scratch_table(_in_crowds(candidates, _private_weights(texts.where("in_crowd"), rule), rule))
     followers = verified(_requests_to_centres(crowd, rule)).toDF("node", "label")
@@ -96,7 +97,7 @@ def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, t
 
 def _private_weights(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Per ``node``, the weight of its shingles that none of the other ``texts`` has, as ``private``."""
-    held = texts.mapInArrow(partial(shingles.holdings, rule=rule), shingles.HOLDINGS).groupBy("shingle")
+    held = texts.mapInArrow(tidily(partial(shingles.holdings, rule=rule)), shingles.HOLDINGS).groupBy("shingle")
     counted = held.agg(F.min("node").alias("node"), F.sum("private").alias("private"), F.count("*").alias("chunks"))
     return counted.where("chunks = 1").groupBy("node").agg(F.sum("private").alias("private"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable
 from itertools import chain
@@ -21,7 +20,7 @@ PIECES = "piece_bpe_32k.model"
 
 IDS = pa.list_(pa.int32())
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _FRAGMENTS_PER_CALL = 128
 _ENCODED_AT_ONCE = 256 << 10
 
@@ -74,16 +73,15 @@ class FragmentEncoder:
 def byte_bpe_encoder(definition: bytes) -> FragmentEncoder:
     """The ids that a byte-level BPE file of ``tokenizers`` gives. Names of special tokens are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    settings = json.loads(definition)
-    split = settings["pre_tokenizer"] or {}
-    plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-    if not plain_split or settings["normalizer"] or not all(token["special"] for token in settings["added_tokens"]):
-        raise ValueError("expected a byte-level BPE vocabulary without a normalizer, prefix space or added words")
     tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    plain = isinstance(split, tokenizers.pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+    if not plain or tokenizer.normalizer is not None or not all(token.special for token in added):
+        raise ValueError("expected a byte-level BPE vocabulary without a normalizer, prefix space or added words")
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = settings["model"]["vocab"]
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
