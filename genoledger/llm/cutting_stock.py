@@ -1,6 +1,7 @@
 """Choose how to fill sequences from a histogram of lengths (Gilmore and Gomory's cutting-stock method, 1961).
 
 The histogram has at most one entry per length up to the capacity, so this work does not grow with the corpus.
+Patterns are sparse, and nothing here calls BLAS, whose threads can hang in a process that has forked to start Spark.
 """
 
 from __future__ import annotations
@@ -17,49 +18,40 @@ _PATIENCE = 40
 
 
 class PackingPlan(NamedTuple):
-    """``patterns`` says how many sequences hold each tuple of sizes. A size counts units of ``step`` tokens.
+    """``patterns`` says how many sequences hold each tuple of lengths.
 
     ``cuts`` gives the lengths into which the last stretch of a document is cut, where it does not stay in one piece.
     """
 
     capacity: int
-    step: int
     cuts: dict[int, list[int]]
     patterns: Counter[tuple[int, ...]]
 
 
-def plan_packing(lengths: Mapping[int, int], capacity: int, max_sizes: int, max_padding: float) -> PackingPlan:
+def plan_packing(lengths: Mapping[int, int], capacity: int, max_padding: float) -> PackingPlan:
     """Patterns for ``lengths``, the number of stretches of each length from 1 to ``capacity``.
 
-    Lengths are rounded up until they fall into at most ``max_sizes`` sizes. If they cannot be combined with less
-    than ``max_padding`` and one spare sequence, the longest in each poor pattern is cut and all is planned again.
+    If they cannot be combined with less than ``max_padding`` and one spare sequence, the longest in each poor pattern
+    is cut and all is planned again.
     """
     cuts = {length: [length] for length in lengths}
     enough = math.ceil(sum(length * count for length, count in lengths.items()) / capacity / (1 - max_padding)) + 1
     while True:
-        pieces = [(piece, count) for length, count in lengths.items() for piece in cuts[length]]
-        step = 1
-        while len({size_of(piece, step, capacity) for piece, _ in pieces}) > max_sizes:
-            step *= 2
         demand: Counter[int] = Counter()
-        for piece, count in pieces:
-            demand[size_of(piece, step, capacity)] += count
-        patterns = solve_cutting_stock(demand, capacity // step)
-        awkward = {max(sizes) for sizes in patterns if sum(sizes) < (1 - max_padding) * (capacity // step)}
+        for length, count in lengths.items():
+            for piece in cuts[length]:
+                demand[piece] += count
+        patterns = solve_cutting_stock(demand, capacity)
+        awkward = {max(sizes) for sizes in patterns if sum(sizes) < (1 - max_padding) * capacity}
         finer = {
-            length: [*whole, *(_cut_to_fit(last, capacity) if size_of(last, step, capacity) in awkward else [last])]
+            length: [*whole, *(_cut_to_fit(last, capacity) if last in awkward else [last])]
             for length, (*whole, last) in cuts.items()
         }
         if patterns.total() <= enough or finer == cuts:
-            return PackingPlan(capacity, step, {length: own for length, own in cuts.items() if own[1:]}, patterns)
+            return PackingPlan(capacity, {length: own for length, own in cuts.items() if own[1:]}, patterns)
         cuts = finer
 
 
-def size_of(length: int, step: int, capacity: int) -> int:
-    """The units of ``step`` tokens that a piece is given."""
-    return min(-(-length // step), capacity // step)
-
-
 def _cut_to_fit(length: int, capacity: int) -> list[int]:
     """Cut off the largest half, quarter, eighth and so on of a sequence. Such pieces always fill one together."""
     head = next(part for shift in range(capacity.bit_length()) if (part := capacity >> shift) <= length)
@@ -83,7 +75,7 @@ def solve_cutting_stock(demand: Mapping[int, int], room: int) -> Counter[tuple[i
     for column, amount in zip(columns, amounts):
         use(column, int(amount + 1e-6))
     for column in columns[np.argsort(-(amounts % 1), kind="stable")]:
-        if column @ sizes == room:
+        if (column * sizes).sum() == room:
             use(column, 1)
     while left.any():
         use(_fullest_pattern(sizes, left, room), int(left.max()))
@@ -100,54 +92,71 @@ def relaxed_patterns(
     of pricing together gain less than that.
     """
     # Unequal nudges break the ties on which the simplex method could cycle.
-    columns, amounts = _greedy_basis(sizes, demand * (1 + 1e-6 * np.sqrt(sizes / room)), room)
-    inverse = np.linalg.inv(columns.T)
-    least, totals = demand @ sizes / room, [np.inf] * _PATIENCE
+    columns, amounts, inverse = _greedy_basis(sizes, demand * (1 + 1e-6 * np.sqrt(sizes / room)), room)
+    least, totals = (demand * (sizes / room)).sum(), [np.inf] * _PATIENCE
     while True:
         prices = inverse.sum(axis=0)
-        offers = _best_patterns(sizes, prices, room)
-        least = max(least, demand @ prices / (offers @ prices).max())
+        offer, item = _best_patterns(sizes, prices, room)
+        least = max(least, (demand * prices).sum() / np.bincount(offer, prices[item]).max())
         totals.append(amounts.sum())
         if totals[-1] <= least * (1 + gap) or totals[-1] * (1 + gap) >= totals[-1 - _PATIENCE]:
             return columns, amounts
         for _ in range(len(sizes)):
-            profits = offers @ prices - 1
+            profits = np.bincount(offer, prices[item]) - 1
             entering = profits.argmax()
             if profits[entering] < _EPSILON:
                 break
-            used = np.flatnonzero(offers[entering])
-            direction = inverse[:, used] @ offers[entering, used]
+            pattern = np.bincount(item[offer == entering], minlength=len(sizes))
+            used = np.flatnonzero(pattern)
+            direction = (inverse[:, used] * pattern[used]).sum(axis=1)
             leaving = np.where(direction > 1e-7, amounts / np.maximum(direction, 1e-7), np.inf).argmin()
             row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
             moved = np.flatnonzero(np.abs(direction) > 1e-12)
             inverse[moved] -= np.outer(direction[moved], row)
             amounts = np.maximum(amounts - amount * direction, 0)
-            inverse[leaving], amounts[leaving], columns[leaving] = row, amount, offers[entering]
+            inverse[leaving], amounts[leaving], columns[leaving] = row, amount, pattern
             prices = prices - profits[entering] * row
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """A start for the simplex method. Each pattern is used until one size runs out, so they are independent."""
-    left, in_stock, columns, amounts = demand.copy(), np.ones(len(sizes), bool), [], []
-    while in_stock.any():
-        columns.append(_fullest_pattern(sizes, in_stock * room, room))
-        lasts_for = np.where(columns[-1] > 0, left / np.maximum(columns[-1], 1), np.inf)
-        amounts.append(lasts_for.min())
-        left, in_stock[lasts_for.argmin()] = np.maximum(left - amounts[-1] * columns[-1], 0), False
-    return np.array(columns), np.array(amounts)
-
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A start for the simplex method: patterns, their amounts and the inverse of their matrix.
 
-def _best_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
-    """For each size, the dearest pattern that holds it, by dynamic programming over the space used."""
-    worth, counts = np.zeros(room + 1), np.zeros((room + 1, len(sizes)))
-    for space, first in enumerate(np.searchsorted(-sizes, -np.arange(room + 1))):
+    Each pattern is used until one size runs out, which no later one holds. So the inverse follows by substitution.
+    """
+    left, in_stock, amounts = demand.copy(), np.ones(len(sizes), bool), np.zeros(len(sizes))
+    columns, inverse = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros((len(sizes), len(sizes)))
+    for step, pattern in enumerate(columns):
+        pattern[:] = _fullest_pattern(sizes, in_stock * room, room)
+        lasts_for = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        spent, amounts[step] = lasts_for.argmin(), lasts_for.min()
+        left, in_stock[spent] = np.maximum(left - amounts[step] * pattern, 0), False
+        earlier = np.flatnonzero(columns[:step, spent])
+        inverse[step, spent] = 1
+        inverse[step] -= (columns[earlier, spent, None] * inverse[earlier]).sum(axis=0)
+        inverse[step] /= pattern[spent]
+    return columns, amounts, inverse
+
+
+def _best_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size, the dearest pattern that holds it, by dynamic programming over the space used.
+
+    The patterns are given as two arrays, which name the pattern and the size of each of their pieces.
+    """
+    worth, choice = np.zeros(room + 1), np.full(room + 1, -1)
+    for space, first in enumerate(np.searchsorted(-sizes, -np.arange(room + 1)).tolist()):
         if first < len(sizes):
             options = worth[space - sizes[first:]] + prices[first:]
             best = options.argmax()
             if options[best] > 0:
-                worth[space], counts[space] = options[best], counts[space - sizes[first + best]]
-                counts[space, first + best] += 1
-    return counts[room - sizes] + np.eye(len(sizes))
+                worth[space], choice[space] = options[best], first + best
+    offer = item = np.arange(len(sizes))
+    space, pieces = room - sizes, []
+    while len(offer):
+        pieces.append((offer, item))
+        goes_on = choice[space] >= 0
+        offer, item = offer[goes_on], choice[space[goes_on]]
+        space = space[goes_on] - sizes[item]
+    return tuple(map(np.concatenate, zip(*pieces)))
 
 
 def _fullest_pattern(sizes: np.ndarray, stock: np.ndarray, room: int) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Pack tokenized documents into training sequences with little padding and few cuts.
 
 A document is cut after every full sequence of tokens. The histogram of what remains goes to a cutting-stock program,
-and its patterns are then handed to the pieces by their rank among those of the same size. Token ids travel as
-little-endian unsigned 32-bit numbers in a binary column, and are shuffled only if the caller selects them.
+and its patterns are then handed to the pieces by their rank among those of the same length. A rank gives both
+the sequence and the offset in it. Token ids travel as little-endian unsigned 32-bit numbers in a binary column, and
+are shuffled once if the caller selects them.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -15,18 +17,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoledger.llm.batches import binary_array, chunks
+from genoledger.llm.batches import binary_array, chunks, tidily
 from genoledger.llm.corpus import whole_texts
 from genoledger.llm.cutting_stock import PackingPlan, plan_packing
 from genoledger.llm.vocabularies import BYTE_BPE, byte_bpe_encoder, read_vocabulary
 from genoledger.operators.ordering import with_running_total
+from genoledger.operators.spreading import BROADCAST_ROWS
 from genoledger.storage.workspace import scratch_table
 
-_PIECE_ORDER = ("doc_id", "start", "length", "doc_tokens", "ids_crc32")
-_SEATS = pa.schema((name, pa.int64()) for name in ("size", "first_rank", "last_rank", "per_sequence", "first_sequence"))
+_DOCUMENT = ("doc_id", "doc_tokens", "content", "share")
+_SEAT = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset")
 # A row's ids are copied for each part cut from them, so long documents are first cut after so many sequences.
 _COARSE_CUTS = (4096, 256, 16)
 
@@ -35,39 +38,35 @@ def tokenize(documents: DataFrame, tokenizer_file: str | None = None, end_id: in
     """``doc_id`` and ``ids``, which end with ``end_id``, and their number, ``doc_tokens``."""
     encode = partial(_encode, definition=read_vocabulary(tokenizer_file, BYTE_BPE), end_id=end_id)
     texts = whole_texts(documents).select("doc_id", "text")
-    return texts.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary")
+    return texts.mapInArrow(tidily(encode), "doc_id long, doc_tokens long, ids binary")
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:
     """Tokenize once and :func:`pack`. A null or empty text is a document of the end id alone."""
-    return pack(scratch_table(tokenize(documents, tokenizer_file)), capacity)
+    return pack(tokenize(documents, tokenizer_file), capacity)
 
 
-def pack(tokens: DataFrame, capacity: int = 2048, max_sizes: int = 512, max_padding: float = 0.01) -> DataFrame:
-    """One row per piece of a stored result of :func:`tokenize`. Each id lies in exactly one piece.
+def pack(tokens: DataFrame, capacity: int = 2048, max_padding: float = 0.01) -> DataFrame:
+    """One row per piece of a result of :func:`tokenize`. Each id lies in exactly one piece.
 
     A piece has ``doc_id``, ``start`` in its document, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` there, and ``ids``. Sequences and offsets are gapless from 0. Every row is packed, also one whose id
-    is null or repeated, and ties are broken by id and content. An empty table gives no pieces.
+    ``offset`` there, and ``ids``. Sequences and offsets are gapless from 0. Every row is packed, also a very long one
+    or one whose id is null or repeated. Ties are broken by a hash of id and content. An empty table gives no pieces.
     """
-    plan = plan_packing(_length_histogram(tokens, capacity), capacity, max_sizes, max_padding)
-    blocks = 1 + int(sum(len(sizes) * times for sizes, times in plan.patterns.items()) ** 0.5)
-    pieces = _cut(tokens, plan).withColumns(
-        {
-            "size": F.least(F.ceil(F.col("length") / plan.step), F.lit(capacity // plan.step)),
-            "block": F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(blocks)),
-        }
-    )
-    seated = (
-        with_running_total(pieces, ["size"], ["block"], _PIECE_ORDER, "rank")
-        .join(F.broadcast(_seats(tokens.sparkSession, plan)), "size")
+    keys = "xxhash64(doc_id, ids) AS content", "monotonically_increasing_id() AS row_no"
+    stored = scratch_table(tokens.selectExpr("doc_id", "doc_tokens", "ids", *keys))
+    plan = plan_packing(_length_histogram(stored, capacity), capacity, max_padding)
+    count = sum(len(sizes) * times for sizes, times in plan.patterns.items())
+    block = F.pmod(F.xxhash64("content", "start", "share"), F.lit(1 + math.isqrt(count)))
+    pieces = _cut(_with_share(stored, count), plan).withColumn("block", block)
+    return (
+        with_running_total(pieces, ["length"], ["block"], ["content", "start"], "rank")
+        .join(F.broadcast(_seats(tokens.sparkSession, plan)), "length")
         .where("rank BETWEEN first_rank AND last_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
+        .withColumn("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    placed = seated.withColumn("offset", offset)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -98,13 +97,22 @@ def _length_histogram(tokens: DataFrame, capacity: int) -> Counter[int]:
     return +Counter({capacity: sum(row[2] for row in tails), **{tail: count for tail, count, _ in tails if tail}})
 
 
+def _with_share(tokens: DataFrame, pieces: int) -> DataFrame:
+    """Add ``share``, which parts the copies of a row that is repeated very often, and is 0 for all others."""
+    crowd = max(math.isqrt(pieces), pieces // BROADCAST_ROWS) + 1
+    # So few rows can have that many copies that they may be broadcast.
+    crowded = tokens.groupBy("content").count().where(F.col("count") > crowd)
+    share = F.expr(f"coalesce(pmod(xxhash64(row_no), ceil(count / {crowd})), 0)")
+    return tokens.join(F.broadcast(crowded), "content", "left").withColumn("share", share)
+
+
 def _cut(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
     ends = [[], *(list(accumulate(plan.cuts.get(tail, [tail]))) for tail in range(1, plan.capacity))]
     tail = (F.col("length") % plan.capacity).cast("int")
     body = F.col("length") - tail
     tail_ends = F.from_json(F.lit(json.dumps(ends)), "array<array<long>>")[tail]
     bounds = F.concat(F.sequence(F.lit(0), body, F.lit(plan.capacity)), F.transform(tail_ends, lambda end: body + end))
-    parts = tokens.selectExpr("doc_id", "doc_tokens", "0L AS start", "doc_tokens AS length", "ids")
+    parts = tokens.selectExpr(*_DOCUMENT, "0L AS start", "doc_tokens AS length", "ids")
     for step in (sequences * plan.capacity for sequences in _COARSE_CUTS):
         skipping = parts.selectExpr("*", f"explode(sequence(0, length - 1, {step})) AS skip")
         parts = _narrowed(skipping.selectExpr("*", f"least({step}, length - skip) AS take"))
@@ -116,15 +124,17 @@ def _cut(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
 def _narrowed(parts: DataFrame) -> DataFrame:
     """Of each part of a document, the ``take`` ids that follow its first ``skip``."""
     ids = "substring(ids, int(4 * skip + 1), int(4 * take)) AS ids"
-    return parts.selectExpr("doc_id", "doc_tokens", "start + skip AS start", "take AS length", ids)
+    return parts.selectExpr(*_DOCUMENT, "start + skip AS start", "take AS length", ids)
 
 
 def _seats(spark: SparkSession, plan: PackingPlan) -> DataFrame:
-    """Which ranks of each size go to which sequences. The rows depend on the number of sizes, not of documents."""
+    """Which ranks of each length go where. The rows depend on the number of lengths, not of documents."""
     seats, taken, sequence = [], Counter(), 0
     for sizes, times in sorted(plan.patterns.items(), reverse=True):
+        offset = 0
         for size, each in Counter(sizes).items():
-            seats.append(dict(zip(_SEATS.names, (size, taken[size] + 1, taken[size] + each * times, each, sequence))))
+            seats.append(dict(zip(_SEAT, (size, taken[size] + 1, taken[size] + each * times, each, sequence, offset))))
             taken[size] += each * times
+            offset += each * size
         sequence += times
-    return spark.createDataFrame(pa.Table.from_pylist(seats, _SEATS))
+    return spark.createDataFrame(pa.Table.from_pylist(seats, pa.schema(dict.fromkeys(_SEAT, pa.int64()))))

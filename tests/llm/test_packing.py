@@ -1,9 +1,13 @@
 """Packing by an exact round trip through the sequences, and the linear program against brute force."""
 
+import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from genoledger.llm.cutting_stock import plan_packing, relaxed_patterns, solve_cutting_stock
@@ -117,8 +122,8 @@ def test_patterns_fit_and_meet_any_demand_exactly(demand):
 
 
 def test_documents_are_cut_further_only_if_they_do_not_combine():
-    assert plan_packing({1100: 500, 948: 500}, 2048, 512, 0.01).cuts == {}
-    assert plan_packing({1100: 500}, 2048, 512, 0.01).cuts == {1100: [1024, 76]}
+    assert plan_packing({1100: 500, 948: 500}, 2048, 0.01).cuts == {}
+    assert plan_packing({1100: 500}, 2048, 0.01).cuts == {1100: [1024, 76]}
 
 
 def test_sample_corpus_is_packed_tightly_without_shuffling_ids(spark, medium):
@@ -126,3 +131,27 @@ def test_sample_corpus_is_packed_tightly_without_shuffling_ids(spark, medium):
     filled = sequence_lengths(rows_of(packed), 2048)
     assert sum(filled.values()) > 0.99 * 2048 * len(filled)
     assert not any(" ids#" in step for step in plan_of(packed).split("\n\n")[1:] if ") Exchange" in step)
+
+
+def test_no_length_is_rounded_however_many_there_are():
+    lengths = {length: 10**6 for odd in range(1, 700, 2) for length in (odd, 2048 - odd)}
+    assert plan_packing(lengths, 2048, 0.01).patterns.total() == pytest.approx(350 * 10**6, abs=1)
+
+
+def test_a_row_that_fills_most_of_the_table_is_ranked_by_all_tasks_in_one_shuffle_of_the_ids(scattered):
+    rows = [(1, "the same row")] * 9000 + [(n, " ".join(prose(n, n % 9))) for n in range(1000)]
+    packed = pack_documents(documents(scattered, rows), capacity=64)
+    pieces = rows_of(packed.withColumn("task", F.spark_partition_id()))
+    sequence_lengths(pieces, 64)
+    assert max(Counter(piece["task"] for piece in pieces).values()) < len(pieces) / 3
+    assert sum(" ids#" in step for step in plan_of(packed).split("\n\n")[1:] if ") Exchange" in step) == 1
+
+
+def test_the_largest_sample_is_planned_in_a_new_process_with_the_default_threads(data_root):
+    script = """import sys
+from genoledger.llm.queries import packed_pieces
+from genoledger.session import build_session
+assert packed_pieces(build_session("local[4]"), sys.argv[1]).count()"""
+    settings = {name: value for name, value in os.environ.items() if not name.endswith("_NUM_THREADS")}
+    command = [sys.executable, "-c", script, str(data_root / "sf0.1")]
+    subprocess.run(command, cwd=Path(__file__).parents[2], env=settings, check=True, timeout=300)
