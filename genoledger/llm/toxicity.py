@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.llm.batches import Words, chunks
+from genoledger.llm.batches import Words, chunks, tidily
 from genoledger.llm.boosting import CalibratedTrees, fit_calibrated
 from genoledger.llm.corpus import bound_text_batches, whole_texts
 from genoledger.llm.toxicity_features import FEATURES, Lexicon, dense_features, plain_spellings, terms_of
@@ -47,18 +47,13 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    training_rows: int = 30_000,
-    lexicon_terms: int = 50_000,
-    trees: int = 40,
-    depth: int = 3,
+    documents: DataFrame, labels: DataFrame, training_rows: int = 30_000, trees: int = 40, depth: int = 3
 ) -> ToxicityModel:
     """Learn from at most ``training_rows`` labelled documents that are not held out, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored. Copies of a text count once, as toxic if any of
     them is, and of several texts under one id the first in order counts. Without labels of both kinds, every text
-    scores as the one kind there is, or 0.
+    scores as the one kind there is, or 0. The lexicon keeps every telling term of these documents.
     """
     texts = whole_texts(documents)
     usable = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic")).dropna()
@@ -73,7 +68,7 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
-    *without_fold, lexicon = _learn_lexicons(examples, lexicon_terms)
+    *without_fold, lexicon = _learn_lexicons(examples)
     described = examples.mapInArrow(partial(_describe, lexicons=without_fold), "example array<double>").toArrow()
     table = described["example"].combine_chunks().flatten().to_numpy().reshape(-1, 2 + len(FEATURES))
     table = table[np.lexsort(table.T)]
@@ -105,10 +100,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.where(toxicity_score(model, documents["text"]) < TOXIC_FROM)
 
 
-def _learn_lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon without each fold, then one from all. Strength is how far a term lifts the share of toxic texts."""
     usual = min(examples.agg(F.avg("toxic")).first()[0] or 0, 0.99)
-    partial_counts = examples.mapInArrow(_count_terms, ", ".join(["term string", *(f"{n} long" for n in _COUNTS)]))
+    counted = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
+    partial_counts = examples.mapInArrow(tidily(_count_terms), counted)
     counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def strength(left_out: int) -> Column:
@@ -121,10 +117,9 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
         return F.when(lift >= least, lift).otherwise(0.0)
 
     rated = counts.select("term", F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))
-    best = F.array_max("strengths")
-    strongest = rated.where(best > 0).orderBy(best.desc(), "term").limit(size).collect()
-    terms = pa.array([row.term for row in strongest], pa.string())
-    strengths = np.array([row.strengths for row in strongest]).reshape(-1, _FOLDS + 1)
+    telling = rated.where(F.array_max("strengths") > 0).toArrow().sort_by("term")
+    terms = telling["term"].combine_chunks().cast(pa.string())
+    strengths = telling["strengths"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
     return [Lexicon(terms.filter(own > 0), own[own > 0]) for own in strengths.T]
 
 

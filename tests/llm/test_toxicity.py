@@ -2,12 +2,13 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from genoledger.llm.boosting import fit_calibrated, fit_isotonic
+from genoledger.llm.boosting import fit_calibrated, fit_isotonic, fit_trees
 from genoledger.llm.corpus import read_table
 from genoledger.llm.queries import toxicity_scores
 from genoledger.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -111,3 +112,39 @@ def test_sample_corpus_is_scored_well_on_its_held_out_labels(spark, data_root):
     scored = toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     predicted, toxic = np.array(tuples(scored, "predicted", "toxic")).T
     assert predicted[toxic == 1].mean() > 0.9 and toxic[predicted == 1].mean() > 0.9
+
+
+def test_the_lexicon_keeps_every_telling_term(spark):
+    insults = list(map("".join, product("cghjqw", "abcdefghij", "klmnopqrst", "abcdefghij", "klmnopqrst")))
+    rows = [(n, " ".join([*prose(n, 5), *(insults if n < 8 else [])])) for n in range(40)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 8)) for n in range(40)]))
+    assert {f"{insult} " for insult in insults} <= set(model.lexicon.terms.to_pylist())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_trees_equal_those_found_by_trying_every_split(seed):
+    def leaves(rows, depth):
+        def gain(left):
+            return sum(pull[side].sum() ** 2 / (curvature[side].sum() + 1) for side in (rows & left, rows & ~left))
+
+        if not depth:
+            return rows * 0.2 * pull[rows].sum() / (curvature[rows].sum() + 1)
+        left = max((column <= value for column in table.T for value in np.unique(column)), key=gain)
+        return leaves(rows & left, depth - 1) + leaves(rows & ~left, depth - 1)
+
+    draw = np.random.default_rng(seed)
+    table = draw.integers(0, 30, (400, 4)).astype(float)
+    toxic = (table[:, 0] * table[:, 1] + draw.normal(0, 80, 400) > 250).astype(float)
+    log_odds = np.full(400, np.log((toxic.sum() + 0.5) / (400.5 - toxic.sum())))
+    for _ in range(6):
+        chance = 1 / (1 + np.exp(-log_odds))
+        pull, curvature = toxic - chance, chance * (1 - chance)
+        log_odds += leaves(np.ones(400, bool), 3)
+    assert fit_trees(table, toxic, trees=6, depth=3).log_odds(table) == pytest.approx(log_odds)
+
+
+def test_calibration_equals_the_largest_of_the_least_means_around_each_score():
+    toxic = (np.random.default_rng(0).random(40) < np.linspace(0, 1, 40)).astype(float)
+    means = [[toxic[low : high + 1].mean() if low <= high else 1 for high in range(40)] for low in range(40)]
+    expected = [max(min(own[place:]) for own in means[: place + 1]) for place in range(40)]
+    assert np.interp(np.arange(40), *fit_isotonic(np.arange(40), toxic)) == pytest.approx(expected)
