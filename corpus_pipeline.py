@@ -2,18 +2,19 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and all but the last return rows
 with the columns that they were given. A null text counts as empty, ids may be null or repeated, other columns may
-have any name, and an empty table stays empty.
+have any name, and an empty table stays empty. A very long text is read whole by every stage, and packed in pieces.
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genoledger.llm.corpus import read_table
+from genoledger.llm.corpus import read_table, release_executor_memory
 from genoledger.llm.exact_dedup import drop_copies
 from genoledger.llm.near_dedup import drop_near_duplicates
 from genoledger.llm.packing import pack_documents
@@ -21,31 +22,49 @@ from genoledger.llm.personal_data import redact
 from genoledger.llm.toxicity import drop_toxic, fit_toxicity
 from genoledger.session import build_session
 from genoledger.storage.filesystem import FileSystem, escape_glob
-from genoledger.storage.workspace import output_folder
+from genoledger.storage.workspace import output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _afresh(stage: Stage) -> Stage:
+    """A stage that does not inherit the memory of those before it."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_executor_memory(spark)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_afresh
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model, learnt from the ``labels`` table, takes for toxic. Without labels nothing goes."""
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
+@_afresh
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest, then the smallest id; of repeated rows, one."""
     return drop_copies(docs)
 
 
+@_afresh
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each class of near duplicates; of repeated rows, one."""
     return drop_near_duplicates(docs)
 
 
+@_afresh
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with personal data replaced by the name of its kind."""
     return redact(docs)
 
 
+@_afresh
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its token ``ids`` and its place in sequences of 2,048 tokens."""
     return pack_documents(docs)
@@ -76,7 +95,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: boo
     for name, stage in STAGES:
         if name not in finished:
             log.info("running %s into %s", name, folder)
-            with files.staging_folder(folder) as staging:
+            with scratch_scope(spark), files.staging_folder(folder) as staging:
                 stage(spark, docs, sf_dir).write.parquet(f"{staging}/{name}")
                 files.move(f"{staging}/{name}", f"{folder}/{name}")
         docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
