@@ -10,6 +10,8 @@ from genoledger.defaults import AS_OF, FIRST_LOAD_ID, REPORTED_RUN, SEPARATE_RUN
 from genoledger.ingest.delivery import Delivery, FileDelivery, TableDelivery
 from genoledger.operators.reshape import pivot
 from genoledger.plans.loads import FOR_REPORT, extend_load, load_runs, load_then_report
+from genoledger.reports.assembly import issue_report
+from genoledger.reports.specs import SURVEILLANCE
 from genoledger.reports.views import define_views, profile
 from genoledger.schema import GROUP, attributes_of
 from genoledger.sources.tables import LabTables
@@ -107,6 +109,14 @@ def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(profile(store).selectExpr("'after' AS stage", "*"))
 
 
+def report_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archived run's surveillance report, issued again from the store once a load has added the present sheets."""
+    tables = LabTables(spark, data_dir)
+    store = _store_with_archive(tables)
+    load_runs(TableDelivery(tables), store, None, AS_OF)
+    return issue_report(store, SURVEILLANCE, REPORTED_RUN, AS_OF.date(), output_folder(spark, "reports"))
+
+
 def _new_store(spark: SparkSession) -> CellStore:
     return CellStore(spark, output_folder(spark, "store"))
 

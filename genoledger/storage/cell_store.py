@@ -64,7 +64,7 @@ class CellStore:
     def attach(self) -> None:
         """Name the tables in the session's catalog, keeping what they hold.
 
-        They show every later load that is made with the same catalog. Attach again to see those of other processes.
+        They show every later load of this session. Attach again to catch up with those of other sessions.
         """
         self.create()
         location = literal(self._files.qualified(f"{self.path}/catalog"))

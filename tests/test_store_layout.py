@@ -7,6 +7,7 @@ import pytest
 
 from genoledger.cli import main
 from genoledger.crosscheck import crosscheck_sql
+from genoledger.plans.queries import report_after_load
 from genoledger.reports import records
 from genoledger.reports.assembly import report_rows
 from genoledger.reports.records import run_records, table_cells, wide_records
@@ -78,6 +79,13 @@ def test_skipping_loses_no_merged_or_nameless_record(awkward_store, awkward, mon
     assert_same_rows(report_rows(awkward_store.keyed_cells(), SURVEILLANCE, run), expected)
 
 
+def test_a_report_finds_its_samples_in_imported_and_in_later_loads(spark, medium):
+    cells = run_sql(crosscheck_sql("archive_load"), medium)
+    expected = run_sql(crosscheck_sql("surveillance_report"), medium, archive_cells=cells)
+    assert any("20220601" in (stamps or "") for stamps in expected["timestamp"].to_pylist())
+    assert_same_rows(report_after_load(spark, medium), expected)
+
+
 @pytest.mark.parametrize(
     ("statement", "table", "columns"),
     [
