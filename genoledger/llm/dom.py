@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Container, Generator, Iterable
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +22,10 @@ _NEVER_READ = frozenset("head button select label svg object video audio".split(
 _GROUPS = frozenset("address details dl fieldset figure hgroup ol summary tfoot thead ul".split())
 _BLOCKS = CONTAINERS | PROSE | LANDMARKS | _GROUPS | {"head"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The open blocks that a new block ends, besides a paragraph or the head.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS["tr"] = {"td", "th", "tr"}
+# The open blocks that a new block ends.
+_ALWAYS_ENDED = {"p", "head"}
+_ENDS = {tag: _ALWAYS_ENDED | peers for peers in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in peers}
+_ENDS["tr"] = _ENDS["td"] | {"tr"}
 
 # Words in a class, id or role by which authors mark what is not the article.
 _FURNITURE_WORDS = frozenset(
@@ -85,25 +85,32 @@ def all_nodes(root: Node) -> list[Node]:
     return nodes
 
 
-def flattened(root: Node) -> list[tuple]:
+def flattened(root: Node, with_texts: bool = True) -> list[tuple]:
     """The fields of :func:`all_nodes`, with the number of children in place of them."""
-    return [(node.label, node.key, len(node.children), *node[3:]) for node in all_nodes(root)]
+    return [
+        (label, key, len(children), chars, marked, text if with_texts else "")
+        for label, key, children, chars, marked, text in all_nodes(root)
+    ]
 
 
 def rebuilt(flat: list) -> Node:
     """Undo :func:`flattened`."""
-    nodes = [Node(label, key, [], *rest) for label, key, _, *rest in flat]
-    waiting = iter(nodes[1:])
-    for node, (_, _, children, *_) in zip(nodes, flat):
-        node.children.extend(islice(waiting, children))
+    nodes, end = [None] * len(flat), len(flat)
+    for place in reversed(range(len(flat))):
+        label, key, children, chars, marked, text = flat[place]
+        nodes[place] = Node(label, key, nodes[end - children : end], chars, marked, text)
+        end -= children
     return nodes[0]
 
 
-class _Open(NamedTuple):
-    tag: str
-    block: Node
-    hidden: bool
-    linked: bool
+class _Open:
+    """An element that has not ended yet, and the innermost block around its content."""
+
+    __slots__ = ("tag", "block", "hidden", "linked", "block_tag")
+
+    def __init__(self, tag: str, block: Node, hidden: bool, linked: bool, block_tag: str):
+        self.tag, self.block, self.block_tag = tag, block, block_tag
+        self.hidden, self.linked = hidden, linked
 
 
 class PageParser:
@@ -114,7 +121,7 @@ class PageParser:
 
     def parse(self, page: str) -> Node:
         root = Node("html", 0, [])
-        self._open, self._counts = [_Open("", root, False, False)], Counter()
+        self._open, self._counts = [_Open("", root, False, False, "html")], defaultdict(int)
         self._texts, self._link_chars = [], 0
         first, *parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._add_text(first)
@@ -149,19 +156,20 @@ class PageParser:
         label, hidden, marked = self._describe(tag, attributes, bool(self._counts["article"] or self._counts["main"]))
         if tag in _BLOCKS:
             self._end_text_block()
-            while (inner := self._open[-1].block.tag) in ("p", "head", *_ENDS.get(tag, ())) and self._counts[inner]:
+            while (inner := self._open[-1].block_tag) in _ENDS.get(tag, _ALWAYS_ENDED) and self._counts[inner]:
                 self._end(inner)
             if tag in ("html", "body"):
                 return
-        _, block, inside_hidden, linked = self._open[-1]
-        hidden |= inside_hidden or tag in _NEVER_READ
+        outer = self._open[-1]
+        hidden |= outer.hidden or tag in _NEVER_READ
         if tag not in _BLOCKS:
+            block, block_tag = outer.block, outer.block_tag
             hidden |= marked and not (self._counts["pre"] or self._counts["code"])
         else:
-            parent, block = block, Node(label, child_key(block.key, label), [], 0, marked)
+            block, block_tag = Node(label, child_key(outer.block.key, label), [], 0, marked), tag
             if not hidden:
-                parent.children.append(block)
-        self._open.append(_Open(tag, block, hidden, linked or tag == "a"))
+                outer.block.children.append(block)
+        self._open.append(_Open(tag, block, hidden, outer.linked or tag == "a", block_tag))
         self._counts[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -227,12 +235,14 @@ def _match_siblings(mine: list[Node], theirs: list[Node]) -> Generator[_Siblings
     for child in mine:
         row = [(0, ())]
         for rival, diagonal, above in zip(theirs, best, best[1:]):
-            score, equal, below = _match_chains(child, rival)
-            if below:
-                more, equal = yield below
-                score += more
-            skipping = above if above[0] >= row[-1][0] else row[-1]
-            row.append((diagonal[0] + score, diagonal[1] + equal) if diagonal[0] + score > skipping[0] else skipping)
+            row.append(above if above[0] >= row[-1][0] else row[-1])
+            if child.label == rival.label:
+                score, equal, below = _match_chains(child, rival)
+                if below:
+                    more, equal = yield below
+                    score += more
+                if diagonal[0] + score > row[-1][0]:
+                    row[-1] = diagonal[0] + score, diagonal[1] + equal
         best = row
     return best[-1]
 

@@ -143,8 +143,7 @@ def _outline(batches: Iterator[pa.RecordBatch], with_texts: bool = False) -> Ite
     def describe(host: str, page: str) -> tuple[int, int, list[int], str]:
         tree = unmark_frames(parser.parse(page))
         layout, anchors = child_key(layout_signature(tree), host), anchors_of(tree)
-        nodes = [node if with_texts else node[:-1] for node in flattened(tree)]
-        outline = json.dumps(nodes, ensure_ascii=False, separators=(",", ":"))
+        outline = json.dumps(flattened(tree, with_texts), ensure_ascii=False, separators=(",", ":"))
         return layout, child_key(layout, str(sorted(anchors))), anchors, outline
 
     parser = PageParser()

@@ -27,6 +27,7 @@ _MAIN_SHARE = 0.6
 _OVERRULING_WEIGHT = 4
 # Beside these, a container is a part of the article and not the whole of it.
 _RUNNING_TEXT = (TEXT, "p", "pre", "blockquote")
+_WITHOUT_SLOT = PROSE - CONTAINERS | {TEXT}
 _HEADINGS = frozenset("h2 h3 h4 h5 h6 th dt caption".split())
 
 # What a text block is: content, a heading that many pages share, or any other text of the template.
@@ -39,6 +40,10 @@ _Result = TypeVar("_Result")
 
 def unmark_frames(page: Node) -> Node:
     """Take the mark from any element that holds the headline and half of the text, such as a form around the page."""
+    inside = [child for node in _unmarked_nodes(page) for child in node.children if child.marked]
+    inside = [node for node in inside if node.tag not in LANDMARKS]
+    if not any(inner.tag in ("h1", "main") for node in inside for inner in all_nodes(node)):
+        return page
     nodes, chars, headed = all_nodes(page), {}, set()
     for node in reversed(nodes):
         chars[id(node)] = node.chars + sum(chars[id(child)] for child in node.children if child.tag not in LANDMARKS)
@@ -51,11 +56,19 @@ def unmark_frames(page: Node) -> Node:
     return page
 
 
+def _unmarked_nodes(page: Node) -> list[Node]:
+    nodes = [page]
+    for node in nodes:
+        if node.children:
+            nodes += [child for child in node.children if not child.marked]
+    return nodes
+
+
 def _slots(element: Node, slot: int | None) -> Iterator[tuple[Node, int | None]]:
     """An element's children, each with its slot. Text blocks, paragraphs and what they hold have none."""
     seen: dict[str, int] = {}
     for child in element.children:
-        if slot is None or child.label == TEXT or child.tag in PROSE and child.tag not in CONTAINERS:
+        if slot is None or child.label in _WITHOUT_SLOT or "." in child.label and child.tag in _WITHOUT_SLOT:
             yield child, None
         else:
             name = _slot_name(child)
@@ -65,8 +78,9 @@ def _slots(element: Node, slot: int | None) -> Iterator[tuple[Node, int | None]]
 
 def _slot_name(element: Node) -> str:
     """Bare boxes are told apart by how they start, so that an optional one does not shift the others."""
-    starts = (f"div>{child.label}" for child in element.children if not child.marked)
-    return next(starts, "div") if element.label == "div" else element.label + "!" * element.marked
+    if element.label != "div":
+        return element.label + "!" * element.marked
+    return next((f"div>{child.label}" for child in element.children if not child.marked), "div")
 
 
 def _bottom_up(page: Node, combine: Callable[[Node, Node, int | None, list[_Result]], _Result]) -> list[_Result]:
@@ -128,9 +142,7 @@ def tally_pair(page: Node, other: Node) -> list[tuple[int, int, int]]:
 
     The anchor of a text block is its parent's path. Paths and slots are their own anchors.
     """
-    constant, nodes, unmarked = set(match_trees(page, other)[1]), all_nodes(page), [page]
-    for node in unmarked:
-        unmarked += [child for child in node.children if not child.marked]
+    constant, nodes, unmarked = set(match_trees(page, other)[1]), all_nodes(page), _unmarked_nodes(page)
 
     def varies(some: list[Node], share: float) -> bool:
         return sum(node.chars for node in some if node.key not in constant) > share * sum(node.chars for node in some)
@@ -201,6 +213,8 @@ def _read(wrapper: Wrapper, node: Node, parent: Node, slot: int | None, parts: l
         stays = not is_constant or parent.label in PROSE and agreeing < PAGES_TO_DROP_PROSE
         blocks = [(node.text, _CONTENT if stays else _HEADING if parent.tag in _HEADINGS else _TEMPLATE)]
         return _Part(node, blocks, blocks, 0 if is_constant else node.chars, [], [])
+    if slot is None and len(parts) == 1 and parts[0].node.label == TEXT and node.tag != "h1":
+        return _Part(node, parts[0].blocks, parts[0].blocks, parts[0].weight, parts, [])
     # Of what is marked, only a headline that the wrapper has seen vary in a page's header counts.
     parts = [
         part._replace(blocks=part.headlines, own_blocks=part.headlines) if part.node.marked else part
