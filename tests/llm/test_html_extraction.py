@@ -205,16 +205,20 @@ def test_articles_keep_their_sections_leads_and_headings_at_any_depth(spark):
 
 
 def test_a_ring_of_alignments_finds_the_template_that_all_pairs_and_plain_counting_find(spark):
-    markups = list(map(unmarked_page, [*range(15), *range(26, 79, 13)]))
+    markups = [unmarked_page(13 * number + replies) for number in range(15) for replies in (0, 3)]
     trees = list(map(PageParser().parse, markups))
-    texts = Counter(key for tree in trees for key in {node.key for node in all_nodes(tree) if node.label == TEXT})
-    pairs = Counter(key for pair in permutations(trees, 2) for _, key, _ in tally_pair(*pair) if key in texts)
-    on_every_page = {key for key, count in texts.items() if count == 20}
-    assert {key for key, count in pairs.items() if count > 0.8 * max(pairs.values())} == on_every_page
+    paths, texts = Counter(), Counter()
+    for nodes in map(all_nodes, trees):
+        paths.update({node.key for node in nodes})
+        texts.update({(node.key, child.key) for node in nodes for child in node.children if child.label == TEXT})
+    # The template is what every page says that has the place: the name, two notices, small print and three readers.
+    template = {(path, key) for (path, key), count in texts.items() if count == paths[path]}
+    pairs = Counter(entry[:2] for pair in permutations(trees, 2) for entry in tally_pair(*pair))
+    assert {(path, key) for path, key in texts if pairs[path, key] >= 0.8 * pairs[path, path]} == template
 
     wrappers = induce_wrappers(pages(spark, [(number, "a.example", own) for number, own in enumerate(markups)]))
-    of_host = tuples(wrappers.where("layout = xxhash64(host)").selectExpr("explode(wrapper) AS entry"))
-    assert {key for ((key, _, _),) in of_host if key in texts} == on_every_page and len(on_every_page) == 3
+    of_host = tuples(wrappers.where("layout = xxhash64(host)").selectExpr("anchor", "explode(wrapper) AS entry"))
+    assert {(anchor, entry[0]) for anchor, entry in of_host} & texts.keys() == template and len(template) == 7
 
 
 def test_no_pages_give_no_rows(spark):
