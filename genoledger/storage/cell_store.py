@@ -196,7 +196,7 @@ class CellStore:
         placed = table.conformed(cells.withColumns({"file_id": F.lit(file_id), "instalment": F.lit(instalment)}))
         watched, sizes = measured(placed, *Written.metrics())
         self._ids.reserve(file_id)
-        table.write_apart(watched, folder)
+        table.write_instalment_apart(watched, folder, file_id, instalment)
         return Written(*sizes())
 
     def _is_imported(self, file_id: int) -> bool:

@@ -126,6 +126,13 @@ class CellTable:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
+    def write_instalment_apart(self, conformed: DataFrame, folder: str, file_id: int, instalment: int) -> None:
+        """:meth:`write_apart` for one partition. Without buckets, naming it spares Spark sorting the cells by it."""
+        if "block" in self._types:
+            self.write_apart(conformed, folder)
+        else:
+            conformed.drop("file_id", "instalment").write.parquet(f"{folder}/{load_folder(file_id, instalment)}")
+
     def publish(self, folder: str, file_id: int, instalment: int) -> None:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
         place = load_folder(file_id, instalment)
