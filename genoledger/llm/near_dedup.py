@@ -7,9 +7,11 @@ No bucket is capped, and none is expanded into pairs of rows:
    empties the buckets that a common passage fills.
 2. Each node that stays is verified against the most central node that it meets. Those that pass take that one as
    their *label*, which settles a mass of near copies in linear work.
-3. Buckets that still hold several labels are cut into tiles. Tasks compare the sketches of different labels, and
-   never those of the bucket's most common label with each other.
-4. Likely pairs are verified on their whole texts, and the connected components of the labels are the classes.
+3. Buckets that still hold many labels, as form letters leave them, give way to the small ones of an exact filter;
+   see :mod:`genoledger.llm.prefix_filter`.
+4. Buckets with several labels are cut into tiles. Tasks compare the sketches of different labels, and never those of
+   the bucket's most common label with each other.
+5. Likely pairs are verified on their whole texts, and the connected components of the labels are the classes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from genoledger.llm import shingles
 from genoledger.llm.batches import tidily
 from genoledger.llm.corpus import ROW_KEY, kept_rows, same_row, whole_texts
-from genoledger.llm.shingles import BAND_BITS, PARCEL_TEXTS, PARCEL_WEIGHT, Similarity
+from genoledger.llm.prefix_filter import Buckets, best_similarity, is_tangled, parted, unsettled
+from genoledger.llm.shingles import BAND_BITS, NO_BAND, PARCEL_TEXTS, PARCEL_WEIGHT, Similarity
 from genoledger.llm.skew import join_groups
 from genoledger.operators.graph import connected_components
 from genoledger.operators.spreading import as_lookup, dealt_out
@@ -39,8 +42,8 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity(),
     text shorter than a shingle is one shingle, and all null or wordless texts are one class. An empty table gives no
     rows. A task compares at most two tiles of about ``tile_nodes`` at a time.
     """
-    if not 0 < rule.bands <= 2**BAND_BITS:
-        raise ValueError(f"bands must be from 1 to {2**BAND_BITS}")
+    if not 0 < rule.bands <= NO_BAND:
+        raise ValueError(f"bands must be from 1 to {NO_BAND}")
     signing = whole_texts(documents).mapInArrow(tidily(partial(shingles.sign, rule=rule)), shingles.SIGNED)
     signed = scratch_table(signing.withColumn("row_no", F.monotonically_increasing_id()))
     first = F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, text_hash, row_no AS node, weight, sketch))")
@@ -89,7 +92,7 @@ def _components(documents: DataFrame, candidates: DataFrame, rule: Similarity, t
         .select("node", F.coalesce("label", "node").alias("label"), "weight", "sketch", "buckets")
     )
     following_centres = followers.join(followers.select(F.col("label").alias("node")).distinct(), "node")
-    links = verified(_requests_in_tiles(labelled, rule, tile_nodes)).union(following_centres)
+    links = verified(_requests_in_tiles(_untangled(labelled, texts, rule), rule, tile_nodes)).union(following_centres)
     cliques = links.selectExpr("struct(label, other) AS clique", "explode(array(label, other)) AS node").distinct()
     connected = connected_components(cliques).toDF("label", "component")
     return labelled.join(connected, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
@@ -110,9 +113,7 @@ def _in_crowds(candidates: DataFrame, private: DataFrame, rule: Similarity) -> D
     lowest = (F.min(column).alias(f"least_{column}") for column in ("weight", "private"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"), centre, *lowest)
     crowded = scratch_table(buckets.where(F.col("n_rows") >= _CROWDED_FROM))
-    # A partner can share only what is not private, and adds to the union whatever it has beyond that.
-    shared = "(weight - private)"
-    hopeless = F.expr(f"{shared} / (weight + greatest(least_private, least_weight - {shared}))") < rule.threshold
+    hopeless = best_similarity("private") < rule.threshold
     return (
         join_groups(members.where("weight > 0"), crowded, "bucket", "node")
         .groupBy("node", "weight")
@@ -136,26 +137,34 @@ def _requests_to_centres(crowd: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _requests_in_tiles(labelled: DataFrame, rule: Similarity, tile_nodes: int) -> DataFrame:
-    """Requests to verify all likely pairs of nodes that share a bucket but no label."""
-    members = labelled.select("node", "label", "weight", "sketch", F.explode("buckets").alias("bucket"))
-    # The tiles of the most common label follow the mixed ones, and meet only those. A small bucket is one mixed tile.
-    unsettled = scratch_table(
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "label")).alias("common"))
-        .where("common.count < n_rows")
-        .withColumn("mixed", F.expr(f"ceil((n_rows - common.count) / {tile_nodes})"))
-        .withColumn("pure", F.expr(f"IF(n_rows <= {tile_nodes}, 0, ceil(common.count / {tile_nodes}))"))
+def _untangled(labelled: DataFrame, texts: DataFrame, rule: Similarity) -> Buckets:
+    """The buckets that are left to compare, with each member's ``label``, ``weight`` and ``sketch``."""
+    members = labelled.selectExpr("* EXCEPT (buckets)", "label AS side", "explode(buckets) AS bucket")
+    banded = Buckets(members, unsettled(members))
+    if (tangled := banded.unsettled.where(is_tangled())).isEmpty():
+        return banded
+    crowd = scratch_table(join_groups(members, tangled, "bucket", "node").select("node", "label", "weight").distinct())
+    finer = parted(scratch_table(texts.drop("in_crowd").join(as_lookup(crowd, crowd.count()), "node")), tangled, rule)
+    if finer is None:
+        return banded
+    return Buckets(
+        members.unionByName(finer.members.join(labelled.drop("buckets"), "node")),
+        scratch_table(banded.unsettled.where(~is_tangled()).unionByName(finer.unsettled)),
     )
-    tile = "IF(pure > 0 AND label = common.label, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
+
+
+def _requests_in_tiles(buckets: Buckets, rule: Similarity, tile_nodes: int) -> DataFrame:
+    """Requests to verify all likely pairs of nodes that share a bucket but neither a label nor a side."""
+    # The tiles of the most common side follow the mixed ones, and meet only those. A small bucket is one mixed tile.
+    tile = "IF(pure > 0 AND side = common.side, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
     meetings = (
-        join_groups(members, unsettled, "bucket", "node")
+        join_groups(*buckets, "bucket", "node")
+        .withColumn("mixed", F.expr(f"ceil((n_rows - common.count) / {tile_nodes})"))
+        .withColumn("pure", F.expr(f"IF(n_rows <= {tile_nodes}, 0, ceil(common.count / {tile_nodes}))"))
         .withColumn("tile", F.expr(tile))
         .withColumn("met", F.expr("explode(sequence(0, mixed + IF(tile < mixed, pure, 0) - 1))"))
         .withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
-        .select("bucket", "low", "high", "tile", "node", "label", "weight", "sketch")
+        .select("bucket", "low", "high", "tile", "node", "label", "side", "weight", "sketch")
     )
     in_order = dealt_out(meetings, "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     return in_order.mapInArrow(partial(shingles.request_likely_pairs, rule=rule), shingles.REQUESTS)

@@ -20,11 +20,15 @@ SIGNED = "doc_id long, text_hash long, content binary, weight long, sketch binar
 REQUESTS = "job long, node long, label long, partners array<long>"
 LINKS = "label long, other long"
 HOLDINGS = "shingle long, node long, private long"
+COUNTED = "node long, shingle long, count long"
 
 # A verifying job holds the shingles of two parcels of texts, each of at most about this weight and number.
 PARCEL_WEIGHT = 1_000_000
 PARCEL_TEXTS = 200
+
+# A bucket's last bits name its band, or say that it was made in another way.
 BAND_BITS = 8
+NO_BAND = 2**BAND_BITS - 1
 
 _ROWS_AT_ONCE = 2048
 
@@ -104,6 +108,14 @@ def holdings(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa
         yield pa.record_batch({"shingle": distinct.view(np.int64), "node": nodes[first], "private": private})
 
 
+def counted(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    """How often each ``node`` has each of its shingles."""
+    for chunk in chunks(batches, "text"):
+        hashes, counts, _ = zip(*shingles_of(chunk["text"], rule.shingle_words))
+        nodes, shingles = np.repeat(chunk["node"].to_numpy(), list(map(len, hashes))), np.concatenate(hashes)
+        yield pa.record_batch({"node": nodes, "shingle": shingles.view(np.int64), "count": np.concatenate(counts)})
+
+
 def request_likely_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """For rows sorted by bucket and pair of tiles, ask for the pairs whose sketches agree enough to be verified."""
     rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))
@@ -118,18 +130,19 @@ def request_likely_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) ->
 def _requests(meeting: tuple[int, int, int], members: list[tuple], rule: Similarity) -> Iterator[tuple]:
     """One row per job and text in it, however many partners it has. A pair counts only in its first common band."""
     bucket, left, right = meeting
-    tiles, nodes, labels, weights, sketches = zip(*members)
-    tile, label, weight = map(np.array, (tiles, labels, weights))
+    tiles, nodes, labels, sides, weights, sketches = zip(*members)
+    tile, label, side, weight = map(np.array, (tiles, labels, sides, weights))
     sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(members), -1)
     parcels = (offsets_of(np.maximum(weight, PARCEL_WEIGHT // PARCEL_TEXTS)) // PARCEL_WEIGHT).tolist()
-    partners = defaultdict(list)
+    band, partners = bucket % 2**BAND_BITS, defaultdict(list)
     for one in range(1, len(members)):
-        others = np.flatnonzero((label[:one] != label[one]) & ((tile[:one] != tile[one]) | (left == right)))
+        apart = (label[:one] != label[one]) & (side[:one] != side[one])
+        others = np.flatnonzero(apart & ((tile[:one] != tile[one]) | (left == right)))
         equal = sketch[others] == sketch[one]
         close = np.flatnonzero(equal.sum(axis=1) >= rule.least_agreement)
         if len(close):
             first_band = equal[close].reshape(-1, rule.bands, rule.band_width).all(axis=2).argmax(axis=1)
-            for other in others[close[first_band == bucket % 2**BAND_BITS]].tolist():
+            for other in others[close[(first_band == band) | (band == NO_BAND)]].tolist():
                 partners[parcels[one], parcels[other], one].append(nodes[other])
                 partners.setdefault((parcels[one], parcels[other], other), [])
     for (*pair, member), own in partners.items():

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from genoledger.llm import near_dedup
+from genoledger.llm import near_dedup, prefix_filter
 from genoledger.llm.darts import dart_signatures
 from genoledger.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from genoledger.llm.queries import near_duplicate_classes
@@ -21,9 +21,9 @@ def plain_classes(rows):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-        return {(shingle, copy) for shingle, count in counts.items() for copy in range(count)}
+        return {numbers.setdefault((own, copy), len(numbers)) for own, count in counts.items() for copy in range(count)}
 
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    numbers, rows = {}, sorted(rows, key=lambda row: (row[0] is None, row[0]))
     sets, first = [shingles(text) for _, text in rows], list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
         if first[one] != first[other] and 9 * len(sets[one] & sets[other]) >= 4 * (len(sets[one]) + len(sets[other])):
@@ -42,6 +42,21 @@ def edited(words, edits, seed):
     return words
 
 
+def form_letters(count, fields, values, words=150):
+    """One made-up letter, whose fields are each filled with one of a few values."""
+    draw, form = random.Random(count), prose("form", words)
+    places = range(7, words, words // fields)[:fields]
+    return [
+        [f"field{place}v{draw.randrange(values)}" if place in places else word for place, word in enumerate(form)]
+        for _ in range(count)
+    ]
+
+
+def pairs_in(buckets):
+    """The pairs of members that are not both of their bucket's most common side."""
+    return buckets.selectExpr("sum((n_rows - common.count) * (n_rows + common.count - 1) DIV 2)").first()[0]
+
+
 @pytest.mark.parametrize(("elements", "heaviest"), [(1, 3), (4, 1000), (60, 0.5), (5000, 4)])
 def test_coordinates_agree_as_often_as_the_weighted_similarity_says(elements, heaviest):
     draw = np.random.default_rng(elements)
@@ -83,6 +98,46 @@ def test_a_common_passage_and_a_mass_of_near_copies_leave_few_pairs_to_verify(sp
     assert pairs[0] < 4000
 
 
+def test_twice_the_form_letters_take_at_most_about_twice_the_comparisons(spark, monkeypatch):
+    def of_bands(members):
+        banded.append(pairs_in(buckets := prefix_filter.unsettled(members)))
+        return buckets
+
+    def in_tiles(buckets, *arguments, request=near_dedup._requests_in_tiles):
+        compared.append(pairs_in(buckets.unsettled))
+        return request(buckets, *arguments)
+
+    banded, compared = [], []
+    monkeypatch.setattr(near_dedup, "unsettled", of_bands)
+    monkeypatch.setattr(near_dedup, "_requests_in_tiles", in_tiles)
+    for count in (4000, 2000):
+        rows = list(enumerate(map(" ".join, form_letters(count, fields=6, values=40))))
+        found = find_near_duplicates(documents(spark, rows))
+    assert banded[0] > 3.5 * banded[1] and compared[0] < 2.2 * compared[1] and compared[0] < banded[0] / 10
+    expected = plain_classes(rows)
+    assert 100 < sum(row["kept"] for row in expected) < 1900
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
+def test_parting_every_bucket_to_its_end_loses_no_pair(scattered, monkeypatch):
+    def watched(*arguments):
+        parted.append(prefix_filter.parted(*arguments))
+        return parted[-1]
+
+    parted = []
+    monkeypatch.setattr(near_dedup, "parted", watched)
+    monkeypatch.setattr(near_dedup, "_CROWDED_FROM", 10**9)
+    monkeypatch.setattr(prefix_filter, "TANGLED_FROM", 0)
+    texts = [letter[: 90 + number % 11] for number, letter in enumerate(form_letters(300, 5, 9, words=100))]
+    texts += [prose("edge", 104)[:size] for size in (104, 84)] + [prose("under", 104)[:size] for size in (104, 83)]
+    texts += [prose("even", 84) + prose(seed, 10) for seed in ("one", "other")] + [prose("even", 84) + prose(0, 11)]
+    texts += [prose("chain", 400)[start : start + 100] for start in range(0, 300, 8)]
+    texts += [list("abcdefg") * times for times in (2, 10, 11)]
+    rows = [*ODD_ROWS, *enumerate(map(" ".join, texts))]
+    assert_same_rows(find_near_duplicates(documents(scattered, rows)).drop("text_hash"), plain_classes(rows))
+    assert parted[0] is not None
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     kept = drop_near_duplicates(nothing)
