@@ -19,7 +19,7 @@ from genoledger.llm.corpus import ROW_KEY, whole_texts
 from genoledger.llm.skew import join_groups
 from genoledger.operators.ordering import with_running_total
 from genoledger.operators.reshape import union_all
-from genoledger.operators.spreading import dealt_out
+from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import scratch_table
 
 # A group is heavy above a quarter of what a block gives to one shard.
@@ -87,9 +87,9 @@ def write_shards(
     sizes = _sizes(documents)
     count, total = sizes.agg(F.count("*"), F.sum("size")).first()
     placed = _place_groups(sizes, shards, block_groups).drop("bytes")
-    rows = whole_texts(documents, F.struct("*").alias("row")).drop("text")
-    dealt = join_groups(rows, placed, "text_hash", "doc_id").withColumn("block", _slot_block(count))
-    slot_order, name = ["shard", "block", *ROW_KEY], "shard"
+    rows = _with_copy(whole_texts(documents, F.struct("*").alias("row")).drop("text"), sizes, file_bytes)
+    dealt = join_groups(rows, placed, "text_hash", F.struct("doc_id", "copy")).withColumn("block", _slot_block(count))
+    slot_order, name = ["shard", "block", *ROW_KEY, "copy"], "shard"
     while name in map(str.lower, documents.columns):
         name += "_"
     files = dealt.repartitionByRange(max(shards, math.ceil((total or 0) / file_bytes)), *slot_order)
@@ -102,6 +102,20 @@ def _sizes(documents: DataFrame) -> DataFrame:
     return scratch_table(whole_texts(documents).select(*ROW_KEY, *measures))
 
 
+def _with_copy(rows: DataFrame, sizes: DataFrame, file_bytes: int) -> DataFrame:
+    """Add ``copy``, which tells rows of equal id and text apart if they would overfill a file, and is else 0.
+
+    Those rows are stored with their numbers, so that a task which runs again deals them out as before.
+    """
+    totals = sizes.groupBy(F.struct(*ROW_KEY).alias("repeated")).agg(F.expr("sum(size) - max(size) AS bytes"))
+    heavy = scratch_table(totals.where(F.col("bytes") > file_bytes).select("repeated"))
+    if not (count := heavy.count()):
+        return rows.withColumn("copy", F.lit(0))
+    lookup, is_heavy = as_lookup(heavy, count), F.struct(*ROW_KEY) == F.col("repeated")
+    numbered = scratch_table(rows.join(lookup, is_heavy, "semi").withColumn("copy", F.monotonically_increasing_id()))
+    return rows.join(lookup, is_heavy, "anti").withColumn("copy", F.lit(0)).union(numbered)
+
+
 def _slot_block(n_rows: int) -> Column:
     """The stretch of its shard in which a row lies, so that no task has to order a whole shard."""
     return F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 + math.isqrt(n_rows)))

@@ -95,6 +95,15 @@ def test_written_files_hold_whole_rows_in_the_order_of_their_slots(scattered, tm
     assert places == tuples(assign_shards(given, shards=3), "shard", "slot", "doc_id")
 
 
+def test_a_row_repeated_over_a_third_of_the_table_is_written_by_many_tasks(scattered, tmp_path):
+    rows = scattered.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "id % 2 AS copy", "0 AS repeated")
+    given = rows.selectExpr("*", "lpad(coalesce(string(doc_id), ''), 9, 'x') AS text")
+    write_shards(given, f"{tmp_path}/shards", shards=2, file_bytes=15_000)
+    files = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.glob("shards/*/*.parquet")]
+    assert max(map(len, files)) < 3000
+    assert_same_rows(given, sum(files, []))
+
+
 def test_no_documents_give_no_shard_files(spark, tmp_path):
     write_shards(documents(spark, []), f"{tmp_path}/shards")
     assert not list(tmp_path.glob("shards/*/*.parquet"))
