@@ -11,6 +11,7 @@ are larger than most documents, and are never shuffled.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -99,13 +100,15 @@ def multiproofs(manifest: Manifest, documents: DataFrame, batch_leaves: int = BA
     return _multiproofs(manifest, _claims(manifest, documents), batch_leaves)
 
 
-def expand_proofs(batches: DataFrame) -> DataFrame:
+def expand_proofs(batches: DataFrame, may_be_damaged: bool = False) -> DataFrame:
     """For each claim of some :func:`multiproofs`: ``doc_id``, ``presented``, ``leaf``, ``subroot`` and its proof.
 
     A proof has one entry for each level up to the root in two arrays: the siblings ``before`` and ``after`` the path.
+    A batch that lacks a node is an error, unless batches ``may_be_damaged``, when it gives no proofs.
     """
     bound_text_batches(batches.sparkSession)
-    return batches.select("sources", "claims", "nodes").mapInArrow(octopus.expand_batches, octopus.PROOFS)
+    expand = partial(octopus.expand_batches, may_be_damaged=may_be_damaged)
+    return batches.select("sources", "claims", "nodes").mapInArrow(expand, octopus.PROOFS)
 
 
 def fold(digest: Column, before: Column, after: Column) -> Column:
@@ -129,6 +132,30 @@ def verify_documents(manifest: Manifest, documents: DataFrame, batch_leaves: int
     return rooted.withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
 
 
+def verify_received(documents: DataFrame, batches: DataFrame, root: str) -> DataFrame:
+    """For someone who has no manifest, but the published ``root``: each row's ``doc_id``, ``leaf`` and ``verified``.
+
+    The :func:`multiproofs` that came with the documents are not trusted. A row is verified only if the digest taken
+    from it here folds to the root, so a batch with a wrong or missing node proves nothing. Nulls, repeated rows, other
+    columns and empty tables are treated as in :func:`verify_documents`.
+    """
+    proofs = expand_proofs(batches, may_be_damaged=True)
+    sound = proofs.where(fold(F.col("leaf"), F.col("before"), F.col("after")) == root)
+    proven = scratch_table(sound.select(F.unhex("leaf").alias("leaf"), F.lit(True).alias("proven")).distinct())
+    answers = _hashed(documents).join(proven, "leaf", "left")
+    return answers.select("doc_id", _as_text(F.col("leaf")).alias("leaf"), F.isnotnull("proven").alias("verified"))
+
+
+def missing_documents(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """What a copy lacks, though each of its rows may verify: ``doc_id``, ``leaf`` and how often it is ``missing``.
+
+    A changed row is missing in its listed form, and a row that is listed twice must come twice.
+    """
+    listed = manifest.leaves.selectExpr("doc_id", "leaf", "1 AS owed")
+    balance = listed.union(_hashed(documents, F.lit(-1))).groupBy("doc_id", "leaf").agg(F.sum("owed").alias("missing"))
+    return balance.where("missing > 0").withColumn("leaf", _as_text(F.col("leaf")))
+
+
 def _as_text(digest: Column) -> Column:
     return F.lower(F.hex(digest))
 

@@ -89,12 +89,21 @@ def missing_in_batches(batches: pa.ListArray, sources: int) -> pa.ListArray:
     return pa.array([list(missing_nodes(_tuples(places), sources)) for places in batches], _COORDINATES)
 
 
-def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single proofs of each multiproof, which are the only ones held at a time."""
+def expand_batches(batches: Iterator[pa.RecordBatch], may_be_damaged: bool = False) -> Iterator[pa.RecordBatch]:
+    """The single proofs of each multiproof, which are the only ones held at a time.
+
+    One that lacks a node is an error, unless it ``may_be_damaged``, when it gives no proofs.
+    """
     for batch in batches:
         for sources, claims, nodes in zip(batch["sources"].to_pylist(), batch["claims"], batch["nodes"]):
             fetched = {(tree, level, index): digest.hex() for tree, level, index, digest in _tuples(nodes)}
-            yield pa.record_batch(list(map(list, zip(*_proofs(list(_tuples(claims)), fetched, sources)))), _PROOF)
+            try:
+                proofs = list(_proofs(list(_tuples(claims)), fetched, sources))
+            except KeyError as lacking:
+                if may_be_damaged:
+                    continue
+                raise ValueError(f"a multiproof lacks the node {lacking}") from None
+            yield pa.record_batch(list(map(list, zip(*proofs))), _PROOF)
 
 
 def _proofs(claims: list[tuple], fetched: Mapping[Coordinate, str], sources: int) -> Iterator[tuple]:

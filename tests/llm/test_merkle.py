@@ -3,8 +3,17 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from genoledger.llm.merkle import Manifest, build_manifest, expand_proofs, multiproofs, verify_documents
+from pyspark.sql import functions as F
+
+from genoledger.llm.merkle import (
+    Manifest,
+    build_manifest,
+    expand_proofs,
+    missing_documents,
+    multiproofs,
+    verify_documents,
+    verify_received,
+)
 from genoledger.llm.octopus import level_widths, missing_nodes
 from tests.llm.plain_merkle import folded, leaf_of, plain_proofs
 from tests.llm.texts import ODD_ROWS, with_clashes
@@ -62,6 +71,31 @@ def test_batches_stay_small_and_fetch_only_the_nodes_at_their_edges(spark, store
     assert expand_proofs(batches).count() == len(copy)
 
 
+def test_a_recipient_needs_only_the_root_and_trusts_no_batch(spark, stored, tmp_path):
+    def verified(batches, root=plain_proofs(ROWS)[0]):
+        answers = tuples(verify_received(table(spark, [*few, few[0], forged]), batches, root), "leaf", "verified")
+        assert len(answers) == len(few) + 2
+        return {leaf for leaf, is_verified in answers if is_verified}
+
+    few, forged = [*ROWS[::401], *ROWS[-len(ODD_ROWS) :]], (*ROWS[401][:4], "another text")
+    multiproofs(Manifest.read(spark, stored), table(spark, [*few, forged])).write.parquet(f"{tmp_path}/sent")
+    sent = spark.read.parquet(f"{tmp_path}/sent")
+    assert verified(sent) == set(map(leaf_of, few))
+    as_claimed = F.transform("claims", lambda claim: claim.withField("leaf", claim["presented"]))
+    for claims in (as_claimed, F.concat(as_claimed, "claims")):
+        assert leaf_of(forged) not in verified(sent.withColumn("claims", claims))
+    assert verified(sent, root="0" * 64) == verified(sent.withColumn("nodes", F.slice("nodes", 2, 10**6))) == set()
+
+
+def test_a_copy_owes_the_rows_that_it_dropped_changed_or_holds_too_rarely(spark, stored):
+    manifest, twice = Manifest.read(spark, stored), next(row for row in ROWS if row[0] == -4)
+    copy = [*dict.fromkeys(ROWS[2:]), (*ROWS[1][:4], None), ROWS[5]]
+    owed = sorted((row[0], leaf_of(row), 1) for row in (*ROWS[:2], twice))
+    assert tuples(missing_documents(manifest, table(spark, copy))) == owed
+    assert missing_documents(manifest, table(spark, ROWS)).isEmpty()
+    assert sum(own for (own,) in tuples(missing_documents(manifest, table(spark, [])), "missing")) == len(ROWS)
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.integers(1, 5000).flatmap(lambda n: st.tuples(st.just(n), st.sets(st.integers(0, n - 1), min_size=1))))
 def test_a_multiproof_is_the_union_of_the_proofs_less_their_paths(tree):
