@@ -44,8 +44,6 @@ def erase_samples(store: CellStore, samples: DataFrame, disposal: str) -> DataFr
     files = FileSystem(store.spark, store.path)
     if f"{files.qualified(disposal)}/".startswith(f"{files.qualified(store.path)}/"):
         raise ValueError("the folder for disposal must lie outside the store")
-    for table in store.tables.values():
-        table.restore_loads()
     per_table = (F.expr(f"count_if(store_name = '{name}' AND erased_for IS NOT NULL)") for name in store.tables)
     before, counts = measured_checkpoint(_records_naming(store.cells(), samples), *per_table)
     with store.staging() as staging, background(store.spark) as start:

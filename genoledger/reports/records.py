@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genoledger.functions.ids import sample_key
 from genoledger.functions.literals import literal, literals
 from genoledger.operators.reshape import pivot
-from genoledger.operators.spreading import as_lookup
+from genoledger.operators.spreading import BROADCAST_ROWS, as_lookup
 from genoledger.schema import RECORD, attributes_of
 from genoledger.storage.workspace import measured_checkpoint
 
@@ -79,12 +79,16 @@ def sample_records(cells: DataFrame, columns: Sequence[str], results: DataFrame,
     """The metadata records of the samples of ``count`` stored ``results``, from one scan.
 
     In a store every cell has its record's ``sample_key``, whose Bloom filters let the scan skip the row groups of other
-    samples. The join that follows is exact either way.
+    samples. For a run with too many to name, the keys still drop other samples' cells before they are shuffled. The
+    join that follows is exact either way.
     """
     metadata, samples = cells.where(is_shown("metadata", columns)), results.select("sample_id").dropna()
     if "sample_key" in cells.columns and count <= NAMED_SAMPLES:
         keys = {f"{key}L" for (key,) in samples.select(sample_key(F.col("sample_id"))).collect()}
         metadata = metadata.where(f"sample_key IN ({', '.join(sorted(keys)) or 'NULL'})")
+    elif "sample_key" in cells.columns and count <= BROADCAST_ROWS:
+        wanted = samples.select(sample_key(F.col("sample_id")).alias("sample_key"))
+        metadata = metadata.join(F.broadcast(wanted), "sample_key", "left_semi")
     return wide_records(metadata, columns).join(as_lookup(samples, count), "sample_id", "left_semi")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Collection
 from contextlib import AbstractContextManager
 from functools import cache
 
@@ -23,7 +24,7 @@ from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
 from genoledger.storage.load_ids import LoadIds
 from genoledger.storage.parts import PartedTable
-from genoledger.storage.receipts import Receipt, Written
+from genoledger.storage.receipts import RECEIPT_SCHEMA, Receipt, Written
 from genoledger.storage.workspace import background, measured
 
 _UNUSED = ("retired", "unfinished")
@@ -53,7 +54,7 @@ class CellStore:
         """Create the tables that are missing."""
         self.buckets()
         for table in self.tables.values():
-            self._files.make_folder(table.path)
+            table.create()
 
     def buckets(self) -> int:
         """The number of buckets, which the first to ask settles for everyone."""
@@ -61,7 +62,7 @@ class CellStore:
         self._files.create_exclusively(f"{self.path}/buckets", str(self._wanted_buckets or shuffle_width(self.spark)))
         return int(self._files.read_text(f"{self.path}/buckets"))
 
-    def attach(self) -> None:
+    def attach(self, tables: Collection[str] = STORE_TABLES) -> None:
         """Name the tables in the session's catalog, keeping what they hold.
 
         They show every later load of this session. Attach again to catch up with those of other sessions.
@@ -70,24 +71,28 @@ class CellStore:
         location = literal(self._files.qualified(f"{self.path}/catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         with background(self.spark) as start:
-            for table in self.tables.values():
-                start(table.attach)
+            for name in tables:
+                start(self.tables[name].attach)
 
     def cells(self) -> DataFrame:
         """Every stored cell, with its table in ``store_name``."""
         return self.keyed_cells().select("store_name", *CELL_TYPES)
 
-    def keyed_cells(self, in_buckets: bool = False) -> DataFrame:
-        """The cells with the keys that let a reader skip some. They come ``in_buckets`` only through the catalog."""
+    def keyed_cells(self, in_buckets: bool = False, tables: Collection[str] = STORE_TABLES) -> DataFrame:
+        """The cells of some ``tables``, with the keys that let a reader skip some. The other tables are not listed.
+
+        They come ``in_buckets`` only through the catalog.
+        """
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"no store at {self.path}")
         self._refuse_former_layout()
         if in_buckets:
-            self.attach()
+            self.attach(tables)
         with background(self.spark) as start:
             read = {
                 name: start(self.spark.table, table.sql_name) if in_buckets else start(table.read)
                 for name, table in self.tables.items()
+                if name in tables
             }
         return union_all(cells.result().selectExpr(f"'{name}' AS store_name", "*") for name, cells in read.items())
 
@@ -147,6 +152,11 @@ class CellStore:
             raise ValueError(f"load id {file_id} belongs to another load")
         return file_id
 
+    def claims(self) -> DataFrame:
+        """The ``file_id`` and ``loaded_at`` of every load that was started here."""
+        owners = "bigint(_metadata.file_name) AS file_id", "try_cast(value AS timestamp_ntz) AS loaded_at"
+        return self._texts_in("claims").selectExpr(*owners).dropna()
+
     def last_instalment(self, file_id: int) -> int:
         """The highest instalment of a load that any table holds; 0 if it has none."""
         folders = self._glob(f"*/{load_folder(file_id)}/instalment=*")
@@ -154,7 +164,7 @@ class CellStore:
 
     def next_row_id(self, table: str, file_id: int, instalment: int) -> int:
         """Where an instalment's numbering starts. Its own earlier attempt, if any, does not count."""
-        others = self.tables[table].read().where(f"file_id = {file_id} AND instalment != {instalment}")
+        others = self.tables[table].read(file_id).where(f"instalment != {instalment}")
         return others.selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
 
     def is_taken(self, file_id: int) -> bool:
@@ -165,12 +175,15 @@ class CellStore:
         """Keep from which ``root`` a load took each ``cgs_number``."""
         self._run_roots.append(roots.select("cgs_number", "root"), _label(file_id, 1))
 
+    def replacing_load(self) -> int | None:
+        """The last load whose sheets replaced all stored metadata, if any did."""
+        return next((int(marker.rsplit(".", 1)[1]) for marker in self._glob("metadata/_replaced_by.*")), None)
+
     def sheet_scope(self) -> tuple[DataFrame | None, int | None]:
         """The roots of the runs, and the load whose sheets hold only within their root; no such load gives neither."""
-        for marker in self._glob("metadata/_replaced_by.*"):
-            file_id = int(marker.rsplit(".", 1)[1])
-            if any(part.label == _label(file_id, 1) for part in self._run_roots.live_parts()):
-                return self._run_roots.read().distinct(), file_id
+        file_id = self.replacing_load()
+        if file_id is not None and any(part.label == _label(file_id, 1) for part in self._run_roots.live_parts()):
+            return self._run_roots.read().distinct(), file_id
         return None, None
 
     def keep_findings(self, name: str, findings: DataFrame, file_id: int, instalment: int = 1) -> int:
@@ -191,6 +204,17 @@ class CellStore:
         kept = self._files.latest_version(self._receipts(file_id, loaded_at))
         return None if kept is None else Receipt.from_json(kept)
 
+    def receipts(self) -> DataFrame:
+        """Per ``file_id`` and ``store_name``, what the last finished attempt at each load has :class:`Written`."""
+        kept = self._texts_in("finished").select(F.from_json("value", RECEIPT_SCHEMA).alias("own"), "_metadata")
+        latest = kept.groupBy("own.file_id").agg(F.expr("max_by(own.tables, bigint(_metadata.file_name)) AS tables"))
+        written = latest.selectExpr("file_id", "explode(tables) AS (store_name, written)")
+        return written.select("file_id", "store_name", "written.*")
+
+    def _texts_in(self, name: str) -> DataFrame:
+        present = [escape_glob(f"{self.path}/{name}")] if self._files.exists(f"{self.path}/{name}") else []
+        return self.spark.read.text(present, recursiveFileLookup=True)
+
     def _write_apart(self, name: str, cells: DataFrame, file_id: int, instalment: int, folder: str) -> Written:
         table = self.tables[name]
         placed = table.conformed(cells.withColumns({"file_id": F.lit(file_id), "instalment": F.lit(instalment)}))

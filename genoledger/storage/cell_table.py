@@ -2,6 +2,7 @@
 
 A write is made beside the table and moved into it when it is whole. What it replaces is moved out, to the store's
 ``retired`` folder. The table's own folder therefore never holds anything but its present cells.
+Writers take turns for those moves. If one dies between them, the next to read or write puts the former cells back.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ CELL_TYPES = {
 # The instalment of cells that were loaded elsewhere and imported.
 IMPORTED = 0
 
+# The place of a write that replaces all loads.
+_WHOLE = "whole"
+
 # Buckets take whole blocks of records, so that a small load is one file and a large one fills all buckets.
 BLOCK_RECORDS = 1024
 
@@ -78,12 +82,22 @@ class CellTable:
         self.sql_name = f"{database}.{self._design.sql_name}"
         self._types = {**CELL_TYPES, **dict.fromkeys(self._design.derived, "bigint"), "instalment": "int"}
         self._schema = ", ".join(f"{column} {type_}" for column, type_ in self._types.items())
-        self._files = FileSystem(spark, store_path)
-
-    def read(self) -> DataFrame:
-        """The cells as they are now, with their ``instalment`` and derived columns."""
-        present = [escape_glob(self.path)] if self._files.exists(self.path) else []
-        return self.spark.read.schema(self._schema).parquet(*present)
+        self._files, self._outgoing = FileSystem(spark, store_path), f"{store_path}/outgoing/{name}"
+
+    def create(self) -> None:
+        """Make sure that the table's folder is there, with all that a write has only taken out of it."""
+        if self._taken_out() or not self._files.exists(self.path):
+            with self._turn():
+                self._files.make_folder(self.path)
+
+    def read(self, file_id: int | None = None) -> DataFrame:
+        """The cells as they are now, with ``instalment`` and derived columns. For one load, no other is even listed."""
+        if self._taken_out():
+            self.create()
+        folder = self.path if file_id is None else self._folder_at(load_folder(file_id))
+        present = [escape_glob(folder)] if self._files.exists(folder) else []
+        cells = self.spark.read.schema(self._schema).parquet(*present)
+        return cells if file_id is None else cells.withColumn("file_id", F.lit(file_id).cast("bigint"))
 
     def attach(self) -> None:
         """Create the catalog table if it is missing, and bring its partitions in line with the folders."""
@@ -135,45 +149,51 @@ class CellTable:
 
     def publish(self, folder: str, file_id: int, instalment: int) -> None:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
-        place = load_folder(file_id, instalment)
-        self._swap(f"{folder}/{place}", f"{self.path}/{place}")
-        if self.spark.catalog.tableExists(self.sql_name):
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS PARTITION ({place.replace('/', ', ')})")
+        place, is_named = load_folder(file_id, instalment), self.spark.catalog.tableExists(self.sql_name)
+        with self._turn():
+            self._swap(f"{folder}/{place}", place)
+            if is_named:
+                self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS PARTITION ({place.replace('/', ', ')})")
 
     def publish_all(self, folder: str) -> None:
         """Let what was written apart take the place of the whole table."""
-        self._swap(folder, self.path)
+        with self._turn():
+            self._swap(folder, _WHOLE)
         self.refresh()
 
     def publish_load(self, folder: str, file_id: int) -> None:
-        """Let a load that was written anew from its own cells take its place. See :meth:`restore_loads`."""
-        place = load_folder(file_id)
-        self._swap(f"{folder}/{place}", f"{self.path}/{place}", f"{self._store_path}/outgoing/{self._name}/{place}")
-
-    def restore_loads(self) -> None:
-        """Put back any load that a process had just taken out in :meth:`publish_load` when it died."""
-        for outgoing in self._files.glob(f"{escape_glob(self._store_path)}/outgoing/{self._name}/*"):
-            place = f"{self.path}/{outgoing.rsplit('/', 1)[1]}"
-            self._files.move(outgoing, self._retirement() if self._files.exists(place) else place)
-
-    def _swap(self, new: str, target: str, by_way_of: str | None = None) -> None:
-        """Two renames. A reader that lists the table between them misses the folder, but never sees a part of one."""
-        self._files.make_folder(new)
-        with self._moved_aside(target, by_way_of or self._retirement()) as replaces:
-            self._files.move(new, target)
-        if replaces and by_way_of:
-            self._files.move(by_way_of, self._retirement())
+        """Let a load that was written anew from its own cells take its place."""
+        with self._turn():
+            self._swap(f"{folder}/{load_folder(file_id)}", load_folder(file_id))
 
     @contextmanager
-    def _moved_aside(self, folder: str, aside: str) -> Iterator[bool]:
-        if present := self._files.exists(folder):
-            self._files.move(folder, aside)
-        try:
-            yield present
-        except BaseException:
-            if present:
-                self._files.move(aside, folder)
-            raise
+    def _turn(self) -> Iterator[None]:
+        """Be the only one to change the table's folders, with nothing taken out of them before or afterwards."""
+        with self._files.turn(f"{self._store_path}/turns/{self._name}"):
+            self._settle()
+            try:
+                yield
+            finally:
+                self._settle()
+
+    def _swap(self, new: str, place: str) -> None:
+        """Two renames. A reader that is already listing the table may miss the folder, but never sees a part of one."""
+        self._files.make_folder(new)
+        if self._files.exists(target := self._folder_at(place)):
+            self._files.move(target, f"{self._outgoing}/{place.replace('/', ',')}")
+        self._files.move(new, target)
+
+    def _settle(self) -> None:
+        """Retire each folder that was taken out, or put it back if nothing has come in its place."""
+        for folder in self._taken_out():
+            target = self._folder_at(folder.rsplit("/", 1)[1].replace(",", "/"))
+            self._files.move(folder, self._retirement() if self._files.exists(target) else target)
+
+    def _taken_out(self) -> list[str]:
+        return self._files.glob(f"{escape_glob(self._outgoing)}/*")
+
+    def _folder_at(self, place: str) -> str:
+        return self.path if place == _WHOLE else f"{self.path}/{place}"
 
     def _retirement(self) -> str:
         return f"{self._store_path}/retired/{unique_name(self._name)}"

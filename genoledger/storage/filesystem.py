@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 # Seconds to wait, again and again, for the text of a file that another process has only just created.
 _PAUSES = (0, 0.05, 0.25, 1, 4)
 
+# Whoever keeps a turn for this long is taken for dead.
+TURN_SECONDS = 120
+_POLL_SECONDS = 0.05
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
@@ -60,12 +64,39 @@ class FileSystem:
                 stream = self._files.create(self._path(path), False)
             with closing(stream):
                 stream.write(text.encode())
-        except (FileExistsError, Py4JJavaError):
-            if not self.exists(path):
+        except FileExistsError as error:
+            if error.filename != str(file):
+                raise
+            return False
+        except Py4JJavaError as error:
+            if not (re.search("FileAlreadyExists|AlreadyBeingCreated", str(error)) or self.exists(path)):
                 raise
             return False
         return True
 
+    @contextmanager
+    def turn(self, folder: str) -> Iterator[None]:
+        """Be alone, among all processes that name ``folder``, for a block as short as a few renames.
+
+        The turn is a file that its holder creates and removes. One that stays unchanged for ``TURN_SECONDS`` on the
+        waiter's own clock is marked as abandoned, and everyone goes on to a file of the next number.
+        """
+        pattern, watched, since = escape_glob(folder), None, 0.0
+        while True:
+            number = len(self.glob(f"{pattern}/*.abandoned"))
+            if self.create_exclusively(token := f"{folder}/{number}", "taken"):
+                break
+            found = self._files.globStatus(self._path(f"{pattern}/{number}")) or ()
+            if (holder := (number, [own.getModificationTime() for own in found])) != watched:
+                watched, since = holder, time.monotonic()
+            elif time.monotonic() - since > TURN_SECONDS:
+                self.create_exclusively(f"{token}.abandoned", "abandoned")
+            time.sleep(_POLL_SECONDS)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path(token), False)
+
     def read_text(self, path: str) -> str:
         """What :meth:`create_exclusively` wrote. It is empty if its writer died between creating and writing it."""
         for pause in _PAUSES:

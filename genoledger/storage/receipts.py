@@ -8,6 +8,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a table of receipts takes from their JSON.
+RECEIPT_SCHEMA = """file_id bigint,
+    tables map<string, struct<records: bigint, cells: bigint, filled_cells: bigint, last_row_id: bigint>>"""
+
 
 @dataclass(frozen=True)
 class Written:

@@ -79,7 +79,9 @@ def test_an_erasure_that_died_between_two_renames_loses_no_other_record(spark, s
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(FileSystem, "move", move_only_outwards)
         erase_samples(store, samples, f"{tmp_path}/disposal")
-    assert store.cells().where("store_name = 'analysis'").isEmpty() and not (tmp_path / "disposal").exists()
+    analysis = [cell for cell in sum(ERASED + KEPT, []) if cell["store_name"] == "analysis"]
+    assert_same_rows(store.cells().where("store_name = 'analysis'").drop("rec_no", "cell_id"), analysis)
+    assert not (tmp_path / "disposal").exists()
     erase_samples(store, samples, f"{tmp_path}/disposal")
     assert_only_kept_records_remain(store)
 

@@ -71,6 +71,27 @@ def test_a_report_scans_the_metadata_once_and_skips_the_row_groups_of_other_samp
     assert duckdb.sql(f"SELECT bool_and(coalesce(bloom_filter_length, 0) > 0) {keys}").fetchall() == [(True,)]
 
 
+def test_a_run_with_too_many_samples_to_name_drops_other_cells_before_the_shuffle(scattered, wide, monkeypatch):
+    def counted(cells, columns, pivot=wide_records):
+        pivoted.append(cells.count())
+        return pivot(cells, columns)
+
+    pivoted = []
+    monkeypatch.setattr(records, "NAMED_SAMPLES", 299)
+    monkeypatch.setattr(records, "wide_records", counted)
+    rows, scans = scan_metrics(report_rows(CellStore(scattered, wide[0].path).keyed_cells(), SURVEILLANCE, "R3"))
+    assert sorted(int(row.age) for row in rows) == list(range(900, 1200))
+    assert pivoted == [2 * 300] * 2 and len(scans) == 1
+
+
+def test_one_load_or_table_is_read_without_listing_the_others(wide):
+    store, table = wide[0], wide[0].tables["analysis"]
+    assert {re.search(r"file_id=\d+", file)[0] for file in table.read(3).inputFiles()} == {"file_id=3"}
+    assert_same_rows(table.read(3), table.read().where("file_id = 3"))
+    assert [store.next_row_id("analysis", file_id, 2) for file_id in (3, 99)] == [1200, 1]
+    assert all("/analysis/" in file for file in store.keyed_cells(tables=["analysis"]).inputFiles())
+
+
 @pytest.mark.parametrize("named_samples", [0, records.NAMED_SAMPLES])
 @pytest.mark.parametrize("run", ["CGS_000302", "CGS_000302,CGS_000302", "unknown"])
 def test_skipping_loses_no_merged_or_nameless_record(awkward_store, awkward, monkeypatch, run, named_samples):
