@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from genoledger.archive.compaction import compact
 from genoledger.archive.erasure import erase_samples
+from genoledger.archive.reconciliation import NEEDS_ATTENTION, reconcile
 from genoledger.archive.repair import repair
 from genoledger.catalog import all_queries
 from genoledger.ingest.delivery import FileDelivery
 from genoledger.plans.loads import ARCHIVE, FOR_REPORT, extend_load, load_runs, load_then_report
-from genoledger.reports.assembly import issue_report, issue_run_reports
+from genoledger.reports.assembly import PIVOT_VIEWS, issue_report, issue_run_reports
 from genoledger.reports.corrections import reissue_corrected
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.reports.views import define_views, open_store
@@ -88,13 +89,21 @@ def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     store, spec = CellStore(spark, options.store), STUDY if options.study else SURVEILLANCE
     if options.corrected:
-        reissue_corrected(store.keyed_cells(in_buckets=True), spec, options.date, options.folder, options.single_file)
+        cells = store.keyed_cells(in_buckets=True, tables=PIVOT_VIEWS)
+        reissue_corrected(cells, spec, options.date, options.folder, options.single_file)
     elif options.run is None:
         issue_run_reports(store, spec, options.date, options.folder, options.single_file)
     else:
         issue_report(store, spec, options.run, options.date, options.folder, options.single_file)
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    reconcile(CellStore(spark, options.store)).write.parquet(options.output)
+    faults = spark.read.parquet(escape_glob(options.output)).where(F.col("status").isin(*NEEDS_ATTENTION))
+    if loads := faults.select("file_id").distinct().count():
+        raise SystemExit(f"loads that need attention: {loads}; see {options.output}")
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     repair(CellStore(spark, options.store).cells(), CellStore(spark, options.new_store, options.buckets))
 
@@ -181,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help="a new folder for the whole result, as Parquet")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print without --output")
 
+    command("reconcile", _reconcile, "find the loads that stopped or no longer hold what they wrote", "store", "output")
     for copying in (
         command("compact", _compact, "copy a store without its duplicate records", "store", "new_store"),
         command("repair", _repair, "copy a store, giving loads that share an id their own", "store", "new_store"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoledger.archive.inventory import cells_by_sample, load_sizes, record_sizes
+from genoledger.archive.reconciliation import reconcile
 from genoledger.defaults import AS_OF, FIRST_LOAD_ID, REPORTED_RUN, SEPARATE_RUN
 from genoledger.ingest.delivery import Delivery, FileDelivery, TableDelivery
 from genoledger.operators.reshape import pivot
@@ -117,6 +118,14 @@ def report_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_report(store, SURVEILLANCE, REPORTED_RUN, AS_OF.date(), output_folder(spark, "reports"))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load of the archive after a new one, and whether its tables hold what its receipt says."""
+    tables = LabTables(spark, data_dir)
+    store = _store_with_archive(tables)
+    load_runs(TableDelivery(tables), store, None, AS_OF)
+    return reconcile(store)
+
+
 def _new_store(spark: SparkSession) -> CellStore:
     return CellStore(spark, output_folder(spark, "store"))
 
