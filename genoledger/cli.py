@@ -22,9 +22,10 @@ from genoledger.reports.assembly import PIVOT_VIEWS, issue_report, issue_run_rep
 from genoledger.reports.corrections import reissue_corrected
 from genoledger.reports.specs import STUDY, SURVEILLANCE
 from genoledger.reports.views import define_views, open_store
-from genoledger.schema import USUAL_SHEETS, SheetPaths
+from genoledger.schema import TOOL_KINDS, USUAL_SHEETS, VARIANTS, SheetPaths
 from genoledger.session import build_session
 from genoledger.sources.admission import check_deliveries
+from genoledger.sources.file_checks import check_files
 from genoledger.sources.folders import list_run_folders
 from genoledger.sources.manifest import classify, folder_contents
 from genoledger.storage.cell_store import CellStore, cells_in_numbered_folders
@@ -50,6 +51,12 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"runs that lack a usable sheet: {refused}; see {options.output}")
 
 
+def _check_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    sheets = _sheets(options)
+    manifest = classify(list_run_folders(spark, options.run_folders, sheets=sheets), sheets)
+    check_files(manifest, [*TOOL_KINDS, VARIANTS, *sheets.kinds]).write.parquet(options.output)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     runs, store, file_id = _prepare_load(spark, options)
     mode = replace(FOR_REPORT if options.fasta_root else ARCHIVE, needs_sheets=options.check_sheets)
@@ -150,9 +157,10 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     check = command("check", _check, "say whether runs have the sheets that they need", "output", "run_folders")
+    files = command("check-files", _check_files, "find empty, keyless and ragged files", "output", "run_folders")
     load = command("load", _load, "load run folders, and the sheets beside them, into a store", "store", "run_folders")
     routine = command("load-and-report", _load_and_report, "load and report runs", "store", "folder", "run_folders")
-    for reading in (check, load, routine):
+    for reading in (check, files, load, routine):
         reading.add_argument("--metadata-sheet", default=USUAL_SHEETS.metadata, help="beside the runs: %(default)s")
         reading.add_argument("--assigned-sheet", default=USUAL_SHEETS.assigned, help="beside the runs: %(default)s")
         reading.add_argument("--study-sheet", default=USUAL_SHEETS.study, help="inside each run: %(default)s")

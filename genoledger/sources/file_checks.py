@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions.literals import literals
-from genoledger.schema import TABLE_KINDS
-from genoledger.sources.delimited import CELLS_SQL, LINES_SQL, USABLE_SQL, per_kind_sql, with_header
+from genoledger.schema import TABLE_KINDS, FileKind
+from genoledger.sources.byte_ranges import RANGE_BYTES, as_one_piece
+from genoledger.sources.delimited import FILE, USABLE_SQL, opened, per_kind_sql, widths_sql, with_header
 from genoledger.sources.manifest import of_kinds
 
 _USUAL_HEADERS = per_kind_sql(lambda kind: f"array({literals(kind.headers.values())})")
+_LINE_COUNTS = {
+    "data_lines": "widths",
+    "short_lines": "filter(widths, width -> width < size(header))",
+    "long_lines": "filter(widths, width -> width > size(header))",
+}
+
 
+def check_files(
+    manifest: DataFrame, kinds: Sequence[FileKind] = TABLE_KINDS, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """One row per table file, held or listed, with its shape and its worst fault.
 
-def check_files(manifest: DataFrame) -> DataFrame:
-    """One row per table file with its shape and its worst fault. Needs no shuffle."""
-    widths = f"slice(transform({LINES_SQL}, line -> size({CELLS_SQL})), 2, octet_length(text))"
+    A file of up to ``range_bytes`` is judged where it lies. A larger one is counted in pieces, by many tasks.
+    """
+    content = "file_bytes" if "file_bytes" in manifest.columns else "size_bytes"
+    is_large = (F.length(content) if content == "file_bytes" else F.col(content)) > range_bytes
+    files = of_kinds(manifest, kinds).select(*FILE, content)
+    pieces = _shapes(opened(files.where(is_large), kinds, range_bytes), kinds)
+    large = pieces.groupBy("file_path", "kind", "header").agg(*(F.sum(name).alias(name) for name in _LINE_COUNTS))
     return (
-        with_header(of_kinds(manifest, TABLE_KINDS))
-        .selectExpr("file_path", "kind", "header", f"{widths} AS widths")
+        _shapes(as_one_piece(files.where(~is_large)), kinds)
+        .unionByName(large)
         .selectExpr(
             "file_path",
             "kind",
             "size(header) AS header_cells",
-            "bigint(size(widths)) AS data_lines",
-            "bigint(size(filter(widths, width -> width < size(header)))) AS short_lines",
-            "bigint(size(filter(widths, width -> width > size(header)))) AS long_lines",
+            *_LINE_COUNTS,
             f"size(array_except({_USUAL_HEADERS}, header)) AS absent_columns",
             f"{USABLE_SQL} AS usable",
         )
@@ -42,6 +57,13 @@ def check_files(manifest: DataFrame) -> DataFrame:
     )
 
 
+def _shapes(pieces: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
+    """Each piece's ``header``, and how many of its data lines there are, in all and with fewer or more cells."""
+    measured = with_header(pieces, kinds).selectExpr("file_path", "kind", "header", f"{widths_sql(kinds)} AS widths")
+    counts = (f"bigint(size({lines})) AS {name}" for name, lines in _LINE_COUNTS.items())
+    return measured.selectExpr("* EXCEPT (widths)", *counts)
+
+
 def header_layouts(manifest: DataFrame) -> DataFrame:
     """One row per kind of file and header line, with when it was seen and how it departs from the usual one."""
     return (

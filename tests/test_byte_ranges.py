@@ -7,9 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from genoledger.cli import main
 from genoledger.ingest.delivery import FileDelivery
 from genoledger.schema import SheetPaths
 from genoledger.sources.delimited import files_to_load, read_lines
+from genoledger.sources.file_checks import check_files
 from genoledger.sources.folders import list_run_folders
 from genoledger.sources.manifest import classify
 from tests.support import assert_same_rows, frame, plan_of, tuples
@@ -77,6 +79,26 @@ def test_any_bytes_give_the_same_lines_in_ranges_as_whole(deliver):
         assert_same_rows(lines_of(manifest.union(manifest.where("root LIKE '%drop47'")), range_bytes), whole)
 
 
+def test_the_check_of_a_large_sheet_adds_up_its_pieces(deliver):
+    ragged = [["SAMPLE_ID", "Age"], *([f"A{n}", "two\nlines", "surplus"][: 1 + n % 3] for n in range(301))]
+    contents = {("drop", path): sheet_text(ragged, separator).encode(encoding) for path, separator, encoding in PLACES}
+    contents |= {("other", SHEETS.assigned): b"a banner\n" * 50, ("other", SHEETS.metadata): b"\r\n" * 99}
+    manifest = deliver(contents)
+    verdicts = check_files(manifest, SHEETS.kinds, range_bytes=64)
+    shapes = tuples(verdicts, "status", "data_lines", "short_lines", "long_lines")
+    assert shapes == [("empty", 0, 0, 0), ("no_key", 49, 0, 0), *[("ragged", 301, 101, 100)] * 3]
+    assert_same_rows(verdicts, check_files(manifest, SHEETS.kinds))
+
+
+def test_the_command_checks_the_files_of_run_folders(spark, tmp_path):
+    for path, text in {SHEETS.metadata: "SAMPLE_ID,Age\nA\n", "R1/analyzed_data/g/f/_snps/S1_A1.snp": ""}.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(text)
+    main(["check-files", f"{tmp_path}/verdicts", f"{tmp_path}/R1"])
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts")
+    assert tuples(verdicts, "kind", "status") == [("metadata", "ragged"), ("variants", "empty")]
+
+
 def test_a_load_numbers_the_lines_of_large_sheets_and_variant_files_as_of_small_ones(spark, tmp_path):
     files = {
         "_Metadata/Metadata.csv": sheet_text([["SAMPLE_ID", "Age"], *([f"A{n}", f"{n}\nyears"] for n in range(200))]),
