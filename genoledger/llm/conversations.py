@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -69,9 +69,9 @@ def repair_conversations(
         *(turns[name].cast("long").alias(name) for name in ("conv_id", "turn")),
         *(F.coalesce(turns[name].cast("string"), F.lit(" ")).alias(name) for name in ("role", "text")),
     )
-    stride = f"greatest(1, least({segment_rows}, {segment_bytes} DIV (max(octet_length(text)) + 1))) AS stride"
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n_rows"), F.expr(stride))
-    long_ones = scratch_table(sizes.where("n_rows > stride").drop("n_rows"))
+    too_long = f"count(*) > {segment_rows} OR count(*) > 1 AND sum(octet_length(text)) > {segment_bytes} AS too_long"
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.expr(too_long))
+    long_ones = scratch_table(sizes.where("too_long").select("long_id"))
     count = long_ones.count()
     lookup, is_long = as_lookup(long_ones, count), F.expr("conv_id <=> long_id")
 
@@ -82,7 +82,7 @@ def repair_conversations(
     repaired = _mapped(in_order.selectExpr("*", *alone), _repair, _REPAIRED).withColumn("is_whole", F.lit(True))
     if not count:
         return repaired
-    in_segments = _repair_in_segments(rows.join(lookup, is_long).drop("long_id"))
+    in_segments = _repair_in_segments(rows.join(lookup, is_long, "left_semi"), segment_rows, segment_bytes)
     return repaired.union(in_segments.withColumn("is_whole", F.lit(False)))
 
 
@@ -113,15 +113,16 @@ def audit_repairs(segments: DataFrame, expected: DataFrame | None = None) -> Dat
     )
 
 
-def _repair_in_segments(rows: DataFrame) -> DataFrame:
-    """Repair conversations in segments of their own ``stride``. Numbering the rows first lets equal ones be parted."""
+def _repair_in_segments(rows: DataFrame, segment_rows: int, segment_bytes: int) -> DataFrame:
+    """Repair conversations in segments. Numbering the rows first lets equal ones be parted."""
     numbered = scratch_table(rows.withColumn("row_no", F.monotonically_increasing_id()))
     said = F.sha2(F.to_json(F.struct("conv_id", "role", "text")), 256)
     ranked = with_position(numbered, ["conv_id", *_ORDER, "row_no"], "position").withColumn("said", said)
     firsts = ranked.groupBy("said").agg(F.count("*").alias("n_rows"), F.min("position").alias("first"))
-    marked = join_groups(ranked, scratch_table(firsts.where("n_rows > 1")), "said", "position", "left")
+    cut = _with_segment(ranked, segment_rows, segment_bytes)
+    marked = join_groups(cut, scratch_table(firsts.where("n_rows > 1")), "said", "position", "left")
     seen = "coalesce(position > first, false) AS seen"
-    segmented = scratch_table(marked.selectExpr("conv_id", "position DIV stride AS segment", "position", *_ORDER, seen))
+    segmented = scratch_table(marked.selectExpr("conv_id", "segment", "position", *_ORDER, seen))
 
     def in_order(table: DataFrame) -> DataFrame:
         return dealt_out(table, "conv_id", "segment").sortWithinPartitions("conv_id", "segment", "position")
@@ -132,6 +133,26 @@ def _repair_in_segments(rows: DataFrame) -> DataFrame:
     return _mapped(in_order(segmented.unionByName(scanned, allowMissingColumns=True)), _repair, _REPAIRED)
 
 
+def _with_segment(ranked: DataFrame, segment_rows: int, segment_bytes: int) -> DataFrame:
+    """Add ``segment``, which rises with ``position``.
+
+    Rows are cut into blocks, and a block with too much text again wherever its running size passes half the limit. A
+    text above that half stands alone. One huge text thus costs two more segments, however long its conversation is.
+    """
+    block, half = F.expr(f"position - position % {segment_rows}"), max(segment_bytes // 2, 1)
+    sizes = ranked.select("conv_id", "position", block.alias("block"), F.octet_length("text").alias("size"))
+    of_block = Window.partitionBy("conv_id", "block")
+    stretch = F.floor((F.sum("size").over(of_block.orderBy("position")) - F.col("size")) / half)
+    of_segment = Window.partitionBy("conv_id", "block", "stretch", F.col("size") > half)
+    recut = scratch_table(
+        sizes.withColumns({"stretch": stretch, "total": F.sum("size").over(of_block)})
+        .where(F.col("total") > segment_bytes)
+        .select("position", F.min("position").over(of_segment).alias("segment"))
+    )
+    joined = ranked.join(as_lookup(recut, recut.count()), "position", "left")
+    return joined.withColumn("segment", F.coalesce("segment", block))
+
+
 def _mapped(rows: DataFrame, work: Callable[..., Iterator[tuple[int, tuple]]], schema: pa.Schema) -> DataFrame:
     """Apply ``work``, which takes Arrow batches and gives pairs of a size in bytes and a row."""
 
