@@ -8,7 +8,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoledger.operators.spreading import shuffle_width
+from genoledger.operators import spreading
+from genoledger.storage.workspace import scratch_table
 
 _SHARES_PER_TASK = 4
 _MOST_SHARES = 16_384
@@ -24,7 +25,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column
     thought of as four shares for each shuffle partition, and a group larger than a share is salted by a hash of
     ``spread_by``. Only the keys of such groups are collected, and there cannot be more of them than shares.
     """
-    shares = min(_SHARES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SHARES)
+    shares = min(_SHARES_PER_TASK * spreading.shuffle_width(rows.sparkSession), _MOST_SHARES)
     share = max(_LEAST_SHARE, (groups.agg(F.sum("n_rows")).first()[0] or 0) / shares)
     crowded = defaultdict(list)
     for value, size in groups.where(F.col("n_rows") > share).select(key, "n_rows").collect():
@@ -33,3 +34,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_listed(rows: DataFrame, listed: DataFrame, size: int, key: str, spread_by: Column | str) -> DataFrame:
+    """The rows whose ``key`` is ``listed``, with that table's columns. It has at most ``size`` rows, one for each key.
+
+    A short list is broadcast. For a long one the rows' keys are counted first, so that every frequent key is salted,
+    also one that the list lacks, whose rows would otherwise all meet in one task just to be dropped.
+    """
+    if size <= spreading.BROADCAST_ROWS:
+        return rows.join(F.broadcast(listed), key)
+    keyed = rows.where(F.isnotnull(key))
+    asked = keyed.groupBy(key).agg(F.count("*").alias("n_rows"))
+    answers = scratch_table(asked.join(listed.withColumn("_listed", F.lit(True)).hint("merge"), key, "left"))
+    return join_groups(keyed, answers.hint("merge"), key, spread_by).where("_listed").drop("_listed", "n_rows")

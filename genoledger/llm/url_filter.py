@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from genoledger.llm.corpus import optional_text
 from genoledger.llm.page_links import alias_tags, declared_aliases, resolved_redirects
-from genoledger.llm.skew import join_groups
+from genoledger.llm.skew import join_groups, join_listed
 from genoledger.operators.graph import connected_components
 from genoledger.operators.spreading import as_lookup
 from genoledger.storage.workspace import scratch_table
@@ -136,6 +136,7 @@ def _winning_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
 
     A node asks for its host and each parent domain, learns how long the paths of that domain's rules are, and asks
     again with just those beginnings of its own path. It never meets a rule that does not fit, however many there are.
+    Most nodes ask for the same few domains, such as ``com``, which are salted if the rules are too many to broadcast.
     """
     given = rules.select("action", _lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("start"))
     usable = scratch_table(given.where("domain != ''").distinct())
@@ -146,14 +147,14 @@ def _winning_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = scratch_table(usable.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths")))
     host, path = _host_and_path()
     domains = f"array_distinct(transform(sequence(1, {labels or 1}), kept -> substring_index(host, '.', -kept)))"
-    rank = "struct(-length(domain || start) AS shortness, action, domain || start AS rule)"
-    return (
-        nodes.select("node", host.alias("host"), path.alias("path"))
-        .selectExpr("node", "path", f"explode({domains}) AS domain")
-        .join(as_lookup(lengths, size), "domain")
-        .selectExpr("node", "domain", "explode(transform(lengths, kept -> left(path, kept))) AS start")
-        .join(as_lookup(usable, size), ["domain", "start"])
-        .groupBy("node")
-        .agg(F.expr(f"min({rank}) AS winner"))
-        .select("node", "winner.rule", "winner.action")
+    placed = nodes.select("node", host.alias("host"), path.alias("path"))
+    asking = placed.selectExpr("node", "path", f"explode({domains}) AS domain")
+    starts = join_listed(asking, lengths, size, "domain", "node").selectExpr(
+        "node", "domain", "explode(transform(lengths, kept -> left(path, kept))) AS start"
     )
+    # No address has a "#", so it keeps the two parts of the key apart.
+    scope = F.expr("domain || '#' || start AS scope")
+    actions = usable.groupBy(scope).agg(F.min("action").alias("action"))
+    fitting = join_listed(starts.select("*", scope), actions, size, "scope", "node")
+    winner = "min(struct(-length(domain || start) AS shortness, action, domain || start AS rule)) AS winner"
+    return fitting.groupBy("node").agg(F.expr(winner)).select("node", "winner.rule", "winner.action")

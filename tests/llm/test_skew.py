@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from genoledger.llm.skew import join_groups
-from tests.support import assert_same_rows, tuples
+from genoledger.llm.skew import join_groups, join_listed
+from genoledger.operators.spreading import BROADCAST_ROWS
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 @pytest.mark.parametrize(("key_type", "how"), [("long", "inner"), ("binary", "left")])
@@ -16,3 +17,15 @@ def test_groups_with_a_third_and_a_sixth_of_the_rows_are_spread(scattered, key_t
     joined = join_groups(rows, groups, "key", "id", how)
     assert_same_rows(joined, rows.join(groups, "key", how))
     assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (12_000 / 10,)
+
+
+def test_a_long_list_is_not_broadcast_and_frequent_keys_are_salted_whether_listed_or_not(scattered):
+    scattered.conf.set("spark.sql.shuffle.partitions", "20")
+    key = "CASE id % 3 WHEN 0 THEN 'listed' WHEN 1 THEN 'absent' ELSE string(nullif(id % 500, 2)) END AS key"
+    rows = scattered.range(12_000).selectExpr("id", key)
+    listed = scattered.range(250).selectExpr("IF(id = 0, 'listed', string(id)) AS key", "id AS value")
+    joined = join_listed(rows, listed, BROADCAST_ROWS + 1, "key", "id")
+    assert_same_rows(joined, rows.join(listed, "key"))
+    assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (12_000 / 10,)
+    plan = plan_of(joined)
+    assert "Broadcast" not in plan and ("IN (listed,absent)" in plan or "IN (absent,listed)" in plan)
