@@ -2,6 +2,7 @@
 
 The views are SQL text over the store's catalog tables, so they always show its present cells. The store itself keeps
 which run and report they are for. A later session therefore needs only the store's path, and no metastore server.
+Like a report that is issued as a file, the views show a run only the present sheets that were delivered beside it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def define_views(store: CellStore, run: str, report: str = "surveillance") -> No
 def attach(store: CellStore) -> None:
     """Name the store's tables, and the views that were last defined for it, in the database ``store.database``."""
     store.attach()
+    store.attach_sheet_scope()
     if kept := FileSystem(store.spark, store.path).latest_version(f"{store.path}/views"):
         choice = json.loads(kept)
         for name, select in zip(VIEW_NAMES, _view_texts(store, REPORTS[choice["report"]], choice["run"])):
@@ -83,9 +85,16 @@ def _view_texts(store: CellStore, spec: ReportSpec, run: str) -> list[str]:
     # A run has at most one load id for each partition, and Spark holds a list of those anyway.
     loads = f"(SELECT /*+ BROADCAST */ DISTINCT file_id FROM {analysis} WHERE {names_run_sql(run)})"
     of_loads = records(f"{analysis} LEFT SEMI JOIN {loads} USING (file_id)", spec.analysis)
+    # A run whose roots are not known sees the sheets of all roots.
     sides = f"""WITH
+        scope AS (SELECT *, cgs_number = {literal(run)} AS is_own FROM {store.sheet_scope_name}),
+        roots AS (SELECT DISTINCT root, true AS is_seen FROM scope WHERE is_own = (SELECT max(is_own) FROM scope)),
         results AS (SELECT DISTINCT {_listed(spec.analysis)} FROM ({of_loads}) WHERE cgs_number = {literal(run)}),
-        sheet_rows AS (SELECT DISTINCT {_listed(spec.metadata)} FROM {store.database}.{PIVOT_VIEWS["metadata"]})"""
+        sheet_rows AS (
+            SELECT DISTINCT {_listed(spec.metadata)}
+            FROM ({records(metadata, (*spec.metadata, "root"))}) LEFT JOIN roots USING (root)
+            WHERE is_seen OR file_id IS DISTINCT FROM (SELECT max(file_id) FROM scope)
+        )"""
     paired = _listed(column for column in spec.columns if column != "sample_id2")
     return [
         records(analysis, spec.analysis),

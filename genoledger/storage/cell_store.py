@@ -48,6 +48,7 @@ class CellStore:
         self.tables = {name: CellTable(spark, self.path, name, self.database, self.buckets) for name in STORE_TABLES}
         self.former_ids = PartedTable(spark, f"{self.path}/former_ids", "file_id bigint, old_file_id bigint")
         self._run_roots = PartedTable(spark, f"{self.path}/run_roots", "cgs_number string, root string")
+        self.sheet_scope_name = f"{self.database}.SHEET_SCOPE"
         self._ids = LoadIds(self._files, f"{self.path}/claims")
 
     def create(self) -> None:
@@ -74,6 +75,15 @@ class CellStore:
             for name in tables:
                 start(self.tables[name].attach)
 
+    def attach_sheet_scope(self) -> None:
+        """Offer :meth:`sheet_scope` to SQL as a view of ``file_id``, ``cgs_number`` and ``root``, which may be empty."""
+        select = empty = "SELECT 0L AS file_id, '' AS cgs_number, '' AS root WHERE false"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sheet_scope_name} AS {empty}")
+        with self._files.turn(f"{self.path}/turns/sheet_scope"):
+            if (file_id := self._scoped_load()) is not None:
+                select = f"SELECT DISTINCT {file_id}L AS file_id, cgs_number, root FROM {self._run_roots.source_sql()}"
+            self.spark.sql(f"ALTER VIEW {self.sheet_scope_name} AS {select}")
+
     def cells(self) -> DataFrame:
         """Every stored cell, with its table in ``store_name``."""
         return self.keyed_cells().select("store_name", *CELL_TYPES)
@@ -129,6 +139,7 @@ class CellStore:
             written = self._write_apart(table, cells, file_id, 1, f"{staging}/{table}")
             self._files.touch(f"{staging}/{table}/_replaced_by.{file_id}")
             self.tables[table].publish_all(f"{staging}/{table}")
+        self._refresh_sheet_scope()
         return written
 
     def staging(self) -> AbstractContextManager[str]:
@@ -174,6 +185,7 @@ class CellStore:
     def keep_run_roots(self, roots: DataFrame, file_id: int) -> None:
         """Keep from which ``root`` a load took each ``cgs_number``."""
         self._run_roots.append(roots.select("cgs_number", "root"), _label(file_id, 1))
+        self._refresh_sheet_scope()
 
     def replacing_load(self) -> int | None:
         """The last load whose sheets replaced all stored metadata, if any did."""
@@ -181,10 +193,9 @@ class CellStore:
 
     def sheet_scope(self) -> tuple[DataFrame | None, int | None]:
         """The roots of the runs, and the load whose sheets hold only within their root; no such load gives neither."""
-        file_id = self.replacing_load()
-        if file_id is not None and any(part.label == _label(file_id, 1) for part in self._run_roots.live_parts()):
-            return self._run_roots.read().distinct(), file_id
-        return None, None
+        if (file_id := self._scoped_load()) is None or (roots := self._run_roots.read()).isEmpty():
+            return None, None
+        return roots.distinct(), file_id
 
     def keep_findings(self, name: str, findings: DataFrame, file_id: int, instalment: int = 1) -> int:
         """Keep a list of what was wrong with a load's input, and say how long it is."""
@@ -211,6 +222,15 @@ class CellStore:
         written = latest.selectExpr("file_id", "explode(tables) AS (store_name, written)")
         return written.select("file_id", "store_name", "written.*")
 
+    def _scoped_load(self) -> int | None:
+        file_id = self.replacing_load()
+        has_roots = file_id is not None and any(own.label == _label(file_id, 1) for own in self._run_roots.live_parts())
+        return file_id if has_roots else None
+
+    def _refresh_sheet_scope(self) -> None:
+        if self.spark.catalog.tableExists(self.sheet_scope_name):
+            self.attach_sheet_scope()
+
     def _texts_in(self, name: str) -> DataFrame:
         present = [escape_glob(f"{self.path}/{name}")] if self._files.exists(f"{self.path}/{name}") else []
         return self.spark.read.text(present, recursiveFileLookup=True)

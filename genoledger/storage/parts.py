@@ -54,6 +54,12 @@ class PartedTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(escape_glob(part.path) for part in parts))
 
+    def source_sql(self) -> str:
+        """What to select the present rows from in SQL. The table must have some."""
+        names = ",".join(escape_glob(part.path.rsplit("/", 1)[1]) for part in self.live_parts())
+        pattern = f"{escape_glob(self._files.qualified(self.path))}/{{{names}}}"
+        return f"parquet.`{pattern.replace('`', '``')}`"
+
     def live_parts(self) -> list[Part]:
         """The finished writes that no later one has superseded, oldest first."""
         live: dict[str, Part] = {}

@@ -11,7 +11,10 @@ from pyspark.errors import PySparkException
 from genoledger.cli import main
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.plans.queries import store_sql_catalog
+from genoledger.reports.assembly import report_rows
+from genoledger.reports.specs import SURVEILLANCE
 from genoledger.reports.views import define_views, open_store
+from genoledger.schema import attributes_of
 from genoledger.sources.tables import LabTables
 from genoledger.storage.cell_store import CellStore
 from tests.support import assert_same_rows, frame, plain_rows, plan_of, run_sql, tuples
@@ -72,6 +75,35 @@ def test_names_show_later_writes_but_no_replaced_or_unfinished_ones_also_in_anot
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"sample_id": "A", "age": "30", "cells": 2}]
 
 
+def test_the_views_show_a_run_only_the_sheets_of_its_own_root_as_its_report_does(spark, tmp_path):
+    def cells(*records):
+        rows = [(number, *cell) for number, record in enumerate(records) for cell in record.items()]
+        return frame(spark, "row_id bigint, attr_id string, attr_val string", rows)
+
+    def deliver(file_id, roots):
+        store.keep_run_roots(frame(spark, "cgs_number string, root string", roots), file_id)
+        sheets = ({"SAMPLE_ID": "A", "Age": age, tag: root} for root, age in (("/north", "10"), ("/south", "20")))
+        store.replace("metadata", cells(*sheets), file_id)
+
+    def ages(run):
+        shown = spark.table(f"{store.database}.REPORT_FINAL").toArrow()
+        assert_same_rows(shown, report_rows(store.keyed_cells(), SURVEILLANCE, run, *store.sheet_scope()))
+        return shown["age"].to_pylist()
+
+    store, tag = CellStore(spark, f"{tmp_path}/it's `{{1}}`"), attributes_of(["root"])["root"]
+    store.append("analysis", cells(*({"SAMPLE_ID": "A", "CGS_Number": run} for run in ("N", "S", "older"))), 1)
+    define_views(store, "N")
+    deliver(2, [])
+    assert ages("N") == ["10,20"]
+    deliver(3, [("N", "/south"), ("S", "/south")])
+    deliver(3, [("N", "/north"), ("S", "/south")])
+    store.append("metadata", cells({"SAMPLE_ID": "A", "Age": "30"}), 4)
+    assert ages("N") == ["10,30"]
+    assert tuples(spark.table(f"{store.database}.REPORT1"), "age") == [("10",), ("30",)]
+    define_views(store, "older")
+    assert ages("older") == ["10,20,30"]
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_the_profile_counts_what_the_plain_statements_give(request, spark, tables):
     data_dir, expected = request.getfixturevalue(tables), []
