@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from genoledger.llm import octopus
 from genoledger.llm.corpus import bound_text_batches, optional_text
 from genoledger.llm.octopus import FANOUT, TOP_TREE
-from genoledger.llm.skew import join_groups
+from genoledger.llm.skew import join_groups, join_listed
 from genoledger.operators.ordering import with_position
 from genoledger.operators.reshape import union_all
-from genoledger.operators.spreading import dealt_out, with_tile
+from genoledger.operators.spreading import as_lookup, dealt_out, with_tile
 from genoledger.storage.filesystem import escape_glob
 from genoledger.storage.workspace import scratch_table
 
@@ -35,10 +35,11 @@ _PLACE = ("tree", "tree_size", "index", "leaf")
 
 
 class Manifest(NamedTuple):
-    """``leaves`` has each document's digest and place, and ``nodes`` the digest at every coordinate of every tree."""
+    """Each document's digest and place, the digest at every coordinate of every tree, and each source's tree."""
 
     leaves: DataFrame
     nodes: DataFrame
+    trees: DataFrame
 
     def write(self, folder: str) -> None:
         """Keep the manifest in a new folder."""
@@ -54,6 +55,11 @@ class Manifest(NamedTuple):
         """How many sources, and so trees under the top one, there are."""
         return self.nodes.where(f"tree = {TOP_TREE} AND level = 0").count()
 
+    def subroots(self) -> DataFrame:
+        """Each ``source`` with the number of its ``tree``, its ``documents`` and their hash, the ``subroot``."""
+        lowest = self.nodes.where(f"tree = {TOP_TREE} AND level = 0")
+        return self.trees.join(lowest.select("index", _as_text(F.col("digest"))).toDF("tree", "subroot"), "tree")
+
     def root(self) -> str | None:
         """The hash to publish. A corpus without documents has none."""
         return self.nodes.where(f"tree = {TOP_TREE}").agg(_as_text(F.max_by("digest", "level"))).first()[0]
@@ -73,22 +79,39 @@ def build_manifest(documents: DataFrame) -> Manifest:
     id ascend by digest, and a repeated row is a leaf each time. A null text differs from an empty one. Other columns
     are not read, and an empty table gives an empty manifest.
     """
-    hashed = scratch_table(_hashed(documents, optional_text(documents, "source").alias("source")))
-    # The prefix keeps the order of the sources, and gives the null one a key that joins.
-    keyed = hashed.select("doc_id", "leaf", F.expr("coalesce('=' || source, '') AS source_key"))
-    ranked = with_position(keyed, ["source_key", "doc_id", "leaf"], "position", start=0)
-    spans = ranked.groupBy("source_key").agg(F.count("*").alias("n_rows"), F.min("position").alias("first"))
-    trees = with_position(spans, ["source_key"], "tree", start=0)
-    leaves = scratch_table(
-        join_groups(ranked, trees, "source_key", "position").selectExpr(
-            "doc_id", "position", "tree", "n_rows AS tree_size", "position - first AS index", "leaf"
-        )
-    )
-    sources, largest = trees.agg(F.count("*"), F.max("n_rows")).first()
-    lower = _levels(leaves.selectExpr("tree", "tree_size AS width", "index", "leaf AS digest"), largest or 0)
-    subroots = lower.where("width = 1").selectExpr(f"{TOP_TREE}L", f"{sources}L", "tree", "digest")
-    upper = _levels(scratch_table(subroots.toDF("tree", "width", "index", "digest")), sources)
-    return Manifest(leaves, lower.union(upper).drop("width"))
+    return _manifest_of(_with_sources(documents))
+
+
+def revise_manifest(manifest: Manifest, added: DataFrame, withdrawn: DataFrame | None = None) -> Manifest:
+    """The manifest of the next release, for which only the ``added`` documents are read and hashed.
+
+    Every listed row whose ``doc_id`` is among the ``withdrawn`` goes first, so a document is changed by naming it in
+    both. Null is an id like any other, and ids that are repeated or not listed do no harm. The result, also for empty
+    tables, is what :func:`build_manifest` gives for the whole revised corpus.
+    """
+    listed = join_listed(manifest.leaves, manifest.trees, manifest.sources(), "tree", "position")
+    if withdrawn is not None:
+        gone = scratch_table(withdrawn.select(withdrawn["doc_id"].cast("long").alias("gone_id")).distinct())
+        listed = listed.join(as_lookup(gone, gone.count()), F.expr("doc_id <=> gone_id"), "left_anti")
+    return _manifest_of(listed.select("doc_id", "leaf", "source").union(_with_sources(added)))
+
+
+def changed_documents(earlier: Manifest, later: Manifest) -> DataFrame:
+    """Each ``doc_id`` in which two releases differ, with its ``rows_removed`` and ``rows_added``; no text is needed.
+
+    A changed row counts as both, and a repeated row as often as it came or went. The leaves of a source whose subroot
+    is the same in both are not compared. Equal manifests give no rows.
+    """
+
+    def unmatched(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+        trees = scratch_table(manifest.subroots().join(other.subroots().select("subroot"), "subroot", "left_anti"))
+        leaves = join_listed(manifest.leaves, trees.select("tree"), trees.count(), "tree", "position")
+        return leaves.select("doc_id", "leaf", F.lit(sign).alias("sign"))
+
+    signed = unmatched(earlier, later, -1).union(unmatched(later, earlier, 1))
+    net = signed.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("net")).where("net != 0")
+    counts = "sum(greatest(-net, 0)) AS rows_removed", "sum(greatest(net, 0)) AS rows_added"
+    return net.groupBy("doc_id").agg(*map(F.expr, counts))
 
 
 def multiproofs(manifest: Manifest, documents: DataFrame, batch_leaves: int = BATCH_LEAVES) -> DataFrame:
@@ -165,6 +188,30 @@ def _hashed(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), leaf_digest(documents).alias("leaf"), *more)
 
 
+def _with_sources(documents: DataFrame) -> DataFrame:
+    return scratch_table(_hashed(documents, optional_text(documents, "source").alias("source")))
+
+
+def _manifest_of(hashed: DataFrame) -> Manifest:
+    """The trees over rows of ``doc_id``, ``leaf`` and ``source``."""
+    # The prefix keeps the order of the sources, and gives the null one a key that joins.
+    keyed = hashed.select("doc_id", "leaf", F.expr("coalesce('=' || source, '') AS source_key"))
+    ranked = with_position(keyed, ["source_key", "doc_id", "leaf"], "position", start=0)
+    spans = ranked.groupBy("source_key").agg(F.count("*").alias("n_rows"), F.min("position").alias("first"))
+    trees = with_position(spans, ["source_key"], "tree", start=0)
+    leaves = scratch_table(
+        join_groups(ranked, trees, "source_key", "position").selectExpr(
+            "doc_id", "position", "tree", "n_rows AS tree_size", "position - first AS index", "leaf"
+        )
+    )
+    sources, largest = trees.agg(F.count("*"), F.max("n_rows")).first()
+    lower = _levels(leaves.selectExpr("tree", "tree_size AS width", "index", "leaf AS digest"), largest or 0)
+    subroots = lower.where("width = 1").selectExpr(f"{TOP_TREE}L", f"{sources}L", "tree", "digest")
+    upper = _levels(scratch_table(subroots.toDF("tree", "width", "index", "digest")), sources)
+    named = trees.selectExpr("tree", "substring(nullif(source_key, ''), 2) AS source", "n_rows AS documents")
+    return Manifest(leaves, lower.union(upper).drop("width"), named)
+
+
 def _levels(nodes: DataFrame, widest: int) -> DataFrame:
     """The lowest ``nodes`` of some trees and all above them. ``width`` counts a tree's nodes on a ``level``."""
     levels = [nodes]

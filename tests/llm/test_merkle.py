@@ -1,5 +1,7 @@
 """Manifests and multiproofs against whole trees in memory. The documents, and the changes to them, are made up."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from genoledger.llm.merkle import (
     Manifest,
     build_manifest,
+    changed_documents,
     expand_proofs,
     missing_documents,
     multiproofs,
+    revise_manifest,
     verify_documents,
     verify_received,
 )
@@ -96,6 +100,22 @@ def test_a_copy_owes_the_rows_that_it_dropped_changed_or_holds_too_rarely(spark,
     assert sum(own for (own,) in tuples(missing_documents(manifest, table(spark, [])), "missing")) == len(ROWS)
 
 
+def test_a_revised_manifest_equals_one_built_anew_and_tells_what_changed(spark, stored):
+    gone = {None, -4, 404_404, *(row[0] for row in ROWS if row[1] in ("", "s3")), *(row[0] for row in ROWS[50:900:7])}
+    added = [(*ROWS[50][:4], "rewritten"), ROWS[57], ROWS[0], *[(5, "a new source", None, None, None)] * 2]
+    revised = [row for row in ROWS if row[0] not in gone] + added
+    earlier, withdrawn = Manifest.read(spark, stored), frame(spark, "doc_id bigint", [(own,) for own in gone] * 2)
+    later = revise_manifest(earlier, table(spark, added), withdrawn)
+
+    root, proofs = plain_proofs(revised)
+    assert later.root() == root
+    assert set(tuples(later.subroots(), "source", "subroot")) == {(row[1], subroot) for row, subroot, _ in proofs}
+    before, after = Counter(ROWS), Counter(revised)
+    went, came = (Counter(row[0] for row in rows.elements()) for rows in (before - after, after - before))
+    assert set(tuples(changed_documents(earlier, later))) == {(own, went[own], came[own]) for own in went + came}
+    assert changed_documents(earlier, earlier).isEmpty()
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.integers(1, 5000).flatmap(lambda n: st.tuples(st.just(n), st.sets(st.integers(0, n - 1), min_size=1))))
 def test_a_multiproof_is_the_union_of_the_proofs_less_their_paths(tree):
