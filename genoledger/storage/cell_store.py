@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Collection
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from genoledger.functions.literals import literal
 from genoledger.operators.reshape import union_all
 from genoledger.operators.spreading import shuffle_width
 from genoledger.schema import STORE_TABLES
-from genoledger.storage.cell_table import CELL_TYPES, IMPORTED, CellTable, load_folder
+from genoledger.storage.cell_table import CELL_TYPES, IMPORTED, STAGING_SEAL, CellTable, load_folder
 from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
 from genoledger.storage.load_ids import LoadIds
@@ -76,7 +76,7 @@ class CellStore:
                 start(self.tables[name].attach)
 
     def attach_sheet_scope(self) -> None:
-        """Offer :meth:`sheet_scope` to SQL as a view of ``file_id``, ``cgs_number`` and ``root``, which may be empty."""
+        """Offer :meth:`sheet_scope` to SQL as a view, maybe empty, of ``file_id``, ``cgs_number`` and ``root``."""
         select = empty = "SELECT 0L AS file_id, '' AS cgs_number, '' AS root WHERE false"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sheet_scope_name} AS {empty}")
         with self._files.turn(f"{self.path}/turns/sheet_scope"):
@@ -142,9 +142,12 @@ class CellStore:
         self._refresh_sheet_scope()
         return written
 
-    def staging(self) -> AbstractContextManager[str]:
-        """A new folder for a write that no reader may see yet."""
-        return self._files.staging_folder(f"{self.path}/unfinished")
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new folder for writes that no reader may see yet. If it is cleared away, publishing them fails."""
+        with self._files.staging_folder(f"{self.path}/unfinished") as folder:
+            self._files.create_exclusively(f"{folder}/{STAGING_SEAL}", "sealed")
+            yield folder
 
     def unused_folders(self) -> list[str]:
         """Replaced writes, and those that a dead process left. They may be cleared away while no load is running."""

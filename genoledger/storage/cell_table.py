@@ -36,6 +36,9 @@ IMPORTED = 0
 # The place of a write that replaces all loads.
 _WHOLE = "whole"
 
+# The first file of a staging folder. A task would make a lost folder again, but not this file.
+STAGING_SEAL = "_seal"
+
 # Buckets take whole blocks of records, so that a small load is one file and a large one fills all buckets.
 BLOCK_RECORDS = 1024
 
@@ -151,7 +154,7 @@ class CellTable:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
         place, is_named = load_folder(file_id, instalment), self.spark.catalog.tableExists(self.sql_name)
         with self._turn():
-            self._swap(f"{folder}/{place}", place)
+            self._swap(folder, place)
             if is_named:
                 self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS PARTITION ({place.replace('/', ', ')})")
 
@@ -164,7 +167,7 @@ class CellTable:
     def publish_load(self, folder: str, file_id: int) -> None:
         """Let a load that was written anew from its own cells take its place."""
         with self._turn():
-            self._swap(f"{folder}/{load_folder(file_id)}", load_folder(file_id))
+            self._swap(folder, load_folder(file_id))
 
     @contextmanager
     def _turn(self) -> Iterator[None]:
@@ -176,9 +179,11 @@ class CellTable:
             finally:
                 self._settle()
 
-    def _swap(self, new: str, place: str) -> None:
+    def _swap(self, folder: str, place: str) -> None:
         """Two renames. A reader that is already listing the table may miss the folder, but never sees a part of one."""
-        self._files.make_folder(new)
+        self._files.make_folder(new := folder if place == _WHOLE else f"{folder}/{place}")
+        if not self._files.exists(f"{folder.rsplit('/', 1)[0]}/{STAGING_SEAL}"):
+            raise FileNotFoundError(f"{folder} was cleared away before it could be published; write it again")
         if self._files.exists(target := self._folder_at(place)):
             self._files.move(target, f"{self._outgoing}/{place.replace('/', ',')}")
         self._files.move(new, target)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import SparkSession
 # Seconds to wait, again and again, for the text of a file that another process has only just created.
 _PAUSES = (0, 0.05, 0.25, 1, 4)
 
-# Whoever keeps a turn for this long is taken for dead.
+# The holder of a turn who gives no sign of life for this long is taken for dead.
 TURN_SECONDS = 120
+_RENEWALS = 4
 _POLL_SECONDS = 0.05
 
 
@@ -76,10 +78,10 @@ class FileSystem:
 
     @contextmanager
     def turn(self, folder: str) -> Iterator[None]:
-        """Be alone, among all processes that name ``folder``, for a block as short as a few renames.
+        """Be alone, among all processes that name ``folder``, for as long as the block takes.
 
-        The turn is a file that its holder creates and removes. One that stays unchanged for ``TURN_SECONDS`` on the
-        waiter's own clock is marked as abandoned, and everyone goes on to a file of the next number.
+        The turn is a file that its holder creates, keeps renewing and removes. One that stays unchanged for
+        ``TURN_SECONDS`` on the waiter's own clock is marked as abandoned, and everyone goes on to the next number.
         """
         pattern, watched, since = escape_glob(folder), None, 0.0
         while True:
@@ -92,11 +94,20 @@ class FileSystem:
             elif time.monotonic() - since > TURN_SECONDS:
                 self.create_exclusively(f"{token}.abandoned", "abandoned")
             time.sleep(_POLL_SECONDS)
+        renewal = Thread(target=self._renew, args=(token, ended := Event()), daemon=True)
+        renewal.start()
         try:
             yield
         finally:
+            ended.set()
+            renewal.join()
             self._files.delete(self._path(token), False)
 
+    def _renew(self, token: str, ended: Event) -> None:
+        """Write the file again and again, as an object store has no other way to change its time."""
+        while not ended.wait(TURN_SECONDS / _RENEWALS):
+            self._files.create(self._path(token), True).close()
+
     def read_text(self, path: str) -> str:
         """What :meth:`create_exclusively` wrote. It is empty if its writer died between creating and writing it."""
         for pause in _PAUSES:
