@@ -27,3 +27,7 @@ def broadcast_columns(spark, tmp_path, monkeypatch):
 
 def test_the_search_for_nearest_genomes_broadcasts_none_of_them(broadcast_columns):
     assert not broadcast_columns(queries.approx_nearest_genome) & {"sample_id", "node", "nearest", "items", "others"}
+
+
+def test_close_pairs_broadcast_neither_genomes_nor_their_fingerprints_or_places(broadcast_columns):
+    assert not broadcast_columns(queries.close_genome_pairs) & {"sample_id", "items", "high", "_ones", "_others"}
