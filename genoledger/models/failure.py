@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from genoledger.functions.cells import number
 from genoledger.functions.ids import core_id
 from genoledger.models.holdout import is_held_out
+from genoledger.operators.spreading import with_costly_column
 from genoledger.samples import current_sheet_rows
 from genoledger.schema import PASSING_COVERAGE
 from genoledger.storage.workspace import checkpoint
@@ -41,8 +42,25 @@ def failure_risks(assigned_sheet: DataFrame, aligned: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURES)
     cases = samples.where(learnable).groupBy(*inputs, F.col("failed").cast("double").alias("label")).count()
     model = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4).fit(checkpoint(hasher.transform(cases)))
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(hasher.transform(samples)).select("sample_id", "failed", "held_out", risk)
+    return _with_risk(hasher.transform(samples), model).select("sample_id", "failed", "held_out", "risk")
+
+
+def _with_risk(samples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Apply the model's coefficients to the ``features``.
+
+    The model itself cannot go to the tasks: its training summary holds the session, which is no longer serializable
+    once any job has observed metrics in it.
+    """
+    weights = model.coefficients.toArray()
+    places = weights.nonzero()[0]
+    terms = F.zip_with(
+        F.lit(places.tolist()).cast("array<int>"),
+        F.lit(weights[places].tolist()).cast("array<double>"),
+        lambda place, weight: F.col("inputs")[place] * weight,
+    )
+    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    dense = with_costly_column(samples.withColumn("features", vector_to_array(F.col("features"))), "inputs", "features")
+    return dense.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def _labelled_samples(assigned_sheet: DataFrame, aligned: DataFrame) -> DataFrame:

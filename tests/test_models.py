@@ -12,6 +12,7 @@ from genoledger.models.holdout import is_held_out
 from genoledger.models.signatures import classify_genomes
 from genoledger.samples import genomes, lineages
 from genoledger.sources.tables import LabTables
+from genoledger.storage.workspace import measured_checkpoint
 from tests.support import genome_sets, plain_rows, rows_of, tuples, write_tables
 
 
@@ -167,3 +168,15 @@ def test_profile_groups_cope_with_too_little_structure(spark, tmp_path, lists):
     clades = [{"raw_id": f"S_{number}", "substitutions": items} for number, items in enumerate(lists)]
     rows = tuples(queries.mutation_profile_groups(spark, write_tables(tmp_path, clade_calls=clades)))
     assert len(rows) == len(lists) and all(0 <= row[2] <= 7 for row in rows)
+
+
+def test_failure_risks_are_given_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    session = spark.newSession()
+    measured_checkpoint(session.range(1), F.count("*"))
+    data_dir = write_tables(
+        tmp_path,
+        assigned_sheet=[{"sample_id": "b", "ct_value": "35"}, {"sample_id": "c", "ct_value": "20"}],
+        aligned_metrics=[{"raw_id": "S_b", "coverage": "12"}, {"raw_id": "S_c", "coverage": "99"}],
+    )
+    risks = dict(tuples(queries.sequencing_failure_model(session, data_dir), "sample_id", "risk"))
+    assert 0 < risks["c"] < 0.5 < risks["b"] < 1 and sum(risks.values()) == pytest.approx(1, abs=1e-3)
