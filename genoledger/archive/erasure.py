@@ -15,7 +15,7 @@ from genoledger.schema import RECORD
 from genoledger.storage.cell_store import CellStore
 from genoledger.storage.cell_table import CellTable
 from genoledger.storage.filesystem import FileSystem
-from genoledger.storage.workspace import background, measured_checkpoint
+from genoledger.storage.workspace import background, checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,9 @@ def erase_samples(store: CellStore, samples: DataFrame, disposal: str) -> DataFr
     Ids are compared without their punctuation, and a record goes whole, even if it was merged with another sample's.
     The account has the lowest sample that a record was ``erased_for``, its ``cells_before`` and its ``cells_after``.
 
-    Only the loads that hold such a record are written anew. Their former files, and all replaced and unfinished writes,
-    are moved out of the store into the folder ``disposal``, which must be on the same file system. Nothing is deleted:
+    Only the folders that hold such a record are written anew: a load's own, or the one that it shares in a pack.
+    Their former files, and all replaced and unfinished writes, are moved out of the store into the folder ``disposal``,
+    which must be on the same file system. Nothing is deleted:
     **the erasure is complete only when someone has destroyed that folder.** No load may run meanwhile. If the erasure
     fails, run it again first; erasing again changes nothing more.
     """
@@ -76,10 +77,12 @@ def _records_naming(cells: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _rewrite_without(table: CellTable, erased: DataFrame, count: int, folder: str) -> None:
-    # There is at most one id for each of the table's partitions, and Spark holds a list of those anyway.
-    loads = erased.select("file_id").distinct()
-    kept = table.read().join(F.broadcast(loads), "file_id", "left_semi").join(as_lookup(erased, count), RECORD, "anti")
+    layout, cells, erased = table.layout(), table.read(), as_lookup(erased, count)
+    records = cells.select(*dict.fromkeys([*layout.keys, *RECORD])).distinct()
+    # There is at most one place for each of the table's partitions, and Spark holds a list of those anyway.
+    places = checkpoint(records.join(erased, RECORD, "left_semi").select(*layout.keys).distinct())
+    kept = cells.join(F.broadcast(places), layout.keys, "left_semi").join(erased, RECORD, "anti")
     table.write_apart(table.gathered(kept), folder)
-    for (file_id,) in loads.toLocalIterator():
-        table.publish_load(folder, file_id)
+    for place in places.toLocalIterator():
+        table.publish_rewritten(folder, layout.folder(*place))
     table.refresh()

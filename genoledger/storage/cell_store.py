@@ -1,7 +1,8 @@
 """The store: analysis records, sheet snapshots and variant calls as attribute-value cells.
 
 One row per cell keeps the schema open, so a tool can add a column without a migration. The three tables are
-partitioned by load, so loads do not touch each other's files and any number may run at once.
+partitioned by load, so loads do not touch each other's files and any number may run at once. Only the loads of a
+long imported history share their files.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from genoledger.functions.literals import literal
 from genoledger.operators.reshape import union_all
 from genoledger.operators.spreading import shuffle_width
 from genoledger.schema import STORE_TABLES
-from genoledger.storage.cell_table import CELL_TYPES, IMPORTED, STAGING_SEAL, CellTable, load_folder
+from genoledger.storage.cell_table import CELL_TYPES, STAGING_SEAL, CellTable
 from genoledger.storage.filesystem import FileSystem, escape_glob
 from genoledger.storage.findings import record_findings
+from genoledger.storage.layout import IMPORTED, Layout
 from genoledger.storage.load_ids import LoadIds
 from genoledger.storage.parts import PartedTable
 from genoledger.storage.receipts import RECEIPT_SCHEMA, Receipt, Written
@@ -45,7 +47,10 @@ class CellStore:
         own_name = "store_" + hashlib.sha256(self._files.qualified(self.path).encode()).hexdigest()[:16]
         self.database = database or own_name
         self._wanted_buckets, self.buckets = buckets, cache(self.buckets)
-        self.tables = {name: CellTable(spark, self.path, name, self.database, self.buckets) for name in STORE_TABLES}
+        self._layout = Layout()
+        self.tables = {
+            name: CellTable(spark, self.path, name, self.database, self.buckets, self.layout) for name in STORE_TABLES
+        }
         self.former_ids = PartedTable(spark, f"{self.path}/former_ids", "file_id bigint, old_file_id bigint")
         self._run_roots = PartedTable(spark, f"{self.path}/run_roots", "cgs_number string, root string")
         self.sheet_scope_name = f"{self.database}.SHEET_SCOPE"
@@ -63,6 +68,12 @@ class CellStore:
         self._files.create_exclusively(f"{self.path}/buckets", str(self._wanted_buckets or shuffle_width(self.spark)))
         return int(self._files.read_text(f"{self.path}/buckets"))
 
+    def layout(self) -> Layout:
+        """How the loads lie in the tables' folders. Only the import that starts a store can change that."""
+        if not self._layout.packs and self._files.exists(f"{self.path}/packs"):
+            self._layout = Layout(int(self._files.read_text(f"{self.path}/packs")))
+        return self._layout
+
     def attach(self, tables: Collection[str] = STORE_TABLES) -> None:
         """Name the tables in the session's catalog, keeping what they hold.
 
@@ -108,21 +119,23 @@ class CellStore:
 
     def import_cells(self, cells: DataFrame) -> None:
         """Start an empty store from cells of earlier loads, which name their table in ``store_name``."""
-        if self._glob("*/file_id=*"):
+        if self._glob("*/{file_id,pack}=*"):
             raise FileExistsError(f"the store at {self.path} already holds cells")
-        self.buckets()
+        sizes = cells.where(F.col("store_name").isin(*self.tables)).groupBy("file_id").count()
+        loads, size, highest = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)", "max(bigint(file_id))").first()
+        if packs := Layout.suited_to(loads, size, self.buckets()).packs:
+            self._files.create_exclusively(f"{self.path}/packs", str(packs))
 
-        def write(name: str) -> int | None:
+        def write(name: str) -> None:
             own = cells.where(f"store_name = '{name}'").withColumn("instalment", F.lit(IMPORTED))
-            watched, highest = measured(self.tables[name].gathered(own), F.max("file_id"))
-            self.tables[name].write_apart(watched, f"{staging}/{name}")
-            return highest()[0]
+            self.tables[name].write_apart(self.tables[name].gathered(own), f"{staging}/{name}")
 
         with self.staging() as staging:
             with background(self.spark) as start:
-                writes = [start(write, name) for name in self.tables]
-            for file_id in {highest.result() for highest in writes} - {None}:
-                self._ids.reserve(file_id)
+                for name in self.tables:
+                    start(write, name)
+            if highest is not None:
+                self._ids.reserve(highest)
             for name, table in self.tables.items():
                 table.publish_all(f"{staging}/{name}")
 
@@ -173,7 +186,7 @@ class CellStore:
 
     def last_instalment(self, file_id: int) -> int:
         """The highest instalment of a load that any table holds; 0 if it has none."""
-        folders = self._glob(f"*/{load_folder(file_id)}/instalment=*")
+        folders = self._glob(f"*/{self.layout().load_folder(self.spark, file_id)}/instalment=*")
         return max((int(folder.rsplit("=", 1)[1]) for folder in folders), default=0)
 
     def next_row_id(self, table: str, file_id: int, instalment: int) -> int:
@@ -247,7 +260,7 @@ class CellStore:
         return Written(*sizes())
 
     def _is_imported(self, file_id: int) -> bool:
-        return any(self._files.exists(f"{own.path}/{load_folder(file_id, IMPORTED)}") for own in self.tables.values())
+        return any(table.has_imported(file_id) for table in self.tables.values())
 
     def _refuse_former_layout(self) -> None:
         numbered = f"{{{','.join(self.tables)}}}/[0-9]*"

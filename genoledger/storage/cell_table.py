@@ -1,4 +1,4 @@
-"""One table of cells: plain Parquet in folders ``file_id=<load>/instalment=<n>``, which any Spark reader understands.
+"""One table of cells: plain Parquet in the folders of a :class:`Layout`, which any Spark reader understands.
 
 A write is made beside the table and moved into it when it is whole. What it replaces is moved out, to the store's
 ``retired`` folder. The table's own folder therefore never holds anything but its present cells.
@@ -18,6 +18,7 @@ from genoledger.functions.ids import sample_key
 from genoledger.functions.literals import literal
 from genoledger.schema import RECORD
 from genoledger.storage.filesystem import FileSystem, escape_glob, unique_name
+from genoledger.storage.layout import IMPORTED, SHARED_PART, Layout
 
 # A load is a file_id and a record a row_id in it. The cells of one variant call share a rec_no;
 # imported cells have none, and keep the cell_id that gives their order of insertion instead.
@@ -30,9 +31,6 @@ CELL_TYPES = {
     "cell_id": "bigint",
 }
 
-# The instalment of cells that were loaded elsewhere and imported.
-IMPORTED = 0
-
 # The place of a write that replaces all loads.
 _WHOLE = "whole"
 
@@ -70,21 +68,23 @@ _DESIGNS = {
 }
 
 
-def load_folder(file_id: int, instalment: int | None = None) -> str:
-    """Where a load, or one instalment of it, lies within a table."""
-    return f"file_id={file_id}" + ("" if instalment is None else f"/instalment={instalment}")
-
-
 class CellTable:
     """The table ``name`` of the store at ``store_path``. Its names for SQL, once attached, are in ``database``."""
 
-    def __init__(self, spark: SparkSession, store_path: str, name: str, database: str, buckets: Callable[[], int]):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        store_path: str,
+        name: str,
+        database: str,
+        buckets: Callable[[], int],
+        layout: Callable[[], Layout],
+    ):
+        self.spark, self.layout = spark, layout
         self.path = f"{store_path}/{name}"
         self._store_path, self._name, self._buckets, self._design = store_path, name, buckets, _DESIGNS[name]
         self.sql_name = f"{database}.{self._design.sql_name}"
         self._types = {**CELL_TYPES, **dict.fromkeys(self._design.derived, "bigint"), "instalment": "int"}
-        self._schema = ", ".join(f"{column} {type_}" for column, type_ in self._types.items())
         self._files, self._outgoing = FileSystem(spark, store_path), f"{store_path}/outgoing/{name}"
 
     def create(self) -> None:
@@ -94,16 +94,30 @@ class CellTable:
                 self._files.make_folder(self.path)
 
     def read(self, file_id: int | None = None) -> DataFrame:
-        """The cells as they are now, with ``instalment`` and derived columns. For one load, no other is even listed."""
+        """The present cells, with ``instalment`` and derived columns. A load lists just its folder or pack."""
         if self._taken_out():
             self.create()
-        folder = self.path if file_id is None else self._folder_at(load_folder(file_id))
-        present = [escape_glob(folder)] if self._files.exists(folder) else []
-        cells = self.spark.read.schema(self._schema).parquet(*present)
-        return cells if file_id is None else cells.withColumn("file_id", F.lit(file_id).cast("bigint"))
+        if file_id is None:
+            return self._cells_at(_WHOLE)
+        if not (layout := self.layout()).packs:
+            return self._cells_at(layout.folder(file_id)).withColumn("file_id", F.lit(file_id).cast("bigint"))
+        pack = layout.pack_of(self.spark, file_id)
+        own = f"part IN ('{SHARED_PART}', '{file_id}') AND file_id = {file_id}L"
+        return self._cells_at(f"pack={pack}").where(own).withColumn("pack", F.lit(pack))
+
+    def has_imported(self, file_id: int) -> bool:
+        """Whether any imported cell belongs to this load."""
+        if self.layout().packs:
+            return not self.read(file_id).where(f"instalment = {IMPORTED}").isEmpty()
+        return self._files.exists(self._folder_at(self._place(file_id, IMPORTED)))
 
     def attach(self) -> None:
         """Create the catalog table if it is missing, and bring its partitions in line with the folders."""
+        # A table that was named while it was still empty may have been packed by an import since.
+        if self.layout().packs and self.spark.catalog.tableExists(self.sql_name):
+            self.spark.catalog.refreshTable(self.sql_name)
+            if "pack" not in self.spark.table(self.sql_name).columns:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
         self._define(self.sql_name, self.path)
         self.spark.sql(f"REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
 
@@ -116,7 +130,7 @@ class CellTable:
         """Cells with all stored columns; those that they lack are null."""
         given = {*cells.columns} - {*self._design.derived}
         casts = (f"CAST({name if name in given else 'NULL'} AS {own}) AS {name}" for name, own in self._types.items())
-        typed = cells.selectExpr(*casts)
+        typed = self.layout().placed(cells.selectExpr(*casts))
         if "block" not in self._types:
             return typed
         blocks = typed.withColumn("block", F.expr(f"xxhash64(file_id, row_id DIV {BLOCK_RECORDS})"))
@@ -124,14 +138,16 @@ class CellTable:
             return blocks
         first_id = F.expr("min(CASE WHEN attr_id = 'SAMPLE_ID' THEN attr_val END)")
         key = sample_key(first_id.over(Window.partitionBy("block", *RECORD)))
-        return blocks.repartition("block").withColumn("sample_key", key)
+        return self._by_block(blocks).withColumn("sample_key", key)
 
     def gathered(self, cells: DataFrame) -> DataFrame:
-        """:meth:`conformed` cells of many loads, brought together so that each load is written as few files."""
+        """:meth:`conformed` cells of many loads, brought together so that each folder is written as few files."""
         typed = self.conformed(cells)
         if "sample_key" in self._types:
             return typed
-        return typed.hint("rebalance", "block" if "block" in self._types else "file_id")
+        if "block" not in self._types:
+            return typed.hint("rebalance", *self.layout().keys)
+        return self._by_block(typed) if self.layout().packs else typed.hint("rebalance", "block")
 
     def write_apart(self, conformed: DataFrame, folder: str) -> None:
         """Write cells into a new ``folder``, laid out like the table. Spark writes buckets only through a catalog."""
@@ -148,11 +164,12 @@ class CellTable:
         if "block" in self._types:
             self.write_apart(conformed, folder)
         else:
-            conformed.drop("file_id", "instalment").write.parquet(f"{folder}/{load_folder(file_id, instalment)}")
+            stored = conformed.drop(*self.layout().keys, "instalment")
+            stored.write.parquet(f"{folder}/{self._place(file_id, instalment)}")
 
     def publish(self, folder: str, file_id: int, instalment: int) -> None:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
-        place, is_named = load_folder(file_id, instalment), self.spark.catalog.tableExists(self.sql_name)
+        place, is_named = self._place(file_id, instalment), self.spark.catalog.tableExists(self.sql_name)
         with self._turn():
             self._swap(folder, place)
             if is_named:
@@ -164,10 +181,26 @@ class CellTable:
             self._swap(folder, _WHOLE)
         self.refresh()
 
-    def publish_load(self, folder: str, file_id: int) -> None:
-        """Let a load that was written anew from its own cells take its place."""
+    def publish_rewritten(self, folder: str, place: str) -> None:
+        """Let a load, or the imported loads of a pack, that were written anew from their own cells take their place."""
         with self._turn():
-            self._swap(folder, load_folder(file_id))
+            self._swap(folder, place)
+
+    def _by_block(self, cells: DataFrame) -> DataFrame:
+        """Whole blocks to each task. With a task for each pack, all blocks of a task belong to one bucket."""
+        packs = self.layout().packs
+        return cells.repartition(packs, "block") if packs else cells.repartition("block")
+
+    def _cells_at(self, place: str) -> DataFrame:
+        folder = self._folder_at(place)
+        present = [escape_glob(folder)] if self._files.exists(folder) else []
+        return self.spark.read.schema(self._schema()).parquet(*present)
+
+    def _place(self, file_id: int, instalment: int) -> str:
+        return f"{self.layout().load_folder(self.spark, file_id)}/instalment={instalment}"
+
+    def _schema(self) -> str:
+        return ", ".join(f"{column} {type_}" for column, type_ in (self._types | self.layout().types).items())
 
     @contextmanager
     def _turn(self) -> Iterator[None]:
@@ -204,10 +237,11 @@ class CellTable:
         return f"{self._store_path}/retired/{unique_name(self._name)}"
 
     def _define(self, name: str, folder: str) -> None:
-        clauses = ["PARTITIONED BY (file_id, instalment)", f"LOCATION {literal(self._files.qualified(folder))}"]
+        keys = ", ".join(self.layout().keys)
+        clauses = [f"PARTITIONED BY ({keys}, instalment)", f"LOCATION {literal(self._files.qualified(folder))}"]
         if "block" in self._types:
             clauses.append(f"CLUSTERED BY (block) SORTED BY ({self._design.order}) INTO {self._buckets()} BUCKETS")
         if "sample_key" in self._types:
             options = (f"'{option}' '{str(value).lower()}'" for option, value in _SAMPLE_INDEX.items())
             clauses.append(f"OPTIONS ({', '.join(options)})")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._schema}) USING parquet {' '.join(clauses)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._schema()}) USING parquet {' '.join(clauses)}")
