@@ -15,7 +15,7 @@ from genoledger.sources.tables import LabTables
 def lineage_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineages that each sample's variant frequencies show, and in what proportions, to find co-infections."""
     tables = LabTables(spark, data_dir)
-    labelled = genomes(tables.clade_calls).join(lineages(tables.lineage_calls), "sample_id")
+    labelled = genomes(tables.clade_calls).join(lineages(tables.lineage_calls).hint("merge"), "sample_id")
     return LineageSignatures(labelled).mixtures(calls_of(tables.variant_calls))
 
 

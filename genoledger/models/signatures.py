@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoledger.functions import kernels
 from genoledger.models.holdout import is_held_out
-from genoledger.operators.latest import latest
+from genoledger.operators.ordering import with_position
 from genoledger.operators.spreading import as_lookup, dealt_out
 from genoledger.storage.workspace import checkpoint
 from genoledger.variants.mutations import carrier_counts
@@ -22,31 +22,41 @@ class LineageSignatures:
     """The markers of each lineage: the substitutions that more than half of its ``labelled`` genomes have.
 
     Markers that belong to the same lineages form a *branch* of the family tree. Evidence is summed per branch before
-    it is handed to the lineages, so the trunk that all share is not multiplied marker by marker. The model is a pair
-    of tables and is applied by joins.
+    it is handed to the lineages, so the trunk that all share is not multiplied marker by marker. The model is a few
+    tables and is applied by joins. A sample then has one row, in which all its lineages are scored.
     """
 
     def __init__(self, labelled: DataFrame):
         common = carrier_counts(labelled).where("2 * carriers > samples")
-        self._lineages = common.groupBy("lineage", "samples").agg(F.count("mutation").alias("markers"))
+        lineages = checkpoint(common.groupBy("lineage", "samples").agg(F.count("mutation").alias("markers")))
+        # Of two lineages that fit equally well, the more common one wins, and so has the higher rank.
+        self._lineages = with_position(lineages, ["samples", "lineage"], "rank")
         branches = checkpoint(
             common.where("mutation IS NOT NULL")
             .join(self._lineages, ["lineage", "samples"])
             .groupBy("mutation")
-            .agg(F.expr("sort_array(collect_list(struct(lineage, samples, markers))) AS lineages"))
+            .agg(F.expr("sort_array(collect_list(struct(int(rank) AS rank, int(markers) AS markers))) AS lineages"))
             .groupBy("lineages")
             .agg(F.collect_list("mutation").alias("mutations"))
             .withColumn("branch", F.monotonically_increasing_id())
         )
         markers, owners = branches.selectExpr("sum(size(mutations))", "sum(size(lineages))").first()
-        self._markers = as_lookup(branches.selectExpr("branch", "explode(mutations) AS mutation"), markers or 0)
-        self._owners = as_lookup(branches.selectExpr("branch", "inline(lineages)"), owners or 0)
+        placed = branches.selectExpr("branch", "posexplode(mutations) AS (place, mutation)")
+        self._markers = as_lookup(placed, markers or 0)
+        self._owners = as_lookup(branches.select("branch", "lineages.rank", "lineages.markers"), owners or 0)
+        self._names = as_lookup(self._lineages.where("markers > 0").select("rank", "lineage", "markers"), owners or 0)
 
     def predict(self, genomes: DataFrame) -> DataFrame:
         """Add ``predicted``: the lineage whose markers differ least from the genome, else the most common lineage."""
+
+        @F.arrow_udf("bigint")
+        def best_rank(samples: pa.Array) -> pa.Array:
+            return kernels.best_lineages(samples)
+
         observed = genomes.selectExpr("sample_id", "explode(items) AS mutation").join(self._markers, "mutation")
-        evidence = observed.groupBy("sample_id", "branch").agg(F.count("*").alias("seen"))
-        nearest = self._nearest(evidence, ["sample_id"]).selectExpr("sample_id", "lineage AS predicted")
+        evidence = observed.groupBy("sample_id", "branch").agg(F.count("*").alias("seen"), F.lit(1.0).alias("share"))
+        best = self._by_sample(evidence, ["sample_id"]).withColumn("rank", best_rank("branches"))
+        nearest = best.join(self._names, "rank", "left").selectExpr("sample_id", "lineage AS predicted").hint("merge")
         most_common = self._lineages.agg(F.expr("max(struct(samples, lineage)).lineage")).scalar()
         return genomes.join(nearest, "sample_id", "left").withColumn("predicted", F.coalesce("predicted", most_common))
 
@@ -59,78 +69,51 @@ class LineageSignatures:
         two lineages each reach ``min_minor_share``.
         """
         calls = calls.where("contains(file_name, '_')")
-        evidence = (
+        # Markers are ticked off as bits, 64 to a word. Unlike a set, that needs no sorting of the calls.
+        ticked = F.expr("bit_count(bit_or(shiftleft(1L, place & 63))) AS seen")
+        words = (
             calls.where("snp LIKE '_>_' AND percent > 0")
             .withColumn("mutation", F.expr("replace(snp, '>', base_pos)"))
             .join(self._markers, "mutation")
+            .groupBy(*_RUN_SAMPLE, "branch", F.shiftright("place", 6))
+            .agg(ticked, F.expr("sum(least(percent, 100)) AS percent"), F.count("*").alias("calls"))
+        )
+        evidence = (
+            dealt_out(words, *_RUN_SAMPLE)
             .groupBy(*_RUN_SAMPLE, "branch")
-            .agg(F.size(F.collect_set("mutation")).alias("seen"), F.expr("avg(least(percent, 100)) / 100 AS share"))
+            .agg(F.sum("seen").alias("seen"), F.expr("sum(percent) / sum(calls) / 100 AS share"))
         )
         fitted = self._taken_apart(evidence, min_markers, min_minor_share)
         unexplained = """named_struct(
-            'lineage', NULL, 'proportion', aggregate(parts, 1D, (rest, part) -> rest - part.proportion),
-            'markers_seen', NULL, 'markers', NULL)"""
+            'rank', NULL, 'proportion', aggregate(parts, 1D, (rest, part) -> rest - part.proportion),
+            'markers_seen', NULL)"""
         return (
             calls.select(*_RUN_SAMPLE)
             .distinct()
-            .join(fitted, _RUN_SAMPLE, "left")
+            .join(fitted.hint("merge"), _RUN_SAMPLE, "left")
             .withColumn("parts", F.coalesce("parts", F.array()))
             .selectExpr(
                 *_RUN_SAMPLE,
                 f"inline(filter(concat(parts, array({unexplained})), part -> part.proportion > 1e-9))",
                 f"size(filter(parts, part -> part.proportion >= {min_minor_share})) > 1 AS coinfection",
             )
+            .join(self._names, "rank", "left")
+            .select(*_RUN_SAMPLE, "lineage", "proportion", "markers_seen", "markers", "coinfection")
         )
 
-    def _by_lineage(self, evidence: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Per key and lineage, how many of the lineage's markers were ``seen``."""
-        return (
-            dealt_out(evidence, *keys)
-            .join(self._owners, "branch")
-            .groupBy(*keys, "lineage", "samples", "markers")
-            .agg(F.sum("seen").alias("seen"), *aggregates)
-        )
-
-    def _nearest(self, evidence: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key, the lineage with the most markers seen less those not seen. The more common one wins a tie."""
-        scored = self._by_lineage(evidence, keys).withColumn("fit", F.expr("2 * seen - markers"))
-        return latest(scored, keys, ["fit", "samples", "lineage"], ["seen", "markers"])
+    def _by_sample(self, evidence: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key, the ``branches`` that it shows, each with the ranks and sizes of the lineages that have it."""
+        branches = F.collect_list(F.struct("seen", "share", "rank", "markers")).alias("branches")
+        return dealt_out(evidence, *keys).join(self._owners, "branch").groupBy(*keys).agg(branches)
 
     def _taken_apart(self, evidence: DataFrame, min_markers: int, min_minor_share: float) -> DataFrame:
-        """Per sample with enough markers, the lineages in it as ``parts``, fitted from the best few candidates."""
+        """Per sample with any marker, the lineages in it as ``parts``; none if it has too few."""
 
-        @F.arrow_udf("array<struct<place: int, proportion: double>>")
+        @F.arrow_udf("array<struct<rank: bigint, proportion: double, markers_seen: bigint>>")
         def unmix(samples: pa.Array) -> pa.Array:
-            parts = [kernels.unmix(sample.as_py(), min_markers, min_minor_share) for sample in samples]
-            return pa.array(parts, pa.list_(pa.struct({"place": pa.int32(), "proportion": pa.float64()})))
-
-        fit = F.expr("sum(seen * share) - (markers - sum(seen)) AS fit")
-        branches = F.collect_list(F.struct("branch", "seen", "share")).alias("branches")
-        candidate = F.struct("fit", "samples", "lineage", "markers", "seen", "branches")
-        return (
-            self._by_lineage(evidence, _RUN_SAMPLE, fit, branches)
-            .groupBy(*_RUN_SAMPLE)
-            .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
-            .where(f"candidates[0].seen >= least({min_markers}, candidates[0].markers)")
-            .withColumn("candidates", _telling_candidates(min_markers, min_minor_share))
-            .withColumn("parts", unmix("candidates"))
-            .selectExpr(
-                *_RUN_SAMPLE,
-                """transform(parts, part -> struct(
-                    candidates[part.place].lineage AS lineage, part.proportion AS proportion,
-                    candidates[part.place].seen AS markers_seen, candidates[part.place].markers AS markers
-                )) AS parts""",
-            )
-        )
-
+            return kernels.unmix_samples(samples, min_markers, min_minor_share)
 
-def _telling_candidates(min_markers: int, min_dilution: float) -> Column:
-    """The main candidate and those that could join it. Most are relatives that add nothing and need no Python."""
-    main = "candidates[0].branches"
-    diluted = f"filter({main}, own -> own.share < array_max({main}.share) - {min_dilution})"
-    explained = f"concat(array_except(other.branches, {main}), array_except({diluted}, other.branches))"
-    gain = f"aggregate({explained}, other.seen - other.markers, (total, branch) -> total + branch.seen)"
-    return F.expr(f"filter(candidates, (other, place) -> place = 0 OR {gain} >= {min_markers})")
+        return self._by_sample(evidence, _RUN_SAMPLE).select(*_RUN_SAMPLE, unmix("branches").alias("parts"))
 
 
 def classify_genomes(genomes: DataFrame, lineages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models, judged on held-out samples, on planted answers and by the conditions of their optimum."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from genoledger.models.signatures import classify_genomes
 from genoledger.samples import genomes, lineages
 from genoledger.sources.tables import LabTables
 from genoledger.storage.workspace import measured_checkpoint
-from tests.support import genome_sets, plain_rows, rows_of, tuples, write_tables
+from tests.support import genome_sets, plain_rows, plan_of, rows_of, tuples, write_tables
 
 
 def test_classifier_names_most_held_out_genomes_without_seeing_their_labels(spark, medium):
@@ -180,3 +181,27 @@ def test_failure_risks_are_given_in_a_session_that_has_observed_metrics(spark, t
     )
     risks = dict(tuples(queries.sequencing_failure_model(session, data_dir), "sample_id", "risk"))
     assert 0 < risks["c"] < 0.5 < risks["b"] < 1 and sum(risks.values()) == pytest.approx(1, abs=1e-3)
+
+
+@pytest.fixture
+def siblings(tmp_path):
+    """Forty lineages with 70 common markers and one of their own, and a sample of the eighth with a repeated call."""
+    positions = {number: [*range(70), 100 + number % 40] for number in range(400)}
+    lists = {number: ",".join(f"C{at}T" for at in own) for number, own in positions.items()}
+    calls = [{"file_name": "S_7.snp", "base_pos": str(at), "snp": "C>T", "freq": "100"} for at in [0, *positions[7]]]
+    return write_tables(
+        tmp_path,
+        lineage_calls=[{"raw_id": f"S_{number}", "lineage": f"L{number % 40}"} for number in lists],
+        clade_calls=[{"raw_id": f"S_{number}", "substitutions": items} for number, items in lists.items()],
+        variant_calls=calls,
+    )
+
+
+def groups_by_sample_and_lineage(result):
+    return bool(re.search(r"Keys \[\d+\]: .*sample_id#.*(lineage|rank)#", plan_of(result)))
+
+
+def test_mixtures_keep_no_group_for_each_lineage_of_each_sample(spark, siblings):
+    mixtures = queries.lineage_mixtures(spark, siblings)
+    assert tuples(mixtures) == [("R1", "7", "L7", pytest.approx(1), 71, 71, False)]
+    assert not groups_by_sample_and_lineage(mixtures)
