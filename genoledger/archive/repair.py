@@ -66,8 +66,11 @@ def repaired_records(store: CellStore) -> DataFrame:
     return (
         store.cells()
         .withColumn("sample_id", F.expr("CASE WHEN attr_id = 'SAMPLE_ID' THEN attr_val END"))
+        # Collecting a set sorts its input, so the cells are first counted down to about a row per record.
+        .groupBy("store_name", *RECORD, "sample_id")
+        .agg(F.count("*").alias("cells"), F.min("cell_id").alias("cell_id"))
         .groupBy("store_name", *RECORD)
-        .agg(F.expr(distinct_values_sql("sample_id")), F.count("*"), F.min("cell_id"))
+        .agg(F.expr(distinct_values_sql("sample_id")), F.sum("cells"), F.min("cell_id"))
         .toDF("store_name", *RECORD, "sample_id", "cells", "first_cell_id")
         .join(as_lookup(former, former.count()), "file_id", "left")
         .withColumn("old_file_id", F.coalesce("old_file_id", "file_id"))

@@ -65,3 +65,13 @@ def test_an_erasure_rewrites_only_the_packs_that_name_the_sample(spark, store, t
     assert len(before & files_of(store)) == 3 * (PACKS - 1)
     held = (pq.ParquetFile(file).read()["attr_val"].to_pylist() for file in Path(store.path).rglob("*.parquet"))
     assert not {"P7", "S1_P7_L1"} & set().union(*held)
+
+
+def test_a_repaired_store_has_files_by_its_cells_and_not_by_its_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "PACK_CELLS", 200)
+    target = CellStore(spark, f"{tmp_path}/store", buckets=2)
+    repair(archive(spark, tmp_path, HISTORY + load(7, "again")), target)
+    sheets = repaired_records(target).where("store_name = 'metadata'")
+    expected = [*((file_id, file_id, f"P{file_id}") for file_id in LOADS), (101, 7, "again")]
+    assert tuples(sheets, "file_id", "old_file_id", "sample_id") == expected
+    assert len(files_of(target)) == 3 * 4
