@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoledger.functions import kernels
 from genoledger.functions.cells import number
 from genoledger.functions.ids import names_a_sample
 from genoledger.ingest.cells import CALL_ATTRIBUTES
@@ -33,16 +36,25 @@ class VariantCellLoad(AppendingJob):
         return melt(calls_of(stream), [*RESULT, "line_no"], CALL_ATTRIBUTES)
 
     def summary(self) -> DataFrame:
-        """Per record and attribute, how many cells are stored and the range of their values."""
+        """Per record and attribute, how many cells are stored and the range of their values.
+
+        Spark finds the extremes of texts only by sorting all rows, so each task first sums up the cells that it reads.
+        """
+        keys = [*GROUP, "raw_id", "attr_id"]
+        columns = [*(f"{key} string" for key in keys), "cells long, filled_cells long, lowest string, highest string"]
         return (
             self.read()
-            .groupBy(*GROUP, "raw_id", "attr_id")
+            .select(*keys, "attr_val")
+            .mapInArrow(partial(kernels.summarise_cells, keys=keys), ", ".join(columns))
+            .repartition(*GROUP, "raw_id")
+            .groupBy("raw_id", *GROUP, "attr_id")
             .agg(
-                F.count("*").alias("cells"),
-                F.count("attr_val").alias("filled_cells"),
-                F.min("attr_val").alias("lowest"),
-                F.max("attr_val").alias("highest"),
+                F.sum("cells").alias("cells"),
+                F.sum("filled_cells").alias("filled_cells"),
+                F.min("lowest").alias("lowest"),
+                F.max("highest").alias("highest"),
             )
+            .select(*keys, "cells", "filled_cells", "lowest", "highest")
         )
 
 
