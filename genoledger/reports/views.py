@@ -82,9 +82,10 @@ def _view_texts(store: CellStore, spec: ReportSpec, run: str) -> list[str]:
         cells = f"(SELECT block, file_id, row_id, {PRESENT_NAME_SQL} AS attr_id, attr_val FROM {source})"
         return pivot_sql(cells, RECORD, attributes_of(columns), within=["block"])
 
-    # A run has at most one load id for each partition, and Spark holds a list of those anyway.
-    loads = f"(SELECT /*+ BROADCAST */ DISTINCT file_id FROM {analysis} WHERE {names_run_sql(run)})"
-    of_loads = records(f"{analysis} LEFT SEMI JOIN {loads} USING (file_id)", spec.analysis)
+    load = "pack, file_id" if store.layout().packs else "file_id"
+    # These are as few as the times that the run was loaded.
+    loads = f"(SELECT /*+ BROADCAST */ DISTINCT {load} FROM {analysis} WHERE {names_run_sql(run)})"
+    of_loads = records(f"{analysis} LEFT SEMI JOIN {loads} USING ({load})", spec.analysis)
     # A run whose roots are not known sees the sheets of all roots.
     sides = f"""WITH
         scope AS (SELECT *, cgs_number = {literal(run)} AS is_own FROM {store.sheet_scope_name}),

@@ -75,3 +75,18 @@ def test_a_repaired_store_has_files_by_its_cells_and_not_by_its_loads(spark, tmp
     expected = [*((file_id, file_id, f"P{file_id}") for file_id in LOADS), (101, 7, "again")]
     assert tuples(sheets, "file_id", "old_file_id", "sample_id") == expected
     assert len(files_of(target)) == 3 * 4
+
+
+def test_the_named_tables_have_a_partition_per_pack_even_if_named_before_the_import(spark, tmp_path):
+    store = CellStore(spark, f"{tmp_path}/store", buckets=PACKS)
+    define_views(store, "R7")
+    store.import_cells(archive(spark, tmp_path, HISTORY))
+    for age in ("first try", "80"):
+        store.append("metadata", cells(spark, SAMPLE_ID="P7", Age=age), 101)
+    assert spark.sql(f"SHOW PARTITIONS {store.tables['metadata'].sql_name}").count() == PACKS + 1
+    assert tuples(spark.table(f"{store.database}.REPORT_FINAL"), "sample_id", "age") == [("P7", "7,80")]
+    assert "Exchange" not in plan_of(spark.table(f"{store.database}.PRELIMINARY_REPORT_2"))
+    define_views(store, "R8")
+    report = spark.table(f"{store.database}.REPORT_FINAL")
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(pack", plan_of(report))
+    assert tuples(report, "sample_id", "age") == [("P8", "8")]
