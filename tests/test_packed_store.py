@@ -90,3 +90,14 @@ def test_the_named_tables_have_a_partition_per_pack_even_if_named_before_the_imp
     report = spark.table(f"{store.database}.REPORT_FINAL")
     assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(pack", plan_of(report))
     assert tuples(report, "sample_id", "age") == [("P8", "8")]
+
+
+def test_a_restarted_load_replaces_its_own_cells_and_cannot_take_a_packed_id(spark, store):
+    imported, file_id = files_of(store), store.claim(None, NOON)
+    for attempt in ("stopped", "finished"):
+        again = CellStore(spark, store.path)
+        again.append("variants", cells(spark, SNP=attempt), again.claim(file_id, NOON))
+    assert tuples(store.tables["variants"].read(file_id), "file_id", "attr_val") == [(101, "finished")]
+    assert imported < files_of(store)
+    with pytest.raises(ValueError, match="another load"):
+        store.claim(7, NOON)
