@@ -118,6 +118,7 @@ class LineageSignatures:
 
 def classify_genomes(genomes: DataFrame, lineages: DataFrame) -> DataFrame:
     """Every genome with its assigned lineage, if any, and the one predicted from genomes that are not held out."""
-    labelled = checkpoint(genomes.join(lineages, "sample_id", "left").withColumn("held_out", is_held_out()))
+    named = genomes.join(lineages.hint("merge"), "sample_id", "left")
+    labelled = checkpoint(named.withColumn("held_out", is_held_out()))
     signatures = LineageSignatures(labelled.where("lineage IS NOT NULL AND NOT held_out"))
     return signatures.predict(labelled).select("sample_id", "lineage", "held_out", "predicted")

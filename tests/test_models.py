@@ -205,3 +205,9 @@ def test_mixtures_keep_no_group_for_each_lineage_of_each_sample(spark, siblings)
     mixtures = queries.lineage_mixtures(spark, siblings)
     assert tuples(mixtures) == [("R1", "7", "L7", pytest.approx(1), 71, 71, False)]
     assert not groups_by_sample_and_lineage(mixtures)
+
+
+def test_the_classifier_keeps_no_group_for_each_lineage_of_each_genome(spark, siblings):
+    named = queries.lineage_classifier(spark, siblings)
+    assert dict(tuples(named, "sample_id", "predicted")) == {str(number): f"L{number % 40}" for number in range(400)}
+    assert not groups_by_sample_and_lineage(named)
