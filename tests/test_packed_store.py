@@ -101,3 +101,15 @@ def test_a_restarted_load_replaces_its_own_cells_and_cannot_take_a_packed_id(spa
     assert imported < files_of(store)
     with pytest.raises(ValueError, match="another load"):
         store.claim(7, NOON)
+
+
+def test_a_packed_load_is_read_alone_and_numbered_on(spark, store):
+    table = store.tables["analysis"]
+    assert (store.last_instalment(7), store.next_row_id("analysis", 7, 2)) == (0, 2)
+    store.append("analysis", cells(spark, SAMPLE_ID="later"), 7, instalment=2)
+    assert (store.last_instalment(7), store.next_row_id("analysis", 7, 3)) == (2, 6)
+    assert_same_rows(table.read(7), table.read().where("file_id = 7"))
+    expected = HISTORY + record("analysis", 7, 5, ("SAMPLE_ID", "later"))
+    assert_same_rows(store.cells().drop("rec_no", "cell_id"), expected)
+    with pytest.raises(FileExistsError):
+        store.import_cells(store.cells())
