@@ -148,7 +148,10 @@ def record_sizes(cells: DataFrame) -> DataFrame:
     """Per stored record, the samples that it names, its cells and how many of them are filled."""
     return (
         cells.withColumn("sample_id", F.expr("CASE WHEN attr_id = 'SAMPLE_ID' THEN attr_val END"))
+        # Collecting a set sorts its input, so the cells are first counted down to about a row per record.
+        .groupBy("store_name", *RECORD, "sample_id")
+        .agg(F.count("*").alias("cells"), F.count("attr_val").alias("filled_cells"))
         .groupBy("store_name", *RECORD)
-        .agg(F.expr(distinct_values_sql("sample_id")), F.count("*"), F.count("attr_val"))
+        .agg(F.expr(distinct_values_sql("sample_id")), F.sum("cells"), F.sum("filled_cells"))
         .toDF("store_name", *RECORD, "sample_id", "cells", "filled_cells")
     )

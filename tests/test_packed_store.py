@@ -113,3 +113,15 @@ def test_a_packed_load_is_read_alone_and_numbered_on(spark, store):
     assert_same_rows(store.cells().drop("rec_no", "cell_id"), expected)
     with pytest.raises(FileExistsError):
         store.import_cells(store.cells())
+
+
+def test_loads_that_arrive_together_in_one_pack_all_survive(spark, store):
+    def append(sample):
+        own = CellStore(spark, store.path)
+        own.append("metadata", cells(spark, SAMPLE_ID=sample), file_id := own.claim(None, NOON))
+        return file_id, sample
+
+    with ThreadPoolExecutor(PACKS + 1) as pool:
+        loaded = dict(pool.map(append, "ABCD"))
+    assert len(loaded) == PACKS + 1
+    assert tuples(store.cells().where("file_id > 100"), "file_id", "attr_val") == sorted(loaded.items())
