@@ -64,9 +64,10 @@ def run_records(cells: DataFrame, columns: Sequence[str], run: str) -> DataFrame
     """
     analysis = cells.where(is_shown("analysis", columns))
     if "instalment" in cells.columns:
-        # There is at most one id for each partition, and Spark holds a list of those anyway.
-        loads = analysis.where(names_run_sql(run)).select("file_id").distinct()
-        analysis = analysis.join(F.broadcast(loads), "file_id", "left_semi")
+        load = [column for column in ("pack", "file_id") if column in cells.columns]
+        # These are as few as the times that the run was loaded.
+        loads = analysis.where(names_run_sql(run)).select(*load).distinct()
+        analysis = analysis.join(F.broadcast(loads), load, "left_semi")
         picked = analysis.where(names_run_sql(run)).select(*RECORD)
     else:
         sizes = F.count("*"), F.min("file_id"), F.max("file_id")

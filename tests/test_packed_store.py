@@ -125,3 +125,11 @@ def test_loads_that_arrive_together_in_one_pack_all_survive(spark, store):
         loaded = dict(pool.map(append, "ABCD"))
     assert len(loaded) == PACKS + 1
     assert tuples(store.cells().where("file_id > 100"), "file_id", "attr_val") == sorted(loaded.items())
+
+
+def test_the_report_of_a_run_reads_only_the_pack_of_its_load(scattered, store):
+    stored = CellStore(scattered, store.path).keyed_cells()
+    rows, scans = scan_metrics(run_records(stored, SURVEILLANCE.analysis, "R7"))
+    assert [row.file_id for row in rows] == [7]
+    assert sorted(scan["numPartitions"] for scan in scans) == [1, 1, PACKS]
+    assert tuples(report_rows(stored, SURVEILLANCE, "R7"), "sample_id", "age") == [("P7", "7")]
