@@ -133,3 +133,10 @@ def test_the_report_of_a_run_reads_only_the_pack_of_its_load(scattered, store):
     assert [row.file_id for row in rows] == [7]
     assert sorted(scan["numPartitions"] for scan in scans) == [1, 1, PACKS]
     assert tuples(report_rows(stored, SURVEILLANCE, "R7"), "sample_id", "age") == [("P7", "7")]
+
+
+def test_the_present_sheets_replace_all_packed_metadata_and_nothing_else(spark, store):
+    store.replace("metadata", cells(spark, SAMPLE_ID="present"), 101)
+    kept = [cell for cell in HISTORY if cell["store_name"] != "metadata"]
+    expected = kept + record("metadata", 101, 5, ("SAMPLE_ID", "present"))
+    assert_same_rows(store.cells().drop("rec_no", "cell_id"), expected)
