@@ -140,3 +140,9 @@ def test_the_present_sheets_replace_all_packed_metadata_and_nothing_else(spark,
     kept = [cell for cell in HISTORY if cell["store_name"] != "metadata"]
     expected = kept + record("metadata", 101, 5, ("SAMPLE_ID", "present"))
     assert_same_rows(store.cells().drop("rec_no", "cell_id"), expected)
+
+
+def test_packed_loads_are_reconciled_one_by_one(store, two_runs):
+    load_runs(TableDelivery(two_runs), store, None, NOON)
+    expected = [*((file_id, "imported") for file_id in LOADS), (101, "whole")]
+    assert tuples(reconcile(store), "file_id", "status") == sorted(3 * expected)
