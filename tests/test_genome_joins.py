@@ -31,3 +31,8 @@ def test_the_search_for_nearest_genomes_broadcasts_none_of_them(broadcast_column
 
 def test_close_pairs_broadcast_neither_genomes_nor_their_fingerprints_or_places(broadcast_columns):
     assert not broadcast_columns(queries.close_genome_pairs) & {"sample_id", "items", "high", "_ones", "_others"}
+
+
+@pytest.mark.parametrize("query", [queries.cluster_generations, queries.genome_clusters])
+def test_clusters_broadcast_neither_genomes_nor_their_dates(broadcast_columns, query):
+    assert not broadcast_columns(query) & {"sample_id", "items", "collected"}
