@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.ids import load_stamp, sheet_id
 from genoledger.functions.literals import literals
-from genoledger.operators.ordering import block_offsets, id_block, with_position
+from genoledger.operators.ordering import with_position
 from genoledger.operators.reshape import OPEN_CELLS, cell_array_sql, melt
 from genoledger.schema import (
     GROUP,
@@ -24,10 +24,12 @@ from genoledger.schema import (
     attributes_of,
     names_of,
 )
-from genoledger.storage.workspace import checkpoint
+from genoledger.storage.workspace import measured_checkpoint
 
 CALL_ATTRIBUTES = {"raw_id": "SAMPLE_ID", **VARIANTS.columns}
 
+_LINE_BIT = "shiftleft(1L, int(line_no & 63))"
+
 
 def record_cells(records: DataFrame, file_id: int, first_row_id: int = 1) -> DataFrame:
     """Analysis records as cells. Records are numbered by result and then by content, so alike on every attempt."""
@@ -65,16 +67,23 @@ def call_cells(calls: DataFrame, file_id: int, first_row_id: int = 1) -> DataFra
     """Variant calls as cells. A raw id's calls in a group share a ``row_id`` and are told apart by ``rec_no``.
 
     Each group takes up one row id before its records, so a new load's first record is 2. The numbers are worked
-    out on one row per file, and the calls themselves are shuffled once, by file.
+    out on one row per 64 lines of a file, which has a bit for each line that is present. A call finds its place by
+    counting the bits up to its own, so the calls are shuffled once, and sorted only if a line number repeats.
     """
     record = [*GROUP, "raw_id"]
     block = ["folder", "file_path" if "file_path" in calls.columns else "file_name", "line_block"]
-    calls = calls.withColumn("line_block", id_block("line_no"))
-    blocks = checkpoint(block_offsets(calls, record, block))
+    calls = calls.withColumn("line_block", F.shiftright("line_no", 6))
+    earlier = Window.partitionBy(*record).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = calls.groupBy(*record, *block).agg(F.count("*").alias("_size"), F.expr(f"bit_or({_LINE_BIT}) AS _lines"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    blocks, (repeats,) = measured_checkpoint(offsets, F.expr("count_if(_size != bit_count(_lines))"))
     groups_and_records = blocks.groupingSets([GROUP, record], *record).count()
     row_ids = with_position(groups_and_records.select(*record), record, "row_id", first_row_id)
-    # The window keeps the join's partitioning, and leads with the row id because integers sort fastest.
-    in_block = F.row_number().over(Window.partitionBy("row_id", *record, *block).orderBy("line_no"))
+    if repeats:
+        # The window keeps the join's partitioning, and leads with the row id because integers sort fastest.
+        in_block = F.row_number().over(Window.partitionBy("row_id", *record, *block).orderBy("line_no"))
+    else:
+        in_block = F.expr("bit_count(shiftleft(_lines, 63 - int(line_no & 63)))")
     placed = calls.join(blocks.join(row_ids, record).hint("shuffle_hash"), [*record, *block])
     numbered = placed.withColumn("rec_no", (in_block + F.col("_offset")).cast("int"))
     return melt(_in_load(numbered, file_id), [*RECORD, "rec_no"], CALL_ATTRIBUTES)

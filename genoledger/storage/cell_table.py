@@ -7,7 +7,7 @@ Writers take turns for those moves. If one dies between them, the next to read o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -40,6 +40,10 @@ STAGING_SEAL = "_seal"
 # Buckets take whole blocks of records, so that a small load is one file and a large one fills all buckets.
 BLOCK_RECORDS = 1024
 
+# Spark deals files to readers by their bytes, and the cell of a call takes under two. Without this bound on a file, a
+# few tasks would read nearly all cells of a large load.
+FILE_CELLS = 1 << 19
+
 # A report asks for hundreds of samples at once, so the Bloom filter of a row group must err very rarely. Parquet writes
 # none for a column with a dictionary. It may still use one if another write shares the JVM, and then skips by that.
 _SAMPLE_INDEX = {
@@ -52,19 +56,27 @@ _SAMPLE_INDEX = {
     "parquet.bloom.filter.max.bytes": 256 << 10,
 }
 
+# Every page of calls mixes all attributes, so the range of their names and values would let no reader skip it.
+_FEWER_STATISTICS = {
+    "parquet.column.statistics.enabled#attr_id": False,
+    "parquet.column.statistics.enabled#attr_val": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 
 class _Design(NamedTuple):
-    """The name under which SQL users know a table, the columns that it derives, and the order within its files."""
+    """A table's name for SQL users, the columns that it derives, and the order and Parquet options of its files."""
 
     sql_name: str
     derived: tuple[str, ...] = ()
     order: str = ""
+    options: Mapping[str, object] = {}
 
 
 _DESIGNS = {
     "analysis": _Design("ANALYZED_DATA_TABLE", ("block",), "attr_id, row_id"),
-    "metadata": _Design("SAMPLE_METADATA_TABLE", ("block", "sample_key"), "sample_key, row_id"),
-    "variants": _Design("SAMPLE_VARIANTS_TABLE"),
+    "metadata": _Design("SAMPLE_METADATA_TABLE", ("block", "sample_key"), "sample_key, row_id", _SAMPLE_INDEX),
+    "variants": _Design("SAMPLE_VARIANTS_TABLE", options=_FEWER_STATISTICS),
 }
 
 
@@ -165,7 +177,8 @@ class CellTable:
             self.write_apart(conformed, folder)
         else:
             stored = conformed.drop(*self.layout().keys, "instalment")
-            stored.write.parquet(f"{folder}/{self._place(file_id, instalment)}")
+            writer = stored.write.options(maxRecordsPerFile=FILE_CELLS, **self._design.options)
+            writer.parquet(f"{folder}/{self._place(file_id, instalment)}")
 
     def publish(self, folder: str, file_id: int, instalment: int) -> None:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
@@ -241,7 +254,7 @@ class CellTable:
         clauses = [f"PARTITIONED BY ({keys}, instalment)", f"LOCATION {literal(self._files.qualified(folder))}"]
         if "block" in self._types:
             clauses.append(f"CLUSTERED BY (block) SORTED BY ({self._design.order}) INTO {self._buckets()} BUCKETS")
-        if "sample_key" in self._types:
-            options = (f"'{option}' '{str(value).lower()}'" for option, value in _SAMPLE_INDEX.items())
+        if self._design.options:
+            options = (f"'{option}' '{str(value).lower()}'" for option, value in self._design.options.items())
             clauses.append(f"OPTIONS ({', '.join(options)})")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._schema()}) USING parquet {' '.join(clauses)}")
