@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from genoledger.storage.workspace import measured_checkpoint
 
 CALL_ATTRIBUTES = {"raw_id": "SAMPLE_ID", **VARIANTS.columns}
 
+# Gets numbered records before they are melted. It may move them, and the columns that it adds go to all their cells.
+Arrange = Callable[[DataFrame], DataFrame]
+
 _LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 
 
@@ -52,7 +55,9 @@ def sheet_lines(sheet: DataFrame, kind: FileKind) -> DataFrame:
     )
 
 
-def sheet_cells(lines: DataFrame, file_id: int, loaded_at: dt.datetime, extra: Sequence[str] = ()) -> DataFrame:
+def sheet_cells(
+    lines: DataFrame, file_id: int, loaded_at: dt.datetime, extra: Sequence[str] = (), arrange: Arrange | None = None
+) -> DataFrame:
     """A snapshot of sheet lines as cells, numbered from 0, sheet after sheet, and stamped with the load time.
 
     A record has only its own sheet's columns, the cleaned id, the file name and the ``extra`` columns.
@@ -60,7 +65,7 @@ def sheet_cells(lines: DataFrame, file_id: int, loaded_at: dt.datetime, extra: S
     ranked = lines.withColumn("sheet_no", F.expr(f"array_position(array({literals(names_of(SHEET_KINDS))}), kind)"))
     numbered = with_position(ranked, ["sheet_no", "origin", "line_no"], "row_id", start=0)
     stamped = numbered.withColumns({"sample_id": sheet_id(), "timestamp": F.lit(load_stamp(loaded_at))})
-    return melt(_in_load(stamped, file_id), RECORD, attributes_of(["sample_id", "file_name", "timestamp", *extra]))
+    return _melted(_in_load(stamped, file_id), attributes_of(["sample_id", "file_name", "timestamp", *extra]), arrange)
 
 
 def call_cells(calls: DataFrame, file_id: int, first_row_id: int = 1) -> DataFrame:
@@ -89,5 +94,10 @@ def call_cells(calls: DataFrame, file_id: int, first_row_id: int = 1) -> DataFra
     return melt(_in_load(numbered, file_id), [*RECORD, "rec_no"], CALL_ATTRIBUTES)
 
 
+def _melted(records: DataFrame, attributes: Mapping[str, str], arrange: Arrange | None) -> DataFrame:
+    arranged = arrange(records) if arrange else records
+    return melt(arranged, [*RECORD, *(name for name in arranged.columns if name not in records.columns)], attributes)
+
+
 def _in_load(rows: DataFrame, file_id: int) -> DataFrame:
     return rows.withColumn("file_id", F.lit(file_id).cast("bigint"))

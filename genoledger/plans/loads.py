@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from genoledger.functions.ids import sheet_id
-from genoledger.ingest.cells import call_cells, record_cells, sheet_cells
+from genoledger.ingest.cells import Arrange, call_cells, record_cells, sheet_cells
 from genoledger.ingest.delivery import Delivery
 from genoledger.reports.assembly import issue_run_reports
 from genoledger.reports.specs import STUDY, SURVEILLANCE
@@ -71,7 +71,7 @@ def load_runs(
     log.info("load %s of %s starts in %s", file_id, loaded_at.isoformat(), store.path)
 
     def write(table: str, checks: dict[str, Future]) -> Written:
-        cells = _table_cells(table, runs, file_id, loaded_at, mode)
+        cells = _table_cells(table, runs, file_id, loaded_at, mode, store.tables[table].arranged)
         found = {name: check.result() for name, check in checks.items()}
         if mode.needs_sheets and found["sheet_gaps"]:
             raise NotAdmitted(f"load {file_id} lacks a usable sheet; see the sheet_gaps findings of {store.path}")
@@ -130,13 +130,15 @@ def load_then_report(
     return issue_run_reports(store, spec, loaded_at.date(), report_folder, single_file)
 
 
-def _table_cells(table: str, runs: Delivery, file_id: int, loaded_at: dt.datetime, mode: LoadMode) -> DataFrame:
+def _table_cells(
+    table: str, runs: Delivery, file_id: int, loaded_at: dt.datetime, mode: LoadMode, arrange: Arrange
+) -> DataFrame:
     if table == "variants":
         return call_cells(runs.variant_calls(), file_id)
     if table == "metadata":
         # The present sheets of several roots replace the table together, so each row must say whose it is.
         tagged = mode.replaces_metadata and runs.sheet_roots() is not None
-        return sheet_cells(runs.sheet_lines(), file_id, loaded_at, extra=["root"] if tagged else [])
+        return sheet_cells(runs.sheet_lines(), file_id, loaded_at, extra=["root"] if tagged else [], arrange=arrange)
     records = runs.records_with_fasta(mode.fasta_of_every_group) if mode.needs_fasta else runs.records()
     if mode.cleans_ids:
         records = records.withColumn("sample_id", sheet_id())

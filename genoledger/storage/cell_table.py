@@ -7,6 +7,7 @@ Writers take turns for those moves. If one dies between them, the next to read o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from genoledger.functions.ids import sample_key
 from genoledger.functions.literals import literal
+from genoledger.operators.spreading import shuffle_width
 from genoledger.schema import RECORD
 from genoledger.storage.filesystem import FileSystem, escape_glob, unique_name
 from genoledger.storage.layout import IMPORTED, SHARED_PART, Layout
@@ -39,11 +41,15 @@ STAGING_SEAL = "_seal"
 
 # Buckets take whole blocks of records, so that a small load is one file and a large one fills all buckets.
 BLOCK_RECORDS = 1024
+_BLOCK = f"xxhash64(file_id, row_id DIV {BLOCK_RECORDS})"
 
 # Spark deals files to readers by their bytes, and the cell of a call takes under two. Without this bound on a file, a
 # few tasks would read nearly all cells of a large load.
 FILE_CELLS = 1 << 19
 
+# The sample key of cells whose records were arranged before they were melted.
+_RECORD_KEY = "record_key"
+
 # A report asks for hundreds of samples at once, so the Bloom filter of a row group must err very rarely. Parquet writes
 # none for a column with a dictionary. It may still use one if another write shares the JVM, and then skips by that.
 _SAMPLE_INDEX = {
@@ -138,15 +144,27 @@ class CellTable:
         if self.spark.catalog.tableExists(self.sql_name):
             self.attach()
 
+    def arranged(self, records: DataFrame) -> DataFrame:
+        """A load's numbered records in the tasks that will write them, with any column that their cells must carry.
+
+        That spares :meth:`conformed` from shuffling the cells and searching each record for its ``sample_id``.
+        """
+        dealt = records.repartition(F.expr(_BLOCK))
+        if packs := self.layout().packs:
+            dealt = records.repartition(packs * math.ceil(shuffle_width(self.spark) / packs), F.expr(_BLOCK))
+        return dealt.withColumn(_RECORD_KEY, sample_key(F.col("sample_id"))) if "sample_key" in self._types else dealt
+
     def conformed(self, cells: DataFrame) -> DataFrame:
         """Cells with all stored columns; those that they lack are null."""
-        given = {*cells.columns} - {*self._design.derived}
-        casts = (f"CAST({name if name in given else 'NULL'} AS {own}) AS {name}" for name, own in self._types.items())
+        given = {name: name for name in cells.columns if name not in self._design.derived}
+        if _RECORD_KEY in given:
+            given["sample_key"] = _RECORD_KEY
+        casts = (f"CAST({given.get(name, 'NULL')} AS {own}) AS {name}" for name, own in self._types.items())
         typed = self.layout().placed(cells.selectExpr(*casts))
         if "block" not in self._types:
             return typed
-        blocks = typed.withColumn("block", F.expr(f"xxhash64(file_id, row_id DIV {BLOCK_RECORDS})"))
-        if "sample_key" not in self._types:
+        blocks = typed.withColumn("block", F.expr(_BLOCK))
+        if "sample_key" not in self._types or "sample_key" in given:
             return blocks
         first_id = F.expr("min(CASE WHEN attr_id = 'SAMPLE_ID' THEN attr_val END)")
         key = sample_key(first_id.over(Window.partitionBy("block", *RECORD)))

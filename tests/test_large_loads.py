@@ -1,10 +1,16 @@
 """A load does as little as it can for each cell, and stores the same cells for it. Samples are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from genoledger.crosscheck import crosscheck_sql
-from genoledger.ingest.queries import variant_cells
+from genoledger.defaults import AS_OF
+from genoledger.ingest.delivery import TableDelivery
+from genoledger.ingest.queries import metadata_cells, variant_cells
+from genoledger.plans.loads import FOR_REPORT, load_runs
+from genoledger.sources.tables import LabTables
 from genoledger.storage import cell_table
 from genoledger.storage.cell_store import CellStore
 from tests.support import assert_same_rows, plan_of, run_sql, tuples, write_tables
@@ -38,3 +44,18 @@ def test_the_calls_of_one_task_are_cut_into_files_that_readers_can_share(spark,
     sizes = sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("variants/*/*/*.parquet"))
     assert sizes == [7, cell_table.FILE_CELLS]
     assert store.cells().where("attr_id = 'SNP' AND attr_val IS NULL").count() == sum(sizes)
+
+
+def test_sheets_are_shuffled_as_records_and_stored_with_the_keys_of_loose_cells(spark, tmp_path, monkeypatch):
+    def planned(table, cells, *arguments, write=cell_table.CellTable.write_instalment_apart):
+        steps.append(re.findall(r"(?m)^\(\d+\) (Exchange|Generate|Window)", plan_of(cells)))
+        write(table, cells, *arguments)
+
+    steps, samples = [], [{"sample_id": sample} for sample in ("A-1", "B,2", "--", None, "A1")]
+    data_dir = write_tables(tmp_path, metadata_sheet=samples, assigned_sheet=samples)
+    loaded, loose = (CellStore(spark, f"{tmp_path}/{name}") for name in ("loaded", "loose"))
+    loose.replace("metadata", metadata_cells(spark, data_dir), 1)
+    monkeypatch.setattr(cell_table.CellTable, "write_instalment_apart", planned)
+    load_runs(TableDelivery(LabTables(spark, data_dir)), loaded, 1, AS_OF, FOR_REPORT, tables=["metadata"])
+    assert steps == [["Exchange", "Generate"]]
+    assert_same_rows(loaded.keyed_cells(), loose.keyed_cells())
