@@ -14,11 +14,12 @@ _SKETCH_BITS = 14
 
 
 def load_sizes(cells: DataFrame) -> DataFrame:
-    """Per table and load, its records, its cells and the range of its row ids."""
+    """Per table and load, its records, its cells and the range of its row ids. One table needs no ``store_name``."""
+    table = ["store_name"] if "store_name" in cells.columns else []
     return (
-        cells.groupBy("store_name", *RECORD)
+        cells.groupBy(*table, *RECORD)
         .agg(F.count("*").alias("cells"), F.count("attr_val").alias("filled_cells"))
-        .groupBy("store_name", "file_id")
+        .groupBy(*table, "file_id")
         .agg(
             F.count("*").alias("records"),
             F.sum("cells").alias("cells"),

@@ -34,12 +34,14 @@ Arrange = Callable[[DataFrame], DataFrame]
 _LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 
 
-def record_cells(records: DataFrame, file_id: int, first_row_id: int = 1) -> DataFrame:
+def record_cells(records: DataFrame, file_id: int, first_row_id: int = 1, arrange: Arrange | None = None) -> DataFrame:
     """Analysis records as cells. Records are numbered by result and then by content, so alike on every attempt."""
     content = sorted(set(records.columns) - set(RESULT), key=lambda name: (name == "fasta_path", name))
     order = [F.asc_nulls_last(name) for name in (*GROUP, "raw_id", "folder", *content)]
     numbered = with_position(records, order, "row_id", first_row_id)
-    return melt(_in_load(numbered, file_id), RECORD, attributes_of(name for name in content if name != OPEN_CELLS))
+    attributes = attributes_of(name for name in content if name != OPEN_CELLS)
+    # The store sorts these cells by attribute, and has only to merge them if those of each record are in order.
+    return _melted(_in_load(numbered, file_id), dict(sorted(attributes.items(), key=lambda pair: pair[1])), arrange)
 
 
 def sheet_lines(sheet: DataFrame, kind: FileKind) -> DataFrame:

@@ -142,4 +142,4 @@ def _table_cells(
     records = runs.records_with_fasta(mode.fasta_of_every_group) if mode.needs_fasta else runs.records()
     if mode.cleans_ids:
         records = records.withColumn("sample_id", sheet_id())
-    return record_cells(records, file_id)
+    return record_cells(records, file_id, arrange=arrange)

@@ -73,7 +73,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     file_id = load_runs(runs, store, None, AS_OF, tables=["analysis"]).file_id
     for _ in ("restart", "repeat"):
         load_runs(runs, CellStore(spark, store.path), file_id, AS_OF)
-    return load_sizes(store.cells())
+    return store.per_table(load_sizes)
 
 
 def load_extend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -117,6 +117,14 @@ class CellStore:
             }
         return union_all(cells.result().selectExpr(f"'{name}' AS store_name", "*") for name, cells in read.items())
 
+    def per_table(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A ``summary`` of each table's :meth:`keyed_cells`, which gets its ``store_name`` only afterwards.
+
+        Spark then adds the cells up as it scans them, and does not hash and compare that name for each.
+        """
+        rows = {name: summary(self.keyed_cells(tables=[name]).drop("store_name")) for name in self.tables}
+        return union_all(own.selectExpr(f"'{name}' AS store_name", "*") for name, own in rows.items())
+
     def import_cells(self, cells: DataFrame) -> None:
         """Start an empty store from cells of earlier loads, which name their table in ``store_name``."""
         if self._glob("*/{file_id,pack}=*"):

@@ -8,7 +8,7 @@ Writers take turns for those moves. If one dies between them, the next to read o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -179,24 +179,27 @@ class CellTable:
             return typed.hint("rebalance", *self.layout().keys)
         return self._by_block(typed) if self.layout().packs else typed.hint("rebalance", "block")
 
-    def write_apart(self, conformed: DataFrame, folder: str) -> None:
-        """Write cells into a new ``folder``, laid out like the table. Spark writes buckets only through a catalog."""
+    def write_apart(self, conformed: DataFrame, folder: str, partitioned: bool = True) -> None:
+        """Write cells into a new ``folder``, laid out like the table or else like one of its partitions.
+
+        Spark writes buckets only through a catalog.
+        """
         name = f"{self.spark.catalog.currentDatabase()}.{unique_name('staged').replace('-', '_')}"
         self._files.make_folder(folder)
-        self._define(name, folder)
+        self._define(name, folder, partitioned)
         try:
             conformed.select(self.spark.table(name).columns).write.insertInto(name)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
     def write_instalment_apart(self, conformed: DataFrame, folder: str, file_id: int, instalment: int) -> None:
-        """:meth:`write_apart` for one partition. Without buckets, naming it spares Spark sorting the cells by it."""
+        """:meth:`write_apart` for one partition. Naming it spares Spark sorting the cells by it."""
+        partition = f"{folder}/{self._place(file_id, instalment)}"
         if "block" in self._types:
-            self.write_apart(conformed, folder)
+            self.write_apart(conformed, partition, partitioned=False)
         else:
             stored = conformed.drop(*self.layout().keys, "instalment")
-            writer = stored.write.options(maxRecordsPerFile=FILE_CELLS, **self._design.options)
-            writer.parquet(f"{folder}/{self._place(file_id, instalment)}")
+            stored.write.options(maxRecordsPerFile=FILE_CELLS, **self._design.options).parquet(partition)
 
     def publish(self, folder: str, file_id: int, instalment: int) -> None:
         """Let one instalment that was written apart take the place of any earlier attempt at it."""
@@ -230,8 +233,9 @@ class CellTable:
     def _place(self, file_id: int, instalment: int) -> str:
         return f"{self.layout().load_folder(self.spark, file_id)}/instalment={instalment}"
 
-    def _schema(self) -> str:
-        return ", ".join(f"{column} {type_}" for column, type_ in (self._types | self.layout().types).items())
+    def _schema(self, without: Collection[str] = ()) -> str:
+        types = self._types | self.layout().types
+        return ", ".join(f"{column} {type_}" for column, type_ in types.items() if column not in without)
 
     @contextmanager
     def _turn(self) -> Iterator[None]:
@@ -267,12 +271,15 @@ class CellTable:
     def _retirement(self) -> str:
         return f"{self._store_path}/retired/{unique_name(self._name)}"
 
-    def _define(self, name: str, folder: str) -> None:
-        keys = ", ".join(self.layout().keys)
-        clauses = [f"PARTITIONED BY ({keys}, instalment)", f"LOCATION {literal(self._files.qualified(folder))}"]
+    def _define(self, name: str, folder: str, partitioned: bool = True) -> None:
+        keys = [*self.layout().keys, "instalment"]
+        schema = self._schema(without=() if partitioned else keys)
+        clauses = [f"LOCATION {literal(self._files.qualified(folder))}"]
+        if partitioned:
+            clauses.append(f"PARTITIONED BY ({', '.join(keys)})")
         if "block" in self._types:
             clauses.append(f"CLUSTERED BY (block) SORTED BY ({self._design.order}) INTO {self._buckets()} BUCKETS")
         if self._design.options:
             options = (f"'{option}' '{str(value).lower()}'" for option, value in self._design.options.items())
             clauses.append(f"OPTIONS ({', '.join(options)})")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._schema()}) USING parquet {' '.join(clauses)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {' '.join(clauses)}")

@@ -59,3 +59,18 @@ def test_sheets_are_shuffled_as_records_and_stored_with_the_keys_of_loose_cells(
     load_runs(TableDelivery(LabTables(spark, data_dir)), loaded, 1, AS_OF, FOR_REPORT, tables=["metadata"])
     assert steps == [["Exchange", "Generate"]]
     assert_same_rows(loaded.keyed_cells(), loose.keyed_cells())
+
+
+def test_a_restarted_load_writes_each_bucket_of_records_as_one_file(scattered, tmp_path):
+    lines = [{"raw_id": f"S1_{number}_L"} for number in range(3 * cell_table.BLOCK_RECORDS)]
+    data_dir = write_tables(tmp_path, cleaning_metrics=lines)
+    store, runs = CellStore(scattered, f"{tmp_path}/store"), TableDelivery(LabTables(scattered, data_dir))
+    for _ in ("stopped", "restarted"):
+        load_runs(runs, store, 1, AS_OF, tables=["analysis"])
+    files = list(tmp_path.glob("store/analysis/file_id=1/instalment=1/*.parquet"))
+    assert len(files) == len({re.search(r"_(\d+)\.c", file.name)[1] for file in files}) > 1
+    for file in files:
+        order = [(cell["attr_id"], cell["row_id"]) for cell in pq.ParquetFile(file).read().to_pylist()]
+        assert order == sorted(order)
+    expected = run_sql(crosscheck_sql("analysis_cells"), data_dir)
+    assert_same_rows(store.cells().select(expected.column_names), expected)
