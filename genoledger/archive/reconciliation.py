@@ -26,9 +26,7 @@ def reconcile(store: CellStore) -> DataFrame:
     Cells of later instalments are ``added_cells``, which no receipt covers. A table that a finished load had nothing
     for is left out. Only counts are shuffled, and the executors read the claims and receipts.
     """
-    is_first = F.col("instalment") <= 1
-    sizes = is_first, is_first & F.isnotnull("attr_val"), ~is_first
-    stored = store.keyed_cells().groupBy(*_PART).agg(*map(F.count_if, sizes)).toDF(*_PART, *_COUNTS)
+    stored = store.per_table(_stored_counts)
     claimed = store.claims().selectExpr("*", f"explode(array({literals(store.tables)})) AS store_name")
     is_whole = F.expr("cells = stored_cells AND filled_cells = stored_values")
     gave_way = F.expr("store_name = 'metadata' AND stored_cells = 0") & (F.col("file_id") != store.replacing_load())
@@ -47,3 +45,9 @@ def reconcile(store: CellStore) -> DataFrame:
         .where("status != 'whole' OR stored_cells + added_cells > 0")
         .selectExpr(*_PART, "loaded_at", "cells AS receipt_cells", "stored_cells", "added_cells", "status")
     )
+
+
+def _stored_counts(cells: DataFrame) -> DataFrame:
+    is_first = F.col("instalment") <= 1
+    sizes = is_first, is_first & F.isnotnull("attr_val"), ~is_first
+    return cells.groupBy("file_id").agg(*map(F.count_if, sizes)).toDF("file_id", *_COUNTS)

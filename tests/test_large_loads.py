@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from genoledger.archive.reconciliation import reconcile
 from genoledger.crosscheck import crosscheck_sql
 from genoledger.defaults import AS_OF
 from genoledger.ingest.delivery import TableDelivery
@@ -74,3 +75,13 @@ def test_a_restarted_load_writes_each_bucket_of_records_as_one_file(scattered, t
         assert order == sorted(order)
     expected = run_sql(crosscheck_sql("analysis_cells"), data_dir)
     assert_same_rows(store.cells().select(expected.column_names), expected)
+
+
+def test_reconciling_counts_each_table_by_load_id_alone(spark, two_runs, tmp_path):
+    store = CellStore(spark, str(tmp_path))
+    receipt = load_runs(TableDelivery(two_runs), store, 1, AS_OF)
+    account = reconcile(store)
+    keys = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions \[3\]: \[partial_count", plan_of(account))
+    assert [re.sub(r"#\w+", "", own) for own in keys] == ["file_id"] * 3
+    expected = [(name, written.cells, "whole") for name, written in sorted(receipt.tables.items())]
+    assert tuples(account, "store_name", "stored_cells", "status") == expected
